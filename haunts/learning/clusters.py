@@ -17,8 +17,10 @@ from haunts.sources.tables import OutputFolder
 
 MAX_MEMBERS = 50
 REFINEMENTS = 2
-# Clusters of fewer members than this are marked down, so that they dissolve into others.
-VIABLE_MEMBERS = 4.0
+# Clusters of fewer members than this are marked down, so that they tend to dissolve into others.
+VIABLE_MEMBERS = 12
+# Added to the length of each centre, so that one resting on little evidence attracts less.
+SHRINKAGE = 4
 
 
 def cluster_users(tastes: DataFrame, max_members: int, refinements: int = REFINEMENTS) -> DataFrame:
@@ -61,8 +63,11 @@ def _refined(tastes: DataFrame, labels: DataFrame) -> DataFrame:
     )
     places = materialize(_best_label(centres, "location_id"))
     lengths = places.groupBy("label").agg(F.expr("sqrt(sum(fit * fit)) AS length"))
-    directions = lookup(places, lengths, "label").selectExpr(
-        "location_id", "label", f"fit / (length + {VIABLE_MEMBERS}D) AS pull"
+    clusters = lengths.join(group_sizes(labels, ["label"]), "label")
+    directions = lookup(places, clusters, "label").selectExpr(
+        "location_id",
+        "label",
+        f"fit / (length + {SHRINKAGE}) * least(rows / {VIABLE_MEMBERS}, 1) AS pull",
     )
     options = (
         tastes.join(directions, "location_id")

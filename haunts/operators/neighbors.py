@@ -80,6 +80,23 @@ def cluster_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
+def count_cluster_pairs(memberships: DataFrame) -> int:
+    """The number of rows of ``cluster_pairs``, without forming them.
+
+    Cluster sizes give the count with a pair taken once for each cluster it shares. Only the few
+    pairs that meet in two clusters at once are formed, to take back all but their first.
+    """
+    members = materialize(cluster_members(memberships))
+    in_two = fanout_join(members, members.toDF("later_cluster_id", "user_id"), ["user_id"])
+    in_two = materialize(in_two.where("cluster_id < later_cluster_id"))
+    twice = fanout_join(
+        in_two, in_two.withColumnRenamed("user_id", "neighbor_id"), ["cluster_id", "later_cluster_id"]
+    )
+    repeats = twice.where("user_id < neighbor_id").select(*PAIR, "later_cluster_id").distinct()
+    sizes = group_sizes(members, ["cluster_id"])
+    return sizes.selectExpr("coalesce(sum(rows * (rows - 1) div 2), 0)").first()[0] - repeats.count()
+
+
 def cluster_neighbors(memberships: DataFrame) -> DataFrame:
     """The neighbour table of fellow members, each once however many clusters they share."""
     return both_directions(cluster_pairs(memberships).select(*PAIR))

@@ -99,16 +99,15 @@ def _aggregate_before(
     if hot is None:
         return rows.withColumn("_before", in_group)
 
-    marked = materialize(rows.join(hot.selectExpr(*group, "true AS _hot"), group, "left"))
-    ordinary = marked.where("_hot IS NULL").select(*rows.columns, in_group.alias("_before"))
-
-    hot_rows = hot.agg(F.sum("rows")).first()[0]
-    slices = SLICES_PER_TASK * task_count(rows.sparkSession, hot_rows)
-    # Range bounds come from a sample, so the slices are stored before they are read twice.
+    ordinary = rows.join(hot, group, "left_anti").select(*rows.columns, in_group.alias("_before"))
+    slices = SLICES_PER_TASK * task_count(rows.sparkSession, hot.agg(F.sum("rows")).first()[0])
+    # Range bounds come from a sample of the input, which is therefore stored first. The slices are
+    # stored too, or a second reading could draw other bounds.
+    oversized = materialize(rows.join(hot, group, "left_semi"))
     sliced = materialize(
-        marked.where("_hot")
-        .repartitionByRange(slices, *group, *order)
-        .withColumn("_slice", F.spark_partition_id())
+        oversized.repartitionByRange(slices, *group, *order).withColumn(
+            "_slice", F.spark_partition_id()
+        )
     )
     piece = [*group, "_slice"]
     carried = (

@@ -18,21 +18,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import best_first, score_level
-from haunts.operators.neighbors import (
-    PAIR,
-    cluster_member_profiles,
-    friend_neighbors,
-    neighbor_profiles,
-)
+from haunts.operators.neighbors import PAIR, friend_neighbors, neighbor_profiles
 from haunts.operators.ordered import rank_within, top_k
-from haunts.operators.profiles import VISIT, unit_profiles
-from haunts.operators.similarity import neighbor_similarity, overlapping_peers, similarity_mass
+from haunts.operators.profiles import VISIT
+from haunts.operators.similarity import (
+    member_tastes,
+    neighbor_similarity,
+    overlapping_peers,
+    similarity_mass,
+)
 from haunts.operators.skew import fanout_join, group_sizes, lookup
 from haunts.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
 
+def total_unvisited(offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Sum the ``score`` of ``offers`` per user and place, leaving out the user's own places.
+
+    Those travel through the same aggregate as marked rows, which saves a join.
+    """
+    own = profiles.selectExpr(*VISIT, "double(NULL)", "true")
+    return (
+        offers.selectExpr(*VISIT, "score", "false AS visited")
+        .union(own)
+        .groupBy(*VISIT)
+        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(visited) AS visited"))
+        .where("NOT visited")
+        .drop("visited")
+    )
+
+
 def rank_recommendations(scores: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Add each candidate's ``rank`` for its user: best score first, nulls last, then by place."""
     return rank_within(scores, ["user_id"], best_first("score", "location_id"), sizes)
@@ -50,29 +66,37 @@ def as_lists(top: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ClusterPlaces:
+    """Stored tables of each ``cluster_id``'s active ``members`` and of the ``places`` they know."""
+
+    members: DataFrame
+    places: DataFrame
+
+
 @dataclass(frozen=True)
 class Candidates:
     """Everything needed to score the candidates of all users; made by ``score_candidates``.
 
     ``contributors`` holds a similarity per user and contributor. Fellow members with similarity 0
-    are not among them; their places enter through ``member_places``, the places of each cluster's
-    members.
+    are not among them: they add nothing to a score, and their places enter through ``clusters``.
     """
 
     profiles: DataFrame
     contributors: DataFrame
-    member_places: DataFrame | None = None
+    clusters: ClusterPlaces | None = None
 
     def scores(self) -> DataFrame:
         """``(user_id, location_id, score)`` for every candidate."""
-        offers = self._offers(self._weights())
-        if self.member_places is not None:
-            offers = offers.unionByName(self._worthless_cluster_offers())
-        return self._total(offers)
+        offers = self._offers(self.contributors)
+        if self.clusters is not None:
+            offers = offers.unionByName(self._cluster_offers())
+        return total_unvisited(offers, self.profiles)
 
     def positive_scores(self) -> DataFrame:
         """The scores above 0, computed without forming the others."""
-        return self._total(self._offers(self._weights().where("similarity > 0"))).where("score > 0")
+        offers = self._offers(self.contributors.where("similarity > 0"))
+        return total_unvisited(offers, self.profiles).where("score > 0")
 
     def ranked(self) -> DataFrame:
         """Every candidate with its ``rank``."""
@@ -85,9 +109,9 @@ class Candidates:
     def sizes(self) -> DataFrame:
         """An upper bound ``rows`` on each user's number of candidates, known before scoring."""
         offered = self.contributors.selectExpr("user_id", "offers AS rows")
-        if self.member_places is not None:
-            per_cluster = group_sizes(self.member_places, ["cluster_id"])
-            pooled = lookup(self._members(), per_cluster, "cluster_id")
+        if self.clusters is not None:
+            per_cluster = group_sizes(self.clusters.places, ["cluster_id"])
+            pooled = lookup(self.clusters.members, per_cluster, "cluster_id")
             offered = offered.unionByName(pooled.select("user_id", "rows"))
         return offered.groupBy("user_id").agg(F.expr("sum(rows) AS rows"))
 
@@ -100,9 +124,10 @@ class Candidates:
         given = self.profiles.selectExpr("user_id AS neighbor_id", "location_id", "pref")
         leader = F.min(F.struct(-score_level("share"), "neighbor_id", "share"))
         return (
-            chosen.join(self._weights().select(*PAIR, "weight"), "user_id")
+            materialize(chosen.join(similarity_mass(self.contributors), "user_id"))
+            .join(self.contributors, "user_id")
             .join(given, ["neighbor_id", "location_id"])
-            .withColumn("share", F.expr("least(weight * pref / score, 1)"))
+            .withColumn("share", F.expr("least(similarity / mass * pref / score, 1)"))
             .groupBy(*chosen.columns)
             .agg(F.expr("count(*) AS supporters"), leader.alias("leader"))
             .selectExpr(
@@ -113,27 +138,20 @@ class Candidates:
             )
         )
 
-    def _weights(self) -> DataFrame:
-        with_mass = lookup(self.contributors, similarity_mass(self.contributors), "user_id")
-        return with_mass.selectExpr(*PAIR, "similarity", "try_divide(similarity, mass) AS weight")
-
-    def _offers(self, weights: DataFrame) -> DataFrame:
-        offered = neighbor_profiles(self.profiles, weights.select(*PAIR, "weight"))
-        return offered.selectExpr(*VISIT, "weight * pref AS score")
-
-    def _members(self) -> DataFrame:
-        return self.member_places.select("cluster_id", "user_id").distinct()
+    def _offers(self, contributors: DataFrame) -> DataFrame:
+        """What each of the ``contributors`` adds to the user's score for each of their places."""
+        weights = lookup(contributors, similarity_mass(contributors), "user_id").selectExpr(
+            *PAIR, "try_divide(similarity, mass) AS weight"
+        )
+        return neighbor_profiles(self.profiles, weights).selectExpr(*VISIT, "weight * pref AS score")
 
-    def _worthless_cluster_offers(self) -> DataFrame:
+    def _cluster_offers(self) -> DataFrame:
         """Offer each member all places of their cluster at 0, or at null if they have no mass."""
-        members = lookup(self._members(), similarity_mass(self.contributors), "user_id", "left")
-        members = members.selectExpr("cluster_id", "user_id", "if(mass > 0, 0D, NULL) AS score")
-        places = self.member_places.select("cluster_id", "location_id").distinct()
-        return fanout_join(members, places, ["cluster_id"]).select(*VISIT, "score")
-
-    def _total(self, offers: DataFrame) -> DataFrame:
-        totals = offers.groupBy(*VISIT).agg(F.expr("sum(score) AS score"))
-        return totals.join(self.profiles, VISIT, "left_anti")
+        mass = similarity_mass(self.contributors)
+        members = lookup(self.clusters.members, mass, "user_id", "left").selectExpr(
+            "cluster_id", "user_id", "if(mass > 0, 0D, NULL) AS score"
+        )
+        return fanout_join(members, self.clusters.places, ["cluster_id"]).select(*VISIT, "score")
 
 
 def score_candidates(
@@ -148,14 +166,18 @@ def score_candidates(
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")
     if memberships is None:
-        similarities, member_places = neighbor_similarity(profiles, neighbors), None
+        similarities, clusters = neighbor_similarity(profiles, neighbors), None
     else:
-        member_places = materialize(cluster_member_profiles(unit_profiles(profiles), memberships))
-        similarities = overlapping_peers(member_places)
+        tastes = member_tastes(profiles, memberships)
+        clusters = ClusterPlaces(
+            members=materialize(tastes.select("cluster_id", "user_id").distinct()),
+            places=materialize(tastes.select("cluster_id", "location_id").distinct()),
+        )
+        similarities = overlapping_peers(tastes)
         if neighbors is not None:
             unlisted = similarities.join(neighbors, PAIR, "left_anti")
             similarities = unlisted.unionByName(neighbor_similarity(profiles, neighbors))
-    return Candidates(profiles, materialize(similarities.where("contributes")), member_places)
+    return Candidates(profiles, materialize(similarities.where("contributes")), clusters)
 
 
 def friend_candidates(profiles: DataFrame, friendships: DataFrame) -> Candidates:

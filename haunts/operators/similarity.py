@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.neighbors import PAIR
+from haunts.operators.neighbors import PAIR, cluster_member_profiles
+from haunts.operators.profiles import unit_profiles
 from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.sources.scratch import materialize
 
 
 def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
@@ -111,15 +113,18 @@ def neighbor_similarity(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
     return _directed(compared.where("first_size > 0 AND second_size > 0"), "forward", "backward")
 
 
-def overlapping_peers(member_tastes: DataFrame) -> DataFrame:
-    """``neighbor_similarity`` for just the fellow members who share a place.
+def member_tastes(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
+    """A stored table of the members' unit profiles under each ``cluster_id``."""
+    return materialize(cluster_member_profiles(unit_profiles(profiles), memberships))
 
-    ``member_tastes`` holds unit profiles under each ``cluster_id``. Members meet on the cluster
-    and the place together, so the many pairs whose similarity is 0 are never formed.
+
+def overlapping_peers(tastes: DataFrame) -> DataFrame:
+    """``neighbor_similarity`` for just the fellow members who share a place, from ``member_tastes``.
+
+    Members meet on the cluster and the place together, so the many pairs whose similarity is 0 are
+    never formed.
     """
-    mine = member_tastes.selectExpr(
-        "cluster_id", "location_id", "user_id", "weight", "places AS first_size"
-    )
+    mine = tastes.selectExpr("cluster_id", "location_id", "user_id", "weight", "places AS first_size")
     theirs = mine.toDF("cluster_id", "location_id", "neighbor_id", "match", "second_size")
     sized_pair = [*PAIR, "first_size", "second_size"]
     compared = (

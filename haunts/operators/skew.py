@@ -47,13 +47,16 @@ def every_salt(ways: str) -> Column:
 def lookup(
     rows: DataFrame, values: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to an aggregate with one row per key.
+    """Join ``rows`` on numeric ``keys`` to an aggregate with one row, or a few, per key.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An
     aggregate is already partitioned by its key, which would pin all rows of a hot key to one task.
-    Rebalancing the small side removes that obstacle.
+    Passing that key through ``coalesce`` changes no value but makes Spark forget the partitioning.
     """
-    return rows.join(values.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    columns = [f"coalesce({name}, 0) AS {name}" if name in keys else name for name in values.columns]
+    keyed = values.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return rows.join(keyed.selectExpr(*columns), keys, how)
 
 
 def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,7 +73,7 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     total, largest = sizes.selectExpr("coalesce(sum(rows), 0)", "coalesce(max(rows), 0)").first()
     tasks = task_count(spark, total)
     if largest <= limit:
-        return left.repartition(tasks, *keys).join(right, keys)
+        return _join_in_tasks(left, right, keys, tasks)
 
     side = math.sqrt(limit)
     grids = hot_keys(sizes).selectExpr(
@@ -89,8 +92,12 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         salt(right.columns, "_across").alias("_tile_column"),
     )
     tile = [*keys, "_tile_row", "_tile_column"]
-    joined = left_tiles.repartition(tasks, *tile).join(right_tiles, tile)
-    return joined.drop("_tile_row", "_tile_column")
+    return _join_in_tasks(left_tiles, right_tiles, tile, tasks).drop("_tile_row", "_tile_column")
+
+
+def _join_in_tasks(left: DataFrame, right: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """A sort-merge join in exactly ``tasks`` tasks, which Spark will not merge for being small."""
+    return left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), keys)
 
 
 def _product_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

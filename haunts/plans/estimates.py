@@ -7,18 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.operators.graph import union_all
 from haunts.operators.nearest import nearest_users
 from haunts.operators.neighbors import (
     PAIR,
     cluster_member_profiles,
     cluster_members,
-    cluster_pairs,
+    count_cluster_pairs,
     friend_neighbors,
     friend_pairs,
 )
-from haunts.operators.profiles import identified, of_users, preference_profiles, visited_places
-from haunts.operators.similarity import compare_tastes
+from haunts.operators.profiles import identified, preference_profiles, visited_places
+from haunts.operators.similarity import member_tastes, neighbor_similarity, overlapping_peers
 from haunts.operators.skew import lookup
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -119,24 +118,39 @@ def approx_similar_users(
 def approx_similarity_quantiles(
     spark: SparkSession, input_dir: str, *, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Summarize by approximate percentiles how alike active friends are, and cluster peers."""
+    """Summarize by approximate percentiles how alike active friends are, and cluster peers.
+
+    Peers who share no place are only counted, as so many zeros below all other values.
+    """
     network = Network(spark, input_dir)
     profiles = preference_profiles(network.checkins)
-    flows = {
-        "friends": friend_pairs(network.friendships).toDF(*PAIR),
-        "clusters": cluster_pairs(of_users(network.memberships, profiles)),
-    }
-    pairs = union_all([rows.selectExpr(f"'{flow}' AS flow", *PAIR) for flow, rows in flows.items()])
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        compare_tastes(pairs, PAIR, profiles)
-        .where("first_size > 0 AND second_size > 0")
-        .groupBy("flow")
-        .agg(
-            F.expr("count(*) AS pairs"),
-            F.percentile_approx("similarity", fractions, PERCENTILE_ACCURACY).alias("similarity"),
+    friends = neighbor_similarity(profiles, friend_pairs(network.friendships).toDF(*PAIR))
+    tastes = member_tastes(profiles, network.memberships)
+    peers = materialize(overlapping_peers(tastes).where("user_id < neighbor_id").select("similarity"))
+    overlapping = peers.count()
+    zeros = count_cluster_pairs(tastes) - overlapping
+
+    def summary(flow: str, values: DataFrame, zeros: int, fractions: list[float]) -> DataFrame:
+        """A fraction of at most 0 means that the percentile falls among the zeros."""
+        wanted = [max(fraction, 0.0) for fraction in fractions]
+        rows = ", ".join(
+            f"{percentile}, pairs, " + (f"found[{at}]" if fraction > 0 else "0D")
+            for at, (percentile, fraction) in enumerate(zip(percentiles, fractions))
         )
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .selectExpr("flow", "pairs", "inline(arrays_zip(percentile, similarity))")
-        .select("flow", "percentile", "pairs", "similarity")
+        return (
+            values.agg(
+                F.expr(f"count(*) + {zeros} AS pairs"),
+                F.percentile_approx("similarity", wanted, PERCENTILE_ACCURACY).alias("found"),
+            )
+            .where("pairs > 0")
+            .selectExpr(
+                f"'{flow}' AS flow",
+                f"stack({len(percentiles)}, {rows}) AS (percentile, pairs, similarity)",
+            )
+        )
+
+    fractions = [percentile / 100 for percentile in percentiles]
+    past_zeros = [(f * (zeros + overlapping) - zeros) / max(overlapping, 1) for f in fractions]
+    return summary("friends", friends, 0, fractions).union(
+        summary("clusters", peers, zeros, past_zeros)
     )

@@ -53,7 +53,7 @@ class Journal:
         if self.table.exists():
             seen = self.table.read().where(F.col("received_day").between(first, last))
             fresh = fresh.join(seen, self._identity, "left_anti")
-        self.table.append(fresh.select(*events.columns).hint("rebalance", "received_day"))
+        self.table.append(fresh.select(*events.columns))
 
     def unapplied(self, target: Table) -> list[tuple[int, DataFrame]]:
         """The entries that ``target`` has not taken in, each with the batch number to write it by."""

@@ -15,7 +15,7 @@ from haunts.operators.neighbors import (
 )
 from haunts.operators.profiles import VISIT, identified, of_users, preference_profiles
 from haunts.operators.scoring import LIST_LENGTH, friend_candidates, score_candidates
-from haunts.operators.skew import fanout_join
+from haunts.operators.skew import fanout_join, lookup
 from haunts.plans.maintenance import merge_checkins, merge_link_changes
 from haunts.sources.feeds import DEFAULT_BATCHES, Journal
 from haunts.sources.network import Network
@@ -112,8 +112,10 @@ def raise_alerts(
             .groupBy(F.col("friend_id").alias("neighbor_id"), "location_id")
             .agg(F.expr(f"min({sighting}) AS first"))
         )
+        movers = arrivals.select("neighbor_id").distinct()
+        concerned = materialize(lookup(listeners, movers, "neighbor_id", "left_semi"))
         sightings = materialize(
-            fanout_join(listeners, arrivals, ["neighbor_id"])
+            fanout_join(concerned, arrivals, ["neighbor_id"])
             .groupBy(*VISIT)
             .agg(F.expr("min(first) AS first"))
         )
