@@ -22,7 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Not UTC and with summer time, to expose any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
-            # The inputs are tiny, so large memory pages and call-site tracking only cost time.
+            # On tiny inputs, large memory pages, code generation and call sites only cost time.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
@@ -35,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows count as a hot key, so that small inputs take the paths for skew."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: 24}):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 24, "spark.sql.shuffle.partitions": 2}):
         yield
 
 

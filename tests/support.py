@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,17 +28,30 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = [field.split() for field in ddl.split(",")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(ddl, rows), ddl)
+
+
 def write_network(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write an input folder from rows in schema order. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        fields = [field.split() for field in ddl.split(",")]
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def duck(input_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees the input tables, and ``results`` under their names."""
     connection = duckdb.connect()
