@@ -3,6 +3,9 @@
 Ordinary groups go through a plain window. A group that is too large for one task is cut into
 consecutive slices by range partitioning; each slice is windowed on its own and then corrected by
 what the slices before it hold. Group columns must not be null.
+
+Finding the hot groups takes a count. Where a function accepts ``sizes``, an upper bound ``rows``
+per group, that is used instead, which saves computing an expensive input twice.
 """
 
 from __future__ import annotations
@@ -17,31 +20,35 @@ from haunts.session import task_count
 from haunts.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[Column | str], Column]
+Combine = Callable[[Column, Column], Column]
 
 # Slices are hashed to tasks; having several per task evens out the collisions.
 SLICES_PER_TASK = 4
 
 
+def rank_small_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``rank``, counting from 1, by a plain window. Each group must be known to fit a task."""
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank`` counting from 1.
 
-    Spark applies the limit in every input partition before the shuffle, so a hot group brings at
-    most ``k`` rows per partition to its task.
+    For ``k`` up to 1,000, Spark applies the limit in every input partition before the shuffle, so a
+    hot group brings at most ``k`` rows per partition to its task.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(f"rank <= {k}")
+    return rank_small_groups(rows, group, order).where(f"rank <= {k}")
 
 
-def rank_within(
-    rows: DataFrame, group: Sequence[str], order: Order, sizes: DataFrame | None = None
-) -> DataFrame:
-    """Number all rows of each group in a column ``rank``, counting from 1.
-
-    ``sizes`` gives an upper bound ``rows`` for each group. Pass it when that is cheaper than
-    computing the input a second time to count it.
-    """
-    counted = sum_before(rows, group, order, F.lit(1), "rank", sizes)
-    return counted.withColumn("rank", F.expr("int(rank + 1)"))
+def rank_within(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``rank``, counting from 1 in groups of any size. ``rows`` should be a stored table."""
+    ordinary, sliced = _split(rows, group, order, None)
+    ranked = rank_small_groups(ordinary, group, order)
+    if sliced is None:
+        return ranked
+    counted = _across_slices(sliced, group, order, F.lit(1), F.sum, _add)
+    return ranked.unionByName(counted.selectExpr(*rows.columns, "int(_before + 1) AS rank"))
 
 
 def sum_before(
@@ -53,9 +60,7 @@ def sum_before(
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``value`` over the earlier rows of the group, or 0."""
-    summed = _aggregate_before(
-        rows, group, order, sizes, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
+    summed = _aggregate_before(rows, group, order, sizes, value, F.sum, _add)
     return summed.selectExpr(*rows.columns, f"zeroifnull(_before) AS {name}")
 
 
@@ -83,32 +88,54 @@ def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _add(first: Column, second: Column) -> Column:
+    return F.zeroifnull(first) + F.zeroifnull(second)
+
+
 def _aggregate_before(
     rows: DataFrame,
     group: Sequence[str],
     order: Order,
     sizes: DataFrame | None,
     value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    aggregate: Aggregate,
+    combine: Combine,
 ) -> DataFrame:
     """Add ``_before``: the ``aggregate`` of ``value`` over the earlier rows of the group."""
+    ordinary, sliced = _split(rows, group, order, sizes)
+    result = ordinary.withColumn("_before", aggregate(value).over(_earlier_rows(group, order)))
+    if sliced is None:
+        return result
+    return result.unionByName(_across_slices(sliced, group, order, value, aggregate, combine))
+
+
+def _split(
+    rows: DataFrame, group: Sequence[str], order: Order, sizes: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of hot groups, if any, with a ``_slice`` number."""
     group = list(group)
-    in_group = aggregate(value).over(_earlier_rows(group, order))
     hot = hot_keys(group_sizes(rows, group) if sizes is None else sizes)
     if hot is None:
-        return rows.withColumn("_before", in_group)
-
-    ordinary = rows.join(hot, group, "left_anti").select(*rows.columns, in_group.alias("_before"))
+        return rows, None
     slices = SLICES_PER_TASK * task_count(rows.sparkSession, hot.agg(F.sum("rows")).first()[0])
     # Range bounds come from a sample of the input, which is therefore stored first. The slices are
     # stored too, or a second reading could draw other bounds.
     oversized = materialize(rows.join(hot, group, "left_semi"))
-    sliced = materialize(
-        oversized.repartitionByRange(slices, *group, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
+    in_ranges = oversized.repartitionByRange(slices, *group, *order)
+    return (
+        rows.join(hot, group, "left_anti").select(*rows.columns),
+        materialize(in_ranges.withColumn("_slice", F.spark_partition_id())),
     )
+
+
+def _across_slices(
+    sliced: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    value: Column,
+    aggregate: Aggregate,
+    combine: Combine,
+) -> DataFrame:
     piece = [*group, "_slice"]
     carried = (
         sliced.groupBy(*piece)
@@ -116,7 +143,5 @@ def _aggregate_before(
         .select(*piece, aggregate("_total").over(_earlier_rows(group, ["_slice"])).alias("_carry"))
     )
     in_slice = aggregate(value).over(_earlier_rows(piece, order))
-    stitched = sliced.join(carried, piece).select(
-        *rows.columns, combine(F.col("_carry"), in_slice).alias("_before")
-    )
-    return ordinary.unionByName(stitched)
+    stitched = sliced.join(carried, piece).withColumn("_before", combine(F.col("_carry"), in_slice))
+    return stitched.drop("_slice", "_carry")

@@ -13,50 +13,39 @@ without a profile get no candidates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import best_first, score_level
-from haunts.operators.neighbors import PAIR, friend_neighbors, neighbor_profiles
-from haunts.operators.ordered import rank_within, top_k
-from haunts.operators.profiles import VISIT
+from haunts.operators.neighbors import PAIR, friend_neighbors
+from haunts.operators.offers import OFFER, Totals, pack, total_offers
+from haunts.operators.ordered import rank_small_groups, rank_within, top_k
 from haunts.operators.similarity import (
     member_tastes,
     neighbor_similarity,
     overlapping_peers,
     similarity_mass,
 )
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import fanout_join, lookup
 from haunts.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
 
-def total_unvisited(offers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Sum the ``score`` of ``offers`` per user and place, leaving out the user's own places.
+def _best_places_first() -> list[Column]:
+    return best_first("score", "location_id")
 
-    Those travel through the same aggregate as marked rows, which saves a join.
-    """
-    own = profiles.selectExpr(*VISIT, "double(NULL)", "true")
-    return (
-        offers.selectExpr(*VISIT, "score", "false AS visited")
-        .union(own)
-        .groupBy(*VISIT)
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(visited) AS visited"))
-        .where("NOT visited")
-        .drop("visited")
-    )
 
-
-def rank_recommendations(scores: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def rank_recommendations(scores: DataFrame) -> DataFrame:
     """Add each candidate's ``rank`` for its user: best score first, nulls last, then by place."""
-    return rank_within(scores, ["user_id"], best_first("score", "location_id"), sizes)
+    return rank_within(materialize(scores), ["user_id"], _best_places_first())
 
 
 def top_recommendations(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The first ``k`` ranks of ``rank_recommendations``."""
-    return top_k(scores, ["user_id"], best_first("score", "location_id"), k)
+    return top_k(scores, ["user_id"], _best_places_first(), k)
 
 
 def as_lists(top: DataFrame) -> DataFrame:
@@ -66,54 +55,38 @@ def as_lists(top: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class ClusterPlaces:
-    """Stored tables of each ``cluster_id``'s active ``members`` and of the ``places`` they know."""
-
-    members: DataFrame
-    places: DataFrame
-
-
 @dataclass(frozen=True)
 class Candidates:
     """Everything needed to score the candidates of all users; made by ``score_candidates``.
 
     ``contributors`` holds a similarity per user and contributor. Fellow members with similarity 0
-    are not among them: they add nothing to a score, and their places enter through ``clusters``.
+    are not among them: they add nothing to a score, and their places are taken cluster by cluster
+    from ``member_tastes``.
     """
 
     profiles: DataFrame
     contributors: DataFrame
-    clusters: ClusterPlaces | None = None
+    member_tastes: DataFrame | None = None
 
     def scores(self) -> DataFrame:
         """``(user_id, location_id, score)`` for every candidate."""
-        offers = self._offers(self.contributors)
-        if self.clusters is not None:
-            offers = offers.unionByName(self._cluster_offers())
-        return total_unvisited(offers, self.profiles)
+        return self._totals().combine()
 
     def positive_scores(self) -> DataFrame:
         """The scores above 0, computed without forming the others."""
-        offers = self._offers(self.contributors.where("similarity > 0"))
-        return total_unvisited(offers, self.profiles).where("score > 0")
+        alike = Candidates(self.profiles, self.contributors.where("similarity > 0"))
+        return alike.scores().where("score > 0")
 
     def ranked(self) -> DataFrame:
         """Every candidate with its ``rank``."""
-        return rank_recommendations(self.scores(), self.sizes())
+        return self._totals().combine(
+            lambda scores: rank_small_groups(scores, ["user_id"], _best_places_first()),
+            finish_hot=rank_recommendations,
+        )
 
     def top(self, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's ``k`` best candidates with their ``rank``."""
-        return top_recommendations(self.scores(), k)
-
-    def sizes(self) -> DataFrame:
-        """An upper bound ``rows`` on each user's number of candidates, known before scoring."""
-        offered = self.contributors.selectExpr("user_id", "offers AS rows")
-        if self.clusters is not None:
-            per_cluster = group_sizes(self.clusters.places, ["cluster_id"])
-            pooled = lookup(self.clusters.members, per_cluster, "cluster_id")
-            offered = offered.unionByName(pooled.select("user_id", "rows"))
-        return offered.groupBy("user_id").agg(F.expr("sum(rows) AS rows"))
+        return self._totals(k).combine(lambda scores: top_recommendations(scores, k))
 
     def explain(self, chosen: DataFrame) -> DataFrame:
         """Say who is behind the ``chosen`` candidates, a few per user with scores above 0.
@@ -124,7 +97,7 @@ class Candidates:
         given = self.profiles.selectExpr("user_id AS neighbor_id", "location_id", "pref")
         leader = F.min(F.struct(-score_level("share"), "neighbor_id", "share"))
         return (
-            materialize(chosen.join(similarity_mass(self.contributors), "user_id"))
+            materialize(chosen.join(self._mass, "user_id"))
             .join(self.contributors, "user_id")
             .join(given, ["neighbor_id", "location_id"])
             .withColumn("share", F.expr("least(similarity / mass * pref / score, 1)"))
@@ -138,20 +111,46 @@ class Candidates:
             )
         )
 
-    def _offers(self, contributors: DataFrame) -> DataFrame:
-        """What each of the ``contributors`` adds to the user's score for each of their places."""
-        weights = lookup(contributors, similarity_mass(contributors), "user_id").selectExpr(
+    @cached_property
+    def _mass(self) -> DataFrame:
+        return similarity_mass(self.contributors)
+
+    def _totals(self, k: int | None = None) -> Totals:
+        """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
+        packs = pack(self.profiles, ["user_id"])
+        weights = lookup(self.contributors, self._mass, "user_id").selectExpr(
             *PAIR, "try_divide(similarity, mass) AS weight"
         )
-        return neighbor_profiles(self.profiles, weights).selectExpr(*VISIT, "weight * pref AS score")
-
-    def _cluster_offers(self) -> DataFrame:
-        """Offer each member all places of their cluster at 0, or at null if they have no mass."""
-        mass = similarity_mass(self.contributors)
-        members = lookup(self.clusters.members, mass, "user_id", "left").selectExpr(
-            "cluster_id", "user_id", "if(mass > 0, 0D, NULL) AS score"
+        given = packs.withColumnRenamed("user_id", "neighbor_id")
+        offers = fanout_join(weights, given, ["neighbor_id"], right_weight="entries").select(*OFFER)
+        loads = packs.select("user_id", "entries").union(
+            self.contributors.select("user_id", "neighbor_places")
         )
-        return fanout_join(members, self.clusters.places, ["cluster_id"]).select(*VISIT, "score")
+        if self.member_tastes is not None:
+            pooled = self._cluster_offers(k)
+            offers = offers.union(pooled.select(*OFFER))
+            loads = loads.union(pooled.select("user_id", "entries"))
+        sizes = loads.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
+        return total_offers(offers, packs, sizes)
+
+    def _cluster_offers(self, k: int | None) -> DataFrame:
+        """Offer each member their cluster's places at a score of 0, or null if they have no mass.
+
+        Such places rank by id. So a top ``k`` needs only the cluster's first ``k`` places plus as
+        many as the member has visited, a depth that is rounded up so that members share packs.
+        """
+        members = self.member_tastes.select("cluster_id", "user_id", "places").distinct()
+        members = lookup(members, self._mass, "user_id", "left")
+        members = materialize(members.withColumn("weight", F.expr("if(mass > 0, 0D, NULL)")))
+        places = self.member_tastes.selectExpr("cluster_id", "location_id", "0D AS pref").distinct()
+        keys = ["cluster_id"]
+        if k is not None:
+            members = members.withColumn("depth", F.expr(f"pow(2, ceil(log2({k} + places)))"))
+            by_id = rank_within(materialize(places), keys, ["location_id"])
+            keys = ["cluster_id", "depth"]
+            depths = members.select(*keys).distinct()
+            places = lookup(by_id, depths, "cluster_id").where("rank <= depth")
+        return fanout_join(members, pack(places, keys), keys, right_weight="entries")
 
 
 def score_candidates(
@@ -166,18 +165,14 @@ def score_candidates(
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")
     if memberships is None:
-        similarities, clusters = neighbor_similarity(profiles, neighbors), None
+        similarities, tastes = neighbor_similarity(profiles, neighbors), None
     else:
         tastes = member_tastes(profiles, memberships)
-        clusters = ClusterPlaces(
-            members=materialize(tastes.select("cluster_id", "user_id").distinct()),
-            places=materialize(tastes.select("cluster_id", "location_id").distinct()),
-        )
         similarities = overlapping_peers(tastes)
         if neighbors is not None:
             unlisted = similarities.join(neighbors, PAIR, "left_anti")
             similarities = unlisted.unionByName(neighbor_similarity(profiles, neighbors))
-    return Candidates(profiles, materialize(similarities.where("contributes")), clusters)
+    return Candidates(profiles, materialize(similarities.where("contributes")), tastes)
 
 
 def friend_candidates(profiles: DataFrame, friendships: DataFrame) -> Candidates:

@@ -95,9 +95,8 @@ def shared_features(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def neighbor_similarity(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The ``similarity`` of taste between each user and neighbour who both have a profile.
 
-    ``offers`` counts the neighbour's places that the user has not visited, and the neighbour
-    ``contributes`` if there is one. Repeated rows count once, and a pair that is listed in both
-    directions is compared once.
+    The neighbour ``contributes`` if the user has not visited all of their ``neighbor_places``.
+    Repeated rows count once, and a pair that is listed in both directions is compared once.
     """
     unordered = (
         neighbors.where("user_id != neighbor_id")
@@ -143,12 +142,13 @@ def _directed(compared: DataFrame, forward: str = "true", backward: str = "true"
     return (
         compared.selectExpr(
             "similarity",
-            f"stack(2, {forward}, user_id, neighbor_id, second_size - shared,"
-            f" {backward}, neighbor_id, user_id, first_size - shared)"
-            " AS (wanted, user_id, neighbor_id, offers)",
+            "shared",
+            f"stack(2, {forward}, user_id, neighbor_id, second_size,"
+            f" {backward}, neighbor_id, user_id, first_size)"
+            " AS (wanted, user_id, neighbor_id, neighbor_places)",
         )
         .where("wanted")
-        .selectExpr(*PAIR, "similarity", "offers > 0 AS contributes", "offers")
+        .selectExpr(*PAIR, "similarity", "shared < neighbor_places AS contributes", "neighbor_places")
     )
 
 

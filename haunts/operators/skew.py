@@ -31,6 +31,13 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
 
 
+def measure_load(sizes: DataFrame) -> tuple[int, DataFrame | None]:
+    """The number of tasks that all the ``rows`` in ``sizes`` call for, and their ``hot_keys``."""
+    spark = sizes.sparkSession
+    total, largest = sizes.selectExpr("coalesce(sum(rows), 0)", "coalesce(max(rows), 0)").first()
+    return task_count(spark, total), hot_keys(sizes) if largest > rows_per_task(spark) else None
+
+
 def salt(columns: Sequence[str], ways: str) -> Column:
     """A number below the column ``ways``, or 0 where that is null.
 
@@ -47,36 +54,39 @@ def every_salt(ways: str) -> Column:
 def lookup(
     rows: DataFrame, values: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` on numeric ``keys`` to an aggregate with one row, or a few, per key.
+    """Join ``rows`` to an aggregate with one row, or a few, per key.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An
     aggregate is already partitioned by its key, which would pin all rows of a hot key to one task.
-    Passing that key through ``coalesce`` changes no value but makes Spark forget the partitioning.
+    Passing its ids through ``coalesce`` changes no value but makes Spark forget the partitioning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    columns = [f"coalesce({name}, 0) AS {name}" if name in keys else name for name in values.columns]
+    columns = [
+        f"coalesce({name}, 0) AS {name}" if name in keys and data_type == "bigint" else name
+        for name, data_type in values.dtypes
+    ]
     keyed = values.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     return rows.join(keyed.selectExpr(*columns), keys, how)
 
 
-def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fanout_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_weight: str = "1"
+) -> DataFrame:
     """Inner many-to-many join whose tasks are balanced by output rather than by input.
 
     Adaptive execution sees only input bytes, so it misses a key whose few thousand rows on each
     side multiply to millions. Here the product of such a key is cut into a grid of tiles of about
-    one task's worth each. Both inputs are read more than once and should be cheap to compute.
+    one task's worth each. ``right_weight`` says how many rows a right row counts as. Both inputs
+    are read more than once and should be cheap to compute.
     """
     keys = list(keys)
-    spark = left.sparkSession
-    limit = rows_per_task(spark)
-    sizes = _product_sizes(left, right, keys)
-    total, largest = sizes.selectExpr("coalesce(sum(rows), 0)", "coalesce(max(rows), 0)").first()
-    tasks = task_count(spark, total)
-    if largest <= limit:
+    tasks, hot = measure_load(_product_sizes(left, right, keys, right_weight))
+    if hot is None:
         return _join_in_tasks(left, right, keys, tasks)
 
+    limit = rows_per_task(left.sparkSession)
     side = math.sqrt(limit)
-    grids = hot_keys(sizes).selectExpr(
+    grids = hot.selectExpr(
         *keys,
         f"ceil(_left / greatest({side}D, {limit} / _right)) AS _down",
         f"ceil(_right / greatest({side}D, {limit} / _left)) AS _across",
@@ -100,10 +110,11 @@ def _join_in_tasks(left: DataFrame, right: DataFrame, keys: list[str], tasks: in
     return left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), keys)
 
 
-def _product_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+def _product_sizes(left: DataFrame, right: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return (
-        sides.groupBy(*keys)
-        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-        .withColumn("rows", F.expr("CAST(_left AS double) * _right"))
+        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
+        .union(right.selectExpr(*keys, "0", weight))
+        .groupBy(*keys)
+        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
+        .withColumn("rows", F.expr("double(_left) * _right"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from haunts.functions.geo import valid_position
 from haunts.operators.profiles import VISIT, identified, normalize_preferences, of_users
 from haunts.operators.scoring import score_candidates
-from haunts.operators.skew import lookup
 from haunts.sources.scratch import materialize
 
 LINK = ["user_id", "friend_id"]

@@ -58,7 +58,7 @@ def merge_feed_into_profiles(
         profiles.write(updates.updated_profiles(network.checkins))
 
     feed = identified(network.checkin_feed).drop("lat", "lon")
-    for events in arrival_batches(feed, "received_at", batches):
+    for events in arrival_batches(feed, batches):
         journal.admit(events)
         for batch, checkins in journal.unapplied(profiles):
             merge_checkins(profiles, checkins, batch)
@@ -89,7 +89,7 @@ def merge_friendship_changes(
     links = OutputFolder(spark, output_dir).table("links", key=updates.LINK)
     if not links.exists():
         links.write(updates.initial_links(friend_pairs(network.friendships)))
-    for changes in arrival_batches(network.friendship_changes, "changed_at", batches):
+    for changes in arrival_batches(network.friendship_changes, batches):
         merge_link_changes(links, changes)
     return links.read().where("present").select(*updates.LINK, "changed_at")
 

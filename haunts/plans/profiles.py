@@ -82,7 +82,7 @@ def neighbor_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
         ),
     }
     labelled = [pairs.selectExpr(f"'{flow}' AS flow", "*") for flow, pairs in flows.items()]
-    return union_all(labelled).drop("offers")
+    return union_all(labelled).drop("neighbor_places")
 
 
 def similarity_mass(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,11 +123,10 @@ def run_both_recommenders(
         lambda: cluster_candidates(profiles, memberships).ranked(),
     )
 
-    report = friendships.where(F.col("user_id") == watched_user).selectExpr(
-        f"{run} AS run", f"{watched_user}L AS watched_user", "count(*) AS friendships"
-    )
-    runs.append(report, run)
-    logger.info("run %d of both recommenders is complete in %s", run, output.path)
+    outgoing = friendships.where(F.col("user_id") == watched_user).count()
+    logger.info("%d stored friendships start at user %d", outgoing, watched_user)
+    report = {"run": run, "watched_user": watched_user, "friendships": outgoing}
+    runs.append(spark.createDataFrame(pa.Table.from_pylist([report])), run)
     return from_friends.selectExpr("'friends' AS flow", "*").union(
         from_clusters.selectExpr("'clusters' AS flow", "*")
     )
@@ -166,7 +166,7 @@ def explain_recommendations(
     weighed most, and ``top_share`` their part of the score.
     """
     candidates = _from_friends(Network(spark, input_dir))
-    explained = candidates.explain(materialize(candidates.top(k).where("score > 0")))
+    explained = candidates.explain(candidates.top(k).where("score > 0"))
     return explained.withColumnRenamed("top_neighbor_id", "top_friend_id")
 
 
@@ -218,16 +218,15 @@ def recommend_nearby(spark: SparkSession, input_dir: str, *, radius_km: float =
     Scores are those of the unrestricted recommender. Users without a known position get nothing.
     """
     network = Network(spark, input_dir)
-    candidates = _from_friends(network)
-    placed = candidates.scores().join(network.locations.where(valid_position()), "location_id")
+    located = network.locations.where(valid_position())
+    placed = _from_friends(network).scores().join(located, "location_id")
     distance = distance_km("user_lat", "user_lon", "lat", "lon")
     nearby = (
         lookup(placed, last_positions(network.checkins), "user_id")
         .select(*VISIT, "score", distance.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )
-    ranked = rank_recommendations(nearby, candidates.sizes())
-    return ranked.select(*VISIT, "score", "rank", "distance_km")
+    return rank_recommendations(nearby).select(*VISIT, "score", "rank", "distance_km")
 
 
 def recommend_time_decayed(
@@ -250,7 +249,8 @@ def recommend_from_similar_places(
     Each visited place proposes its ``similar`` most similar ones. No friends or clusters are needed.
     """
     profiles = preference_profiles(Network(spark, input_dir).checkins)
-    return top_recommendations(score_similar_places(profiles, similar), k)
+    totals = score_similar_places(profiles, similar)
+    return totals.combine(lambda scores: top_recommendations(scores, k))
 
 
 def recommend_by_random_walk(

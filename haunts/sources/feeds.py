@@ -13,10 +13,14 @@ from haunts.sources.tables import OutputFolder, Table
 DEFAULT_BATCHES = 3
 
 
-def arrival_batches(feed: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """Cut a stored feed into ``batches`` equal spans of the time column ``arrival``, in order."""
+def arrival_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
+    """Cut a stored feed into ``batches`` equal spans of ``received_at``, in order.
+
+    Friendship changes record no arrival, so they are cut by ``changed_at``.
+    """
     if batches < 1:
         raise ValueError("a feed needs at least one batch")
+    arrival = "received_at" if "received_at" in feed.columns else "changed_at"
     second = F.floor(epoch_seconds(arrival)).cast("bigint")
     first, last = feed.select(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     bounds = [first + (last + 1 - first) * number // batches for number in range(batches + 1)]
@@ -34,20 +38,13 @@ class Journal:
     that it covers. Unlike streaming state, that needs no watermark: no event or copy is too late.
     """
 
-    def __init__(
-        self,
-        output: OutputFolder,
-        name: str,
-        identity: Sequence[str] = ("event_id",),
-        arrival: str = "received_at",
-    ):
+    def __init__(self, output: OutputFolder, name: str, identity: Sequence[str] = ("event_id",)):
         self.table = output.table(name, partition_by=["received_day"])
         self._identity = list(identity)
-        self._arrival = arrival
 
     def admit(self, events: DataFrame) -> None:
         """Append those of ``events`` that the journal does not hold yet, as one entry."""
-        events = events.withColumn("received_day", F.to_date(self._arrival))
+        events = events.withColumn("received_day", F.to_date("received_at"))
         first, last = events.selectExpr("min(received_day)", "max(received_day)").first()
         fresh = events.distinct()
         if self.table.exists():

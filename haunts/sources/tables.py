@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haunts.operators.skew import lookup
 from haunts.sources import files
 from haunts.sources.scratch import fresh_folder
 
@@ -159,10 +160,12 @@ class Table:
             return self._scan(manifest, manifest.plain).select(*columns)
         changes = self._scan(manifest, manifest.merged)
         newest = changes.groupBy(*manifest.key).agg(F.max(VERSION).alias(VERSION))
-        rows = changes.where("_kept").join(newest, [*manifest.key, VERSION], "left_semi")
+        rows = changes.where("_kept")
+        if len(manifest.merged) > 1:
+            rows = lookup(rows, newest, [*manifest.key, VERSION], "left_semi")
         if manifest.plain:
             plain = self._scan(manifest, manifest.plain)
-            rows = rows.unionByName(plain.join(newest, manifest.key, "left_anti"))
+            rows = rows.unionByName(lookup(plain, newest, manifest.key, "left_anti"))
         return rows.select(*columns)
 
 

@@ -84,7 +84,7 @@ def stream_trending_places(
     """Track the ``k`` places with most visitors in each sliding day, open windows included."""
     output = OutputFolder(spark, output_dir)
     feed = Network(spark, input_dir).checkin_feed
-    replay(feed, output, lambda events: track_trends(events, output, length, slide, k), batches)
+    replay([feed], output, lambda events: track_trends(events, output, length, slide, k), batches)
     return output.table("trending").read()
 
 
@@ -131,7 +131,7 @@ def stream_outings(
     """Group each user's live check-ins into outings; a gap above ``max_gap_hours`` ends one."""
     output = OutputFolder(spark, output_dir)
     feed = Network(spark, input_dir).checkin_feed
-    replay(feed, output, lambda events: track_outings(events, output, max_gap_hours), batches)
+    replay([feed], output, lambda events: track_outings(events, output, max_gap_hours), batches)
     outings = output.table("outings").read()
     return outings.selectExpr(
         "user_id",
@@ -190,7 +190,7 @@ def stream_friend_meetups(
     output = OutputFolder(spark, output_dir)
     links = materialize(toward_better_connected(friend_neighbors(network.friendships)))
     replay(
-        network.checkin_feed,
+        [network.checkin_feed],
         output,
         lambda events: spot_meetups(events, links, output, within_minutes),
         batches,

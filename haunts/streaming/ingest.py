@@ -39,7 +39,7 @@ def stream_ingest_checkins(
     """
     output = OutputFolder(spark, output_dir)
     feed = Network(spark, input_dir).checkin_feed
-    replay(feed, output, lambda events: land_checkins(events, output), batches)
+    replay([feed], output, lambda events: land_checkins(events, output), batches)
     landed = output.table("checkins").read()
     return landed.select("event_id", *VISIT, "ts", "lat", "lon", "received_day", "late")
 
@@ -67,5 +67,5 @@ def stream_preference_profiles(
     """Build preference profiles from the check-in feed alone, with each place's latest visit."""
     output = OutputFolder(spark, output_dir)
     feed = Network(spark, input_dir).checkin_feed
-    replay(feed, output, lambda events: maintain_profiles(events, output), batches)
+    replay([feed], output, lambda events: maintain_profiles(events, output), batches)
     return output.table("profiles").read()

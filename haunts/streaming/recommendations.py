@@ -24,8 +24,8 @@ from haunts.sources.tables import OutputFolder
 from haunts.streaming.replay import for_each_batch, replay
 
 
-def combine_feeds(checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataFrame:
-    """Both feeds, stored or streaming, as one whose events are named by ``feed`` and ``event_id``."""
+def _combined(checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataFrame:
+    """Both feeds as one, whose events are named by ``feed`` and ``event_id``."""
     checkins = identified(checkin_feed).selectExpr(
         "'checkins' AS feed", "event_id", "received_at", *VISIT, "ts"
     )
@@ -53,15 +53,15 @@ class LiveLists:
             self.links.write(updates.initial_links(friend_pairs(friendships)))
             self.lists.write(score_candidates(profiles, self._friends()).top(self.k))
 
-    def follow(self, events: DataFrame) -> DataStreamWriter:
-        """Consume a stream made by ``combine_feeds``."""
+    def follow(self, checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataStreamWriter:
+        """Keep the tables current from the two streams."""
 
         def catch_up(rows: DataFrame, _batch: int) -> None:
             self.journal.admit(rows)
             for entry, fresh in self.journal.unapplied(self.lists):
                 self._apply(entry, fresh)
 
-        return for_each_batch(events, self.output, catch_up)
+        return for_each_batch(_combined(checkin_feed, friendship_changes), self.output, catch_up)
 
     def _friends(self) -> DataFrame:
         return both_directions(self.links.read().where("present").select(*updates.LINK))
@@ -90,8 +90,7 @@ def stream_top_recommendations(
     network = Network(spark, input_dir)
     live = LiveLists(OutputFolder(spark, output_dir), k)
     live.start_from(network.checkins, network.friendships)
-    feeds = combine_feeds(network.checkin_feed, network.friendship_changes)
-    replay(feeds, live.output, live.follow, batches)
+    replay([network.checkin_feed, network.friendship_changes], live.output, live.follow, batches)
     return live.lists.read()
 
 
@@ -150,7 +149,7 @@ def stream_new_candidates(
     in_circle = neighbor_profiles(profiles, listeners).select(*VISIT)
     known = materialize(in_circle.union(profiles.select(*VISIT)).distinct())
     replay(
-        network.checkin_feed,
+        [network.checkin_feed],
         output,
         lambda events: raise_alerts(events, listeners, known, output),
         batches,
@@ -196,5 +195,5 @@ def stream_recommendation_hits(
         profiles = preference_profiles(network.checkins)
         lists.write(friend_candidates(profiles, network.friendships).top(k))
     feed = network.checkin_feed
-    replay(feed, output, lambda events: count_hits(events, lists.read(), output), batches)
+    replay([feed], output, lambda events: count_hits(events, lists.read(), output), batches)
     return output.table("hits").read()

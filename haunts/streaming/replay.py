@@ -6,16 +6,17 @@ started. In production it is given the live source and a trigger of one's choice
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from haunts.session import overriding, task_count
 from haunts.sources.feeds import arrival_batches
 from haunts.sources.scratch import scratch_scope
-from haunts.sources.tables import OutputFolder
+from haunts.sources.tables import OutputFolder, Table
 
-Consumer = Callable[[DataFrame], DataStreamWriter]
+Consumer = Callable[..., DataStreamWriter]
 
 
 def for_each_batch(
@@ -39,22 +40,33 @@ def for_each_batch(
 
 
 def replay(
-    feed: DataFrame,
-    output: OutputFolder,
-    consumer: Consumer,
-    batches: int,
-    arrival: str = "received_at",
+    feeds: Sequence[DataFrame], output: OutputFolder, consumer: Consumer, batches: int
 ) -> None:
-    """Deliver ``feed`` as files in order of ``arrival``, and let ``consumer`` drain each delivery.
+    """Deliver stored ``feeds`` as files in order of arrival, and drain each delivery.
 
-    The query restarts from its stored progress for every delivery. A replay that was stopped goes
-    on where it was. A feed that has grown since is delivered anew, which consumers take as repeats.
+    ``consumer`` gets one stream per feed, and restarts from its stored progress for every delivery.
+    A replay that was stopped goes on where it was. A feed that has grown since is delivered anew,
+    which consumers take as repeats.
     """
-    inbox = output.table(f"inbox/{feed.count()}-rows-in-{batches}")
-    for number, events in enumerate(arrival_batches(feed, arrival, batches), start=1):
-        if inbox.has(number) and number < batches:
+    spark = output.spark
+    sizes = [feed.count() for feed in feeds]
+    folders = [f"{output.path}/inbox/{position}" for position in range(len(feeds))]
+    inboxes = [Table(spark, f"{path}/{size}-in-{batches}") for path, size in zip(folders, sizes)]
+    stream_settings = {
+        "spark.sql.shuffle.partitions": task_count(spark, sum(sizes)),
+        # Old state can wait for the next delivery; no consumer needs a batch just to evict it.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    deliveries = zip(*(arrival_batches(feed, batches) for feed in feeds))
+    for number, delivery in enumerate(deliveries, start=1):
+        if number < batches and all(inbox.has(number) for inbox in inboxes):
             continue
-        inbox.append(events, number)
-        reader = output.spark.readStream.schema(feed.schema)
-        stream = reader.parquet(f"{output.path}/inbox", recursiveFileLookup=True)
-        consumer(stream).trigger(availableNow=True).start().awaitTermination()
+        for inbox, events in zip(inboxes, delivery):
+            inbox.append(events, number)
+        streams = [
+            spark.readStream.schema(feed.schema).parquet(path, recursiveFileLookup=True)
+            for feed, path in zip(feeds, folders)
+        ]
+        with overriding(spark, stream_settings):
+            query = consumer(*streams).trigger(availableNow=True).start()
+        query.awaitTermination()

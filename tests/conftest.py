@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from haunts.session import ROWS_PER_TASK_SETTING, build_session
+from haunts.session import ROWS_PER_TASK_SETTING, build_session, overriding
 from haunts.sources.scratch import scratch_scope
 from tests import networks
-from tests.support import settings, write_network
+from tests.support import write_network
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows count as a hot key, so that small inputs take the paths for skew."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: 24, "spark.sql.shuffle.partitions": 2}):
+    with overriding(spark, {ROWS_PER_TASK_SETTING: 24, "spark.sql.shuffle.partitions": 2}):
         yield
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,21 +62,6 @@ def duck(input_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

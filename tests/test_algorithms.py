@@ -17,9 +17,10 @@ from haunts.operators.paths import hop_distances
 from haunts.operators.profiles import preference_profiles
 from haunts.plans import places, places_sql
 from haunts.plans.common_sql import PROFILES, rank, similarities
+from haunts.session import overriding
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_rows, frame, settings, write_network
+from tests.support import assert_matches_sql, assert_rows, frame, write_network
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -58,7 +59,7 @@ def test_top_partners_with_overlapping_giants(spark, monkeypatch, normalize, max
 def test_components_of_a_long_chain_scattered_over_tasks(spark):
     edges = [(step, step + 1) for step in range(400)] + [(-5, -9), (900, 900)]
     scattered = frame(spark, "a bigint, b bigint", edges).repartition(8)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = connected_components(scattered)
     expected = [(vertex, 0, 401) for vertex in range(401)]
     assert_rows(found, [*expected, (-5, -9, 2), (-9, -9, 2), (900, 900, 1)])

@@ -8,6 +8,7 @@ import pytest
 
 from haunts.plans import maintenance, recommendations
 from haunts.plans.common_sql import FRIENDS, VISITS_AND_EVENTS, profiles, ranked
+from haunts.session import overriding
 from haunts.sources import files
 from haunts.sources.feeds import arrival_batches
 from haunts.sources.network import Network
@@ -15,13 +16,13 @@ from haunts.sources.tables import OutputFolder
 from haunts.streaming import activity, ingest
 from haunts.streaming import recommendations as live
 from tests import networks
-from tests.support import assert_matches_sql, assert_rows, settings, write_network
+from tests.support import assert_matches_sql, assert_rows, write_network
 from tests.test_exact_jobs import STATEMENTS, job_name
 
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
@@ -105,7 +106,7 @@ def test_a_feed_that_has_grown_is_caught_up_with(spark, messy_town, tmp_path, ou
 def test_old_friendship_changes_that_come_again_change_nothing(spark, messy_town, output):
     before = maintenance.merge_friendship_changes(spark, messy_town, output.path, batches=1)
     links = output.table("links", key=["user_id", "friend_id"])
-    oldest = arrival_batches(Network(spark, messy_town).friendship_changes, "changed_at", 2)[0]
+    oldest = arrival_batches(Network(spark, messy_town).friendship_changes, 2)[0]
     maintenance.merge_link_changes(links, oldest)
     assert_rows(links.read().where("present").select(*before.columns), before.collect())
 

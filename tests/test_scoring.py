@@ -115,15 +115,25 @@ def test_one_way_neighbors_and_overlapping_clusters(spark, visits, neighbors, me
     assert_rows(candidates.scores(), list(brute_force_scores(visits, neighbors + peers)))
 
 
+def test_cluster_top_lists_are_the_head_of_the_full_ranking(spark, messy_town):
+    network = Network(spark, messy_town)
+    sparse = preference_profiles(network.checkins.where("hour(ts) < 3 AND location_id != 7"))
+    candidates = cluster_candidates(sparse, network.memberships)
+    expected = candidates.ranked().where("rank <= 4").collect()
+    assert {0.0, None} <= {row.score for row in expected}
+    assert_rows(candidates.top(4), expected)
+
+
 def test_scoring_needs_some_neighbors(spark, five_users):
     with pytest.raises(ValueError, match="neighbour table"):
         score_candidates(Network(spark, five_users).checkins)
 
 
-def test_top_lists_stay_in_the_jvm_and_are_cut_before_the_shuffle(spark, five_users):
+def test_places_are_summed_and_ranked_in_the_jvm_without_a_shuffle(spark, five_users):
     network = Network(spark, five_users)
     candidates = cluster_candidates(preference_profiles(network.checkins), network.memberships)
-    plan = physical_plan(candidates.top(3))
-    assert "row_number(), 3, Partial" in plan
+    plan = physical_plan(candidates.ranked())
+    after_unpacking, _ = plan.split("Generate posexplode")
+    assert "Window" in after_unpacking and "Exchange" not in after_unpacking
     for unwanted in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert unwanted not in plan

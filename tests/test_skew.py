@@ -7,14 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haunts.operators import skew
-from haunts.operators.ordered import rank_within, with_previous
+from haunts.operators.ordered import rank_within, top_k, with_previous
 from haunts.operators.profiles import normalize_preferences, visit_counts
 from haunts.operators.propagation import Edges
 from haunts.operators.skew import fanout_join, group_sizes, lookup
-from haunts.session import ROWS_PER_TASK_SETTING
+from haunts.session import ROWS_PER_TASK_SETTING, overriding
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +25,7 @@ def as_on_a_cluster(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(spark, overrides):
+    with overriding(spark, overrides):
         yield
 
 
@@ -66,6 +66,10 @@ def test_rank_within_slices_a_hot_group(lopsided):
     assert busiest_share(ranked) < 0.3
 
 
+def test_top_k_is_cut_before_the_shuffle(lopsided):
+    assert "row_number(), 3, Partial" in physical_plan(top_k(lopsided, ["key"], ["id"], 3))
+
+
 def test_previous_row_is_carried_across_slices(lopsided):
     plain = F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("id"))
     expected = lopsided.withColumn("previous", plain).collect()
@@ -85,7 +89,7 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, lopsided):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
-    with settings(spark, small_thresholds):
+    with overriding(spark, small_thresholds):
         assert busiest_share(lookup(lopsided, group_sizes(lopsided, ["key"]), "key")) < 0.3
 
 

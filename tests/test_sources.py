@@ -94,7 +94,7 @@ def test_the_journal_takes_late_events_and_refuses_late_copies(spark, output):
 
 def test_arrival_batches_hold_every_row_once_and_in_order(spark, messy_town):
     feed = Network(spark, messy_town).checkin_feed.select("received_at")
-    batches = [sorted(batch.collect()) for batch in arrival_batches(feed, "received_at", 4)]
+    batches = [sorted(batch.collect()) for batch in arrival_batches(feed, 4)]
     assert all(batches)
     assert [row for batch in batches for row in batch] == sorted(feed.collect())
 
