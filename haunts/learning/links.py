@@ -41,7 +41,7 @@ def peer_features(network: Network) -> DataFrame:
 def predict_new_friendships(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score each pair of fellow members who are not friends by how much they resemble those who are.
+    """Score the fellow members who are not friends by how much they resemble pairs who are.
 
     The weights are stored as ``friendship_model``. ``added`` tells whether the friendship changes,
     which the model never sees, go on to link the pair.

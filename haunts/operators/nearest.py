@@ -19,6 +19,7 @@ from haunts.operators.profiles import VISIT, unit_profiles, visitor_counts
 from haunts.operators.skew import fanout_join, group_sizes, lookup
 from haunts.sources.scratch import materialize
 
+DEFAULT_SLACK = 0.02
 # A place with at most this many visitors is cheap enough to be searched by all of them.
 POPULAR_ABOVE = 64
 # Width of the classes of equal mix between two popular places; its cosine is 0.98.
@@ -27,7 +28,7 @@ MIX_RADIANS = 0.2
 _NICHE = ["location_id", "companion", "mix"]
 
 
-def nearest_users(profiles: DataFrame, k: int, slack: float) -> DataFrame:
+def nearest_users(profiles: DataFrame, k: int, slack: float = DEFAULT_SLACK) -> DataFrame:
     """Up to ``k`` other users per user as ``(user_id, neighbor_id, similarity, rank)``.
 
     Similarities are true cosines above 0. Nobody who is left out is more than ``slack`` above the

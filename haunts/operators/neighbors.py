@@ -87,14 +87,13 @@ def count_cluster_pairs(memberships: DataFrame) -> int:
     pairs that meet in two clusters at once are formed, to take back all but their first.
     """
     members = materialize(cluster_members(memberships))
-    in_two = fanout_join(members, members.toDF("later_cluster_id", "user_id"), ["user_id"])
-    in_two = materialize(in_two.where("cluster_id < later_cluster_id"))
-    twice = fanout_join(
-        in_two, in_two.withColumnRenamed("user_id", "neighbor_id"), ["cluster_id", "later_cluster_id"]
-    )
-    repeats = twice.where("user_id < neighbor_id").select(*PAIR, "later_cluster_id").distinct()
+    in_two = fanout_join(members, members.toDF("later_id", "user_id"), ["user_id"])
+    in_two = materialize(in_two.where("cluster_id < later_id"))
+    others = in_two.withColumnRenamed("user_id", "neighbor_id")
+    twice = fanout_join(in_two, others, ["cluster_id", "later_id"]).where("user_id < neighbor_id")
+    repeats = twice.select(*PAIR, "later_id").distinct().count()
     sizes = group_sizes(members, ["cluster_id"])
-    return sizes.selectExpr("coalesce(sum(rows * (rows - 1) div 2), 0)").first()[0] - repeats.count()
+    return sizes.selectExpr("coalesce(sum(rows * (rows - 1) div 2), 0)").first()[0] - repeats
 
 
 def cluster_neighbors(memberships: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from haunts.operators.skew import group_sizes, lookup, measure_load
 from haunts.sources.scratch import materialize
 
 PLACES_PER_PACK = 256
-OFFER = ["user_id", "weight", "location_ids", "prefs"]
+PACK = ["location_ids", "prefs", "entries"]
 
 
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,20 +66,39 @@ class Totals:
 def total_offers(offers: DataFrame, own: DataFrame, sizes: DataFrame) -> Totals:
     """Sum ``weight * pref`` over the packs in ``offers``, for each user and unvisited place.
 
-    ``own`` has packs of the places that each user visited, and ``sizes`` the number of places,
-    ``rows``, in all of a user's packs together.
+    If the offers have a column ``mass``, a user's sums are divided by their total of it, and are
+    null where that is 0. ``own`` has packs of the places that each user visited, and ``sizes`` the
+    number of places, ``rows``, in all of a user's packs together.
     """
-    packs = offers.selectExpr(*OFFER, "false AS visited").unionByName(
+    packs = offers.withColumn("visited", F.lit(False)).unionByName(
         own.selectExpr("user_id", "location_ids", "true AS visited"), allowMissingColumns=True
     )
-    tasks, hot = measure_load(sizes)
-    ordinary = packs if hot is None else packs.join(hot, "user_id", "left_anti")
+    tasks, hot_users = measure_load(sizes)
+    if hot_users is None:
+        return Totals(_sum_in_one_task(packs, tasks), None)
     return Totals(
-        _sum_unvisited(ordinary.repartition(tasks, "user_id").sortWithinPartitions("user_id")),
-        None if hot is None else _sum_unvisited(packs.join(hot, "user_id", "left_semi")),
+        _sum_in_one_task(packs.join(hot_users, "user_id", "left_anti"), tasks),
+        _sum_across_tasks(packs.join(hot_users, "user_id", "left_semi")),
     )
 
 
+def _sum_in_one_task(packs: DataFrame, tasks: int) -> DataFrame:
+    packs = packs.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    if "mass" in packs.columns:
+        share = F.expr("try_divide(weight, sum(mass) OVER (PARTITION BY user_id))")
+        packs = packs.withColumn("weight", share)
+    return _sum_unvisited(packs)
+
+
+def _sum_across_tasks(packs: DataFrame) -> DataFrame:
+    if "mass" in packs.columns:
+        totals = packs.groupBy("user_id").agg(F.expr("sum(mass) AS total"))
+        # There is one total per hot user, and the list of those is bounded.
+        packs = packs.join(F.broadcast(totals), "user_id")
+        packs = packs.withColumn("weight", F.try_divide("weight", "total"))
+    return _sum_unvisited(packs)
+
+
 def _sum_unvisited(packs: DataFrame) -> DataFrame:
     return (
         packs.selectExpr("*", "posexplode(location_ids) AS (at, location_id)")

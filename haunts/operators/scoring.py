@@ -13,14 +13,13 @@ without a profile get no candidates.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import best_first, score_level
 from haunts.operators.neighbors import PAIR, friend_neighbors
-from haunts.operators.offers import OFFER, Totals, pack, total_offers
+from haunts.operators.offers import PACK, Totals, pack, total_offers
 from haunts.operators.ordered import rank_small_groups, rank_within, top_k
 from haunts.operators.similarity import (
     member_tastes,
@@ -97,7 +96,7 @@ class Candidates:
         given = self.profiles.selectExpr("user_id AS neighbor_id", "location_id", "pref")
         leader = F.min(F.struct(-score_level("share"), "neighbor_id", "share"))
         return (
-            materialize(chosen.join(self._mass, "user_id"))
+            materialize(chosen.join(similarity_mass(self.contributors), "user_id"))
             .join(self.contributors, "user_id")
             .join(given, ["neighbor_id", "location_id"])
             .withColumn("share", F.expr("least(similarity / mass * pref / score, 1)"))
@@ -111,38 +110,35 @@ class Candidates:
             )
         )
 
-    @cached_property
-    def _mass(self) -> DataFrame:
-        return similarity_mass(self.contributors)
-
     def _totals(self, k: int | None = None) -> Totals:
         """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
         packs = pack(self.profiles, ["user_id"])
-        weights = lookup(self.contributors, self._mass, "user_id").selectExpr(
-            *PAIR, "try_divide(similarity, mass) AS weight"
-        )
         given = packs.withColumnRenamed("user_id", "neighbor_id")
-        offers = fanout_join(weights, given, ["neighbor_id"], right_weight="entries").select(*OFFER)
+        offers = fanout_join(self.contributors, given, ["neighbor_id"], "entries").selectExpr(
+            "user_id",
+            *PACK,
+            "similarity AS weight",
+            "similarity * (entries / neighbor_places) AS mass",
+        )
         loads = packs.select("user_id", "entries").union(
             self.contributors.select("user_id", "neighbor_places")
         )
         if self.member_tastes is not None:
             pooled = self._cluster_offers(k)
-            offers = offers.union(pooled.select(*OFFER))
+            offers = offers.union(pooled.selectExpr("user_id", *PACK, "0D AS weight", "0D AS mass"))
             loads = loads.union(pooled.select("user_id", "entries"))
         sizes = loads.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
         return total_offers(offers, packs, sizes)
 
     def _cluster_offers(self, k: int | None) -> DataFrame:
-        """Offer each member their cluster's places at a score of 0, or null if they have no mass.
+        """Packs of their clusters' places for each member, so that those that score 0 are listed.
 
         Such places rank by id. So a top ``k`` needs only the cluster's first ``k`` places plus as
         many as the member has visited, a depth that is rounded up so that members share packs.
         """
-        members = self.member_tastes.select("cluster_id", "user_id", "places").distinct()
-        members = lookup(members, self._mass, "user_id", "left")
-        members = materialize(members.withColumn("weight", F.expr("if(mass > 0, 0D, NULL)")))
-        places = self.member_tastes.selectExpr("cluster_id", "location_id", "0D AS pref").distinct()
+        tastes = self.member_tastes
+        members = materialize(tastes.select("cluster_id", "user_id", "places").distinct())
+        places = tastes.selectExpr("cluster_id", "location_id", "0D AS pref").distinct()
         keys = ["cluster_id"]
         if k is not None:
             members = members.withColumn("depth", F.expr(f"pow(2, ceil(log2({k} + places)))"))
@@ -150,7 +146,7 @@ class Candidates:
             keys = ["cluster_id", "depth"]
             depths = members.select(*keys).distinct()
             places = lookup(by_id, depths, "cluster_id").where("rank <= depth")
-        return fanout_join(members, pack(places, keys), keys, right_weight="entries")
+        return fanout_join(members, pack(places, keys), keys, "entries")
 
 
 def score_candidates(

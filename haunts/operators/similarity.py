@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.neighbors import PAIR, cluster_member_profiles
-from haunts.operators.profiles import unit_profiles
+from haunts.operators.neighbors import PAIR, cluster_members
+from haunts.operators.profiles import VISIT, profile_norms
 from haunts.operators.skew import fanout_join, group_sizes, lookup
 from haunts.sources.scratch import materialize
 
@@ -75,8 +75,8 @@ def shared_features(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """One row for each pair of owners and each feature that both have.
 
     ``pairs`` has two columns. ``rows`` has an owner, a feature and any further columns. The result
-    names the two owners ``a`` and ``b``, where ``a`` has fewer features and is the one unrolled, and
-    gives the further columns of each with the prefix ``a_`` or ``b_``.
+    names the two owners ``a`` and ``b``, where ``a`` has fewer features and is the one unrolled,
+    and gives the further columns of each with the prefix ``a_`` or ``b_``.
     """
     owner, feature, *details = rows.columns
     sizes = group_sizes(rows, [owner])
@@ -114,17 +114,22 @@ def neighbor_similarity(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 def member_tastes(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     """A stored table of the members' unit profiles under each ``cluster_id``."""
-    return materialize(cluster_member_profiles(unit_profiles(profiles), memberships))
+    members = lookup(cluster_members(memberships), profile_norms(profiles), "user_id")
+    return materialize(
+        fanout_join(profiles, members, ["user_id"]).selectExpr(
+            "cluster_id", *VISIT, "pref / norm AS weight", "places"
+        )
+    )
 
 
 def overlapping_peers(tastes: DataFrame) -> DataFrame:
-    """``neighbor_similarity`` for just the fellow members who share a place, from ``member_tastes``.
+    """``neighbor_similarity`` for the fellow members in ``member_tastes`` who share a place.
 
     Members meet on the cluster and the place together, so the many pairs whose similarity is 0 are
     never formed.
     """
-    mine = tastes.selectExpr("cluster_id", "location_id", "user_id", "weight", "places AS first_size")
-    theirs = mine.toDF("cluster_id", "location_id", "neighbor_id", "match", "second_size")
+    mine = tastes.selectExpr("cluster_id", *VISIT, "weight", "places AS first_size")
+    theirs = mine.toDF("cluster_id", "neighbor_id", "location_id", "match", "second_size")
     sized_pair = [*PAIR, "first_size", "second_size"]
     compared = (
         fanout_join(mine, theirs, ["cluster_id", "location_id"])
@@ -148,7 +153,8 @@ def _directed(compared: DataFrame, forward: str = "true", backward: str = "true"
             " AS (wanted, user_id, neighbor_id, neighbor_places)",
         )
         .where("wanted")
-        .selectExpr(*PAIR, "similarity", "shared < neighbor_places AS contributes", "neighbor_places")
+        .withColumn("contributes", F.expr("shared < neighbor_places"))
+        .select(*PAIR, "similarity", "contributes", "neighbor_places")
     )
 
 

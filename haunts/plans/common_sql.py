@@ -11,7 +11,8 @@ EVENTS = (
     "(SELECT DISTINCT * FROM checkin_feed WHERE user_id IS NOT NULL AND location_id IS NOT NULL)"
 )
 VISITS_AND_EVENTS = f"""(
-    SELECT user_id, location_id FROM {VISITS} UNION ALL SELECT user_id, location_id FROM {EVENTS})"""
+    SELECT user_id, location_id FROM {VISITS}
+    UNION ALL SELECT user_id, location_id FROM {EVENTS})"""
 
 MEMBERS = """(
     SELECT DISTINCT user_id, cluster_id FROM memberships

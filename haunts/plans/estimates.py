@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.operators.nearest import nearest_users
+from haunts.operators.nearest import DEFAULT_SLACK, nearest_users
 from haunts.operators.neighbors import (
     PAIR,
     cluster_member_profiles,
@@ -105,7 +105,7 @@ def approx_two_hop_reach(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_similar_users(
-    spark: SparkSession, input_dir: str, *, k: int = 10, slack: float = 0.02
+    spark: SparkSession, input_dir: str, *, k: int = 10, slack: float = DEFAULT_SLACK
 ) -> DataFrame:
     """Find each user's ``k`` closest matches in taste among all users, friends or not.
 
@@ -126,31 +126,33 @@ def approx_similarity_quantiles(
     profiles = preference_profiles(network.checkins)
     friends = neighbor_similarity(profiles, friend_pairs(network.friendships).toDF(*PAIR))
     tastes = member_tastes(profiles, network.memberships)
-    peers = materialize(overlapping_peers(tastes).where("user_id < neighbor_id").select("similarity"))
-    overlapping = peers.count()
-    zeros = count_cluster_pairs(tastes) - overlapping
-
-    def summary(flow: str, values: DataFrame, zeros: int, fractions: list[float]) -> DataFrame:
-        """A fraction of at most 0 means that the percentile falls among the zeros."""
-        wanted = [max(fraction, 0.0) for fraction in fractions]
-        rows = ", ".join(
-            f"{percentile}, pairs, " + (f"found[{at}]" if fraction > 0 else "0D")
-            for at, (percentile, fraction) in enumerate(zip(percentiles, fractions))
+    peers = overlapping_peers(tastes).where("user_id < neighbor_id")
+    return _percentiles("friends", friends, percentiles).union(
+        _percentiles("clusters", peers, percentiles, pairs=count_cluster_pairs(tastes))
+    )
+
+
+def _percentiles(
+    flow: str, similarities: DataFrame, percentiles: Sequence[int], pairs: int | None = None
+) -> DataFrame:
+    """Percentiles of the listed ``similarities``, padded with zeros to ``pairs`` values."""
+    values = materialize(similarities.select("similarity"))
+    listed = values.count()
+    pairs = listed if pairs is None else pairs
+    past_zeros = [max(wanted / 100 * pairs - (pairs - listed), 0.0) for wanted in percentiles]
+    fractions = [min(position / max(listed, 1), 1.0) for position in past_zeros]
+    return (
+        values.select(
+            F.lit(list(percentiles)).alias("percentile"),
+            F.lit(fractions).alias("fraction"),
+            F.percentile_approx("similarity", fractions, PERCENTILE_ACCURACY).alias("found"),
         )
-        return (
-            values.agg(
-                F.expr(f"count(*) + {zeros} AS pairs"),
-                F.percentile_approx("similarity", wanted, PERCENTILE_ACCURACY).alias("found"),
-            )
-            .where("pairs > 0")
-            .selectExpr(
-                f"'{flow}' AS flow",
-                f"stack({len(percentiles)}, {rows}) AS (percentile, pairs, similarity)",
-            )
+        .where(F.lit(pairs > 0))
+        .selectExpr("found", "posexplode(arrays_zip(percentile, fraction)) AS (at, asked)")
+        .selectExpr(
+            f"'{flow}' AS flow",
+            "asked.percentile",
+            f"{pairs}L AS pairs",
+            "if(asked.fraction > 0, found[at], 0) AS similarity",
         )
-
-    fractions = [percentile / 100 for percentile in percentiles]
-    past_zeros = [(f * (zeros + overlapping) - zeros) / max(overlapping, 1) for f in fractions]
-    return summary("friends", friends, 0, fractions).union(
-        summary("clusters", peers, zeros, past_zeros)
     )

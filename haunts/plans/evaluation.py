@@ -9,7 +9,6 @@ from haunts.operators.graph import union_all
 from haunts.operators.neighbors import (
     PAIR,
     candidate_locations,
-    cluster_member_profiles,
     cluster_members,
     friend_neighbors,
     friend_pairs,
@@ -18,7 +17,6 @@ from haunts.operators.profiles import (
     VISIT,
     of_users,
     preference_profiles,
-    unit_profiles,
     visited_places,
     visitor_counts,
 )
@@ -30,7 +28,12 @@ from haunts.operators.scoring import (
     top_recommendations,
 )
 from haunts.operators.sequences import HOLDOUT_START, preceding_friend_visits, split_at
-from haunts.operators.similarity import compare_tastes, shared_features
+from haunts.operators.similarity import (
+    compare_tastes,
+    member_tastes,
+    shared_features,
+    similarity_mass,
+)
 from haunts.operators.skew import lookup
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -49,8 +52,8 @@ def evaluate_recommenders(
     """Back-test both recommenders: recommend from check-ins before ``cutoff``, and see what came.
 
     A target is a place first visited from the cutoff on by a user with earlier check-ins, and a hit
-    is a target among the user's top ``k``. Over the users with targets, ``recall`` is the mean share
-    of targets hit and ``hit_rate`` the share of users with a hit.
+    is a target among the user's top ``k``. Over the users with targets, ``recall`` is the mean
+    share of targets hit and ``hit_rate`` the share of users with a hit.
     """
     network = Network(spark, input_dir)
     history, future = split_at(network.checkins, cutoff)
@@ -157,6 +160,26 @@ def place_exposure(spark: SparkSession, input_dir: str, *, k: int = LIST_LENGTH)
     return places.withColumn("lift", F.expr("listed / visitors") * visitors_per_listing)
 
 
+def friend_influence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show whose check-ins steer the friend recommender, and so who could misuse it.
+
+    ``influenced`` counts the friends in whose scores the user has a weight above 0, ``influence``
+    sums those weights, and ``sole_source`` counts the friends for whom nobody else has any.
+    """
+    network = Network(spark, input_dir)
+    candidates = friend_candidates(preference_profiles(network.checkins), network.friendships)
+    alike = candidates.contributors.where("similarity > 0")
+    return (
+        lookup(alike, similarity_mass(alike), "user_id")
+        .groupBy(F.col("neighbor_id").alias("user_id"))
+        .agg(
+            F.expr("count(*) AS influenced"),
+            F.expr("sum(similarity / mass) AS influence"),
+            F.expr("count_if(contributors = 1) AS sole_source"),
+        )
+    )
+
+
 def cluster_cohesion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge each declared cluster: size, friendships, likeness of taste and most visited place.
 
@@ -165,21 +188,16 @@ def cluster_cohesion(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     network = Network(spark, input_dir)
     members = materialize(cluster_members(network.memberships))
-    tastes = materialize(unit_profiles(preference_profiles(network.checkins)))
-    active = tastes.selectExpr("user_id", "true AS active").distinct()
-    sizes = (
-        lookup(members, active, "user_id", "left")
-        .groupBy("cluster_id")
-        .agg(F.expr("count(*) AS members"), F.expr("count(active) AS active_members"))
-    )
+    tastes = member_tastes(preference_profiles(network.checkins), members)
+    sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS members"))
+    active = tastes.groupBy("cluster_id").agg(F.expr("count(DISTINCT user_id) AS active_members"))
     friendships = (
         shared_features(friend_pairs(network.friendships), members.select("user_id", "cluster_id"))
         .groupBy("cluster_id")
         .agg(F.expr("count(*) AS friend_pairs"))
     )
     likeness = (
-        cluster_member_profiles(tastes, members)
-        .groupBy("cluster_id", "location_id")
+        tastes.groupBy("cluster_id", "location_id")
         .agg(
             F.expr("count(*) AS visitors"),
             F.expr("sum(weight) * sum(weight) - sum(weight * weight) AS products"),
@@ -192,6 +210,7 @@ def cluster_cohesion(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     return (
         network.clusters.join(sizes, "cluster_id", "left")
+        .join(active, "cluster_id", "left")
         .join(friendships, "cluster_id", "left")
         .join(likeness, "cluster_id", "left")
         .fillna(0, ["members", "active_members", "friend_pairs"])

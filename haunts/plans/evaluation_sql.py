@@ -58,6 +58,16 @@ FROM (
     FROM (SELECT location_id, count(*) AS visitors FROM {PROFILES} GROUP BY ALL)
     LEFT JOIN {ranked()} USING (location_id) GROUP BY ALL)"""
 
+FRIEND_INFLUENCES = f"""
+SELECT neighbor_id AS user_id, count(*) AS influenced, sum(weight) AS influence,
+       count(*) FILTER (sources = 1) AS sole_source
+FROM (
+    SELECT neighbor_id, similarity / sum(similarity) OVER circle AS weight,
+           count(*) OVER circle AS sources
+    FROM {similarities()} WHERE contributes AND similarity > 0
+    WINDOW circle AS (PARTITION BY user_id))
+GROUP BY neighbor_id"""
+
 CLUSTER_COHESIONS = f"""
 WITH sizes AS (
     SELECT cluster_id, count(*) AS n,
@@ -81,11 +91,13 @@ LEFT JOIN favourites USING (cluster_id)"""
 
 FRIEND_LED_VISITS = f"""
 WITH firsts AS (
-    SELECT user_id, location_id, min(ts) AS first_ts FROM {VISITS} WHERE ts IS NOT NULL GROUP BY ALL),
+    SELECT user_id, location_id, min(ts) AS first_ts FROM {VISITS}
+    WHERE ts IS NOT NULL GROUP BY ALL),
 earlier AS (
     SELECT f.user_id, f.location_id, neighbor_id, v.ts
     FROM firsts f JOIN {FRIENDS} USING (user_id)
-    JOIN {VISITS} v ON v.user_id = neighbor_id AND v.location_id = f.location_id AND v.ts < first_ts)
+    JOIN {VISITS} v
+        ON v.user_id = neighbor_id AND v.location_id = f.location_id AND v.ts < first_ts)
 SELECT user_id, location_id, first_ts, count(DISTINCT neighbor_id) AS earlier_friends,
        first(neighbor_id ORDER BY ts DESC, neighbor_id) AS friend_id, max(ts) AS friend_ts
 FROM firsts LEFT JOIN earlier USING (user_id, location_id) GROUP BY ALL"""

@@ -15,7 +15,8 @@ SELECT merged.*,
        CASE WHEN initial.visits IS NULL THEN 'inserted'
             WHEN merged.visits > initial.visits THEN 'updated'
             WHEN merged.pref < initial.pref THEN 'rescaled' ELSE 'unchanged' END AS status
-FROM {profiles(VISITS_AND_EVENTS)} merged LEFT JOIN {PROFILES} initial USING (user_id, location_id)"""
+FROM {profiles(VISITS_AND_EVENTS)} merged
+LEFT JOIN {PROFILES} initial USING (user_id, location_id)"""
 
 MERGED_FRIENDSHIPS = """
 WITH history AS (

@@ -88,6 +88,19 @@ def duplicate_places(spark: SparkSession, input_dir: str, *, radius_m: float = 2
     return count_shared(pairs, ["location_id", "other_id"], visitors, "shared_visitors")
 
 
+def canonical_places(spark: SparkSession, input_dir: str, *, radius_m: float = 25.0) -> DataFrame:
+    """Map every declared place to one ``venue_id``, so that visits split over ids can be pooled.
+
+    Places joined by a chain of steps of at most ``radius_m`` are one venue, named after the
+    smallest of them. Unlike ``duplicate_places``, the result has one row per place.
+    """
+    locations = Network(spark, input_dir).locations
+    venues = density_clusters(locations, radius_m / 1000, min_places=1)
+    return locations.join(venues, "location_id", "left").selectExpr(
+        "location_id", "coalesce(cluster_id, location_id) AS venue_id"
+    )
+
+
 def place_authority(spark: SparkSession, input_dir: str, *, steps: int = 10) -> DataFrame:
     """Rate places by the experience of their visitors, and users by the places they know.
 

@@ -70,6 +70,14 @@ HOTSPOTS = f"""
 WITH near AS MATERIALIZED (FROM {_NEIGHBORING_PLACES} WHERE distance_m <= 200),
 cores AS MATERIALIZED (SELECT location_id FROM near GROUP BY ALL HAVING count(*) >= 5)
 SELECT location_id, count(*) AS nearby,
-       CASE WHEN count(*) >= 5 THEN 'core' WHEN count(id) > 0 THEN 'border' ELSE 'noise' END AS role,
+       CASE WHEN count(*) >= 5 THEN 'core'
+            WHEN count(id) > 0 THEN 'border' ELSE 'noise' END AS role,
        min(component) AS hotspot_id
 FROM near LEFT JOIN {components(_CORE_LINKS)} ON id = other_id GROUP BY location_id"""
+
+_VENUE_LINKS = f"""(
+    SELECT location_id AS a, other_id AS b FROM {_NEIGHBORING_PLACES} WHERE distance_m <= 25)"""
+
+CANONICAL_PLACES = f"""
+SELECT location_id, coalesce(component, location_id) AS venue_id
+FROM locations LEFT JOIN {components(_VENUE_LINKS)} ON id = location_id"""

@@ -26,7 +26,8 @@ WITH packed AS (
     FROM {PROFILES} GROUP BY user_id),
 circles AS (
     SELECT n.user_id,
-           list({{neighbor_id: neighbor_id, preferences: preferences}} ORDER BY neighbor_id) AS around
+           list({{neighbor_id: neighbor_id, preferences: preferences}} ORDER BY neighbor_id)
+               AS around
     FROM {FRIENDS} n JOIN packed ON packed.user_id = neighbor_id GROUP BY n.user_id)
 SELECT user_id, preferences, coalesce(around, []) AS neighbor_preferences
 FROM packed LEFT JOIN circles USING (user_id)"""
@@ -35,7 +36,8 @@ CANDIDATE_LOCATIONS = f"""
 SELECT user_id, location_id, count(*) AS friends FROM {offers()} GROUP BY ALL"""
 
 NEIGHBOR_SIMILARITIES = " UNION ALL ".join(
-    f"SELECT '{flow}' AS flow, * FROM {similarities(neighbors)}" for flow, neighbors in FLOWS.items()
+    f"SELECT '{flow}' AS flow, * FROM {similarities(neighbors)}"
+    for flow, neighbors in FLOWS.items()
 )
 
 SIMILARITY_MASSES = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from haunts.functions.geo import distance_km, valid_position
 from haunts.functions.ordering import best_first
 from haunts.operators.graph import CLUSTER, LOCATION, USER, preview
+from haunts.operators.nearest import nearest_users
 from haunts.operators.neighbors import friend_counts, friend_neighbors, neighbor_profiles
 from haunts.operators.ordered import top_k
 from haunts.operators.places import score_similar_places
@@ -246,13 +247,24 @@ def recommend_from_similar_places(
 ) -> DataFrame:
     """Recommend ``k`` places that share their visitors with the places a user already likes.
 
-    Each visited place proposes its ``similar`` most similar ones. No friends or clusters are needed.
+    Each visited place proposes its ``similar`` closest ones. No friends or clusters are needed.
     """
     profiles = preference_profiles(Network(spark, input_dir).checkins)
     totals = score_similar_places(profiles, similar)
     return totals.combine(lambda scores: top_recommendations(scores, k))
 
 
+def recommend_from_similar_users(
+    spark: SparkSession, input_dir: str, *, similar: int = 10, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Recommend ``k`` places from each user's ``similar`` closest matches in taste among all users.
+
+    This serves users who have neither friends nor clusters.
+    """
+    profiles = preference_profiles(Network(spark, input_dir).checkins)
+    return score_candidates(profiles, nearest_users(profiles, similar)).top(k)
+
+
 def recommend_by_random_walk(
     spark: SparkSession, input_dir: str, *, max_error: float = 0.01, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -58,7 +58,8 @@ WITH tastes AS {PROFILES},
 newcomers AS (SELECT user_id FROM users EXCEPT SELECT user_id FROM tastes),
 guides AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS guide_count
-    FROM newcomers JOIN {FRIENDS} USING (user_id) WHERE neighbor_id IN (SELECT user_id FROM tastes)),
+    FROM newcomers JOIN {FRIENDS} USING (user_id)
+    WHERE neighbor_id IN (SELECT user_id FROM tastes)),
 overall AS (
     SELECT location_id, sum(pref) / max(everyone) AS score
     FROM tastes, (SELECT count(DISTINCT user_id) AS everyone FROM tastes)
@@ -76,7 +77,8 @@ WITH homes AS MATERIALIZED (
     WHERE ts IS NOT NULL AND {valid()} ORDER BY ts DESC, lat, lon),
 placed AS MATERIALIZED (FROM locations WHERE {valid()})
 SELECT user_id, location_id, score, {rank()}, {kilometres("homes", "placed")} AS distance_km
-FROM {scores()} JOIN homes USING (user_id) JOIN placed USING (location_id) WHERE distance_km <= 25"""
+FROM {scores()} JOIN homes USING (user_id) JOIN placed USING (location_id)
+WHERE distance_km <= 25"""
 
 _AGED_VISITS = f"""(
     SELECT *, epoch(max(ts) OVER (PARTITION BY user_id) - ts) / 86400 AS days

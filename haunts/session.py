@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs run the same stages again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -30,7 +32,7 @@ def build_session(
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply ``settings`` to the session inside the block, and restore the previous ones after it."""
+    """Apply ``settings`` to the session inside the block, and then restore the previous ones."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, str(value))

@@ -53,5 +53,5 @@ class Journal:
         self.table.append(fresh.select(*events.columns))
 
     def unapplied(self, target: Table) -> list[tuple[int, DataFrame]]:
-        """The entries that ``target`` has not taken in, each with the batch number to write it by."""
+        """The entries that ``target`` has not taken in, each with its batch number."""
         return self.table.appended_after(target.last_batch())

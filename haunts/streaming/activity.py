@@ -172,9 +172,12 @@ def spot_meetups(
         "first.ts",
         "second.ts AS friend_ts",
     )
-    table = output.table("meetups")
-    # A repeated batch must still be computed, or the join would not save its state.
-    return for_each_batch(meetups, output, lambda rows, batch: table.append(materialize(rows), batch))
+
+    def append(rows: DataFrame, batch: int) -> None:
+        # A repeated batch must still be computed, or the join would not save its state.
+        output.table("meetups").append(materialize(rows), batch)
+
+    return for_each_batch(meetups, output, append)
 
 
 def stream_friend_meetups(

@@ -13,12 +13,14 @@ SELECT * FROM {ranked(_FINAL_FRIENDS, profiles(VISITS_AND_EVENTS))} WHERE rank <
 NEW_PLACE_ALERTS = f"""
 WITH known AS (
     SELECT user_id, location_id FROM {VISITS}
-    UNION SELECT n.user_id, location_id FROM {FRIENDS} n JOIN {VISITS} v ON v.user_id = neighbor_id),
+    UNION
+    SELECT n.user_id, location_id FROM {FRIENDS} n JOIN {VISITS} v ON v.user_id = neighbor_id),
 sightings AS (
     SELECT n.user_id, location_id, event_id, neighbor_id AS friend_id, received_at
     FROM {FRIENDS} n JOIN {EVENTS} e ON e.user_id = neighbor_id
     WHERE n.user_id IN (SELECT user_id FROM {VISITS}))
-SELECT DISTINCT ON (user_id, location_id) * FROM sightings ANTI JOIN known USING (user_id, location_id)
+SELECT DISTINCT ON (user_id, location_id) *
+FROM sightings ANTI JOIN known USING (user_id, location_id)
 ORDER BY received_at, event_id"""
 
 HITS_BY_RANK = f"""

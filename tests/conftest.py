@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             # On tiny inputs, large memory pages, code generation and call sites only cost time.
             "spark.sql.codegen.wholeStage": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

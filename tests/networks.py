@@ -1,4 +1,4 @@
-"""Small networks as rows in schema order. All people, places and log lines are made up for tests."""
+"""Small networks as rows in schema order. Everything in them is made up for the tests."""
 
 from __future__ import annotations
 
@@ -59,13 +59,14 @@ def messy_town(seed: int = 7) -> dict[str, list[tuple]]:
     def half_hours(start: datetime, most: int) -> datetime:
         return start + timedelta(minutes=30 * rng.randrange(most))
 
-    days = [datetime(2023, 2, 1), datetime(2023, 11, 5), datetime(2024, 3, 10), datetime(2024, 4, 1)]
+    days = [datetime(*day) for day in [(2023, 2, 1), (2023, 11, 5), (2024, 3, 10), (2024, 4, 1)]]
     checkins = [visit(users[8:], places, half_hours(rng.choice(days), 24)) for _ in range(420)]
     feed = []
     for event_id in rng.sample(range(10_000), 260):
         received_at = half_hours(FEED_START, 8 * 48)
         delay = timedelta(hours=rng.choice([0, 0, 0, 0.5, 1, 1.5, 24, -24, 24.5, 100]))
-        feed.append((event_id, *visit([*users, 70], [*places, 80, 81], received_at - delay), received_at))
+        event = visit([*users, 70], [*places, 80, 81], received_at - delay)
+        feed.append((event_id, *event, received_at))
     chain = [(100 + step, 101 + step) for step in range(14)]
     friendships = [(pick(users[3:], hot=1), pick(users[3:])) for _ in range(110)]
     friendships += [(20, 100), *chain, (200, 201), (9, 9), (300, 300)]

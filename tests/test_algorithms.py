@@ -32,7 +32,8 @@ def brute_force_partners(links, k, normalize, excluded):
     for item, mine in groups.items():
         rated = []
         for partner, theirs in groups.items():
-            if partner != item and (item, partner) not in excluded and (shared := len(mine & theirs)):
+            shared = len(mine & theirs)
+            if shared and partner != item and (item, partner) not in excluded:
                 scale = math.sqrt(len(mine) * len(theirs)) if normalize else 1.0
                 rated.append((item, partner, shared, shared / scale))
         rated.sort(key=lambda row: (-round(row[3], 8), row[1]))
@@ -79,7 +80,8 @@ def test_hotspots_in_a_dense_knot_with_a_thin_tail(spark, tmp_path):
     rng = random.Random(5)
     knot = [(n, rng.gauss(60, 0.001), (rng.gauss(0, 0.002) % 360) - 180) for n in range(150)]
     tail = [(200 + n, 60.002 + 0.0006 * n, 180.0) for n in range(30)]
-    folder = write_network(tmp_path, locations=[*knot, *tail, (300, -90.0, 0.0), (301, -90.0, 77.0)])
+    south_pole = [(300, -90.0, 0.0), (301, -90.0, 77.0)]
+    folder = write_network(tmp_path, locations=[*knot, *tail, *south_pole])
     assert_matches_sql(places.place_hotspots(spark, folder), folder, places_sql.HOTSPOTS)
 
 

@@ -13,11 +13,12 @@ from haunts.plans.common_sql import (
     PEERS,
     PROFILES,
     VISITS,
+    ranked,
     scores,
     similarities,
 )
-from haunts.plans.recommendations import recommend_by_random_walk
-from tests.support import assert_matches_sql, duck, sample_dir
+from haunts.plans.recommendations import recommend_by_random_walk, recommend_from_similar_users
+from tests.support import assert_rows, duck, sample_dir
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -44,7 +45,8 @@ def test_candidate_counts(spark, folder):
     statement = f"""
         SELECT user_id, places, count(location_id)
         FROM (SELECT user_id, count(*) AS places FROM {PROFILES} GROUP BY ALL)
-        SEMI JOIN {MEMBERS} USING (user_id) LEFT JOIN {scores(PEERS)} USING (user_id) GROUP BY ALL"""
+        SEMI JOIN {MEMBERS} USING (user_id) LEFT JOIN {scores(PEERS)} USING (user_id)
+        GROUP BY ALL"""
     assert_last_column_is_close(estimates.approx_candidate_counts(spark, folder), folder, statement)
 
 
@@ -69,6 +71,12 @@ def test_similar_users_are_true_and_within_the_slack(spark, folder):
     assert faults.fetchall() == []
 
 
+def test_recommendations_follow_from_the_similar_users(spark, messy_town):
+    database = duck(messy_town, matches=estimates.approx_similar_users(spark, messy_town))
+    expected = database.sql(f"FROM {ranked('matches')} WHERE rank <= 10")
+    assert_rows(recommend_from_similar_users(spark, messy_town), expected.fetchall())
+
+
 def test_similarity_quantiles(spark, folder):
     rows = estimates.approx_similarity_quantiles(spark, folder).collect()
     for flow, neighbors in FLOWS.items():

@@ -38,7 +38,9 @@ STATEMENTS = {
     recommendations.recommend_cold_start: recommendations_sql.COLD_START_RECOMMENDATIONS,
     recommendations.recommend_nearby: recommendations_sql.NEARBY_RECOMMENDATIONS,
     recommendations.recommend_time_decayed: recommendations_sql.TIME_DECAYED_RECOMMENDATIONS,
-    recommendations.recommend_from_similar_places: recommendations_sql.SIMILAR_PLACE_RECOMMENDATIONS,
+    recommendations.recommend_from_similar_places: (
+        recommendations_sql.SIMILAR_PLACE_RECOMMENDATIONS
+    ),
     logs.quarantine_log_lines: logs_sql.REJECTED_LINES,
     graph.unify_vertices: graph_sql.VERTICES,
     graph.derive_vertices: graph_sql.DERIVED_VERTICES,
@@ -67,12 +69,14 @@ STATEMENTS = {
     evaluation.compare_recommenders: evaluation_sql.FLOW_AGREEMENT,
     evaluation.recommendation_coverage: evaluation_sql.COVERAGE,
     evaluation.place_exposure: evaluation_sql.PLACE_EXPOSURES,
+    evaluation.friend_influence: evaluation_sql.FRIEND_INFLUENCES,
     evaluation.cluster_cohesion: evaluation_sql.CLUSTER_COHESIONS,
     evaluation.friend_led_visits: evaluation_sql.FRIEND_LED_VISITS,
     places.similar_places: places_sql.SIMILAR_PLACES,
     places.next_place_transitions: places_sql.NEXT_PLACES,
     places.impossible_travel: places_sql.IMPOSSIBLE_MOVES,
     places.duplicate_places: places_sql.DUPLICATE_PLACES,
+    places.canonical_places: places_sql.CANONICAL_PLACES,
     places.place_authority: places_sql.AUTHORITY_WEIGHTS,
     places.place_hotspots: places_sql.HOTSPOTS,
     social.suggest_friends: social_sql.FRIEND_SUGGESTIONS,

@@ -54,8 +54,9 @@ def test_friendship_lines_keep_repeats_and_self_links(spark, log_folder):
 
 def test_a_strict_load_fails_and_keeps_the_stored_table(spark, log_folder, output):
     logs.load_friendship_list(spark, log_folder("good", ["1\t2"]), output.path, strict=True)
+    broken = log_folder("broken", ["3\t4", "5\tx"])
     with pytest.raises(RejectedLineError, match="bad_other_id in b.tsv.gz"):
-        logs.load_friendship_list(spark, log_folder("bad", ["3\t4", "5\tx"]), output.path, strict=True)
+        logs.load_friendship_list(spark, broken, output.path, strict=True)
     assert_rows(output.table("friendships").read(), [(1, 2)])
 
 

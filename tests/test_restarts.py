@@ -33,7 +33,7 @@ def output(spark, tmp_path):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """Make the n-th write of one table fail, once just before it takes effect and once just after."""
+    """Fail the n-th write of a table just before it takes effect, and the next one just after."""
     commit = files.create_text
 
     def arrange(table: str, n: int) -> None:
@@ -76,7 +76,7 @@ def test_stops_lose_and_double_nothing(spark, messy_town, output, stop_at, job,
     assert_matches_sql(job(spark, messy_town, output.path, batches=2), messy_town, STATEMENTS[job])
 
 
-def test_both_recommenders_resume_and_then_start_afresh(spark, five_users, tmp_path, output, stop_at):
+def test_a_run_resumes_and_the_next_starts_afresh(spark, five_users, tmp_path, output, stop_at):
     job = recommendations.run_both_recommenders
     stop_at("friend_recommendations", 1)
     for _ in range(2):

@@ -33,7 +33,10 @@ def lists(spark):
 
 @pytest.mark.parametrize(
     ("columns", "message"),
-    [({"user_id": [1]}, "no column friend_id"), ({"user_id": [1], "friend_id": ["2"]}, "is string")],
+    [
+        ({"user_id": [1]}, "no column friend_id"),
+        ({"user_id": [1], "friend_id": ["2"]}, "is string, expected bigint"),
+    ],
 )
 def test_a_wrong_input_schema_stops_the_job(spark, tmp_path, columns, message):
     pq.write_table(pa.table(columns), tmp_path / "friendships.parquet")
@@ -69,9 +72,9 @@ def test_a_batch_is_appended_once(output, lists):
     assert_rows(table.read(), [(1, 10), (1, 10)])
 
 
-@pytest.mark.parametrize("merges_before_rewrite", [2, 16])
-def test_merging_replaces_and_clears_whole_keys(spark, output, lists, monkeypatch, merges_before_rewrite):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", merges_before_rewrite)
+@pytest.mark.parametrize("limit", [2, 16])
+def test_merging_replaces_and_clears_whole_keys(spark, output, lists, monkeypatch, limit):
+    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", limit)
     table = output.table("t", key=["user_id"])
     table.write(lists((1, 10), (1, 11), (2, 20), (3, 30), (5, 50)))
     table.merge(lists((1, 12), (4, 40)), batch=1, clear=lists((2, 0), (3, 0)))
