@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import SECONDS_PER_DAY, epoch_seconds
-from haunts.operators.skew import lookup
+from haunts.operators.skew import lookup, restrict
 from haunts.sources.scratch import materialize
 
 VISIT = ["user_id", "location_id"]
@@ -27,7 +27,7 @@ def timed(checkins: DataFrame) -> DataFrame:
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The ``rows`` whose ``user_id`` occurs in ``users``, which may be any table of theirs."""
-    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+    return restrict(rows, users.select("user_id"))
 
 
 def visited_places(checkins: DataFrame) -> DataFrame:

@@ -69,6 +69,11 @@ def lookup(
     return rows.join(keyed.selectExpr(*columns), keys, how)
 
 
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` on all of its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def fanout_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], right_weight: str = "1"
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """What a batch of new events changes in a stored table.
 
-Each function returns only the rows to merge, so its shuffles follow the size of the batch.
+Each function fetches only the stored rows that the batch touches and returns only the rows to
+merge, so its shuffles follow the size of the batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +18,18 @@ from haunts.sources.scratch import materialize
 
 LINK = ["user_id", "friend_id"]
 
+# Gives the stored rows for a table of keys, as ``Table.read`` does.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
-def updated_profiles(checkins: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def updated_profiles(checkins: DataFrame, stored: Fetch | None = None) -> DataFrame:
     """Whole profiles, with ``visits`` and ``last_ts``, of the users who made the new ``checkins``.
 
     ``stored`` holds the profiles before those check-ins, in the same form.
     """
     visits = identified(checkins).selectExpr(*VISIT, "1L AS visits", "ts AS last_ts")
     if stored is not None:
-        visits = visits.union(of_users(stored, visits).select(*visits.columns))
+        visits = visits.union(stored(visits.select("user_id")).select(*visits.columns))
     counts = visits.groupBy(*VISIT).agg(
         F.expr("sum(visits) AS visits"), F.expr("max(last_ts) AS last_ts")
     )
@@ -40,7 +46,7 @@ def initial_links(friend_pairs: DataFrame) -> DataFrame:
     )
 
 
-def updated_links(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def updated_links(changes: DataFrame, stored: Fetch) -> DataFrame:
     """The new state of the pairs for which ``changes`` brings something newer than is ``stored``.
 
     An ended friendship stays as a row that is not ``present``. Its time is what keeps a late, older
@@ -55,21 +61,21 @@ def updated_links(changes: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(changed_at, change_id, change_type = 'add' AS present)) AS new"))
     )
     latest = materialize(latest)
-    before = stored.join(latest, LINK, "left_semi").selectExpr(
+    before = stored(latest.select(*LINK)).selectExpr(
         *LINK, "struct(changed_at, change_id, present) AS old"
     )
     newer = latest.join(before, LINK, "left").where("old IS NULL OR new > old")
     return newer.select(*LINK, "new.*")
 
 
-def updated_places(feed: DataFrame, stored: DataFrame) -> DataFrame:
+def updated_places(feed: DataFrame, stored: Fetch) -> DataFrame:
     """Places that the ``feed`` adds to those ``stored`` ('inserted') or gives a usable position.
 
     The latter are 'repaired'. Either takes the smallest valid position reported for it.
     """
     position = F.min(F.when(valid_position(), F.struct("lat", "lon")))
     reports = materialize(identified(feed).groupBy("location_id").agg(position.alias("report")))
-    known = stored.join(reports, "location_id", "left_semi").select(
+    known = stored(reports.select("location_id")).select(
         "location_id", valid_position().alias("usable")
     )
     return (
@@ -87,11 +93,11 @@ def affected_users(changed: DataFrame, neighbors: DataFrame) -> DataFrame:
     return changed.select("user_id").union(around).distinct()
 
 
-def updated_lists(users: DataFrame, profiles: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+def updated_lists(users: DataFrame, profiles: Fetch, neighbors: DataFrame, k: int) -> DataFrame:
     """The top ``k`` of just ``users``, from only their own and their neighbours' profiles."""
     links = materialize(of_users(neighbors, users))
     involved = links.selectExpr("stack(2, user_id, neighbor_id) AS user_id")
-    return score_candidates(materialize(of_users(profiles, involved)), links).top(k)
+    return score_candidates(materialize(profiles(involved)), links).top(k)
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from haunts.operators import updates
 from haunts.operators.neighbors import friend_neighbors, friend_pairs
 from haunts.operators.profiles import VISIT, identified, visit_counts
 from haunts.operators.scoring import LIST_LENGTH, score_candidates
-from haunts.operators.skew import lookup
+from haunts.operators.skew import lookup, restrict
 from haunts.sources.feeds import DEFAULT_BATCHES, Journal, arrival_batches
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -23,13 +23,13 @@ from haunts.sources.tables import OutputFolder, Table
 def merge_checkins(profiles: Table, checkins: DataFrame, batch: int) -> None:
     """Add a numbered batch of new check-ins to a profile table keyed by ``user_id``, once."""
     if not profiles.has(batch):
-        stored = profiles.read() if profiles.exists() else None
+        stored = profiles.read if profiles.exists() else None
         profiles.merge(updates.updated_profiles(checkins, stored), batch)
 
 
 def merge_link_changes(links: Table, changes: DataFrame) -> None:
     """Apply friendship changes, in any order of arrival, to a table keyed by the pair."""
-    links.merge(updates.updated_links(changes, links.read()))
+    links.merge(updates.updated_links(changes, links.read))
 
 
 def merge_list_changes(lists: Table, changes: DataFrame) -> None:
@@ -105,7 +105,7 @@ def upsert_locations(
     places = OutputFolder(spark, output_dir).table("locations", key=["location_id"])
     if not places.exists():
         places.write(network.locations.withColumn("status", F.lit("kept")))
-    places.merge(updates.updated_places(network.checkin_feed, places.read()))
+    places.merge(updates.updated_places(network.checkin_feed, places.read))
     return places.read()
 
 
@@ -120,16 +120,16 @@ def refresh_recommendations(
     network = Network(spark, input_dir)
     output = OutputFolder(spark, output_dir)
     friends = materialize(friend_neighbors(network.friendships))
-    old_profiles = materialize(updates.updated_profiles(network.checkins))
-    lists = output.table("lists", key=VISIT)
+    profiles, lists = output.table("profiles", key=["user_id"]), output.table("lists", key=VISIT)
+    old_profiles = profiles.write(updates.updated_profiles(network.checkins))
     old_lists = lists.write(score_candidates(old_profiles, friends).top(k).drop("score"))
 
-    changed = materialize(updates.updated_profiles(network.checkin_feed.distinct(), old_profiles))
-    unchanged = lookup(old_profiles, changed.select("user_id").distinct(), "user_id", "left_anti")
-    users = materialize(updates.affected_users(changed, friends))
-    new_lists = updates.updated_lists(users, unchanged.union(changed), friends, k)
+    events = identified(network.checkin_feed).select("event_id", *VISIT, "ts").distinct()
+    profiles.merge(updates.updated_profiles(events, profiles.read))
+    users = materialize(updates.affected_users(events, friends))
+    new_lists = updates.updated_lists(users, profiles.read, friends, k)
     changes = output.table("list_changes").write(
-        updates.list_changes(updates.of_users(old_lists, users), new_lists)
+        updates.list_changes(restrict(old_lists, users), new_lists)
     )
     merge_list_changes(lists, changes)
     return changes

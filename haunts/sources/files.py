@@ -19,6 +19,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None if it does not exist."""
     system, location = resolve(spark, path)

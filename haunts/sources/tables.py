@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haunts.operators.skew import lookup
+from haunts.operators.skew import lookup, restrict
 from haunts.sources import files
 from haunts.sources.scratch import fresh_folder
 
 VERSION = "version"
 MANIFEST = "_manifest.json"
-MERGES_BEFORE_REWRITE = 16
+MERGES_BEFORE_FOLDING = 16
+REWRITE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,16 @@ class Table:
     def has(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch()
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame is a snapshot that later writes do not change."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, as a snapshot that later writes do not change.
+
+        ``keys`` holds some of the key columns. If given, all other rows are dropped right after the
+        scan, so that a small batch does not shuffle the whole table.
+        """
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(manifest)
+        return self._rows(manifest, keys)
 
     def appended_after(self, version: int) -> list[tuple[int, DataFrame]]:
         """Number and rows of every append after ``version``, oldest first."""
@@ -101,8 +106,7 @@ class Table:
     ) -> None:
         """Drop the stored rows whose key occurs in ``rows`` or ``clear``, and add ``rows``.
 
-        Only the change is written, so the cost follows the batch and not the table. The changes
-        are folded into a full copy once there are enough of them to slow readers down.
+        Only the change is written, so the cost follows the batch and not the table.
         """
         if not self.key:
             raise ValueError("merging needs a table with a key")
@@ -112,8 +116,20 @@ class Table:
         if clear is not None:
             change = change.unionByName(clear.select(*self.key), allowMissingColumns=True)
         manifest = self._commit(change, self._manifest() or self._blank(rows), "merged", batch)
-        if len(manifest.merged) >= MERGES_BEFORE_REWRITE:
+        if len(manifest.merged) >= MERGES_BEFORE_FOLDING:
+            self._fold(manifest)
+
+    def _fold(self, manifest: _Manifest) -> None:
+        """Combine the changes into one, or into a full copy if they rival the table in size."""
+        plain_bytes, merged_bytes = (
+            sum(files.total_bytes(self.spark, self._folder(version)) for version in versions)
+            for versions in (manifest.plain, manifest.merged)
+        )
+        if merged_bytes >= REWRITE_SHARE * plain_bytes:
             self.write(self._rows(manifest))
+        else:
+            changes = self._latest_changes(manifest).drop(VERSION)
+            self._commit(changes, replace(manifest, merged=[]), "merged", None)
 
     def _blank(self, rows: DataFrame) -> _Manifest:
         return _Manifest(rows.schema.jsonValue(), self.file_format, self.key)
@@ -149,23 +165,29 @@ class Table:
         files.create_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(asdict(after)))
         return after
 
-    def _scan(self, manifest: _Manifest, versions: list[int]) -> DataFrame:
+    def _scan(self, manifest: _Manifest, versions: list[int], keys: DataFrame | None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add("_kept", "boolean").add(VERSION, "long")
         folders = [self._folder(version) for version in versions]
-        return self.spark.read.load(folders, manifest.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(folders, manifest.file_format, schema, basePath=self.path)
+        return rows if keys is None else restrict(rows, keys)
+
+    def _latest_changes(self, manifest: _Manifest, keys: DataFrame | None = None) -> DataFrame:
+        """For each merged key, the rows of its last merge; those not ``_kept`` only clear it."""
+        changes = self._scan(manifest, manifest.merged, keys)
+        if len(manifest.merged) == 1:
+            return changes
+        newest = changes.groupBy(*manifest.key).agg(F.max(VERSION).alias(VERSION))
+        return lookup(changes, newest, newest.columns, "left_semi")
 
-    def _rows(self, manifest: _Manifest) -> DataFrame:
+    def _rows(self, manifest: _Manifest, keys: DataFrame | None = None) -> DataFrame:
         columns = StructType.fromJson(manifest.schema).names
         if not manifest.merged:
-            return self._scan(manifest, manifest.plain).select(*columns)
-        changes = self._scan(manifest, manifest.merged)
-        newest = changes.groupBy(*manifest.key).agg(F.max(VERSION).alias(VERSION))
-        rows = changes.where("_kept")
-        if len(manifest.merged) > 1:
-            rows = lookup(rows, newest, [*manifest.key, VERSION], "left_semi")
+            return self._scan(manifest, manifest.plain, keys).select(*columns)
+        rows = self._latest_changes(manifest, keys).where("_kept")
         if manifest.plain:
-            plain = self._scan(manifest, manifest.plain)
-            rows = rows.unionByName(lookup(plain, newest, manifest.key, "left_anti"))
+            changed = self._scan(manifest, manifest.merged, keys).select(*manifest.key).distinct()
+            plain = self._scan(manifest, manifest.plain, keys)
+            rows = rows.unionByName(lookup(plain, changed, manifest.key, "left_anti"))
         return rows.select(*columns)
 
 

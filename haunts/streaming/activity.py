@@ -61,8 +61,7 @@ def track_trends(
         risen = contenders = materialize(rows)
         # Counts only rise, so a place that is neither listed nor in this batch cannot get listed.
         if trending.exists():
-            windows = risen.select("window_start").distinct()
-            listed = trending.read().join(windows, "window_start", "left_semi").drop("rank")
+            listed = trending.read(risen.select("window_start")).drop("rank")
             steady = listed.join(risen, ["window_start", "location_id"], "left_anti")
             contenders = steady.unionByName(risen)
         order = [F.desc("visitors"), "location_id"]
@@ -103,7 +102,7 @@ def track_outings(events: DataFrame, output: OutputFolder, max_gap_hours: int) -
             spans = rows.groupBy("user_id").agg(
                 F.expr(f"min(ts) - {gap} AS earliest"), F.expr(f"max(ts) + {gap} AS latest")
             )
-            touching = lookup(outings.read(), spans, "user_id")
+            touching = lookup(outings.read(rows.select("user_id")), spans, "user_id")
             reopened = materialize(touching.where("end_ts >= earliest AND start_ts <= latest"))
             stops = reopened.selectExpr("user_id", "inline(stops)").union(stops)
         grouped = (

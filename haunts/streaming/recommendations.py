@@ -15,7 +15,7 @@ from haunts.operators.neighbors import (
 )
 from haunts.operators.profiles import VISIT, identified, of_users, preference_profiles
 from haunts.operators.scoring import LIST_LENGTH, friend_candidates, score_candidates
-from haunts.operators.skew import fanout_join, lookup
+from haunts.operators.skew import fanout_join, restrict
 from haunts.plans.maintenance import merge_checkins, merge_link_changes
 from haunts.sources.feeds import DEFAULT_BATCHES, Journal
 from haunts.sources.network import Network
@@ -74,7 +74,7 @@ class LiveLists:
         friends = self._friends()
         relinked = friend_neighbors(changes).select("user_id")
         users = materialize(updates.affected_users(checkins, friends).union(relinked).distinct())
-        lists = updates.updated_lists(users, self.profiles.read(), friends, self.k)
+        lists = updates.updated_lists(users, self.profiles.read, friends, self.k)
         self.lists.merge(lists, entry, clear=users)
 
 
@@ -111,19 +111,18 @@ def raise_alerts(
             .groupBy(F.col("friend_id").alias("neighbor_id"), "location_id")
             .agg(F.expr(f"min({sighting}) AS first"))
         )
-        movers = arrivals.select("neighbor_id").distinct()
-        concerned = materialize(lookup(listeners, movers, "neighbor_id", "left_semi"))
+        concerned = materialize(restrict(listeners, arrivals.select("neighbor_id")))
         sightings = materialize(
             fanout_join(concerned, arrivals, ["neighbor_id"])
             .groupBy(*VISIT)
             .agg(F.expr("min(first) AS first"))
         )
         # The large stored tables are cut down to this batch before they meet it in a shuffle.
-        news = sightings.join(known.join(sightings, VISIT, "left_semi"), VISIT, "left_anti")
+        sighted = sightings.select(*VISIT)
+        news = sightings.join(restrict(known, sighted), VISIT, "left_anti")
         if alerts.exists():
-            raised = alerts.read().join(sightings, VISIT, "left_semi")
-            news = news.join(raised.selectExpr(*VISIT, f"{sighting} AS raised"), VISIT, "left")
-            news = news.where("raised IS NULL OR first < raised")
+            raised = alerts.read(sighted).selectExpr(*VISIT, f"{sighting} AS raised")
+            news = news.join(raised, VISIT, "left").where("raised IS NULL OR first < raised")
         alerts.merge(
             news.select(*VISIT, "first.event_id", "first.friend_id", "first.received_at"), batch
         )

@@ -72,15 +72,19 @@ def test_a_batch_is_appended_once(output, lists):
     assert_rows(table.read(), [(1, 10), (1, 10)])
 
 
-@pytest.mark.parametrize("limit", [2, 16])
-def test_merging_replaces_and_clears_whole_keys(spark, output, lists, monkeypatch, limit):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", limit)
+@pytest.mark.parametrize(
+    ("merges", "share"), [(16, 0.1), (2, 0.1), (2, 100)], ids=["apart", "rewritten", "folded"]
+)
+def test_merging_replaces_and_clears_whole_keys(spark, output, lists, monkeypatch, merges, share):
+    monkeypatch.setattr(tables, "MERGES_BEFORE_FOLDING", merges)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     table = output.table("t", key=["user_id"])
     table.write(lists((1, 10), (1, 11), (2, 20), (3, 30), (5, 50)))
     table.merge(lists((1, 12), (4, 40)), batch=1, clear=lists((2, 0), (3, 0)))
     table.merge(lists((2, 21)), batch=2, clear=lists((4, 0), (2, 0)))
     table.merge(lists((1, 99)), batch=2)
     assert_rows(Table(spark, table.path).read(), [(1, 12), (2, 21), (5, 50)])
+    assert_rows(table.read(spark.range(2, 6).toDF("user_id")), [(2, 21), (5, 50)])
 
 
 def test_the_journal_takes_late_events_and_refuses_late_copies(spark, output):
