@@ -1,31 +1,40 @@
 """Each user's closest matches in taste among all users, to within a stated slack.
 
 Meeting everyone with whom one shares a place would pair up the visitors of the most popular ones.
-Instead, a few champions of the popular places give each user a *floor* under their k-th best
-similarity. The user then skips their most popular places for as long as that part of their unit
-profile is no longer than the floor plus the slack: by the Cauchy-Schwarz inequality, nobody who
-shares only skipped places can be more similar than that. All other places are searched in full.
+So each user carries their weights for those few places along, and meets others in three ways:
+
+* at ordinary places, everyone;
+* the champions of their niches, who put a *floor* under the user's k-th best similarity;
+* at popular places, only rivals who could clear that floor by more than the slack.
+
+The more users there are, the closer the champions come to the best possible, and the fewer rivals
+remain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import best_first
 from haunts.operators.neighbors import PAIR
-from haunts.operators.ordered import max_before, sum_before, top_k
+from haunts.operators.ordered import top_k
 from haunts.operators.profiles import VISIT, unit_profiles, visitor_counts
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import fanout_join
 from haunts.sources.scratch import materialize
 
 DEFAULT_SLACK = 0.02
-# A place with at most this many visitors is cheap enough to be searched by all of them.
-POPULAR_ABOVE = 64
-# Width of the classes of equal mix between two popular places; its cosine is 0.98.
-MIX_RADIANS = 0.2
+# How many of the most visited places count as popular. It bounds what each user carries along.
+POPULAR_PLACES = 64
+# A niche is a direction among the popular places, with each coordinate rounded to 1 / this.
+NICHE_STEPS = 4
+LENGTH_BANDS = 25
 
-_NICHE = ["location_id", "companion", "mix"]
+_POPULAR_PART = """
+    CASE WHEN arrays_overlap(map_keys(popular), map_keys(their_popular))
+    THEN aggregate(map_entries(popular), 0D,
+                   (total, mine) -> total + mine.value * coalesce(their_popular[mine.key], 0))
+    END AS popular_part"""
 
 
 def nearest_users(profiles: DataFrame, k: int, slack: float = DEFAULT_SLACK) -> DataFrame:
@@ -34,73 +43,100 @@ def nearest_users(profiles: DataFrame, k: int, slack: float = DEFAULT_SLACK) ->
     Similarities are true cosines above 0. Nobody who is left out is more than ``slack`` above the
     last one listed, and a list is short only if there is nobody else.
     """
-    tastes = materialize(lookup(unit_profiles(profiles), visitor_counts(profiles), "location_id"))
-    popular = _popular_entries(tastes)
-    matches = materialize(_champion_matches(popular, k))
-    floors = matches.where(f"rank = {k}").select("user_id", "at_least")
-    skipped = materialize(
-        popular.join(floors, "user_id")
-        .where(f"length_so_far <= at_least + {slack}D")
-        .select(*VISIT, "weight")
-    )
-
-    mine = tastes.select(*VISIT, "weight")
-    theirs = mine.toDF("neighbor_id", "location_id", "match")
-    searched = (
-        fanout_join(mine.join(skipped, VISIT, "left_anti"), theirs, ["location_id"])
+    tastes = materialize(unit_profiles(profiles).drop("places"))
+    most_visited = visitor_counts(tastes).orderBy(F.desc("visitors"), "location_id")
+    popular_places = F.broadcast(materialize(most_visited.limit(POPULAR_PLACES)))
+    popular = _popular_entries(tastes.join(popular_places, "location_id"))
+    carried = popular.where("size(so_far) = 1").select("user_id", "popular")
+    ordinary = tastes.join(popular_places, "location_id", "left_anti")
+    ordinary = ordinary.join(carried, "user_id", "left")
+
+    champions = materialize(_champions(popular, k))
+    met = fanout_join(ordinary, _theirs(ordinary, "location_id"), ["location_id"])
+    compared = (
+        met.selectExpr(*PAIR, "weight * their_weight AS part", _POPULAR_PART)
+        .union(champions.selectExpr(*PAIR, "0D", "popular_part"))
+        .union(_rivals(popular, champions, k, slack).selectExpr(*PAIR, "0D", "popular_part"))
         .where("user_id != neighbor_id")
-        .selectExpr(*PAIR, "weight * match AS partial")
-        .union(matches.selectExpr(*PAIR, "0D"))
         .groupBy(*PAIR)
-        .agg(F.expr("sum(partial) AS partial"))
+        .agg(F.expr("least(sum(part) + zeroifnull(max(popular_part)), 1) AS similarity"))
     )
-    completed = (
-        searched.join(skipped, "user_id", "left")
-        .join(theirs, ["neighbor_id", "location_id"], "left")
-        .groupBy(*PAIR)
-        .agg(F.expr("least(max(partial) + zeroifnull(sum(weight * match)), 1) AS similarity"))
-    )
-    return top_k(completed, ["user_id"], best_first("similarity", "neighbor_id"), k)
+    return top_k(compared, ["user_id"], best_first("similarity", "neighbor_id"), k)
+
+
+def _theirs(rows: DataFrame, *join_keys: str) -> DataFrame:
+    renamed = {name: f"their_{name}" for name in rows.columns if name not in join_keys}
+    return rows.withColumnsRenamed({**renamed, "user_id": "neighbor_id"})
 
 
 def _popular_entries(tastes: DataFrame) -> DataFrame:
-    """Each user's popular places, taken from the most popular down.
+    """Each user's popular places, from the most visited down, with all their ``popular`` weights.
 
-    ``length_so_far`` is the length of the profile up to and including the place, and ``heaviest``
-    the user's favourite among the places before it.
+    ``so_far`` lists the weights up to and including the place, and ``length`` is their norm.
     """
-    popular = tastes.where(f"visitors > {POPULAR_ABOVE}")
-    user, order = ["user_id"], [F.desc("visitors"), "location_id"]
-    sizes = group_sizes(popular, user)
-    popular = sum_before(popular, user, order, F.expr("weight * weight"), "squares", sizes)
-    popular = max_before(popular, user, order, F.struct("weight", "location_id"), "heaviest", sizes)
-    return materialize(popular.selectExpr("*", "sqrt(squares + weight * weight) AS length_so_far"))
+    user = Window.partitionBy("user_id")
+    so_far = user.orderBy(F.desc("visitors"), "location_id")
+    listed = F.expr("collect_list(struct(location_id, weight))")
+    return materialize(
+        tastes.select(
+            *VISIT,
+            "weight",
+            F.map_from_entries(listed.over(user)).alias("popular"),
+            listed.over(so_far).alias("so_far"),
+            F.sqrt(F.expr("sum(weight * weight)").over(so_far)).alias("length"),
+        )
+    )
 
 
-def _champion_matches(popular: DataFrame, k: int) -> DataFrame:
-    """For each user the ``k`` most promising champions, and the similarity they have ``at_least``.
+def _champions(popular: DataFrame, k: int) -> DataFrame:
+    """For each user, the ``k`` champions with whom they share the largest ``popular_part``.
 
-    A niche is one popular place, or two in a given mix. Its champions are most devoted to it.
+    A user is in the niche of each of their popular places alone, and in that of each rounded
+    direction ``so_far``. The champions of a niche are those most devoted to it.
     """
-    alone = popular.selectExpr(
-        *VISIT, "weight", "location_id AS companion", "0D AS companion_weight", "0L AS mix"
+    steps = f"bigint({NICHE_STEPS} * x.weight / length + 0.5)"
+    rounded = f"transform(so_far, x -> array(x.location_id, {steps}))"
+    niches = popular.selectExpr(
+        "user_id",
+        "popular",
+        f"stack(2, location_id, weight, xxhash64(filter({rounded}, x -> x[1] > 0)), length)"
+        " AS (niche, devotion)",
     )
-    mixed = popular.where("heaviest IS NOT NULL").selectExpr(
-        *VISIT,
-        "weight",
-        "heaviest.location_id",
-        "heaviest.weight",
-        f"floor(atan2(heaviest.weight, weight) / {MIX_RADIANS}D)",
-    )
-    niches = alone.union(mixed)
-    devotion = F.expr("hypot(weight, companion_weight)").desc()
-    champions = top_k(niches, _NICHE, [devotion, "user_id"], k + 1).selectExpr(
-        *_NICHE, "user_id AS neighbor_id", "weight AS match", "companion_weight AS companion_match"
-    )
-    bounds = (
-        lookup(niches, champions, _NICHE)
+    niches = materialize(niches)
+    devoted = top_k(niches, ["niche"], best_first("devotion", "user_id"), k + 1)
+    matches = (
+        fanout_join(niches, _theirs(devoted, "niche"), ["niche"])
         .where("user_id != neighbor_id")
+        .selectExpr(*PAIR, _POPULAR_PART)
         .groupBy(*PAIR)
-        .agg(F.expr("max(weight * match + companion_weight * companion_match) AS at_least"))
+        .agg(F.expr("max(popular_part) AS popular_part"))
+        .where("popular_part > 0")
+    )
+    return top_k(matches, ["user_id"], best_first("popular_part", "neighbor_id"), k)
+
+
+def _rivals(popular: DataFrame, champions: DataFrame, k: int, slack: float) -> DataFrame:
+    """The pairs whose ``popular_part`` alone clears the user's floor by more than ``slack``.
+
+    At the least visited place that two users share, that part is at most the product of their two
+    lengths. So a user meets only the visitors in the bands of length that are long enough.
+    """
+    floors = champions.where(f"rank = {k}").selectExpr("user_id", f"popular_part + {slack}D AS bar")
+    rest = F.expr("sqrt(abs(length * length - weight * weight))")
+    entries = popular.drop("so_far").withColumn("rest", rest)
+    seekers = (
+        entries.join(floors, "user_id", "left")
+        .fillna(0, ["bar"])
+        .where("length > bar")
+        .selectExpr(
+            "*", f"explode(sequence(floor({LENGTH_BANDS} * bar / length), {LENGTH_BANDS})) AS band"
+        )
+    )
+    banded = entries.selectExpr("*", f"floor({LENGTH_BANDS} * length) AS band")
+    keys = ["location_id", "band"]
+    return (
+        fanout_join(seekers, _theirs(banded, *keys), keys)
+        .where("weight * their_weight + rest * their_rest > bar")
+        .selectExpr(*PAIR, "bar", _POPULAR_PART)
+        .where("popular_part > bar")
     )
-    return top_k(bounds, ["user_id"], best_first("at_least", "neighbor_id"), k)

@@ -27,13 +27,14 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A key with many places gets several packs, so no row grows with the data.
     """
-    part = F.expr(f"pmod(xxhash64(location_id), ceil(rows / {PLACES_PER_PACK}))")
+    part = F.expr(f"pmod(xxhash64(location_id), ceil(rows / {PLACES_PER_PACK})) AS part")
     return materialize(
         lookup(rows, group_sizes(rows, keys), keys)
         .groupBy(*keys, part)
         .agg(F.expr("collect_list(struct(location_id, pref)) AS places"))
         .selectExpr(
             *keys,
+            "part",
             "places.location_id AS location_ids",
             "places.pref AS prefs",
             "size(places) AS entries",

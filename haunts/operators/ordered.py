@@ -20,8 +20,6 @@ from haunts.session import task_count
 from haunts.sources.scratch import materialize
 
 Order = Sequence[Column | str]
-Aggregate = Callable[[Column | str], Column]
-Combine = Callable[[Column, Column], Column]
 
 # Slices are hashed to tasks; having several per task evens out the collisions.
 SLICES_PER_TASK = 4
@@ -47,21 +45,9 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     ranked = rank_small_groups(ordinary, group, order)
     if sliced is None:
         return ranked
-    counted = _across_slices(sliced, group, order, F.lit(1), F.sum, _add)
-    return ranked.unionByName(counted.selectExpr(*rows.columns, "int(_before + 1) AS rank"))
-
-
-def sum_before(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    value: Column,
-    name: str,
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Add the column ``name``: the sum of ``value`` over the earlier rows of the group, or 0."""
-    summed = _aggregate_before(rows, group, order, sizes, value, F.sum, _add)
-    return summed.selectExpr(*rows.columns, f"zeroifnull(_before) AS {name}")
+    counted = _across_slices(sliced, group, order, F.lit(1), F.sum)
+    rank = "int(zeroifnull(_in_earlier_slices) + zeroifnull(_in_slice) + 1) AS rank"
+    return ranked.unionByName(counted.selectExpr(*rows.columns, rank))
 
 
 def max_before(
@@ -73,8 +59,13 @@ def max_before(
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the earlier rows of the group."""
-    found = _aggregate_before(rows, group, order, sizes, value, F.max, F.greatest)
-    return found.withColumnRenamed("_before", name)
+    ordinary, sliced = _split(rows, group, order, sizes)
+    found = ordinary.withColumn(name, F.max(value).over(_earlier_rows(group, order)))
+    if sliced is None:
+        return found
+    stitched = _across_slices(sliced, group, order, value, F.max)
+    greatest = f"greatest(_in_earlier_slices, _in_slice) AS {name}"
+    return found.unionByName(stitched.selectExpr(*rows.columns, greatest))
 
 
 def with_previous(
@@ -88,27 +79,6 @@ def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.zeroifnull(first) + F.zeroifnull(second)
-
-
-def _aggregate_before(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    sizes: DataFrame | None,
-    value: Column,
-    aggregate: Aggregate,
-    combine: Combine,
-) -> DataFrame:
-    """Add ``_before``: the ``aggregate`` of ``value`` over the earlier rows of the group."""
-    ordinary, sliced = _split(rows, group, order, sizes)
-    result = ordinary.withColumn("_before", aggregate(value).over(_earlier_rows(group, order)))
-    if sliced is None:
-        return result
-    return result.unionByName(_across_slices(sliced, group, order, value, aggregate, combine))
-
-
 def _split(
     rows: DataFrame, group: Sequence[str], order: Order, sizes: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -133,15 +103,12 @@ def _across_slices(
     group: Sequence[str],
     order: Order,
     value: Column,
-    aggregate: Aggregate,
-    combine: Combine,
+    aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
+    """Aggregate ``value`` over each row's predecessors ``_in_slice`` and ``_in_earlier_slices``."""
     piece = [*group, "_slice"]
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(aggregate(value).alias("_total"))
-        .select(*piece, aggregate("_total").over(_earlier_rows(group, ["_slice"])).alias("_carry"))
+    carried = aggregate("_total").over(_earlier_rows(group, ["_slice"]))
+    totals = sliced.groupBy(*piece).agg(aggregate(value).alias("_total"))
+    return sliced.join(totals.withColumn("_in_earlier_slices", carried), piece).withColumn(
+        "_in_slice", aggregate(value).over(_earlier_rows(piece, order))
     )
-    in_slice = aggregate(value).over(_earlier_rows(piece, order))
-    stitched = sliced.join(carried, piece).withColumn("_before", combine(F.col("_carry"), in_slice))
-    return stitched.drop("_slice", "_carry")

@@ -39,13 +39,19 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
         "zeroifnull(_size_2) AS second_size",
         "_norm_1 * _norm_2 AS _norms",
     )
+    # Pairs with nothing to unroll meet one blank row. An outer join would keep them too, but Spark
+    # could then not split the rows of a huge vector over tasks.
+    blank = vectors.sparkSession.range(1, numPartitions=1).selectExpr("0L", "NULL", "NULL", "true")
+    unrollable = vectors.withColumn("_blank", F.lit(False)).union(blank)
+    shorter = f"if(first_size <= second_size, {first}, {second})"
     return (
         measured.selectExpr(
             "*",
-            f"if(first_size <= second_size, {first}, {second}) AS _owner",
+            "_norms IS NULL AS _blank",
+            f"if(_norms IS NULL, 0, {shorter}) AS _owner",
             f"if(first_size <= second_size, {second}, {first}) AS _partner",
         )
-        .join(vectors, "_owner", "left")
+        .join(unrollable, ["_owner", "_blank"])
         .join(vectors.toDF("_partner", "_feature", "_match"), ["_partner", "_feature"], "left")
         .groupBy(*measured.columns)
         .agg(

@@ -81,8 +81,9 @@ def fanout_join(
 
     Adaptive execution sees only input bytes, so it misses a key whose few thousand rows on each
     side multiply to millions. Here the product of such a key is cut into a grid of tiles of about
-    one task's worth each. ``right_weight`` says how many rows a right row counts as. Both inputs
-    are read more than once and should be cheap to compute.
+    one task's worth each. ``right_weight`` says how many rows a right row counts as. The rows of
+    a key are told apart by their ``bigint`` columns. Both inputs are read more than once and should
+    be cheap to compute.
     """
     keys = list(keys)
     tasks, hot = measure_load(_product_sizes(left, right, keys, right_weight))
@@ -98,18 +99,23 @@ def fanout_join(
     )
     left_tiles = left.join(grids, keys, "left").select(
         *left.columns,
-        salt(left.columns, "_down").alias("_tile_row"),
+        salt(_id_columns(left), "_down").alias("_tile_row"),
         every_salt("_across").alias("_tile_column"),
     )
     right_tiles = right.join(grids, keys, "left").select(
         *right.columns,
         every_salt("_down").alias("_tile_row"),
-        salt(right.columns, "_across").alias("_tile_column"),
+        salt(_id_columns(right), "_across").alias("_tile_column"),
     )
     tile = [*keys, "_tile_row", "_tile_column"]
     return _join_in_tasks(left_tiles, right_tiles, tile, tasks).drop("_tile_row", "_tile_column")
 
 
+def _id_columns(rows: DataFrame) -> list[str]:
+    """The columns to salt by. A sum of doubles may change its last bits when a task is repeated."""
+    return [name for name, data_type in rows.dtypes if data_type == "bigint"]
+
+
 def _join_in_tasks(left: DataFrame, right: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """A sort-merge join in exactly ``tasks`` tasks, which Spark will not merge for being small."""
     return left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), keys)

@@ -100,7 +100,7 @@ def _reached_cells(sites: DataFrame, targets: DataFrame, radius_km: float) -> Da
     Sites are compared with the bounding boxes of cells. Only a box that the radius cuts through is
     opened, so a dense knot of places counts as one row instead of pairing up.
     """
-    chord = chord_km(radius_km)
+    chord = max(chord_km(radius_km), MARGIN_KM)
     cell_km = 0.999 * chord / math.sqrt(len(AXES))
     targets = _binned(targets, CELL, cell_km)
     boxes = (
@@ -123,7 +123,8 @@ def _reached_cells(sites: DataFrame, targets: DataFrame, radius_km: float) -> Da
         .where(within_radius("greatest(0, min_{a} - {a}, {a} - max_{a})"))
         .selectExpr("site", "cell", "places", *AXES, *CELL, f"{whole} AS whole")
     )
-    inside = targets.selectExpr(*CELL, "places", *(f"{axis} AS target_{axis}" for axis in AXES))
+    target_columns = [f"{name} AS target_{name}" for name in ("site", *AXES)]
+    inside = targets.selectExpr(*CELL, "places", *target_columns)
     opened = fanout_join(touching.where("NOT whole").drop("places"), inside, CELL)
     columns = ["site", "cell", "places"]
     near = opened.where(within_radius("{a} - target_{a}")).select(*columns)

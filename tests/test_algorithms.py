@@ -93,7 +93,7 @@ def test_cluster_pairs_are_counted_once_however_many_clusters_they_share(spark):
 
 
 def test_nearest_users_are_exact_without_slack(spark, messy_town, monkeypatch):
-    monkeypatch.setattr(nearest, "POPULAR_ABOVE", 4)
+    monkeypatch.setattr(nearest, "POPULAR_PLACES", 20)
     profiles = preference_profiles(Network(spark, messy_town).checkins)
     overlapping = f"""(
         SELECT DISTINCT a.user_id, b.user_id AS neighbor_id
