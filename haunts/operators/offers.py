@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.profiles import VISIT
-from haunts.operators.skew import group_sizes, lookup, measure_load
+from haunts.operators.skew import Load, group_sizes, lookup
 from haunts.sources.scratch import materialize
 
 PLACES_PER_PACK = 256
@@ -64,22 +64,21 @@ class Totals:
         return finish(self.ordinary).unionByName((finish_hot or finish)(self.hot))
 
 
-def total_offers(offers: DataFrame, own: DataFrame, sizes: DataFrame) -> Totals:
+def total_offers(offers: DataFrame, own: DataFrame, load: Load) -> Totals:
     """Sum ``weight * pref`` over the packs in ``offers``, for each user and unvisited place.
 
     If the offers have a column ``mass``, a user's sums are divided by their total of it, and are
-    null where that is 0. ``own`` has packs of the places that each user visited, and ``sizes`` the
-    number of places, ``rows``, in all of a user's packs together.
+    null where that is 0. ``own`` has packs of the places that each user visited. ``load`` is
+    measured from the number of places in all of a user's packs together.
     """
     packs = offers.withColumn("visited", F.lit(False)).unionByName(
         own.selectExpr("user_id", "location_ids", "true AS visited"), allowMissingColumns=True
     )
-    tasks, hot_users = measure_load(sizes)
-    if hot_users is None:
-        return Totals(_sum_in_one_task(packs, tasks), None)
+    if load.hot is None:
+        return Totals(_sum_in_one_task(packs, load.tasks), None)
     return Totals(
-        _sum_in_one_task(packs.join(hot_users, "user_id", "left_anti"), tasks),
-        _sum_across_tasks(packs.join(hot_users, "user_id", "left_semi")),
+        _sum_in_one_task(packs.join(load.hot, "user_id", "left_anti"), load.tasks),
+        _sum_across_tasks(packs.join(load.hot, "user_id", "left_semi")),
     )
 
 

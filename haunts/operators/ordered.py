@@ -15,15 +15,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haunts.operators.skew import group_sizes, hot_keys
+from haunts.operators.skew import PIECES_PER_TASK, group_sizes, hot_keys
 from haunts.session import task_count
 from haunts.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Slices are hashed to tasks; having several per task evens out the collisions.
-SLICES_PER_TASK = 4
-
 
 def rank_small_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``rank``, counting from 1, by a plain window. Each group must be known to fit a task."""
@@ -87,7 +84,7 @@ def _split(
     hot = hot_keys(group_sizes(rows, group) if sizes is None else sizes)
     if hot is None:
         return rows, None
-    slices = SLICES_PER_TASK * task_count(rows.sparkSession, hot.agg(F.sum("rows")).first()[0])
+    slices = PIECES_PER_TASK * task_count(rows.sparkSession, hot.agg(F.sum("rows")).first()[0])
     # Range bounds come from a sample of the input, which is therefore stored first. The slices are
     # stored too, or a second reading could draw other bounds.
     oversized = materialize(rows.join(hot, group, "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import SECONDS_PER_DAY, epoch_seconds
-from haunts.operators.skew import lookup, restrict
+from haunts.operators.skew import fanout_join, lookup, restrict
 from haunts.sources.scratch import materialize
 
 VISIT = ["user_id", "location_id"]
@@ -104,8 +104,9 @@ def pack_profiles(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(struct(location_id, pref))) AS preferences")
         )
     )
+    given = packed.withColumnRenamed("user_id", "neighbor_id")
     around = (
-        neighbors.join(packed.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+        fanout_join(neighbors, given, ["neighbor_id"], right_weight="size(preferences)")
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(neighbor_id, preferences))) AS around"))
     )

@@ -27,7 +27,8 @@ from haunts.operators.similarity import (
     overlapping_peers,
     similarity_mass,
 )
-from haunts.operators.skew import fanout_join, lookup
+from haunts.operators.skew import fanout_join, lookup, measure_load
+from haunts.session import concurrently
 from haunts.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -58,12 +59,13 @@ def as_lists(top: DataFrame) -> DataFrame:
 class Candidates:
     """Everything needed to score the candidates of all users; made by ``score_candidates``.
 
-    ``contributors`` holds a similarity per user and contributor. Fellow members with similarity 0
-    are not among them: they add nothing to a score, and their places are taken cluster by cluster
-    from ``member_tastes``.
+    ``packs`` holds the profiles packed for shipping, and ``contributors`` a similarity per user and
+    contributor. Fellow members with similarity 0 are not among them: they add nothing to a score,
+    and their places are taken cluster by cluster from ``member_tastes``.
     """
 
     profiles: DataFrame
+    packs: DataFrame
     contributors: DataFrame
     member_tastes: DataFrame | None = None
 
@@ -73,7 +75,7 @@ class Candidates:
 
     def positive_scores(self) -> DataFrame:
         """The scores above 0, computed without forming the others."""
-        alike = Candidates(self.profiles, self.contributors.where("similarity > 0"))
+        alike = Candidates(self.profiles, self.packs, self.contributors.where("similarity > 0"))
         return alike.scores().where("score > 0")
 
     def ranked(self) -> DataFrame:
@@ -112,23 +114,27 @@ class Candidates:
 
     def _totals(self, k: int | None = None) -> Totals:
         """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
-        packs = pack(self.profiles, ["user_id"])
-        given = packs.withColumnRenamed("user_id", "neighbor_id")
-        offers = fanout_join(self.contributors, given, ["neighbor_id"], "entries").selectExpr(
+        loads = self.packs.select("user_id", "entries").union(
+            self.contributors.select("user_id", "neighbor_places")
+        )
+        pooled = None if self.member_tastes is None else self._cluster_offers(k)
+        if pooled is not None:
+            loads = loads.union(pooled.select("user_id", "entries"))
+        sizes = loads.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
+        offers, load = concurrently(
+            sizes.sparkSession, self._neighbor_offers, lambda: measure_load(sizes)
+        )
+        return total_offers(offers if pooled is None else offers.union(pooled), self.packs, load)
+
+    def _neighbor_offers(self) -> DataFrame:
+        """Each contributor's packs for the user, with the similarity shared out as their mass."""
+        given = self.packs.withColumnRenamed("user_id", "neighbor_id")
+        return fanout_join(self.contributors, given, ["neighbor_id"], "entries").selectExpr(
             "user_id",
             *PACK,
             "similarity AS weight",
             "similarity * (entries / neighbor_places) AS mass",
         )
-        loads = packs.select("user_id", "entries").union(
-            self.contributors.select("user_id", "neighbor_places")
-        )
-        if self.member_tastes is not None:
-            pooled = self._cluster_offers(k)
-            offers = offers.union(pooled.selectExpr("user_id", *PACK, "0D AS weight", "0D AS mass"))
-            loads = loads.union(pooled.select("user_id", "entries"))
-        sizes = loads.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
-        return total_offers(offers, packs, sizes)
 
     def _cluster_offers(self, k: int | None) -> DataFrame:
         """Packs of their clusters' places for each member, so that those that score 0 are listed.
@@ -146,7 +152,13 @@ class Candidates:
             keys = ["cluster_id", "depth"]
             depths = members.select(*keys).distinct()
             places = lookup(by_id, depths, "cluster_id").where("rank <= depth")
-        return fanout_join(members, pack(places, keys), keys, "entries")
+        offered = fanout_join(members, pack(places, keys), keys, "entries")
+        return offered.selectExpr("user_id", *PACK, "0D AS weight", "0D AS mass")
+
+
+def contributors(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """A stored table of the ``neighbors`` who have a new place to offer, with their similarity."""
+    return materialize(neighbor_similarity(profiles, neighbors).where("contributes"))
 
 
 def score_candidates(
@@ -160,15 +172,21 @@ def score_candidates(
     """
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")
-    if memberships is None:
-        similarities, tastes = neighbor_similarity(profiles, neighbors), None
-    else:
+
+    def compare() -> tuple[DataFrame, DataFrame | None]:
+        if memberships is None:
+            return contributors(profiles, neighbors), None
         tastes = member_tastes(profiles, memberships)
         similarities = overlapping_peers(tastes)
         if neighbors is not None:
             unlisted = similarities.join(neighbors, PAIR, "left_anti")
             similarities = unlisted.unionByName(neighbor_similarity(profiles, neighbors))
-    return Candidates(profiles, materialize(similarities.where("contributes")), tastes)
+        return materialize(similarities.where("contributes")), tastes
+
+    packs, compared = concurrently(
+        profiles.sparkSession, lambda: pack(profiles, ["user_id"]), compare
+    )
+    return Candidates(profiles, packs, *compared)
 
 
 def friend_candidates(profiles: DataFrame, friendships: DataFrame) -> Candidates:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from haunts.session import rows_per_task, task_count
 # A key outside the 100,000 largest holds less than 1/100,000 of the work, so it cannot dominate
 # a stage. That bounds the list of hot keys and makes it safe to broadcast.
 MAX_HOT_KEYS = 100_000
+# The pieces of a hot key are hashed to tasks; having several per task evens out the collisions.
+PIECES_PER_TASK = 4
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,11 +34,21 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
 
 
-def measure_load(sizes: DataFrame) -> tuple[int, DataFrame | None]:
-    """The number of tasks that all the ``rows`` in ``sizes`` call for, and their ``hot_keys``."""
+@dataclass(frozen=True)
+class Load:
+    """The work of one stage: its ``rows``, the ``tasks`` to give it, and its ``hot_keys``."""
+
+    rows: float
+    tasks: int
+    hot: DataFrame | None
+
+
+def measure_load(sizes: DataFrame) -> Load:
+    """The load of a stage that handles the given number of ``rows`` for each key."""
     spark = sizes.sparkSession
     total, largest = sizes.selectExpr("coalesce(sum(rows), 0)", "coalesce(max(rows), 0)").first()
-    return task_count(spark, total), hot_keys(sizes) if largest > rows_per_task(spark) else None
+    hot = hot_keys(sizes) if largest > rows_per_task(spark) else None
+    return Load(total, task_count(spark, total), hot)
 
 
 def salt(columns: Sequence[str], ways: str) -> Column:
@@ -80,23 +93,20 @@ def fanout_join(
     """Inner many-to-many join whose tasks are balanced by output rather than by input.
 
     Adaptive execution sees only input bytes, so it misses a key whose few thousand rows on each
-    side multiply to millions. Here the product of such a key is cut into a grid of tiles of about
-    one task's worth each. ``right_weight`` says how many rows a right row counts as. The rows of
-    a key are told apart by their ``bigint`` columns. Both inputs are read more than once and should
-    be cheap to compute.
+    side multiply to millions. Here the product of such a key is cut into a grid of tiles, to
+    which rows are assigned by their ``bigint`` columns. ``right_weight`` says how many rows a right
+    row counts as. Both inputs are read more than once and should be cheap to compute.
     """
     keys = list(keys)
-    tasks, hot = measure_load(_product_sizes(left, right, keys, right_weight))
-    if hot is None:
-        return _join_in_tasks(left, right, keys, tasks)
-
-    limit = rows_per_task(left.sparkSession)
-    side = math.sqrt(limit)
-    grids = hot.selectExpr(
-        *keys,
-        f"ceil(_left / greatest({side}D, {limit} / _right)) AS _down",
-        f"ceil(_right / greatest({side}D, {limit} / _left)) AS _across",
-    )
+    load = measure_load(_product_sizes(left, right, keys, right_weight))
+    if load.hot is None:
+        return _join_in_tasks(left, right, keys, load.tasks)
+
+    # Every tile costs copies of rows, so there are no more of them than the tasks need.
+    area = max(rows_per_task(left.sparkSession), load.rows / (PIECES_PER_TASK * load.tasks))
+    width = f"greatest({math.sqrt(area)}D, {area}D / _left)"
+    grids = load.hot.withColumn("_across", F.expr(f"least(_right, ceil(_weight / {width}))"))
+    grids = grids.selectExpr(*keys, "_across", f"ceil(rows / {area}D / _across) AS _down")
     left_tiles = left.join(grids, keys, "left").select(
         *left.columns,
         salt(_id_columns(left), "_down").alias("_tile_row"),
@@ -108,7 +118,8 @@ def fanout_join(
         salt(_id_columns(right), "_across").alias("_tile_column"),
     )
     tile = [*keys, "_tile_row", "_tile_column"]
-    return _join_in_tasks(left_tiles, right_tiles, tile, tasks).drop("_tile_row", "_tile_column")
+    joined = _join_in_tasks(left_tiles, right_tiles, tile, load.tasks)
+    return joined.drop("_tile_row", "_tile_column")
 
 
 def _id_columns(rows: DataFrame) -> list[str]:
@@ -123,9 +134,13 @@ def _join_in_tasks(left: DataFrame, right: DataFrame, keys: list[str], tasks: in
 
 def _product_sizes(left: DataFrame, right: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return (
-        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
-        .union(right.selectExpr(*keys, "0", weight))
+        left.selectExpr(*keys, "CAST(NULL AS bigint) AS _weight")
+        .union(right.selectExpr(*keys, weight))
         .groupBy(*keys)
-        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
-        .withColumn("rows", F.expr("double(_left) * _right"))
+        .agg(
+            F.expr("count_if(_weight IS NULL) AS _left"),
+            F.expr("count(_weight) AS _right"),
+            F.expr("coalesce(sum(_weight), 0) AS _weight"),
+        )
+        .withColumn("rows", F.expr("double(_left) * _weight"))
     )

@@ -18,7 +18,7 @@ from haunts.operators.neighbors import (
 )
 from haunts.operators.profiles import identified, preference_profiles, visited_places
 from haunts.operators.similarity import member_tastes, neighbor_similarity, overlapping_peers
-from haunts.operators.skew import lookup
+from haunts.operators.skew import fanout_join
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 from haunts.sources.tables import OutputFolder
@@ -37,6 +37,11 @@ def _union_size(name: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name)
 
 
+def _hand_out(receivers: DataFrame, sketches: DataFrame, key: str) -> DataFrame:
+    """Join sketches to their receivers; a large sketch counts as one row for every 32 bytes."""
+    return fanout_join(receivers, materialize(sketches), [key], "ceil(length(sketch) / 32)")
+
+
 def approx_place_visitors(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,7 +79,7 @@ def approx_candidate_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     members = cluster_members(network.memberships)
     sketches = cluster_member_profiles(visited, members).groupBy("cluster_id")
     pooled = (
-        lookup(members, sketches.agg(_sketch("location_id")), "cluster_id")
+        _hand_out(members, sketches.agg(_sketch("location_id")), "cluster_id")
         .groupBy("user_id")
         .agg(_union_size("pooled"))
     )
@@ -97,7 +102,7 @@ def approx_two_hop_reach(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(_sketch("member"))
     )
     return (
-        lookup(friends, circles, "neighbor_id")
+        _hand_out(friends, circles, "neighbor_id")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS friends"), _union_size("with_self"))
         .selectExpr("user_id", "friends", "greatest(with_self - 1, friends) AS reach")

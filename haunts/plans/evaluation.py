@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from haunts.operators.scoring import (
     LIST_LENGTH,
     Candidates,
     cluster_candidates,
+    contributors,
     friend_candidates,
     top_recommendations,
 )
@@ -35,15 +38,21 @@ from haunts.operators.similarity import (
     similarity_mass,
 )
 from haunts.operators.skew import lookup
+from haunts.session import concurrently
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 
 
-def _both_flows(network: Network, profiles: DataFrame) -> dict[str, Candidates]:
-    return {
-        "friends": friend_candidates(profiles, network.friendships),
-        "clusters": cluster_candidates(profiles, network.memberships),
-    }
+def _both_flows(
+    network: Network, profiles: DataFrame, result: Callable[[Candidates], DataFrame]
+) -> dict[str, DataFrame]:
+    friendships, memberships = network.friendships, network.memberships
+    friends, clusters = concurrently(
+        network.spark,
+        lambda: result(friend_candidates(profiles, friendships)),
+        lambda: result(cluster_candidates(profiles, memberships)),
+    )
+    return {"friends": friends, "clusters": clusters}
 
 
 def evaluate_recommenders(
@@ -60,9 +69,10 @@ def evaluate_recommenders(
     profiles = preference_profiles(history)
     new_places = visited_places(future).join(profiles, VISIT, "left_anti")
     targets = materialize(of_users(new_places, profiles))
+    flows = _both_flows(network, profiles, lambda candidates: candidates.top(k))
     return union_all(
         [
-            targets.join(candidates.top(k), VISIT, "left")
+            targets.join(top, VISIT, "left")
             .groupBy("user_id")
             .agg(F.expr("count(*) AS targets"), F.expr("count(rank) AS found"))
             .selectExpr(
@@ -72,7 +82,7 @@ def evaluate_recommenders(
                 "avg(found / targets) AS recall",
                 "avg(if(found > 0, 1D, 0D)) AS hit_rate",
             )
-            for flow, candidates in _both_flows(network, profiles).items()
+            for flow, top in flows.items()
         ]
     )
 
@@ -84,8 +94,9 @@ def compare_recommenders(spark: SparkSession, input_dir: str, *, k: int = LIST_L
     tell whether the same place comes first.
     """
     network = Network(spark, input_dir)
-    flows = _both_flows(network, preference_profiles(network.checkins))
-    friends, clusters = (materialize(candidates.scores()) for candidates in flows.values())
+    profiles = preference_profiles(network.checkins)
+    flows = _both_flows(network, profiles, lambda candidates: materialize(candidates.scores()))
+    friends, clusters = flows.values()
     counts = (
         friends.selectExpr(*VISIT, "true AS by_friends")
         .join(clusters.selectExpr(*VISIT, "true AS by_clusters"), VISIT, "full")
@@ -167,8 +178,8 @@ def friend_influence(spark: SparkSession, input_dir: str) -> DataFrame:
     sums those weights, and ``sole_source`` counts the friends for whom nobody else has any.
     """
     network = Network(spark, input_dir)
-    candidates = friend_candidates(preference_profiles(network.checkins), network.friendships)
-    alike = candidates.contributors.where("similarity > 0")
+    profiles = preference_profiles(network.checkins)
+    alike = contributors(profiles, friend_neighbors(network.friendships)).where("similarity > 0")
     return (
         lookup(alike, similarity_mass(alike), "user_id")
         .groupBy(F.col("neighbor_id").alias("user_id"))
@@ -181,7 +192,7 @@ def friend_influence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cluster_cohesion(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge each declared cluster: size, friendships, likeness of taste and most visited place.
+    """Assess each declared cluster: size, friendships, likeness of taste and most visited place.
 
     ``mean_similarity`` averages the cosine over all pairs of active members without forming them:
     at each place, the sum of all products of two weights follows from their sum and sum of squares.

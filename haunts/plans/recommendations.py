@@ -40,6 +40,7 @@ from haunts.operators.scoring import (
 from haunts.operators.sequences import last_positions
 from haunts.operators.skew import lookup
 from haunts.plans.graph import declared_graph, graph_tables
+from haunts.session import concurrently
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 from haunts.sources.tables import OutputFolder, Table
@@ -115,13 +116,14 @@ def run_both_recommenders(
     profiles = stage(
         output.table("profiles"), lambda: normalize_preferences(visit_counts(checkins))
     )
-    from_friends = stage(
-        output.table("friend_recommendations"),
-        lambda: friend_candidates(profiles, friendships).ranked(),
-    )
-    from_clusters = stage(
-        output.table("cluster_recommendations"),
-        lambda: cluster_candidates(profiles, memberships).ranked(),
+
+    def flow(name: str, find: Callable[..., Candidates], relation: DataFrame) -> DataFrame:
+        return stage(output.table(name), lambda: find(profiles, relation).ranked())
+
+    from_friends, from_clusters = concurrently(
+        spark,
+        lambda: flow("friend_recommendations", friend_candidates, friendships),
+        lambda: flow("cluster_recommendations", cluster_candidates, memberships),
     )
 
     outgoing = friendships.where(F.col("user_id") == watched_user).count()

@@ -1,15 +1,21 @@
-"""Session defaults and the one tuning knob of the library."""
+"""Session defaults, and how work is divided into jobs and tasks."""
 
 from __future__ import annotations
 
+import contextvars
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.haunts.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+# Stages that multiply rows are the heaviest, and may use this many times the usual tasks.
+MAX_TASKS_PER_PARTITION = 4
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,6 +52,19 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order.
+
+    While one step waits for its last tasks, the others keep the executors busy. The steps inherit
+    the caller's job group and scratch scope, and all have ended before an error is raised.
+    """
+    # Each step is wrapped separately, so that it gets its own copy of Spark's thread properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
+        return [step.result() for step in running]
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """Number of rows above which the work for a single key is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -53,6 +72,6 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, rows: float) -> int:
     """Tasks for a stage that handles ``rows`` rows: one per core, and more as the work grows."""
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
-    return min(wanted, ceiling)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(math.ceil(rows / rows_per_task(spark)), MAX_TASKS_PER_PARTITION * partitions)
+    return max(needed, min(spark.sparkContext.defaultParallelism, partitions))

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from haunts.session import concurrently
 from haunts.sources import tables
 from haunts.sources.feeds import Journal, arrival_batches
 from haunts.sources.network import Network, SchemaError
@@ -106,13 +107,13 @@ def test_arrival_batches_hold_every_row_once_and_in_order(spark, messy_town):
     assert [row for batch in batches for row in batch] == sorted(feed.collect())
 
 
-def test_a_scope_removes_only_its_own_scratch_tables(spark):
+def test_a_scope_removes_just_its_own_tables_from_any_thread(spark):
     def exists(url):
         return os.path.exists(urlparse(url).path)
 
     outer = materialize(spark.range(1)).inputFiles()[0]
     with scratch_scope(spark):
-        inner = materialize(spark.range(1)).inputFiles()[0]
+        [inner] = concurrently(spark, lambda: materialize(spark.range(1)).inputFiles()[0])
         assert exists(inner)
     assert exists(outer) and not exists(inner)
 
