@@ -24,18 +24,22 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Content of a small text file, or None if it does not exist."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Content of a small file."""
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None if it does not exist."""
+    system, location = resolve(spark, path)
+    return read_bytes(spark, path).decode() if system.exists(location) else None
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
     system, location = resolve(spark, path)
