@@ -96,7 +96,9 @@ def _search_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int)
     digest = F.coalesce(F.sha2("text", 256), F.lit("")).alias("digest")
     found = []
     for part in range(parts):
-        index = _broadcast_index(items.where(f"pmod(hash(item_id, text), {parts}) = {part}"), window)
+        index = _broadcast_index(
+            items.where(f"pmod(hash(item_id, text), {parts}) = {part}"), window
+        )
         hits = docs.select(digest, _search(index).alias("hits")).select("digest", "hits.*")
         found.append(materialize(hits.where("size(hit_words) > 0") if part else hits))
         index.destroy()

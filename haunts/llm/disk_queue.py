@@ -92,7 +92,9 @@ class _Run:
         self.paths: deque[str] = deque()
         for records in batches:
             rows = max(1, len(records) * self.page_bytes // records.nbytes)
-            self.paths.extend(disk.write(records[at : at + rows]) for at in range(0, len(records), rows))
+            self.paths.extend(
+                disk.write(records[at : at + rows]) for at in range(0, len(records), rows)
+            )
         self.head = disk.take(self.paths.popleft())
 
     def top_up(self) -> None:

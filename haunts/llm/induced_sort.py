@@ -119,7 +119,9 @@ def _backwards(spool: Spool) -> Tuples:
         yield _with(tuples, lcp=lag(tuples["lcp"].to_numpy()))
 
 
-def _scan(text: np.ndarray, base: int, alphabet: int, depth: int) -> tuple[pa.RecordBatch, pa.Array]:
+def _scan(
+    text: np.ndarray, base: int, alphabet: int, depth: int
+) -> tuple[pa.RecordBatch, pa.Array]:
     """The seeds of some strings, and for each the substring up to the next seed as a sort key."""
     run_starts = np.flatnonzero(arrays.changes(text))
     run_lengths = np.diff(run_starts, append=len(text))
@@ -200,7 +202,7 @@ def _in_blocks(ranks: DiskQueue, sizes: list[int]) -> Iterator[np.ndarray]:
 
 
 def _compare_neighbours(seeds: Tuples, depth: int) -> Tuples:
-    """Trade each sorted seed's ``prefix`` for its ``lcp``. All other values are induced from these."""
+    """Trade each sorted seed's ``prefix`` for its ``lcp``, from which all others are induced."""
     prefix_before, most_before = _Lag(0), _Lag(0)
     for tuples in seeds:
         prefixes = arrays.flat_bytes(tuples["prefix"])[0].reshape(-1, depth)
@@ -253,7 +255,9 @@ class _Pass:
 
     def _advance(self, popped: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """Follow the popped chains as far as they stay ahead of the queue, and push the rest."""
-        keys, origins, steps, lcps, runs = _columns(popped, "key", "position", "steps", "lcp", "run")
+        keys, origins, steps, lcps, runs = _columns(
+            popped, "key", "position", "steps", "lcp", "run"
+        )
         symbols = popped["chain"].flatten().to_numpy()
         bounds = arrays.offsets_of(popped["chain"].value_lengths().to_numpy())
         at, chain = arrays.ranges(bounds[:-1], steps + 1), arrays.owners(steps + 1)
@@ -263,7 +267,9 @@ class _Pass:
         if self.queue:
             due = ~is_new | (buckets < keys[-1] >> TIME_BITS)
             reached, settled = due | np.roll(due, 1), np.count_nonzero(due)
-            at, chain, is_new, buckets = (column[reached] for column in (at, chain, is_new, buckets))
+            at, chain, is_new, buckets = (
+                column[reached] for column in (at, chain, is_new, buckets)
+            )
 
         ranks = _induced_order(buckets, is_new)
         order = np.empty_like(ranks)
@@ -327,7 +333,9 @@ class _Pass:
             symbol = buckets[start] >> 1
             while start < end:
                 ready = sources[start : start + np.searchsorted(sources[start:end], start)] + 1
-                least = np.minimum.reduceat(lcps[: ready[-1]], np.append(scanned[symbol], ready[:-1]))
+                least = np.minimum.reduceat(
+                    lcps[: ready[-1]], np.append(scanned[symbol], ready[:-1])
+                )
                 least[0] = min(least[0], self.least_since[symbol])
                 lcps[start : start + len(ready)] = np.minimum(least + 1, self.depth)
                 self.least_since[symbol], scanned[symbol] = self.depth, ready[-1]

@@ -41,7 +41,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def repeating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
-    """Weights from 1 to ``cycle``, again and again, for the sources by code point with null last."""
+    """Weights from 1 to ``cycle``, repeating, for the sources by code point with null last."""
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     return docs.select("source").distinct().withColumn("weight", (number - 1) % cycle + 1)
 
@@ -59,7 +59,9 @@ def judge_page_urls(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
-def group_near_duplicates(spark: SparkSession, corpus_dir: str, threshold: float = 0.8) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, corpus_dir: str, threshold: float = 0.8
+) -> DataFrame:
     """Give every document its class of exact and near copies, and mark the one to keep."""
     return NearDuplicates(threshold).classes(read_table(spark, corpus_dir, "documents"))
 
@@ -107,7 +109,9 @@ def search_embeddings(
 
 def audit_repeated_passages(spark: SparkSession, corpus_dir: str, length: int = 200) -> DataFrame:
     """Remove all repeated strings of ``length`` bytes, and digest what each document keeps."""
-    marked = find_repeats(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), length)
+    marked = find_repeats(
+        read_table(spark, corpus_dir, "documents").select("doc_id", "text"), length
+    )
     return marked.selectExpr(
         "doc_id",
         "bigint(zeroifnull(octet_length(text))) AS n_bytes",
@@ -117,14 +121,18 @@ def audit_repeated_passages(spark: SparkSession, corpus_dir: str, length: int =
     )
 
 
-def count_corpus_tokens(spark: SparkSession, corpus_dir: str, tokenizer_path: str = "") -> DataFrame:
+def count_corpus_tokens(
+    spark: SparkSession, corpus_dir: str, tokenizer_path: str = ""
+) -> DataFrame:
     """Give the exact histogram of document lengths in tokens, with quantiles and truncated totals.
 
     Without a ``tokenizer_path``, the byte-level vocabulary in the folder that the environment
     variable ``TOKENIZER_DIR`` names is used.
     """
-    path = tokenizer_path or f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).absolute()}"
-    return LengthHistogram(with_token_counts(read_table(spark, corpus_dir, "documents"), path)).table()
+    if not tokenizer_path:
+        tokenizer_path = f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).absolute()}"
+    counted = with_token_counts(read_table(spark, corpus_dir, "documents"), tokenizer_path)
+    return LengthHistogram(counted).table()
 
 
 def score_toxicity(spark: SparkSession, corpus_dir: str, threshold: float = 0.3) -> DataFrame:

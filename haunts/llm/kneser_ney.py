@@ -86,7 +86,9 @@ class SharedBackoff:
 class LanguageModel:
     """For each length: the discounted share of every n-gram, and what every context passes on."""
 
-    def __init__(self, counts: pa.Table, column: str, order: int, discount: float, trust: float = 1):
+    def __init__(
+        self, counts: pa.Table, column: str, order: int, discount: float, trust: float = 1
+    ):
         """Estimate from ``column`` of one label's rows of ``NGrams.count``.
 
         With a ``trust`` below 1, the longest n-grams give up that much more than the discount.
@@ -219,7 +221,9 @@ class NGrams:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for group in pc.unique(batch["group"]).to_pylist():
-                    for texts in arrays.chunks(batch["text"].filter(pc.equal(batch["group"], group))):
+                    for texts in arrays.chunks(
+                        batch["text"].filter(pc.equal(batch["group"], group))
+                    ):
                         yield from tally(texts, *divmod(group, 2))
 
         group = (2 * F.col("label") + is_for_calibration().cast("int")).alias("group")

@@ -26,7 +26,9 @@ UNSEEN = 1 / 150_000
 STEADY_LENGTH = 200
 # Calibration adds one imagined text this many nats from the mean, which guards small samples.
 PRIOR_DEVIATION = 0.5
-PREDICTION = "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
+PREDICTION = (
+    "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
+)
 
 
 @functools.cache
@@ -39,7 +41,9 @@ def _symbol_table() -> np.ndarray:
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased letters of each text, with one space after every run of them."""
-    ended = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "", " ")
+    ended = pc.binary_join_element_wise(
+        pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "", " "
+    )
     joined = str(arrays.flat_bytes(ended)[0].data, "utf-8")
     symbols = _symbol_table().take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
     in_word = symbols != arrays.SPACE
@@ -73,7 +77,9 @@ class LanguageIdentifier:
 
         @F.arrow_udf(PREDICTION)
         def language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value._predict(chunk) for chunk in arrays.chunks(texts)])
+            return pa.concat_arrays(
+                [shared.value._predict(chunk) for chunk in arrays.chunks(texts)]
+            )
 
         # Marked so that a filter on the result does not make Spark score a second time.
         return with_fields(docs, language.asNondeterministic()(valid_text()))

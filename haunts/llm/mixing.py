@@ -188,7 +188,7 @@ class Mix:
         taken = packed.join(self.slots.hint("shuffle_hash"), ["source_number", "block"]).withColumn(
             "parts", F.expr("filter(parts, part -> part.position < n_tokens)")
         )
-        texts = "transform(parts, part -> substring_index(part.text, ' ', n_tokens - part.position))"
+        texts = "transform(parts, one -> substring_index(one.text, ' ', n_tokens - one.position))"
         return taken.select(
             *("shard", "slot", "source", "epoch", "block", "n_tokens"),
             F.col("parts.doc_id").alias("doc_ids"),
@@ -261,8 +261,9 @@ def mix_sources(
     shard_blocks: int = 4096,
     seed: int = 0,
 ) -> Mix:
-    """Draw a mix of ``docs`` (``doc_id``, ``source``, ``text``) by ``weights`` (``source``, ``weight``).
+    """Draw a mix of ``docs`` by ``weights``, a table of ``source`` and ``weight``.
 
+    ``docs`` needs ``doc_id``, ``source`` and ``text``.
     Tokens are runs of anything but ASCII white space. The sources share ``budget`` times all
     tokens by weight. No target exceeds ``max_epochs`` times its source's size; the excess goes to
     the other sources by weight, as far as they can take it. The mix holds each target, rounded to a

@@ -164,7 +164,9 @@ class NearDuplicates:
         @F.arrow_udf("double")
         def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
             parts = [
-                similarities(*(Shingles.of(side[part], self.shingle_words) for side in (left, right)))
+                similarities(
+                    *(Shingles.of(side[part], self.shingle_words) for side in (left, right))
+                )
                 for part in arrays.chunk_slices(left, right)
             ]
             return pa.array(np.concatenate(parts))
@@ -238,7 +240,10 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
         classed.groupBy("bucket", "class")
         .agg(F.expr("double(count(*)) AS size"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("classes"), F.expr("(sum(size) - sum(size * size) / sum(size)) / 2 AS rivals"))
+        .agg(
+            F.count("*").alias("classes"),
+            F.expr("(sum(size) - sum(size * size) / sum(size)) / 2 AS rivals"),
+        )
         .where("classes > 1")
     )
     return materialize(lookup(classed, mixed.drop("classes"), "bucket"))

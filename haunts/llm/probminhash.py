@@ -21,7 +21,7 @@ MAX_ARRIVALS_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class Shingles:
-    """The distinct shingles of each of ``texts`` texts, as sorted ``keys`` with their ``counts``."""
+    """The distinct shingles of a number of ``texts``, as sorted ``keys`` with their ``counts``."""
 
     texts: int
     keys: np.ndarray

@@ -30,7 +30,9 @@ def _passages(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        body = F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"(?U)\s{2,}|[\s&&[^ ]]", " ")
+        body = F.regexp_replace(
+            F.regexp_replace(line, QUOTE_MARKS, ""), r"(?U)\s{2,}|[\s&&[^ ]]", " "
+        )
         level = F.length(F.translate(marks, " \t", ""))
         return F.struct(level.alias("level"), F.lower(F.trim(body)).alias("body"))
 
@@ -68,7 +70,9 @@ def _fingerprints(passage: Column) -> Column:
 
 def _parse(messages: DataFrame) -> DataFrame:
     """The distinct messages, each with its own words as ``text`` and its ``fingerprints``."""
-    body = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), ATTRIBUTION, "")
+    body = F.regexp_replace(
+        F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), ATTRIBUTION, ""
+    )
     own = F.regexp_replace(F.regexp_replace("body", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
     return (
         messages.select("conv_id", "turn", "role", body.alias("body"))
@@ -132,7 +136,9 @@ def _reply_order(tree: DataFrame) -> DataFrame:
     tour, reach, finished = materialize(_tour(tree)), 1, []
     longest = tour.agg(F.max("steps")).first()[0] or 2
     while reach < longest:
-        earlier = tour.selectExpr("thread", "step AS target", "struct(before, entered, descended) AS jump")
+        earlier = tour.selectExpr(
+            "thread", "step AS target", "struct(before, entered, descended) AS jump"
+        )
         for _ in range(JUMPS - 1):
             # A finished step looks itself up, so that no key of the join is hot.
             aimed = tour.withColumn("target", F.coalesce("before", "step"))

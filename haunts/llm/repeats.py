@@ -41,6 +41,8 @@ WINDOWS_AT_ONCE = 1 << 16
 SHARD_BYTES = 160 << 10
 # A crowded anchor is replaced by longer ones, of which a window has this many times fewer.
 NARROWING = 12
+# In UTF-8 read as Latin-1: continuation bytes at the start, or an unfinished character at the end.
+FRAGMENTS = r"\A[\x80-\xBF]{1,3}|([\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
 
 
 def _fold(values: np.ndarray, covered: int, wanted: int, combine) -> np.ndarray:
@@ -84,6 +86,7 @@ def _cut_pieces(texts: pa.RecordBatch, length: int, reach: int) -> Iterator[pa.R
 
         raw, ends = part.tobytes(), starts + windows + length - 1
         pieces = map(raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
         recurring = anchors[1:][anchors[1:] == hashes[: len(anchors) - 1]]
         yield pa.record_batch(
             {
@@ -91,7 +94,7 @@ def _cut_pieces(texts: pa.RecordBatch, length: int, reach: int) -> Iterator[pa.R
                 "start": (low + starts - offsets[rows]).astype(np.int32),
                 "windows": windows.astype(np.int32),
                 "anchor": anchors[starts].view(np.int64),
-                "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
+                "digest": digests.view(np.int64),
                 "periodic": np.isin(anchors[starts], recurring),
             }
         )
@@ -194,7 +197,9 @@ class _Search:
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 starts = np.flatnonzero(arrays.changes(batch["shard"].to_numpy()))
-                yield from (batch[low:high] for low, high in itertools.pairwise([*starts, len(batch)]))
+                yield from (
+                    batch[low:high] for low, high in itertools.pairwise([*starts, len(batch)])
+                )
 
         def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             disk = Disk(folder, self.memory_bytes)
@@ -233,7 +238,7 @@ def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
 def find_repeats(
     docs: DataFrame, length: int = 200, anchor_bytes: int = 8 << 20, memory_bytes: int = 16 << 20
 ) -> DataFrame:
-    """Mark in each ``text`` the bytes inside a string of ``length`` bytes that also starts elsewhere.
+    """Mark in each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
     Texts count as UTF-8 bytes. The other occurrence may be in the same text and may overlap, but no
     string crosses from one text to the next. All occurrences are marked, the first included. Every
@@ -265,7 +270,7 @@ def find_repeats(
         .withColumn("bytes", F.expr("binary(coalesce(row.text, ''))"))
         .selectExpr(
             "row.*",
-            "zip_with(starts, ends, (start, end) -> named_struct('start', start, 'end', end)) AS spans",
+            "zip_with(starts, ends, (start, end) -> struct(start AS start, end AS end)) AS spans",
             """zip_with(array_prepend(ends, 0), array_append(starts, length(bytes)),
                 (low, high) -> substring(bytes, low + 1, high - low)) AS kept_parts""",
         )
@@ -279,11 +284,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     loses all its text is dropped; texts that were null or empty stay as they are.
     """
     marked = find_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), length)
-    # Read as Latin-1: continuation bytes at the start, or an unfinished character at the end.
-    fragments = r"\A[\x80-\xBF]{1,3}|(?:[\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
 
     def whole_characters(part: Column) -> Column:
-        trimmed = F.encode(F.regexp_replace(F.decode(part, "ISO-8859-1"), fragments, ""), "ISO-8859-1")
+        trimmed = F.encode(
+            F.regexp_replace(F.decode(part, "ISO-8859-1"), FRAGMENTS, ""), "ISO-8859-1"
+        )
         return F.when(F.is_valid_utf8(part.cast("string")), part).otherwise(trimmed).cast("string")
 
     rest = F.array_join(F.transform("kept_parts", whole_characters), "")

@@ -78,7 +78,9 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(vector AS array<{number}>) AS vector")
+    typed = rows.selectExpr(
+        "bigint(vec_id) AS vec_id", f"CAST(vector AS array<{number}>) AS vector"
+    )
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
 
 

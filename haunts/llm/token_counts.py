@@ -36,7 +36,9 @@ def _rank_file_counter(content: bytes) -> Counter:
 
     @functools.cache
     def encoder(pattern: str) -> Callable[[str], list[int]]:
-        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         return encoding.encode_ordinary
 
     def count(text: str) -> int:
@@ -60,7 +62,9 @@ def _sentencepiece_counter(content: bytes) -> Counter:
     return lambda text: len(processor.encode(text))
 
 
-LOADERS = {".tiktoken": _rank_file_counter, ".json": _json_counter, ".model": _sentencepiece_counter}
+LOADERS = {
+    ".tiktoken": _rank_file_counter, ".json": _json_counter, ".model": _sentencepiece_counter
+}
 
 
 @functools.lru_cache(maxsize=1)
@@ -110,8 +114,8 @@ class LengthHistogram:
 
         - ``documents`` and ``tokens`` of exactly ``n_tokens``
         - ``longer_documents`` and ``longer_tokens`` of all greater lengths
-        - ``truncated_tokens``, what is left if every document is cut to ``n_tokens``; up to the next
-          length, each further token of context adds ``longer_documents``
+        - ``truncated_tokens``, what is left if every document is cut to ``n_tokens``; up to the
+          next length, each further token of context adds ``longer_documents``
         - ``quantile``, the share of documents that are no longer
         - ``total_documents`` and ``total_tokens`` of the corpus
         """
@@ -136,10 +140,14 @@ class LengthHistogram:
         banded = bars.withColumn("band", F.expr(f"n_tokens DIV {BAND}"))
         bands = banded.groupBy("band").agg(*(F.sum(name).alias(name) for name in names))
         above = bands.select(
-            "band", *(sum_before(name, [], [F.desc("band")]).alias(f"{name}_above") for name in names)
+            "band", *(
+                sum_before(name, [], [F.desc("band")]).alias(f"{name}_above") for name in names
+            )
         )
         longer = {
-            f"longer_{name}": F.col(f"{name}_above") + sum_before(name, ["band"], [F.desc("n_tokens")])
+            f"longer_{name}": F.col(f"{name}_above") + sum_before(
+                name, ["band"], [F.desc("n_tokens")]
+            )
             for name in names
         }
         summed = banded.join(above, "band").withColumns(longer)

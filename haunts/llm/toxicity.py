@@ -80,7 +80,9 @@ class ToxicityScorer:
 
         # Marked so that a filter on the result does not make Spark score a second time.
         compared = with_fields(docs, log_likelihoods.asNondeterministic()(valid_text()))
-        return compared.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _evidence())))
+        return compared.withColumn(
+            "score", 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
+        )
 
     def _log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         base = self.backoff.probabilities(ngrams)
@@ -112,7 +114,8 @@ def train_toxicity_scorer(
     judged by models that have not seen them. Repeated rows count again, and with no rows at all
     every text gets the same score.
     """
-    rows = labelled.select(F.expr("int(boolean(toxic)) AS label"), valid_text().alias("text")).dropna()
+    label = F.expr("int(boolean(toxic)) AS label")
+    rows = labelled.select(label, valid_text().alias("text")).dropna()
     ngrams = NGrams(functools.partial(stems, stem_bytes=stem_bytes), order=2, once_per_text=True)
     counts = ngrams.count(rows, max_entries // 2, MIN_PAIR_TEXTS)
 

@@ -29,7 +29,7 @@ def _part(number: int) -> Column:
 
 
 def split_urls(urls: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``; both are empty if it is null or has no ``://``.
+    """Add the ``host`` and ``path`` of each ``url``, both empty if it is null or has no ``://``.
 
     The host follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased.
     The path goes on from there up to ``?``, ``#`` or the end.

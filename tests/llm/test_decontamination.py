@@ -56,7 +56,9 @@ def test_hits_equal_a_search_for_each_window(spark, part_bytes):
     item = words(chance, 25, "south")
     items = [(2, " ".join(item)), (10, ", ".join(item[5:17])), (3, "Tiny É item"), (4, "solo")]
     items += [(4, "second text"), (4, "solo"), (5, None), (6, " ?! "), (None, "nameless words")]
-    texts = [" ".join(item[:9]), "\n".join(item[:10]), f"x{' '.join(item[:10])}", " ".join(item[3:20])]
+    texts = [
+        " ".join(item[:9]), "\n".join(item[:10]), f"x{' '.join(item[:10])}", " ".join(item[3:20])
+    ]
     texts += [None, "", "...", "TINY É_item", "tiny é item", "solo solos Solo", "nameless words"]
     texts += ["ends with second", "text begins", f"{prose(chance, 200_000)} second--text"]
     rows = [*enumerate(texts), (None, "solo"), (1, texts[1])]

@@ -54,7 +54,9 @@ def test_languages_are_told_apart_and_foreign_texts_rejected(spark):
     chance = random.Random(2)
 
     def sample(count: int) -> list[tuple]:
-        return [(name, prose(chance, chance.randint(3, 150), name)) for name in count * [*SYLLABLES]]
+        return [
+            (name, prose(chance, chance.randint(3, 150), name)) for name in count * [*SYLLABLES]
+        ]
 
     ddl = "lang string, text string"
     known = [*sample(150), (None, "no label"), ("void", None), ("digits", "123")]
@@ -64,7 +66,9 @@ def test_languages_are_told_apart_and_foreign_texts_rejected(spark):
     fresh = [*sample(60), ("east", prose(chance, 250_000, "east").upper())]
     letterless = [("und", text) for text in (None, None, "", " 12 ?! \u0301")]
     foreign = [("foreign", text) for text in ("καλημέρα σε όλους", "xq wvz jjh fyx qqw zzvx")]
-    docs = table(spark, f"{ddl}, score int, row int", [(*row, 7, 7) for row in fresh + letterless + foreign])
+    docs = table(
+        spark, f"{ddl}, score int, row int", [(*row, 7, 7) for row in fresh + letterless + foreign]
+    )
     for row in identifier.identify(docs).collect():
         assert row.rejected == (row.lang not in SYLLABLES)
         assert row.lang in (row.lang_pred, "foreign")
@@ -102,7 +106,9 @@ def test_classifiers_that_saw_no_rows_still_answer(spark):
 
 def test_held_out_languages_of_the_sample_corpus(spark):
     folder = sample_dir("sf0.01")
-    judged = identify_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    judged = identify_languages(spark, folder).join(
+        read_table(spark, folder, "documents"), "doc_id"
+    )
     held_out = judged.where("held_out").toPandas()
     assert (held_out.lang_pred == held_out.lang).mean() > 0.97
     assert held_out.rejected.mean() < 0.02

@@ -24,7 +24,9 @@ def numbered(doc_id: int, size: int) -> str:
 
 
 def test_every_size_and_key_gives_another_permutation(spark):
-    rows = [(size, key, index) for size in (1, 2, 7, 300) for key in (1, 2) for index in range(size)]
+    rows = [
+        (size, key, index) for size in (1, 2, 7, 300) for key in (1, 2) for index in range(size)
+    ]
     indices = table(spark, "size bigint, key bigint, index bigint", rows)
     moved = indices.withColumn("to", permute(F.col("index"), F.col("size"), F.col("key"))).collect()
     assert sorted((size, key, to) for size, key, _, to in moved) == rows
@@ -75,7 +77,9 @@ def test_blocks_hold_what_the_usage_says_however_the_rows_are_laid_out(spark):
 
     assert not any(word in physical_plan(mix.blocks()) for word in ("Python", "Arrow", "Cartesian"))
     with overriding(spark, {"spark.sql.shuffle.partitions": 3}):
-        again = mix_sources(table(spark, DOCS, rows[::-1]), weights, block_tokens=8, shard_blocks=40)
+        again = mix_sources(
+            table(spark, DOCS, rows[::-1]), weights, block_tokens=8, shard_blocks=40
+        )
         assert_rows(again.blocks(), blocks)
 
 
@@ -85,7 +89,9 @@ def test_odd_rows_and_weights(spark):
     docs = table(spark, f"{DOCS}, size int, tokens int", [(*row, 7, 7) for row in rows])
     weights = table(spark, WEIGHTS, [("a", 1.0), ("empty", 1.0), ("negative", -1.0), ("gone", 1.0)])
     taken = mix_sources(docs, weights).usage().select("doc_id", "size", "taken")
-    assert_rows(taken, [(1, 2, 4), (1, 2, 4), (None, 1, 2), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 2, 0)])
+    assert_rows(
+        taken, [(1, 2, 4), (1, 2, 4), (None, 1, 2), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 2, 0)]
+    )
 
 
 def test_mix_of_the_sample_corpus(spark):

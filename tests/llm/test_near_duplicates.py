@@ -71,7 +71,9 @@ def test_a_signature_does_not_depend_on_the_other_texts():
 def test_classes_equal_those_of_all_pairs(spark):
     chance = random.Random(2)
     original, boilerplate = words(chance, 100), words(chance, 70)
-    chain = itertools.accumulate(range(25), lambda text, _: edited(chance, text, 2), initial=original)
+    chain = itertools.accumulate(
+        range(25), lambda text, _: edited(chance, text, 2), initial=original
+    )
     drifting = words(chance, 100)
     texts = [*chain, *(edited(chance, drifting, chance.randint(1, 3)) for _ in range(50))]
     texts += [boilerplate + words(chance, chance.randint(5, 30)) for _ in range(50)]
@@ -79,7 +81,9 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts += [exactly, exactly[:12], exactly[3:]]
     chance.shuffle(texts)
     texts = {doc_id: " ".join(text) for doc_id, text in enumerate(texts)}
-    assert_rows(NearDuplicates().classes(table(spark, TEXTS, texts.items())), expected_classes(texts))
+    assert_rows(
+        NearDuplicates().classes(table(spark, TEXTS, texts.items())), expected_classes(texts)
+    )
 
 
 def test_large_groups_and_boilerplate_are_not_compared_in_all_pairs(spark, monkeypatch):

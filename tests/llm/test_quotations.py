@@ -22,7 +22,9 @@ def test_a_thread_with_nested_partial_and_missing_quotations(spark):
         "> Written only later.\nBye.",
         "Written only later.",
     ]
-    linked = link_quotations(table(spark, MESSAGES, [(7, at, "ab"[at % 2], text) for at, text in enumerate(texts)]))
+    linked = link_quotations(
+        table(spark, MESSAGES, [(7, at, "ab"[at % 2], text) for at, text in enumerate(texts)])
+    )
     assert_rows(
         linked.drop("conv_id", "role"),
         [
@@ -36,7 +38,8 @@ def test_a_thread_with_nested_partial_and_missing_quotations(spark):
         ],
     )
     parts = format_conversations(linked, "%s: %s", part_messages=3).orderBy("part").collect()
-    assert [[message.turn for message in part.messages] for part in parts] == [[0, 1, 3], [2, 4, 5], [6]]
+    turns = [[message.turn for message in part.messages] for part in parts]
+    assert turns == [[0, 1, 3], [2, 4, 5], [6]]
     assert parts[0].transcript == f"a: {texts[0]}\nb: At the harbour.\nb: Too far."
 
 
@@ -78,5 +81,7 @@ def test_odd_rows(spark):
             (None, 1, "a", "", 5000),
         ],
     )
-    assert format_conversations(linked).where("conv_id = 1").first().transcript.startswith("<|unknown|>")
+    assert format_conversations(linked).where("conv_id = 1").first().transcript.startswith(
+        "<|unknown|>"
+    )
     assert format_conversations(link_quotations(messages.limit(0))).isEmpty()

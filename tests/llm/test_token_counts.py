@@ -72,6 +72,8 @@ def test_an_empty_corpus(spark):
 
 def test_histogram_of_the_sample_corpus(spark):
     folder = sample_dir("sf0.001")
-    lengths = byte_level_lengths([doc.text for doc in read_table(spark, folder, "documents").collect()])
+    lengths = byte_level_lengths(
+        [doc.text for doc in read_table(spark, folder, "documents").collect()]
+    )
     found = count_corpus_tokens(spark, folder).select("n_tokens", "documents", "total_tokens")
     assert_rows(found, [(size, lengths.count(size), sum(lengths)) for size in set(lengths)])

@@ -68,7 +68,9 @@ def test_without_examples_only_rules_block(spark):
     nothing = table(spark, "url string, blocked boolean", [])
     classifier = urls.train_url_classifier(nothing)
     pages = table(spark, "url string", [("http://a.org/",), ("http://a.net/fr/",)])
-    assert_rows(urls.filter_urls(pages, URL_RULES, classifier)[["verdict"]], [("allow",), ("block",)])
+    assert_rows(
+        urls.filter_urls(pages, URL_RULES, classifier)[["verdict"]], [("allow",), ("block",)]
+    )
     assert urls.filter_urls(nothing, URL_RULES, classifier).isEmpty()
 
 
