@@ -72,11 +72,10 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     )
 
 
-def _tokenized(docs: DataFrame, seed: int) -> DataFrame:
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+def _measured(docs: DataFrame, seed: int) -> DataFrame:
+    size = F.zeroifnull(F.regexp_count("text", F.lit(TOKEN))).cast("bigint")
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    split = docs.select("doc_id", "source", lot.alias("lot"), tokens.alias("tokens"))
-    return split.withColumn("size", F.size("tokens").cast("bigint"))
+    return docs.select("doc_id", "source", "text", lot.alias("lot"), size.alias("size"))
 
 
 def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed: int) -> DataFrame:
@@ -168,7 +167,7 @@ class Mix:
 
     sources: DataFrame
     slots: DataFrame
-    tokenized: DataFrame
+    texts: DataFrame
     sizes: DataFrame
     block_tokens: int
 
@@ -178,9 +177,9 @@ class Mix:
         ``text`` has a space between tokens and a line feed between documents. Only the last block
         that an epoch takes from a source can be short.
         """
-        part = F.struct("position", "doc_id", F.array_join("tokens", " ").alias("text"))
+        part = F.struct("position", "doc_id", "text")
         packed = (
-            self._segments(self.tokenized)
+            self._segments(self.texts)
             .repartition("source_number", "block")
             .groupBy("source_number", "block", "source")
             .agg(F.sort_array(F.collect_list(part)).alias("parts"))
@@ -217,7 +216,7 @@ class Mix:
         """One row per document and ``block``, with its ``position`` and ``length`` in the block.
 
         Documents follow each other by ``lot``. Its leading bits name a stretch, and a running sum
-        within the stretch is added to the total of those before. Any ``tokens`` are cut to match.
+        within the stretch is added to the total of those before. Any ``text`` is cut to match.
         """
         tasks = task_count(rows.sparkSession, self.sizes.count())
         stretch = F.shiftright("lot", 64 - (STRETCHES_PER_TASK * tasks).bit_length())
@@ -235,15 +234,17 @@ class Mix:
             .withColumn("start", F.col("base") + sum_before("size", key, ["lot", "size", "doc_id"]))
             .where("size > 0")
         )
+        if "text" in rows.columns:
+            placed = placed.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
 
         def segment(block: Column) -> Column:
             edge = block * self.block_tokens
             first = F.greatest("start", edge)
             end = F.least(F.col("start") + F.col("size"), edge + self.block_tokens)
             fields = {"position": (first - edge).cast("int"), "length": (end - first).cast("int")}
-            if "tokens" in rows.columns:
+            if "text" in rows.columns:
                 skipped = (first - F.col("start")).cast("int")
-                fields["tokens"] = F.slice("tokens", skipped + 1, fields["length"])
+                fields["text"] = F.array_join(F.slice("tokens", skipped + 1, fields["length"]), " ")
             return F.struct(block.alias("block"), *(fields[name].alias(name) for name in fields))
 
         width = self.block_tokens
@@ -263,11 +264,11 @@ def mix_sources(
 ) -> Mix:
     """Draw a mix of ``docs`` by ``weights``, a table of ``source`` and ``weight``.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``text``.
-    Tokens are runs of anything but ASCII white space. The sources share ``budget`` times all
-    tokens by weight. No target exceeds ``max_epochs`` times its source's size; the excess goes to
-    the other sources by weight, as far as they can take it. The mix holds each target, rounded to a
-    whole token, and repeats a block only when all others of its source have been taken as often.
+    ``docs`` needs ``doc_id``, ``source`` and ``text``, whose tokens are the runs of anything but
+    ASCII white space. The sources share ``budget`` times all tokens by weight. No target exceeds
+    ``max_epochs`` times its source's size; the excess goes to the other sources by weight, as far
+    as they can take it. The mix holds each target, rounded to a whole token, and repeats a block
+    only when all others of its source have been taken as often.
 
     Null is a source like any other. One without a positive, finite weight gets nothing, and
     repeated weights add up. Null and empty texts have size 0, and a long text spans many blocks.
@@ -276,9 +277,9 @@ def mix_sources(
     """
     if min(block_tokens, shard_blocks) < 1 or min(budget, max_epochs) < 0:
         raise ValueError("blocks and shards must not be empty, nor budget and epochs negative")
-    tokenized = _tokenized(docs, seed)
-    sizes = materialize(tokenized.drop("tokens"))
+    texts = _measured(docs, seed)
+    sizes = materialize(texts.drop("text"))
     source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(_targets(source_sizes, weights, float(budget), max_epochs))
     slots = materialize(_draw_slots(sources, block_tokens, shard_blocks, seed))
-    return Mix(sources, slots, tokenized, sizes, block_tokens)
+    return Mix(sources, slots, texts, sizes, block_tokens)
