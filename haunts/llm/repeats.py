@@ -132,6 +132,11 @@ def _shard_runs(blocks: Iterable[pa.RecordBatch], length: int, disk: Disk) -> pa
     )
 
 
+def _on_whole(expression: str) -> Column:
+    """Evaluate with ``bytes`` bound to ``whole``. Spark would copy the column for each use."""
+    return F.expr(f"transform(array(bytes), whole -> {expression})[0]")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for repeated windows in texts ``(major, minor, bytes)``, giving ``RUNS``."""
@@ -143,12 +148,9 @@ class _Search:
     def repeated_runs(self, texts: DataFrame, reach: int) -> DataFrame:
         spark = texts.sparkSession
         pieces = distill(spark, lambda: self._pieces_with_partners(texts, reach))
-        variants = materialize(
-            pieces.groupBy(*VARIANT).agg(
-                F.expr("count(*) AS copies"),
-                *(F.any_value(name).alias(name) for name in [*KEY, "start", "windows"]),
-            )
-        )
+        first = F.min(F.struct(*KEY, "start", "windows")).alias("first")
+        counted = pieces.groupBy(*VARIANT).agg(F.expr("count(*) AS copies"), first)
+        variants = materialize(counted.select(*VARIANT, "copies", "first.*"))
         found = variants.where("copies > 1").selectExpr(*VARIANT, "0 AS start", "windows")
 
         loads = variants.groupBy("anchor").agg(
@@ -184,11 +186,11 @@ class _Search:
         """The variants as texts in their own right, cut from the texts they were seen in."""
         wanted = F.expr(f"struct(anchor, digest, load, start, windows + {self.length - 1} AS size)")
         lists = variants.groupBy(*KEY).agg(F.collect_list(wanted).alias("wanted"))
-        cut = """inline(transform(wanted, piece -> struct(
+        cut = """transform(wanted, piece -> struct(
             piece.anchor AS major, piece.digest AS minor, piece.load AS load, piece.size AS size,
-            substring(bytes, piece.start + 1, piece.size) AS bytes)))"""
+            substring(whole, piece.start + 1, piece.size) AS bytes))"""
         # A repeated row yields its pieces again; they have copies anyway, so once is enough.
-        return lookup(texts, lists, KEY).selectExpr(cut).distinct()
+        return lookup(texts, lists, KEY).select(F.inline(_on_whole(cut))).distinct()
 
     def _sort_shards(self, strings: DataFrame, size: int) -> DataFrame:
         spark = strings.sparkSession
@@ -247,8 +249,8 @@ def find_repeats(
     excluded, and ``kept_parts``, the bytes before, between and after them.
 
     Null and empty texts have no spans and one empty part, and long texts are read whole. Every row
-    is a text of its own, so a repeated row marks itself. Ids may be null or repeat. Pieces with
-    equal 64-bit anchors and equal 64-bit digests are taken to be identical.
+    is a text of its own, so a repeated row marks itself. Ids may be null or repeat, and an empty
+    table gives no rows. Pieces with equal 64-bit anchors and digests are taken to be identical.
 
     Each queue of a suffix sort keeps ``memory_bytes`` in memory, and the rest in the shared folder.
     If the distinct pieces of one anchor exceed ``anchor_bytes``, they are searched as a corpus of
@@ -264,16 +266,14 @@ def find_repeats(
     )
     rows = _keyed(docs.drop("spans", "kept_parts"), "struct(*) AS row")
     none = F.array().cast("array<int>")
+    paired = "zip_with(starts, ends, (start, end) -> struct(start AS start, end AS end))"
+    between = """zip_with(array_prepend(ends, 0), array_append(starts, length(whole)),
+        (low, high) -> substring(whole, low + 1, high - low))"""
     return (
         rows.join(spans, KEY, "left")
         .withColumns({"starts": F.coalesce("starts", none), "ends": F.coalesce("ends", none)})
         .withColumn("bytes", F.expr("binary(coalesce(row.text, ''))"))
-        .selectExpr(
-            "row.*",
-            "zip_with(starts, ends, (start, end) -> struct(start AS start, end AS end)) AS spans",
-            """zip_with(array_prepend(ends, 0), array_append(starts, length(bytes)),
-                (low, high) -> substring(bytes, low + 1, high - low)) AS kept_parts""",
-        )
+        .select("row.*", F.expr(paired).alias("spans"), _on_whole(between).alias("kept_parts"))
     )
 
 
