@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from haunts.operators.profiles import visit_counts
 from haunts.sources.network import Network
 from haunts.sources.tables import OutputFolder, Table
 
+logger = logging.getLogger(__name__)
+
 POSITIONED_VERTEX = [*VERTEX, "lat", "lon"]
 
 
@@ -135,10 +138,16 @@ def join_vertices(
 def triplets(
     spark: SparkSession, input_dir: str, *, src_kind: str = LOCATION, dst_kind: str = USER
 ) -> DataFrame:
-    """List the edges between two kinds of vertex with the attributes of both ends."""
+    """List the edges between two kinds of vertex with the attributes of both ends.
+
+    Edges lead from users to users and clusters, and from places to users; other pairs have none.
+    """
+    for kind in (src_kind, dst_kind):
+        if kind not in (USER, LOCATION, CLUSTER):
+            raise ValueError(f"unknown kind {kind!r}; use {USER!r}, {LOCATION!r} or {CLUSTER!r}")
     network = Network(spark, input_dir)
     tables = {USER: network.users, LOCATION: network.locations}
-    if dst_kind == CLUSTER:
+    if CLUSTER in (src_kind, dst_kind):
         tables[CLUSTER] = network.clusters
         edges = graphs.unify_edges(memberships=network.memberships)
     elif src_kind == USER:
@@ -202,7 +211,8 @@ def export_vertex_state(
     """Export one JSON record per declared vertex to ``vertex_state``, as JSON lines.
 
     A user lists visit counts and friends, a place its coordinates in units of 1e-7 degrees, and a
-    cluster its members. Only edges between declared vertices count.
+    cluster its members. Only edges between declared vertices count. Each run fills a folder of its
+    own, which any JSON reader can open. It is logged, and ``Table.current_folder`` gives it too.
     """
     network = Network(spark, input_dir)
     vertices = _vertices(network)
@@ -231,7 +241,9 @@ def export_vertex_state(
         records(CLUSTER, network.clusters.join(members, "cluster_id", "left"), or_empty("members")),
     ]
     table = OutputFolder(spark, output_dir).table("vertex_state", file_format="json")
-    return table.write(union_all(state))
+    exported = table.write(union_all(state))
+    logger.info("exported the vertex state to %s", table.current_folder())
+    return exported
 
 
 def graph_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,34 +1,44 @@
 """Output tables on plain files that a stopped job cannot damage.
 
-Every write goes to a new ``version=N`` subfolder and takes effect when its small manifest appears.
-Nothing is overwritten or deleted, so readers always see the last complete version. A write may
-name the batch it belongs to, and a batch that the table already holds is skipped; this is what
-makes jobs restartable. Each table has one writer at a time.
+Every write goes to a new subfolder of ``_versions`` and takes effect when its small manifest
+appears. Nothing is overwritten or deleted, so readers always see the last complete version. File
+readers skip names that begin with an underscore, so none can mix versions by accident.
+
+A write may name the batch it belongs to, and a batch that the table already holds is skipped; this
+is what makes jobs restartable. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haunts.operators.skew import lookup, restrict
 from haunts.sources import files
-from haunts.sources.scratch import fresh_folder
+from haunts.sources.scratch import fresh_folder, materialize
 
 VERSION = "version"
 MANIFEST = "_manifest.json"
 MERGES_BEFORE_FOLDING = 16
 REWRITE_SHARE = 0.1
+BUCKET = "_bucket"
+ROWS_PER_BUCKET_SETTING = "spark.haunts.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """Which subfolders make up the table: plain rows, and merged rows that override them."""
+    """Which subfolders make up the table: plain rows, and merged rows that override them.
+
+    ``buckets`` has, for each version of a keyed table, the number of buckets and those with rows.
+    """
 
     schema: dict
     file_format: str
@@ -36,13 +46,20 @@ class _Manifest:
     batch: int = -1
     plain: list[int] = field(default_factory=list)
     merged: list[int] = field(default_factory=list)
+    buckets: dict[str, tuple[int, list[int]]] = field(default_factory=dict)
+
+    def bucket(self, count: int) -> Column:
+        """Counts are powers of two, so the bucket among many tells the bucket among fewer."""
+        first = StructType.fromJson(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(count))
 
 
 class Table:
     """A table in the folder ``path``. Readers need only the path.
 
     ``key`` names the columns by which ``merge`` replaces rows. It need not be unique: with the key
-    ``user_id``, merging one user's list replaces that user's whole list.
+    ``user_id``, merging one user's list replaces that user's whole list. The files of a keyed table
+    are laid out in buckets by the first of these columns, and sorted by all.
     """
 
     def __init__(
@@ -55,6 +72,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
+        self.versions_path = f"{path}/_versions"
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.file_format = file_format
@@ -73,13 +91,17 @@ class Table:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, as a snapshot that later writes do not change.
 
-        ``keys`` holds some of the key columns. If given, all other rows are dropped right after the
-        scan, so that a small batch does not shuffle the whole table.
+        ``keys`` holds the first key column and any of the others. If given, only their buckets are
+        opened and only their rows returned, so a small batch reads a small part of the table.
         """
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(manifest, keys)
+        return self._rows(self._current(), keys)
+
+    def current_folder(self) -> str:
+        """The folder whose files hold exactly the current rows, for any other reader."""
+        manifest = self._current()
+        if manifest.key or len(manifest.plain) != 1:
+            raise ValueError(f"{self.path} is kept in parts; write its rows to another table first")
+        return self._folder(manifest.plain[0])
 
     def appended_after(self, version: int) -> list[tuple[int, DataFrame]]:
         """Number and rows of every append after ``version``, oldest first."""
@@ -128,19 +150,19 @@ class Table:
         if merged_bytes >= REWRITE_SHARE * plain_bytes:
             self.write(self._rows(manifest))
         else:
-            changes = self._latest_changes(manifest).drop(VERSION)
+            changes = _latest(self._scan(manifest, manifest.merged), manifest).drop(VERSION)
             self._commit(changes, replace(manifest, merged=[]), "merged", None)
 
     def _blank(self, rows: DataFrame) -> _Manifest:
         return _Manifest(rows.schema.jsonValue(), self.file_format, self.key)
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+        return f"{self.versions_path}/{VERSION}={version}"
 
     def _versions(self) -> list[int]:
         """All version numbers in use, newest first, including those of unfinished writes."""
         prefix = f"{VERSION}="
-        names = files.list_names(self.spark, self.path)
+        names = files.list_names(self.spark, self.versions_path)
         numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
         return sorted(numbers, reverse=True)
 
@@ -151,46 +173,91 @@ class Table:
                 return _Manifest(**json.loads(text))
         return None
 
+    def _current(self) -> _Manifest:
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return manifest
+
     def _commit(
         self, rows: DataFrame, before: _Manifest, role: str, batch: int | None
     ) -> _Manifest:
         version = max(self._versions(), default=0) + 1
         folder = self._folder(version)
-        rows.write.save(folder, format=before.file_format, partitionBy=self.partition_by or None)
+        buckets = {str(old): before.buckets.get(str(old)) for old in before.plain + before.merged}
+        if before.key:
+            buckets[str(version)] = self._save_in_buckets(rows, before, folder)
+        else:
+            rows.write.save(folder, before.file_format, partitionBy=self.partition_by or None)
         after = replace(
             before,
             batch=before.batch if batch is None else batch,
+            buckets=buckets if before.key else {},
             **{role: [*getattr(before, role), version]},
         )
         files.create_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(asdict(after)))
         return after
 
-    def _scan(self, manifest: _Manifest, versions: list[int], keys: DataFrame | None) -> DataFrame:
+    def _save_in_buckets(
+        self, rows: DataFrame, manifest: _Manifest, folder: str
+    ) -> tuple[int, list[int]]:
+        rows = materialize(rows)
+        size = int(self.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
+        count = min(MAX_BUCKETS, 2 ** math.ceil(math.log2(max(1, rows.count() / size))))
+        dealt = rows.withColumn(BUCKET, manifest.bucket(count)).hint("rebalance", BUCKET)
+        in_order = dealt.sortWithinPartitions(BUCKET, *manifest.key)
+        in_order.write.save(folder, manifest.file_format, partitionBy=BUCKET)
+        names = (name.partition("=") for name in files.list_names(self.spark, folder))
+        return count, [int(number) for column, _, number in names if column == BUCKET]
+
+    def _scan(
+        self, manifest: _Manifest, versions: list[int], wanted: set[int] | None = None
+    ) -> DataFrame:
+        """The rows of some versions; if keyed, only of the ``wanted`` among ``MAX_BUCKETS``."""
+        folders = [] if manifest.key else [self._folder(version) for version in versions]
+        for version in versions if manifest.key else []:
+            count, filled = manifest.buckets[str(version)]
+            if wanted is not None:
+                filled = {bucket % count for bucket in wanted}.intersection(filled)
+            folders += [f"{self._folder(version)}/{BUCKET}={bucket}" for bucket in filled]
         schema = StructType.fromJson(manifest.schema).add("_kept", "boolean").add(VERSION, "long")
-        folders = [self._folder(version) for version in versions]
-        rows = self.spark.read.load(folders, manifest.file_format, schema, basePath=self.path)
-        return rows if keys is None else restrict(rows, keys)
-
-    def _latest_changes(self, manifest: _Manifest, keys: DataFrame | None = None) -> DataFrame:
-        """For each merged key, the rows of its last merge; those not ``_kept`` only clear it."""
-        changes = self._scan(manifest, manifest.merged, keys)
-        if len(manifest.merged) == 1:
-            return changes
-        newest = changes.groupBy(*manifest.key).agg(F.max(VERSION).alias(VERSION))
-        return lookup(changes, newest, newest.columns, "left_semi")
+        rows = self.spark.read.load(
+            folders, manifest.file_format, schema, basePath=self.versions_path
+        )
+        return rows.drop(BUCKET)
 
     def _rows(self, manifest: _Manifest, keys: DataFrame | None = None) -> DataFrame:
+        wanted = None
+        if keys is not None and any(count > 1 for count, _ in manifest.buckets.values()):
+            wanted = {
+                row[0] for row in keys.select(manifest.bucket(MAX_BUCKETS)).distinct().collect()
+            }
+
+        def scan(versions: list[int]) -> DataFrame:
+            rows = self._scan(manifest, versions, wanted)
+            return rows if keys is None else restrict(rows, keys)
+
         columns = StructType.fromJson(manifest.schema).names
         if not manifest.merged:
-            return self._scan(manifest, manifest.plain, keys).select(*columns)
-        rows = self._latest_changes(manifest, keys).where("_kept")
+            return scan(manifest.plain).select(*columns)
+        changes = scan(manifest.merged)
+        rows = _latest(changes, manifest).where("_kept")
         if manifest.plain:
-            changed = self._scan(manifest, manifest.merged, keys).select(*manifest.key).distinct()
-            plain = self._scan(manifest, manifest.plain, keys)
-            rows = rows.unionByName(lookup(plain, changed, manifest.key, "left_anti"))
+            changed = changes.select(*manifest.key).distinct()
+            rows = rows.unionByName(
+                lookup(scan(manifest.plain), changed, manifest.key, "left_anti")
+            )
         return rows.select(*columns)
 
 
+def _latest(changes: DataFrame, manifest: _Manifest) -> DataFrame:
+    """For each merged key, the rows of its last merge; those not ``_kept`` only clear it."""
+    if len(manifest.merged) == 1:
+        return changes
+    newest = changes.groupBy(*manifest.key).agg(F.max(VERSION).alias(VERSION))
+    return lookup(changes, newest, newest.columns, "left_semi")
+
+
 class OutputFolder:
     """Where one job keeps its tables. Without a path, a new folder in the shared one is used."""
 

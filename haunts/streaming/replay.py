@@ -20,10 +20,7 @@ Consumer = Callable[..., DataStreamWriter]
 
 
 def for_each_batch(
-    stream: DataFrame,
-    output: OutputFolder,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, output: OutputFolder, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` for each batch and keeps its progress next to the output.
 
@@ -35,7 +32,7 @@ def for_each_batch(
         with scratch_scope(output.spark):
             handle(rows, batch)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_clean_up)
+    writer = stream.writeStream.foreachBatch(handle_and_clean_up)
     return writer.option("checkpointLocation", f"{output.path}/progress")
 
 
@@ -45,18 +42,17 @@ def replay(
     """Deliver stored ``feeds`` as files in order of arrival, and drain each delivery.
 
     ``consumer`` gets one stream per feed, and restarts from its stored progress for every delivery.
-    A replay that was stopped goes on where it was. A feed that has grown since is delivered anew,
-    which consumers take as repeats.
+    Feeds are told apart by a hash of all their rows. So a replay that was stopped goes on where it
+    was, and any other feed is delivered in full; consumers take what they know of it as repeats.
     """
     spark = output.spark
-    sizes = [feed.count() for feed in feeds]
-    folders = [f"{output.path}/inbox/{position}" for position in range(len(feeds))]
-    inboxes = [Table(spark, f"{path}/{size}-in-{batches}") for path, size in zip(folders, sizes)]
-    stream_settings = {
-        "spark.sql.shuffle.partitions": task_count(spark, sum(sizes)),
-        # Old state can wait for the next delivery; no consumer needs a batch just to evict it.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
+    content = ["count(*)", "zeroifnull(sum(CAST(xxhash64(*) AS decimal(28))))"]
+    sizes, hashes = zip(*(feed.selectExpr(*content).first() for feed in feeds))
+
+    def inbox_of(position: int, name: str) -> Table:
+        return output.table(f"inbox/{position}/{name}")
+
+    inboxes = [inbox_of(at, f"feed{total}-in-{batches}") for at, total in enumerate(hashes)]
     deliveries = zip(*(arrival_batches(feed, batches) for feed in feeds))
     for number, delivery in enumerate(deliveries, start=1):
         if number < batches and all(inbox.has(number) for inbox in inboxes):
@@ -64,9 +60,11 @@ def replay(
         for inbox, events in zip(inboxes, delivery):
             inbox.append(events, number)
         streams = [
-            spark.readStream.schema(feed.schema).parquet(path, recursiveFileLookup=True)
-            for feed, path in zip(feeds, folders)
+            spark.readStream.schema(feed.schema).parquet(
+                f"{inbox_of(at, '*').versions_path}/*", recursiveFileLookup=True
+            )
+            for at, feed in enumerate(feeds)
         ]
-        with overriding(spark, stream_settings):
+        with overriding(spark, {"spark.sql.shuffle.partitions": task_count(spark, sum(sizes))}):
             query = consumer(*streams).trigger(availableNow=True).start()
         query.awaitTermination()

@@ -10,9 +10,9 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 
-from haunts.session import concurrently
+from haunts.session import concurrently, overriding
 from haunts.sources import tables
 from haunts.sources.feeds import Journal, arrival_batches
 from haunts.sources.network import Network, SchemaError
@@ -61,6 +61,33 @@ def test_a_failed_write_leaves_the_previous_version(output, lists):
     assert_rows(table.write(lists((3, 30))), [(3, 30)])
 
 
+def test_a_plain_reader_gets_the_current_rows_or_an_error(spark, output, lists):
+    table = output.table("t")
+    table.write(lists((1, 10)))
+    stored = table.write(lists((2, 20)))
+    with pytest.raises(PySparkException):
+        table.write(stored.selectExpr("user_id", "if(place = 20, raise_error('stop'), 0) AS place"))
+    assert_rows(spark.read.parquet(table.current_folder()), [(2, 20)])
+    for recursive in (False, True):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(table.path, recursiveFileLookup=recursive)
+    table.append(lists((3, 30)))
+    with pytest.raises(ValueError, match="kept in parts"):
+        table.current_folder()
+
+
+def test_reading_one_key_opens_one_bucket_of_each_version(spark, output, lists):
+    table = output.table("t", key=["user_id"])
+    with overriding(spark, {tables.ROWS_PER_BUCKET_SETTING: 20}):
+        table.write(lists(*((user, 0) for user in range(600))))
+        table.merge(lists(*((user, 1) for user in range(0, 600, 10))))
+    assert len(table.read().inputFiles()) == 32 + 4
+    for user, place in [(50, 1), (51, 0)]:
+        found = table.read(frame(spark, "user_id bigint", [(user,)]).selectExpr("int(user_id)"))
+        assert len(found.inputFiles()) == 2
+        assert_rows(found, [(user, place)])
+
+
 def test_a_missing_table_is_an_error(output):
     with pytest.raises(FileNotFoundError):
         output.table("t").read()
