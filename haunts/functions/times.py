@@ -25,13 +25,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(time: str) -> Column:
     return seconds_between(F.expr(_EPOCH), F.col(time))
-
-
-def to_instant(time: str) -> Column:
-    """The instant that a zoneless UTC time stands for. Watermarks accept only instants."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: str) -> Column:
-    """The zoneless UTC time of an instant."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")

@@ -1,7 +1,7 @@
 """What a batch of new events changes in a stored table.
 
 Each function fetches only the stored rows that the batch touches and returns only the rows to
-merge, so its shuffles follow the size of the batch.
+merge, so its cost follows the size of the batch.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.geo import valid_position
-from haunts.operators.profiles import VISIT, identified, normalize_preferences, of_users
+from haunts.operators.profiles import VISIT, identified, normalize_preferences
 from haunts.operators.scoring import score_candidates
 from haunts.sources.scratch import materialize
 
@@ -87,15 +87,15 @@ def updated_places(feed: DataFrame, stored: Fetch) -> DataFrame:
     )
 
 
-def affected_users(changed: DataFrame, neighbors: DataFrame) -> DataFrame:
+def affected_users(changed: DataFrame, neighbors: Fetch) -> DataFrame:
     """The users whose lists may move when the profiles of the ``changed`` users do."""
-    around = of_users(neighbors, changed).select("neighbor_id")
+    around = neighbors(changed.select("user_id")).select("neighbor_id")
     return changed.select("user_id").union(around).distinct()
 
 
-def updated_lists(users: DataFrame, profiles: Fetch, neighbors: DataFrame, k: int) -> DataFrame:
+def updated_lists(users: DataFrame, profiles: Fetch, neighbors: Fetch, k: int) -> DataFrame:
     """The top ``k`` of just ``users``, from only their own and their neighbours' profiles."""
-    links = materialize(of_users(neighbors, users))
+    links = materialize(neighbors(users))
     involved = links.selectExpr("stack(2, user_id, neighbor_id) AS user_id")
     return score_candidates(materialize(profiles(involved)), links).top(k)
 

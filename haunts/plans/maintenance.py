@@ -6,6 +6,8 @@ output folder.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from haunts.operators import updates
 from haunts.operators.neighbors import friend_neighbors, friend_pairs
 from haunts.operators.profiles import VISIT, identified, visit_counts
 from haunts.operators.scoring import LIST_LENGTH, score_candidates
-from haunts.operators.skew import lookup, restrict
+from haunts.operators.skew import lookup
 from haunts.sources.feeds import DEFAULT_BATCHES, Journal, arrival_batches
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -32,10 +34,10 @@ def merge_link_changes(links: Table, changes: DataFrame) -> None:
     links.merge(updates.updated_links(changes, links.read))
 
 
-def merge_list_changes(lists: Table, changes: DataFrame) -> None:
+def merge_list_changes(lists: Table, changes: DataFrame, batch: int | None = None) -> None:
     """Apply inserted, updated and deleted listings to a table keyed by user and place."""
     listed = changes.where("new_rank IS NOT NULL").selectExpr(*VISIT, "new_rank AS rank")
-    lists.merge(listed, clear=changes.where("new_rank IS NULL"))
+    lists.merge(listed, batch, clear=changes.where("new_rank IS NULL"))
 
 
 def merge_feed_into_profiles(
@@ -59,9 +61,7 @@ def merge_feed_into_profiles(
 
     feed = identified(network.checkin_feed).drop("lat", "lon")
     for events in arrival_batches(feed, batches):
-        journal.admit(events)
-        for batch, checkins in journal.unapplied(profiles):
-            merge_checkins(profiles, checkins, batch)
+        journal.feed(events, profiles, functools.partial(merge_checkins, profiles))
 
     added = visit_counts(journal.table.read()).withColumnRenamed("visits", "added")
     grown = added.selectExpr("user_id", "true AS grown").distinct()
@@ -114,22 +114,33 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Bring the table ``lists`` of top ``k`` places up to date with the feed; return what changed.
 
-    The lists are first written from the check-ins alone. Then only users with new check-ins and
-    their friends are scored again, and the difference is stored as ``list_changes`` and merged.
+    The first run writes the lists from the check-ins alone. From then on, a run takes in the events
+    that are new to the output folder and scores only their users and those users' friends again.
+    The difference is stored as ``list_changes`` and then merged, so the lists only ever move
+    forward. A run without new events changes nothing and returns the last difference.
     """
     network = Network(spark, input_dir)
     output = OutputFolder(spark, output_dir)
-    friends = materialize(friend_neighbors(network.friendships))
-    profiles, lists = output.table("profiles", key=["user_id"]), output.table("lists", key=VISIT)
-    old_profiles = profiles.write(updates.updated_profiles(network.checkins))
-    old_lists = lists.write(score_candidates(old_profiles, friends).top(k).drop("score"))
-
-    events = identified(network.checkin_feed).select("event_id", *VISIT, "ts").distinct()
-    profiles.merge(updates.updated_profiles(events, profiles.read))
-    users = materialize(updates.affected_users(events, friends))
-    new_lists = updates.updated_lists(users, profiles.read, friends, k)
-    changes = output.table("list_changes").write(
-        updates.list_changes(restrict(old_lists, users), new_lists)
-    )
-    merge_list_changes(lists, changes)
-    return changes
+    profiles, friends = (output.table(name, key=["user_id"]) for name in ("profiles", "friends"))
+    lists, changes = output.table("lists", key=VISIT), output.table("list_changes")
+    if not lists.exists():
+        candidates = score_candidates(
+            profiles.write(updates.updated_profiles(network.checkins)),
+            friends.write(friend_neighbors(network.friendships)),
+        )
+        lists.write(candidates.top(k).drop("score"))
+
+    def refresh(events: DataFrame, entry: int) -> None:
+        if changes.exists() and events.isEmpty():
+            merge_list_changes(lists, changes.read().limit(0), entry)
+            return
+        if not changes.has(entry):
+            merge_checkins(profiles, events, entry)
+            users = materialize(updates.affected_users(events, friends.read))
+            new_lists = updates.updated_lists(users, profiles.read, friends.read, k)
+            changes.write(updates.list_changes(lists.read(users), new_lists), entry)
+        merge_list_changes(lists, changes.read(), entry)
+
+    feed = identified(network.checkin_feed).drop("lat", "lon")
+    Journal(output, "merged_events").feed(feed, lists, refresh)
+    return changes.read()

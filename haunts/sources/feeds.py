@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import epoch_seconds
+from haunts.sources.scratch import materialize
 from haunts.sources.tables import OutputFolder, Table
 
 DEFAULT_BATCHES = 3
@@ -55,3 +56,28 @@ class Journal:
     def unapplied(self, target: Table) -> list[tuple[int, DataFrame]]:
         """The entries that ``target`` has not taken in, each with its batch number."""
         return self.table.appended_after(target.last_batch())
+
+    def feed(
+        self, events: DataFrame, target: Table, apply: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Admit ``events``, and ``apply`` every entry that ``target`` lacks, with its number.
+
+        ``apply`` must write ``target`` last and under that number; until then it may be repeated.
+        """
+        self.admit(events)
+        for entry, fresh in self.unapplied(target):
+            apply(fresh, entry)
+
+
+def first_sightings(seen: Table, rows: DataFrame, batch: int) -> DataFrame:
+    """Record in ``seen`` the distinct ``rows`` whose key no earlier batch had, and return them.
+
+    A batch that is repeated gets the same answer again.
+    """
+    new = rows.distinct()
+    if seen.exists():
+        earlier = seen.read(rows.select(*seen.key)).where(F.col("batch") < batch)
+        new = new.join(earlier, seen.key, "left_anti")
+    new = materialize(new.select(*rows.columns))
+    seen.merge(new.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+    return new

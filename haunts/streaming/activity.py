@@ -1,39 +1,39 @@
 """What is going on right now, by the time of the visit: trends, outings and meetings.
 
-These jobs leave out events whose time is missing or more than a day away from their arrival. The
-feed comes in order of arrival, so an event that counts is never more than two days behind any
-earlier one, and the watermark bounds the state without losing anything.
+These jobs leave out events whose time is missing or more than a day away from their arrival. They
+keep what they need in stored tables and use no watermark, so every other event counts, in whatever
+order the feed is delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haunts.functions.times import from_instant, to_instant
+from haunts.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from haunts.operators.neighbors import friend_neighbors, toward_better_connected
 from haunts.operators.ordered import top_k
 from haunts.operators.profiles import VISIT, timed
-from haunts.operators.skew import lookup
-from haunts.sources.feeds import DEFAULT_BATCHES
+from haunts.operators.skew import fanout_join, lookup
+from haunts.sources.feeds import DEFAULT_BATCHES, Journal, first_sightings
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
-from haunts.sources.tables import OutputFolder
+from haunts.sources.tables import OutputFolder, Table
 from haunts.streaming.replay import for_each_batch, replay
 
 MAX_CLOCK_ERROR_HOURS = 24
-WATERMARK_DELAY = f"{2 * MAX_CLOCK_ERROR_HOURS + 1} hours"
 
 
 def _timely(events: DataFrame) -> DataFrame:
     near_arrival = f"abs(ts - received_at) <= INTERVAL {MAX_CLOCK_ERROR_HOURS} HOURS"
-    return timed(events).where(near_arrival).select("event_id", *VISIT, "ts")
+    return timed(events).where(near_arrival).select("event_id", *VISIT, "ts", "received_at")
 
 
-def _watermarked(events: DataFrame) -> DataFrame:
-    instants = _timely(events).withColumn("instant", to_instant("ts"))
-    return instants.withWatermark("instant", WATERMARK_DELAY)
+def _slot(seconds: int) -> Column:
+    """Numbers the periods of this length, so that close visits are in the same or the next one."""
+    length = F.lit(seconds or 1e-6).cast("decimal(15, 6)")
+    return F.floor(epoch_seconds("ts") / length).cast("bigint").alias("slot")
 
 
 def track_trends(
@@ -41,33 +41,39 @@ def track_trends(
 ) -> DataStreamWriter:
     """Keep the ``k`` places with most visitors in each sliding window in the table ``trending``.
 
-    Streams cannot count distinct values. So each event states two facts, its own id and its user's,
-    repeats of either are dropped, and the facts that remain are counted.
+    A batch raises the ``window_counts`` of its own places, by its visits and by the users whom
+    ``window_visitors`` does not have there yet.
     """
-    counts = (
-        _watermarked(events)
-        .select(F.window("instant", length, slide), "location_id", "user_id", "event_id")
-        .selectExpr(
-            "window", "location_id", "stack(2, true, user_id, false, event_id) AS (is_user, id)"
-        )
-        .dropDuplicates()
-        .groupBy("window", "location_id")
-        .agg(F.expr("count_if(is_user) AS visitors"), F.expr("count_if(NOT is_user) AS visits"))
-        .select(from_instant("window.start").alias("window_start"), F.expr("* EXCEPT (window)"))
-    )
+    place = ["location_id", "window_start"]
+    journal = Journal(output, "counted_events")
+    visitors = output.table("window_visitors", key=["user_id", *place])
+    counts = output.table("window_counts", key=place)
     trending = output.table("trending", key=["window_start"])
 
-    def publish(rows: DataFrame, batch: int) -> None:
-        risen = contenders = materialize(rows)
+    def count(fresh: DataFrame, entry: int) -> None:
+        visits = fresh.select(*VISIT, F.window("ts", length, slide).start.alias("window_start"))
+        if not counts.has(entry):
+            newcomers = first_sightings(visitors, visits, entry)
+            parts = newcomers.selectExpr(*place, "1L AS visitors", "0L AS visits").union(
+                visits.selectExpr(*place, "0L", "1L")
+            )
+            if counts.exists():
+                parts = parts.union(counts.read(visits.select(*place)))
+            sums = [F.sum(name).alias(name) for name in ("visitors", "visits")]
+            counts.merge(parts.groupBy(*place).agg(*sums), entry)
+
+        risen = contenders = materialize(counts.read(visits.select(*place)))
         # Counts only rise, so a place that is neither listed nor in this batch cannot get listed.
         if trending.exists():
             listed = trending.read(risen.select("window_start")).drop("rank")
-            steady = listed.join(risen, ["window_start", "location_id"], "left_anti")
-            contenders = steady.unionByName(risen)
+            contenders = listed.join(risen, place, "left_anti").unionByName(risen)
+        contenders = contenders.select("window_start", "location_id", "visitors", "visits")
         order = [F.desc("visitors"), "location_id"]
-        trending.merge(top_k(contenders, ["window_start"], order, k), batch)
+        trending.merge(top_k(contenders, ["window_start"], order, k), entry)
 
-    return for_each_batch(counts, output, publish, "update")
+    return for_each_batch(
+        _timely(events), output, lambda rows, _: journal.feed(rows, trending, count)
+    )
 
 
 def stream_trending_places(
@@ -87,34 +93,54 @@ def stream_trending_places(
     return output.table("trending").read()
 
 
+def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:
+    """Join each user's stretches of ``stops`` into outings, sorting only their times."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    ended = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.expr(f"IF(start_ts <= ended + {gap}, NULL, start_ts)")
+    openings = (
+        stretches.groupBy("user_id", "start_ts")
+        .agg(F.max("end_ts").alias("end_ts"))
+        .withColumn("ended", ended)
+        .select("user_id", "start_ts", F.max(opening).over(in_order).alias("opened"))
+    )
+    return (
+        stretches.join(openings, ["user_id", "start_ts"])
+        .groupBy("user_id", F.col("opened").alias("start_ts"))
+        .agg(
+            F.expr("max(end_ts) AS end_ts"),
+            F.expr("sort_array(flatten(collect_list(stops))) AS stops"),
+        )
+        .withColumn("stops", F.expr("filter(stops, (stop, at) -> at = 0 OR stop != stops[at - 1])"))
+    )
+
+
 def track_outings(events: DataFrame, output: OutputFolder, max_gap_hours: int) -> DataStreamWriter:
     """Keep every outing, finished or not, in the table ``outings`` with its ``stops`` in order.
 
-    A batch reopens only the stored outings that its events come close to. Their stops are grouped
-    again with the new events, which may extend an outing or join two into one.
+    A user's events within one period as long as the gap belong together, so they are gathered
+    first, and even the busiest user has only a few such stretches a day. They are joined with the
+    stored outings that they come close to, which may extend an outing or join two into one.
     """
     outings = output.table("outings", key=["user_id", "start_ts"])
     gap = f"INTERVAL {max_gap_hours} HOURS"
 
     def regroup(rows: DataFrame, batch: int) -> None:
-        stops, reopened = rows.select("user_id", "ts", "event_id", "location_id"), None
+        periods = rows.groupBy("user_id", _slot(max_gap_hours * SECONDS_PER_HOUR)).agg(
+            F.expr("min(ts) AS start_ts"),
+            F.expr("max(ts) AS end_ts"),
+            F.expr("collect_list(struct(ts, event_id, location_id)) AS stops"),
+        )
+        stretches, reopened = materialize(periods.drop("slot")), None
         if outings.exists():
-            spans = rows.groupBy("user_id").agg(
-                F.expr(f"min(ts) - {gap} AS earliest"), F.expr(f"max(ts) + {gap} AS latest")
+            spans = stretches.groupBy("user_id").agg(
+                F.expr(f"min(start_ts) - {gap} AS earliest"),
+                F.expr(f"max(end_ts) + {gap} AS latest"),
             )
-            touching = lookup(outings.read(rows.select("user_id")), spans, "user_id")
+            touching = lookup(outings.read(stretches.select("user_id")), spans, "user_id")
             reopened = materialize(touching.where("end_ts >= earliest AND start_ts <= latest"))
-            stops = reopened.selectExpr("user_id", "inline(stops)").union(stops)
-        grouped = (
-            stops.distinct()
-            .groupBy("user_id", F.session_window("ts", f"{max_gap_hours} hours"))
-            .agg(
-                F.expr("min(ts) AS start_ts"),
-                F.expr("max(ts) AS end_ts"),
-                F.expr("sort_array(collect_list(struct(ts, event_id, location_id))) AS stops"),
-            )
-        )
-        outings.merge(grouped.drop("session_window"), batch, clear=reopened)
+            stretches = stretches.union(reopened.select(*stretches.columns))
+        outings.merge(_join_stretches(stretches, gap), batch, clear=reopened)
 
     return for_each_batch(_timely(events), output, regroup)
 
@@ -142,41 +168,55 @@ def stream_outings(
 
 
 def spot_meetups(
-    events: DataFrame, links: DataFrame, output: OutputFolder, within_minutes: int
+    events: DataFrame, links: Table, output: OutputFolder, within_minutes: int
 ) -> DataStreamWriter:
     """Append each pair of check-ins by friends at one place and time to the table ``meetups``.
 
-    ``links`` lists each friendship once, at its less connected end. An event asks for each of those
-    friends by name, so neither the visitors of a busy place nor a celebrity's friends pair up.
+    ``links`` is keyed by user and lists each friendship once, at its less connected end. An event
+    is filed in ``presence`` under a *host*: its own user, and each of those friends. A meeting is a
+    host's own event next to one filed by a friend, so neither the visitors of a busy place nor a
+    celebrity's friends pair up.
     """
-    visits = _watermarked(events).dropDuplicates(["event_id", "instant"])
-    asking = visits.join(links, "user_id").alias("a")
-    matched = asking.join(
-        visits.alias("b"),
-        F.expr(
-            f"""a.neighbor_id = b.user_id AND a.location_id = b.location_id
-            AND b.instant >= a.instant - INTERVAL {within_minutes} MINUTES
-            AND b.instant <= a.instant + INTERVAL {within_minutes} MINUTES"""
-        ),
-    )
-    ends = "struct(a.user_id, a.event_id, a.ts), struct(b.user_id, b.event_id, b.ts)"
-    meetups = matched.selectExpr(
-        f"least({ends}) AS first", f"greatest({ends}) AS second", "a.location_id"
-    ).selectExpr(
-        "first.event_id",
-        "second.event_id AS friend_event_id",
-        "first.user_id",
-        "second.user_id AS friend_id",
-        "location_id",
-        "first.ts",
-        "second.ts AS friend_ts",
-    )
-
-    def append(rows: DataFrame, batch: int) -> None:
-        # A repeated batch must still be computed, or the join would not save its state.
-        output.table("meetups").append(materialize(rows), batch)
+    spot = ["host_id", "location_id", "slot"]
+    journal = Journal(output, "matched_events")
+    presence, meetups = output.table("presence", key=[*spot, "event_id"]), output.table("meetups")
+
+    def match(fresh: DataFrame, entry: int) -> None:
+        visits = fresh.select("event_id", *VISIT, "ts", _slot(60 * within_minutes))
+        hosts = materialize(links.read(visits.select("user_id"))).toDF("user_id", "host_id")
+        own = visits.withColumn("host_id", F.col("user_id"))
+        filed = materialize(own.unionByName(fanout_join(visits, hosts, ["user_id"])))
+        presence.merge(filed, entry)
+
+        around = filed.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+        found = presence.read(around.select(*spot)).selectExpr(
+            *spot,
+            "user_id = host_id AS by_host",
+            "event_id AS other_id",
+            "struct(user_id, event_id, ts) AS b",
+        )
+        seeking = around.selectExpr(
+            "*", "user_id != host_id AS by_host", "struct(user_id, event_id, ts) AS a"
+        )
+        meetings = (
+            fanout_join(seeking, materialize(found), [*spot, "by_host"])
+            .where(f"abs(a.ts - b.ts) <= INTERVAL {within_minutes} MINUTES")
+            .selectExpr("least(a, b) AS first", "greatest(a, b) AS second", "location_id")
+            .selectExpr(
+                "first.event_id",
+                "second.event_id AS friend_event_id",
+                "first.user_id",
+                "second.user_id AS friend_id",
+                "location_id",
+                "first.ts",
+                "second.ts AS friend_ts",
+            )
+        )
+        meetups.append(meetings.distinct(), entry)
 
-    return for_each_batch(meetups, output, append)
+    return for_each_batch(
+        _timely(events), output, lambda rows, _: journal.feed(rows, meetups, match)
+    )
 
 
 def stream_friend_meetups(
@@ -190,7 +230,9 @@ def stream_friend_meetups(
     """Spot friends who check in at the same place at most ``within_minutes`` apart."""
     network = Network(spark, input_dir)
     output = OutputFolder(spark, output_dir)
-    links = materialize(toward_better_connected(friend_neighbors(network.friendships)))
+    links = output.table("links", key=["user_id"])
+    if not links.exists():
+        links.write(toward_better_connected(friend_neighbors(network.friendships)))
     replay(
         [network.checkin_feed],
         output,

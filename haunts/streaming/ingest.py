@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,9 +52,7 @@ def maintain_profiles(events: DataFrame, output: OutputFolder) -> DataStreamWrit
     profiles = output.table("profiles", key=["user_id"])
 
     def merge(rows: DataFrame, _batch: int) -> None:
-        journal.admit(rows)
-        for entry, checkins in journal.unapplied(profiles):
-            merge_checkins(profiles, checkins, entry)
+        journal.feed(rows, profiles, functools.partial(merge_checkins, profiles))
 
     return for_each_batch(identified(events).drop("lat", "lon"), output, merge)
 

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haunts.operators import updates
-from haunts.operators.neighbors import (
-    both_directions,
-    friend_neighbors,
-    friend_pairs,
-    neighbor_profiles,
+from haunts.operators.neighbors import PAIR, friend_counts, friend_neighbors
+from haunts.operators.profiles import (
+    VISIT,
+    identified,
+    of_users,
+    preference_profiles,
+    visited_places,
+    visitor_counts,
 )
-from haunts.operators.profiles import VISIT, identified, of_users, preference_profiles
 from haunts.operators.scoring import LIST_LENGTH, friend_candidates, score_candidates
-from haunts.operators.skew import fanout_join, restrict
-from haunts.plans.maintenance import merge_checkins, merge_link_changes
-from haunts.sources.feeds import DEFAULT_BATCHES, Journal
+from haunts.operators.skew import fanout_join, lookup
+from haunts.plans.maintenance import merge_checkins
+from haunts.sources.feeds import DEFAULT_BATCHES, Journal, first_sightings
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
-from haunts.sources.tables import OutputFolder
+from haunts.sources.tables import OutputFolder, Table
 from haunts.streaming.replay import for_each_batch, replay
 
 
@@ -36,7 +38,10 @@ def _combined(checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataFra
 
 
 class LiveLists:
-    """Every user's top ``k`` from friends, with the profiles and links that it follows from."""
+    """Every user's top ``k`` from friends, with the profiles and links that it follows from.
+
+    Links are stored in both directions, so that a batch fetches just the friends of its users.
+    """
 
     def __init__(self, output: OutputFolder, k: int = LIST_LENGTH):
         self.output = output
@@ -50,31 +55,32 @@ class LiveLists:
         """Write the starting tables, unless an earlier run has."""
         if not self.lists.exists():
             profiles = self.profiles.write(updates.updated_profiles(checkins))
-            self.links.write(updates.initial_links(friend_pairs(friendships)))
+            links = friend_neighbors(friendships).toDF(*updates.LINK)
+            self.links.write(updates.initial_links(links))
             self.lists.write(score_candidates(profiles, self._friends()).top(self.k))
 
     def follow(self, checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataStreamWriter:
         """Keep the tables current from the two streams."""
 
         def catch_up(rows: DataFrame, _batch: int) -> None:
-            self.journal.admit(rows)
-            for entry, fresh in self.journal.unapplied(self.lists):
-                self._apply(entry, fresh)
+            self.journal.feed(rows, self.lists, self._apply)
 
         return for_each_batch(_combined(checkin_feed, friendship_changes), self.output, catch_up)
 
-    def _friends(self) -> DataFrame:
-        return both_directions(self.links.read().where("present").select(*updates.LINK))
+    def _friends(self, users: DataFrame | None = None) -> DataFrame:
+        return self.links.read(users).where("present").select(*updates.LINK).toDF(*PAIR)
 
-    def _apply(self, entry: int, events: DataFrame) -> None:
+    def _apply(self, events: DataFrame, entry: int) -> None:
         """Rescore only the users whom the events affect. The lists are written last."""
         checkins, changes = events.where("feed = 'checkins'"), events.where("feed = 'friendships'")
         merge_checkins(self.profiles, checkins, entry)
-        merge_link_changes(self.links, changes)
-        friends = self._friends()
+        links = materialize(updates.updated_links(changes, self.links.read))
+        mirrored = links.withColumns({"user_id": links.friend_id, "friend_id": links.user_id})
+        self.links.merge(links.union(mirrored))
         relinked = friend_neighbors(changes).select("user_id")
-        users = materialize(updates.affected_users(checkins, friends).union(relinked).distinct())
-        lists = updates.updated_lists(users, self.profiles.read, friends, self.k)
+        affected = updates.affected_users(checkins, self._friends)
+        users = materialize(affected.union(relinked).distinct())
+        lists = updates.updated_lists(users, self.profiles.read, self._friends, self.k)
         self.lists.merge(lists, entry, clear=users)
 
 
@@ -94,40 +100,81 @@ def stream_top_recommendations(
     return live.lists.read()
 
 
-def raise_alerts(
-    events: DataFrame, listeners: DataFrame, known: DataFrame, output: OutputFolder
-) -> DataStreamWriter:
-    """Keep one row per user and new place in the table ``alerts``, for the first event there.
+class NewPlaceAlerts:
+    """One row per user and new place in the table ``alerts``, for the first event there.
 
-    ``listeners`` is the neighbour table of the users to alert, and ``known`` lists the places that
-    are not new to each of them.
+    Past visits are stored by user and by place. Whether a circle of friends knows a place is asked
+    from the smaller side: of each member of the circle, or of each visitor of the place.
     """
-    alerts = output.table("alerts", key=VISIT)
-    sighting = "struct(received_at, event_id, friend_id)"
 
-    def alert(rows: DataFrame, batch: int) -> None:
+    def __init__(self, output: OutputFolder):
+        self.output = output
+        self.circles = output.table("circles", key=PAIR)
+        self.visited = output.table("visited", key=VISIT)
+        self.visitors = output.table("visitors", key=["location_id"])
+        self.crowds = output.table("crowds", key=["location_id"])
+        self.alerts = output.table("alerts", key=VISIT)
+
+    def start_from(self, checkins: DataFrame, friendships: DataFrame) -> None:
+        """Write the starting tables, unless an earlier run has.
+
+        A circle holds a user and their friends. Active members have their number of ``friends``.
+        """
+        if not self.circles.exists():
+            visited = self.visited.write(visited_places(checkins))
+            self.visitors.write(visited)
+            self.crowds.write(visitor_counts(visited))
+            friends = materialize(friend_neighbors(friendships))
+            active = of_users(friend_counts(friends), visited).toDF("neighbor_id", "friends")
+            circles = friends.union(active.select("neighbor_id", "neighbor_id"))
+            self.circles.write(lookup(circles, active, "neighbor_id", "left"))
+
+    def follow(self, events: DataFrame) -> DataStreamWriter:
+        """Raise the alerts that a stream of check-ins calls for."""
+        return for_each_batch(identified(events), self.output, self._alert)
+
+    def _alert(self, rows: DataFrame, batch: int) -> None:
         arrivals = materialize(
-            rows.withColumnRenamed("user_id", "friend_id")
-            .groupBy(F.col("friend_id").alias("neighbor_id"), "location_id")
-            .agg(F.expr(f"min({sighting}) AS first"))
+            rows.groupBy(*VISIT).agg(
+                F.expr("min(struct(received_at, event_id, user_id AS friend_id)) AS first")
+            )
         )
-        concerned = materialize(restrict(listeners, arrivals.select("neighbor_id")))
-        sightings = materialize(
-            fanout_join(concerned, arrivals, ["neighbor_id"])
-            .groupBy(*VISIT)
+        circles = self.circles.read(arrivals.select("user_id"))
+        listeners = materialize(circles.where("friends > 0 AND user_id != neighbor_id"))
+        sightings = (
+            fanout_join(listeners, arrivals, ["user_id"])
+            .groupBy(F.col("neighbor_id").alias("user_id"), "location_id", "friends")
             .agg(F.expr("min(first) AS first"))
         )
-        # The large stored tables are cut down to this batch before they meet it in a shuffle.
-        sighted = sightings.select(*VISIT)
-        news = sightings.join(restrict(known, sighted), VISIT, "left_anti")
-        if alerts.exists():
-            raised = alerts.read(sighted).selectExpr(*VISIT, f"{sighting} AS raised")
+        crowds = self.crowds.read(arrivals.select("location_id"))
+        sightings = materialize(lookup(sightings, crowds, "location_id", "left"))
+        news = sightings.join(self._familiar(sightings), VISIT, "left_anti")
+        if self.alerts.exists():
+            raised = self.alerts.read(sightings.select(*VISIT)).selectExpr(
+                *VISIT, "struct(received_at, event_id, friend_id) AS raised"
+            )
             news = news.join(raised, VISIT, "left").where("raised IS NULL OR first < raised")
-        alerts.merge(
+        self.alerts.merge(
             news.select(*VISIT, "first.event_id", "first.friend_id", "first.received_at"), batch
         )
 
-    return for_each_batch(identified(events), output, alert)
+    def _familiar(self, sightings: DataFrame) -> DataFrame:
+        """The sightings whose place somebody in the user's circle has visited."""
+        few_friends = sightings.where("friends < visitors").select(*VISIT)
+        members = self.circles.read(few_friends.select("user_id"))
+        asked = materialize(few_friends.join(members, "user_id"))
+        went = self.visited.read(asked.selectExpr("neighbor_id AS user_id", "location_id"))
+        by_circle = asked.join(
+            went.toDF("neighbor_id", "location_id"), ["neighbor_id", "location_id"]
+        )
+
+        few_visitors = sightings.where("friends >= visitors").select(*VISIT)
+        visitors = self.visitors.read(few_visitors.select("location_id"))
+        asked = materialize(
+            few_visitors.toDF("neighbor_id", "location_id").join(visitors, "location_id")
+        )
+        by_place = asked.join(self.circles.read(asked.select(*PAIR)), PAIR)
+        return by_circle.select(*VISIT).union(by_place.select("neighbor_id", "location_id"))
 
 
 def stream_new_candidates(
@@ -142,40 +189,30 @@ def stream_new_candidates(
     A place is new if the stored check-ins show neither the user nor any of their friends there.
     """
     network = Network(spark, input_dir)
-    output = OutputFolder(spark, output_dir)
-    profiles = preference_profiles(network.checkins)
-    listeners = materialize(of_users(friend_neighbors(network.friendships), profiles))
-    in_circle = neighbor_profiles(profiles, listeners).select(*VISIT)
-    known = materialize(in_circle.union(profiles.select(*VISIT)).distinct())
-    replay(
-        [network.checkin_feed],
-        output,
-        lambda events: raise_alerts(events, listeners, known, output),
-        batches,
-    )
-    return output.table("alerts").read()
+    live = NewPlaceAlerts(OutputFolder(spark, output_dir))
+    live.start_from(network.checkins, network.friendships)
+    replay([network.checkin_feed], live.output, live.follow, batches)
+    return live.alerts.read()
 
 
-def count_hits(events: DataFrame, lists: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Keep in the table ``hits``, by rank, how many of the stored ``lists`` users have followed.
+def count_hits(events: DataFrame, lists: Table, output: OutputFolder) -> DataStreamWriter:
+    """Keep in the table ``hits``, by rank, how many entries of ``lists`` users have followed.
 
-    The state holds one entry per recommendation taken, so the lists bound it.
+    ``lists`` is keyed by user and place. The table ``taken`` holds the entries counted so far.
     """
-    offered = materialize(lists.groupBy("rank").agg(F.expr("count(*) AS offered")))
-    taken = (
-        events.select(*VISIT)
-        .join(lists.select(*VISIT, "rank"), VISIT)
-        .dropDuplicates(VISIT)
-        .groupBy("rank")
-        .agg(F.expr("count(*) AS taken"))
-    )
-    hits = output.table("hits")
+    taken, hits = output.table("taken", key=VISIT), output.table("hits")
+    if not hits.exists():
+        offered = lists.read().groupBy("rank").agg(F.expr("count(*) AS offered"))
+        hits.write(offered.selectExpr("*", "0L AS taken", "0D AS rate"))
 
-    def publish(rows: DataFrame, _batch: int) -> None:
-        counts = offered.join(materialize(rows), "rank", "left").fillna(0)
-        hits.write(counts.withColumn("rate", F.expr("taken / offered")))
+    def count(rows: DataFrame, batch: int) -> None:
+        followed = materialize(lists.read(rows.select(*VISIT)).select(*VISIT, "rank"))
+        new = first_sightings(taken, followed, batch).groupBy("rank").count()
+        counts = hits.read().join(new, "rank", "left")
+        counts = counts.selectExpr("rank", "offered", "taken + zeroifnull(count) AS taken")
+        hits.write(counts.withColumn("rate", F.expr("taken / offered")), batch)
 
-    return for_each_batch(taken, output, publish, "complete")
+    return for_each_batch(identified(events), output, count)
 
 
 def stream_recommendation_hits(
@@ -189,10 +226,10 @@ def stream_recommendation_hits(
     """Measure live, for each rank up to ``k``, how many friend recommendations users visit."""
     network = Network(spark, input_dir)
     output = OutputFolder(spark, output_dir)
-    lists = output.table("lists")
+    lists = output.table("lists", key=VISIT)
     if not lists.exists():
         profiles = preference_profiles(network.checkins)
         lists.write(friend_candidates(profiles, network.friendships).top(k))
     feed = network.checkin_feed
-    replay([feed], output, lambda events: count_hits(events, lists.read(), output), batches)
+    replay([feed], output, lambda events: count_hits(events, lists, output), batches)
     return output.table("hits").read()

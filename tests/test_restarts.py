@@ -123,3 +123,27 @@ def test_refreshed_lists_equal_fresh_ones_even_if_merged_twice(spark, messy_town
     for _ in range(2):
         assert_matches_sql(lists.read(), messy_town, f"{fresh} WHERE rank <= 10")
         maintenance.merge_list_changes(lists, changes)
+
+
+def test_a_later_refresh_starts_from_the_stored_lists(
+    spark, tmp_path, output, stop_at, monkeypatch
+):
+    def refresh(*visits):
+        feed = [(at, *row, networks.NOON) for at, row in enumerate(networks.checkins_at(*visits))]
+        folder = write_network(
+            tmp_path / str(len(feed)), **networks.five_users(), checkin_feed=feed
+        )
+        return maintenance.refresh_recommendations(spark, folder, output.path)
+
+    # Users 3 and 5 are friends. The second feed repeats the first event.
+    assert_rows(refresh((3, 20)), [(5, 20, "insert", None, 2)])
+    refreshed = output.table("lists").read().collect()
+    monkeypatch.delattr(maintenance, "score_candidates")
+    stop_at("lists", 1)
+    with pytest.raises(OSError, match="stopped by the test"):
+        refresh((3, 20), (3, 12))
+    assert_rows(output.table("lists").read(), refreshed)
+    with pytest.raises(OSError, match="stopped by the test"):
+        refresh((3, 20), (3, 12))
+    assert_rows(refresh((3, 20), (3, 12)), [(3, 12, "delete", 1, None)])
+    assert_rows(output.table("lists").read(), [row for row in refreshed if row.user_id != 3])
