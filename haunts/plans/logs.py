@@ -9,6 +9,7 @@ from haunts.operators.graph import Graph, build_graph, union_all
 from haunts.operators.profiles import preference_profiles
 from haunts.operators.scoring import friend_candidates
 from haunts.plans.graph import graph_tables
+from haunts.session import concurrently
 from haunts.sources import logs
 from haunts.sources.network import Network
 from haunts.sources.tables import OutputFolder
@@ -42,10 +43,11 @@ def load_friendship_list(
 
 def _read_both(
     spark: SparkSession, checkin_dir: str, friendship_dir: str, output: OutputFolder
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        logs.read_checkins(spark, checkin_dir, output.table("rejected_checkins")),
-        logs.read_friendships(spark, friendship_dir, output.table("rejected_friendships")),
+) -> list[DataFrame]:
+    return concurrently(
+        spark,
+        lambda: logs.read_checkins(spark, checkin_dir, output.table("rejected_checkins")),
+        lambda: logs.read_friendships(spark, friendship_dir, output.table("rejected_friendships")),
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.functions.parsing import parse_coordinate, parse_id, parse_time
+from haunts.sources import files
+from haunts.sources.scratch import materialize
 from haunts.sources.tables import Table
 
 Layout = Mapping[str, Callable[[Column], Column]]
@@ -32,9 +34,17 @@ class RejectedLineError(ValueError):
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``raw_line`` of the text files below ``folder``, with its ``file_name``."""
+    """Every ``raw_line`` of the text files below ``folder``, with its file's ``file_url``."""
     text = spark.read.text(folder, recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_name AS file_name", "value AS raw_line")
+    return text.selectExpr("_metadata.file_path AS file_url", "value AS raw_line")
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The path of ``file_url`` from ``folder`` on, or its last part if that is the file itself."""
+    system, location = files.resolve(spark, folder)
+    depth = system.makeQualified(location).depth()
+    below = F.regexp_replace("file_url", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -65,11 +75,14 @@ def read_log(
 ) -> DataFrame:
     """The accepted lines of a log folder as typed rows, repeats included.
 
-    Rejected lines are written unchanged to ``quarantine``. With ``strict``, the first one found
+    The text is parsed once, into a stored table. Rejected lines are written unchanged to
+    ``quarantine``, each with its file's path below ``folder``. With ``strict``, the first one found
     then raises ``RejectedLineError``.
     """
     parsed = parse_lines(read_lines(spark, folder), layout)
-    rejected = parsed.where("reason IS NOT NULL").select("file_name", "reason", "raw_line")
+    is_rejected = F.col("reason").isNotNull()
+    parsed = materialize(parsed.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
+    rejected = parsed.where(is_rejected).select(_file_name(spark, folder), "reason", "raw_line")
     if quarantine is not None:
         rejected = quarantine.write(rejected)
     if strict and (line := rejected.first()) is not None:

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from haunts.plans import logs
-from haunts.sources.logs import RejectedLineError
+from haunts.sources.logs import RejectedLineError, read_friendships
 from haunts.sources.tables import OutputFolder
 from tests.networks import CHECKIN_LINES, FRIENDSHIP_LINES
 from tests.support import assert_rows
@@ -60,6 +60,22 @@ def test_a_strict_load_fails_and_keeps_the_stored_table(spark, log_folder, outpu
     assert_rows(output.table("friendships").read(), [(1, 2)])
 
 
+def test_rejects_keep_the_path_of_their_file(spark, tmp_path, output):
+    names = ["log.tsv", "monday/log.tsv", "day 2+3/100%/log.tsv"]
+    for path in (tmp_path / "all logs" / name for name in names):
+        path.parent.mkdir(parents=True)
+        path.write_text("1\t2\nbroken\n")
+    for source, expected in [("all logs", names), ("all logs/monday/log.tsv", ["log.tsv"])]:
+        logs.load_friendship_list(spark, f"{tmp_path}/{source}", output.path)
+        rejected = output.table("rejected_friendships").read()
+        assert_rows(rejected.select("file_name"), list(zip(expected)))
+
+
+def test_accepted_lines_are_not_parsed_again(spark, log_folder):
+    accepted = read_friendships(spark, log_folder("links", FRIENDSHIP_LINES))
+    assert all(name.endswith(".parquet") for name in accepted.inputFiles())
+
+
 def test_the_graph_from_logs_keeps_kinds_apart(spark, log_folder, output):
     folders = log_folder("visits", CHECKIN_LINES[:1]), log_folder("links", FRIENDSHIP_LINES)
     assert_rows(
