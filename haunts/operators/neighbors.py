@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.profiles import VISIT, of_users
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import fanout_join, group_sizes, lookup, pairs_within
 from haunts.sources.scratch import materialize
 
 PAIR = ["user_id", "neighbor_id"]
@@ -70,12 +70,11 @@ def cluster_pairs(memberships: DataFrame) -> DataFrame:
     The result is quadratic in the size of a cluster. It is meant for jobs whose output is these
     pairs; scoring works from the memberships instead.
     """
-    members = materialize(cluster_members(memberships))
-    sized = lookup(members, group_sizes(members, ["cluster_id"]), "cluster_id")
+    members = cluster_members(memberships)
+    sized = materialize(lookup(members, group_sizes(members, ["cluster_id"]), "cluster_id"))
     return (
-        fanout_join(sized, members.toDF("cluster_id", "neighbor_id"), ["cluster_id"])
-        .where("user_id < neighbor_id")
-        .groupBy(*PAIR)
+        pairs_within(sized, ["cluster_id"], {"user_id": "neighbor_id", "rows": "same_rows"})
+        .groupBy(F.least(*PAIR).alias("user_id"), F.greatest(*PAIR).alias("neighbor_id"))
         .agg(F.expr("count(*) AS shared_clusters"), F.expr("min(rows) AS smallest_cluster"))
     )
 
@@ -89,8 +88,7 @@ def count_cluster_pairs(memberships: DataFrame) -> int:
     members = materialize(cluster_members(memberships))
     in_two = fanout_join(members, members.toDF("later_id", "user_id"), ["user_id"])
     in_two = materialize(in_two.where("cluster_id < later_id"))
-    others = in_two.withColumnRenamed("user_id", "neighbor_id")
-    twice = fanout_join(in_two, others, ["cluster_id", "later_id"]).where("user_id < neighbor_id")
+    twice = pairs_within(in_two, ["cluster_id", "later_id"], {"user_id": "neighbor_id"})
     repeats = twice.select(*PAIR, "later_id").distinct().count()
     sizes = group_sizes(members, ["cluster_id"])
     return sizes.selectExpr("coalesce(sum(rows * (rows - 1) div 2), 0)").first()[0] - repeats

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.profiles import VISIT
-from haunts.operators.skew import Load, group_sizes, lookup
+from haunts.operators.skew import Load, group_sizes, hot_keys, salt
 from haunts.sources.scratch import materialize
 
 PLACES_PER_PACK = 256
@@ -25,16 +25,23 @@ PACK = ["location_ids", "prefs", "entries"]
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store the ``(location_id, pref)`` rows of each key as packs with their number of ``entries``.
 
-    A key with many places gets several packs, so no row grows with the data.
+    A key with many places gets several packs, so no row grows with the data. The places of a hot
+    key are salted before they are gathered.
     """
-    part = F.expr(f"pmod(xxhash64(location_id), ceil(rows / {PLACES_PER_PACK})) AS part")
+    hot = hot_keys(group_sizes(rows, keys))
+    if hot is None:
+        groups = rows.groupBy(*keys)
+    else:
+        ways = hot.selectExpr(*keys, f"ceil(2 * rows / {PLACES_PER_PACK}) AS _ways")
+        groups = rows.join(ways, list(keys), "left").groupBy(*keys, salt(["location_id"], "_ways"))
+    starts = f"sequence(1, size(places), {PLACES_PER_PACK})"
+    cut = f"transform({starts}, at -> slice(places, at, {PLACES_PER_PACK}))"
     return materialize(
-        lookup(rows, group_sizes(rows, keys), keys)
-        .groupBy(*keys, part)
-        .agg(F.expr("collect_list(struct(location_id, pref)) AS places"))
+        groups.agg(F.expr("collect_list(struct(location_id, pref)) AS places"))
+        .selectExpr(*keys, f"explode({cut}) AS places")
         .selectExpr(
             *keys,
-            "part",
+            "places[0].location_id AS part",
             "places.location_id AS location_ids",
             "places.pref AS prefs",
             "size(places) AS entries",

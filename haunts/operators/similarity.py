@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.neighbors import PAIR, cluster_members
+from haunts.operators.neighbors import PAIR, cluster_members, cluster_neighbors
 from haunts.operators.profiles import VISIT, profile_norms
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import group_sizes, lookup, pairs_within
 from haunts.sources.scratch import materialize
 
 
@@ -122,7 +122,7 @@ def member_tastes(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     """A stored table of the members' unit profiles under each ``cluster_id``."""
     members = lookup(cluster_members(memberships), profile_norms(profiles), "user_id")
     return materialize(
-        fanout_join(profiles, members, ["user_id"]).selectExpr(
+        lookup(profiles, members, "user_id").selectExpr(
             "cluster_id", *VISIT, "pref / norm AS weight", "places"
         )
     )
@@ -135,11 +135,10 @@ def overlapping_peers(tastes: DataFrame) -> DataFrame:
     never formed.
     """
     mine = tastes.selectExpr("cluster_id", *VISIT, "weight", "places AS first_size")
-    theirs = mine.toDF("cluster_id", "neighbor_id", "location_id", "match", "second_size")
+    theirs = {"user_id": "neighbor_id", "weight": "match", "first_size": "second_size"}
     sized_pair = [*PAIR, "first_size", "second_size"]
     compared = (
-        fanout_join(mine, theirs, ["cluster_id", "location_id"])
-        .where("user_id < neighbor_id")
+        pairs_within(mine, ["cluster_id", "location_id"], theirs)
         .groupBy(*sized_pair, "cluster_id")
         .agg(F.expr("count(*) AS shared"), F.expr("least(sum(weight * match), 1) AS similarity"))
         .groupBy(*sized_pair)
@@ -148,6 +147,16 @@ def overlapping_peers(tastes: DataFrame) -> DataFrame:
     return _directed(compared)
 
 
+def peer_similarity(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``similarity`` and ``contributes`` for all fellow members who both have a profile.
+
+    Only those who share a place are compared. The others are 0 alike, and all their places are new.
+    """
+    tastes = member_tastes(profiles, memberships)
+    peers = cluster_neighbors(tastes).join(overlapping_peers(tastes), PAIR, "left")
+    return peers.drop("neighbor_places").fillna({"similarity": 0.0, "contributes": True})
+
+
 def _directed(compared: DataFrame, forward: str = "true", backward: str = "true") -> DataFrame:
     """Turn compared pairs into one row for each direction whose condition holds."""
     return (

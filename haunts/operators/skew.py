@@ -6,7 +6,7 @@ No row is ever dropped or sampled: a hot key is only spread over more tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -122,6 +122,39 @@ def fanout_join(
     return joined.drop("_tile_row", "_tile_column")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], partner: Mapping[str, str]) -> DataFrame:
+    """Each two rows with equal ``keys`` side by side, once, balanced like ``fanout_join``.
+
+    ``partner`` renames the other columns for the second row. Its first column is an id that is
+    unique within a key; two ids come in the same order under all keys. The rows of a hot key are
+    cut into stripes by a hash of the id, and a stripe meets only itself and the later ones.
+    """
+    keys, (one, other) = list(keys), next(iter(partner.items()))
+    load = measure_load(group_sizes(rows, keys).withColumn("rows", F.expr("rows / 2 * rows")))
+    partners = rows.withColumnsRenamed(dict(partner))
+    if load.hot is None:
+        return _join_in_tasks(rows, partners, keys, load.tasks).where(f"{one} < {other}")
+
+    area = max(rows_per_task(rows.sparkSession), load.rows / (PIECES_PER_TASK * load.tasks))
+    grids = load.hot.selectExpr(*keys, f"ceil(sqrt(2 * rows / {area}D)) AS _stripes")
+
+    def tiles(side: DataFrame, member: str, own: str, across: str) -> DataFrame:
+        striped = side.join(grids, keys, "left").fillna(1, ["_stripes"])
+        stripe = f"shiftright((shiftright(xxhash64({member}), 32) + {2**31}) * _stripes, 32)"
+        return striped.withColumn(own, F.expr(stripe)).selectExpr(*side.columns, own, across)
+
+    later = "explode(sequence(_tile_row, _stripes - 1)) AS _tile_column"
+    earlier = "explode(sequence(0L, _tile_column)) AS _tile_row"
+    joined = _join_in_tasks(
+        tiles(rows, one, "_tile_row", later),
+        tiles(partners, other, "_tile_column", earlier),
+        [*keys, "_tile_row", "_tile_column"],
+        load.tasks,
+    )
+    in_order = f"array(xxhash64({one}), {one}) < array(xxhash64({other}), {other})"
+    return joined.where(in_order).drop("_tile_row", "_tile_column")
+
+
 def _id_columns(rows: DataFrame) -> list[str]:
     """The columns to salt by. A sum of doubles may change its last bits when a task is repeated."""
     return [name for name, data_type in rows.dtypes if data_type == "bigint"]

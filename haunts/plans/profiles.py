@@ -76,13 +76,11 @@ def neighbor_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
     tastes = profiles.preference_profiles(network.checkins)
     friends = neighbors.friend_neighbors(network.friendships)
     flows = {
-        "friends": similarity.neighbor_similarity(tastes, friends),
-        "clusters": similarity.neighbor_similarity(
-            tastes, neighbors.cluster_neighbors(network.memberships)
-        ),
+        "friends": similarity.neighbor_similarity(tastes, friends).drop("neighbor_places"),
+        "clusters": similarity.peer_similarity(tastes, network.memberships),
     }
     labelled = [pairs.selectExpr(f"'{flow}' AS flow", "*") for flow, pairs in flows.items()]
-    return union_all(labelled).drop("neighbor_places")
+    return union_all(labelled)
 
 
 def similarity_mass(spark: SparkSession, input_dir: str) -> DataFrame:
