@@ -1,142 +1,100 @@
-"""Each user's closest matches in taste among all users, to within a stated slack.
+"""Each user's closest matches in taste among all users, exactly or to within a stated slack.
 
-Meeting everyone with whom one shares a place would pair up the visitors of the most popular ones.
-So each user carries their weights for those few places along, and meets others in three ways:
+Meeting everyone with whom one shares a place would pair up the visitors of the popular ones. So a
+user first meets the keenest visitors of a few of their places, which puts a *floor* under their
+k-th best similarity. They then meet only the rivals who could reach that floor.
 
-* at ordinary places, everyone;
-* the champions of their niches, who put a *floor* under the user's k-th best similarity;
-* at popular places, only rivals who could clear that floor by more than the slack.
-
-The more users there are, the closer the champions come to the best possible, and the fewer rivals
-remain.
+Places are ordered from the most visited down, and a user's *length* at a place is the norm of their
+weights up to it. At the last place that two users share, their similarity is at most the product of
+their lengths. The same bound prunes every place, and most where it matters: at popular places,
+lengths are short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.ordering import best_first
+from haunts.functions.ordering import SCORE_DECIMALS, best_first
 from haunts.operators.neighbors import PAIR
-from haunts.operators.ordered import top_k
+from haunts.operators.ordered import rank_within, sums_before, top_k
 from haunts.operators.profiles import VISIT, unit_profiles, visitor_counts
-from haunts.operators.skew import fanout_join
+from haunts.operators.similarity import neighbor_similarity
+from haunts.operators.skew import fanout_join, lookup
 from haunts.sources.scratch import materialize
 
-DEFAULT_SLACK = 0.02
-# How many of the most visited places count as popular. It bounds what each user carries along.
-POPULAR_PLACES = 64
-# A niche is a direction among the popular places, with each coordinate rounded to 1 / this.
-NICHE_STEPS = 4
-LENGTH_BANDS = 25
-
-_POPULAR_PART = """
-    CASE WHEN arrays_overlap(map_keys(popular), map_keys(their_popular))
-    THEN aggregate(map_entries(popular), 0D,
-                   (total, mine) -> total + mine.value * coalesce(their_popular[mine.key], 0))
-    END AS popular_part"""
+# The floor comes from this many of a user's favourite places. It affects only the speed.
+FAVOURITES = 3
 
 
-def nearest_users(profiles: DataFrame, k: int, slack: float = DEFAULT_SLACK) -> DataFrame:
+def nearest_users(profiles: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     """Up to ``k`` other users per user as ``(user_id, neighbor_id, similarity, rank)``.
 
-    Similarities are true cosines above 0. Nobody who is left out is more than ``slack`` above the
-    last one listed, and a list is short only if there is nobody else.
+    Similarities are true cosines above 0, and a list is short only if there is nobody else. Without
+    ``slack`` the lists are exact, ties going to the smallest id. With it, nobody who is left out is
+    more than ``slack`` above the last one listed.
     """
-    tastes = materialize(unit_profiles(profiles).drop("places"))
-    most_visited = visitor_counts(tastes).orderBy(F.desc("visitors"), "location_id")
-    popular_places = F.broadcast(materialize(most_visited.limit(POPULAR_PLACES)))
-    popular = _popular_entries(tastes.join(popular_places, "location_id"))
-    carried = popular.where("size(so_far) = 1").select("user_id", "popular")
-    ordinary = tastes.join(popular_places, "location_id", "left_anti")
-    ordinary = ordinary.join(carried, "user_id", "left")
-
-    champions = materialize(_champions(popular, k))
-    met = fanout_join(ordinary, _theirs(ordinary, "location_id"), ["location_id"])
-    compared = (
-        met.selectExpr(*PAIR, "weight * their_weight AS part", _POPULAR_PART)
-        .union(champions.selectExpr(*PAIR, "0D", "popular_part"))
-        .union(_rivals(popular, champions, k, slack).selectExpr(*PAIR, "0D", "popular_part"))
-        .where("user_id != neighbor_id")
-        .groupBy(*PAIR)
-        .agg(F.expr("least(sum(part) + zeroifnull(max(popular_part)), 1) AS similarity"))
-    )
-    return top_k(compared, ["user_id"], best_first("similarity", "neighbor_id"), k)
 
+    def best(compared: DataFrame) -> DataFrame:
+        order = best_first("similarity", "neighbor_id")
+        return top_k(compared.select(*PAIR, "similarity"), ["user_id"], order, k)
 
-def _theirs(rows: DataFrame, *join_keys: str) -> DataFrame:
-    renamed = {name: f"their_{name}" for name in rows.columns if name not in join_keys}
-    return rows.withColumnsRenamed({**renamed, "user_id": "neighbor_id"})
+    entries = _entries(profiles)
+    met = materialize(neighbor_similarity(profiles, _champions(entries, k)))
+    bar = F.col("similarity") + (slack or -(10.0**-SCORE_DECIMALS))
+    bars = best(met).where(f"rank = {k}").select("user_id", bar.alias("bar"))
+    rivals = _rivals(entries, bars, k).join(met, PAIR, "left_anti")
+    return best(met.union(neighbor_similarity(profiles, rivals)))
 
 
-def _popular_entries(tastes: DataFrame) -> DataFrame:
-    """Each user's popular places, from the most visited down, with all their ``popular`` weights.
+def _entries(profiles: DataFrame) -> DataFrame:
+    """Each user's ``weight`` and ``length`` at each place, and the ``rest`` of that length.
 
-    ``so_far`` lists the weights up to and including the place, and ``length`` is their norm.
+    Users with the same ``prefix`` have the same weights up to and including the place.
     """
-    user = Window.partitionBy("user_id")
-    so_far = user.orderBy(F.desc("visitors"), "location_id")
-    listed = F.expr("collect_list(struct(location_id, weight))")
+    tastes = materialize(lookup(unit_profiles(profiles), visitor_counts(profiles), "location_id"))
+    mark = F.expr("CAST(xxhash64(location_id, floor(weight * 1e12 + 0.5)) AS decimal(20))")
+    sums = {"squares": F.expr("weight * weight"), "marks": mark}
     return materialize(
-        tastes.select(
+        sums_before(tastes, ["user_id"], [F.desc("visitors"), "location_id"], sums).select(
             *VISIT,
             "weight",
-            F.map_from_entries(listed.over(user)).alias("popular"),
-            listed.over(so_far).alias("so_far"),
-            F.sqrt(F.expr("sum(weight * weight)").over(so_far)).alias("length"),
+            F.sqrt("squares").alias("rest"),
+            F.expr("sqrt(squares + weight * weight) AS length"),
+            F.xxhash64("marks", mark).alias("prefix"),
         )
     )
 
 
-def _champions(popular: DataFrame, k: int) -> DataFrame:
-    """For each user, the ``k`` champions with whom they share the largest ``popular_part``.
-
-    A user is in the niche of each of their popular places alone, and in that of each rounded
-    direction ``so_far``. The champions of a niche are those most devoted to it.
-    """
-    steps = f"bigint({NICHE_STEPS} * x.weight / length + 0.5)"
-    rounded = f"transform(so_far, x -> array(x.location_id, {steps}))"
-    niches = popular.selectExpr(
-        "user_id",
-        "popular",
-        f"stack(2, location_id, weight, xxhash64(filter({rounded}, x -> x[1] > 0)), length)"
-        " AS (niche, devotion)",
-    )
-    niches = materialize(niches)
-    devoted = top_k(niches, ["niche"], best_first("devotion", "user_id"), k + 1)
-    matches = (
-        fanout_join(niches, _theirs(devoted, "niche"), ["niche"])
-        .where("user_id != neighbor_id")
-        .selectExpr(*PAIR, _POPULAR_PART)
-        .groupBy(*PAIR)
-        .agg(F.expr("max(popular_part) AS popular_part"))
-        .where("popular_part > 0")
-    )
-    return top_k(matches, ["user_id"], best_first("popular_part", "neighbor_id"), k)
+def _champions(entries: DataFrame, k: int) -> DataFrame:
+    """Pair each user with the keenest visitors of their favourite and their most popular places."""
+    keenest = top_k(entries, ["location_id"], best_first("weight", "user_id"), k + 1)
+    favourites = top_k(entries, ["user_id"], best_first("weight", "location_id"), FAVOURITES)
+    chosen = favourites.select(*VISIT).union(entries.where("rest = 0").select(*VISIT))
+    offered = keenest.selectExpr("location_id", "user_id AS neighbor_id")
+    return lookup(chosen, offered, "location_id").select(*PAIR)
 
 
-def _rivals(popular: DataFrame, champions: DataFrame, k: int, slack: float) -> DataFrame:
-    """The pairs whose ``popular_part`` alone clears the user's floor by more than ``slack``.
+def _rivals(entries: DataFrame, bars: DataFrame, k: int) -> DataFrame:
+    """The pairs whose bound at some shared place reaches the user's ``bar``.
 
-    At the least visited place that two users share, that part is at most the product of their two
-    lengths. So a user meets only the visitors in the bands of length that are long enough.
+    Of visitors with one prefix, only the smallest ids can be listed because of that place. Those
+    are cut by length into bands that double in size, and a user meets only the bands that begin
+    long enough, so at most twice the visitors who are.
     """
-    floors = champions.where(f"rank = {k}").selectExpr("user_id", f"popular_part + {slack}D AS bar")
-    rest = F.expr("sqrt(abs(length * length - weight * weight))")
-    entries = popular.drop("so_far").withColumn("rest", rest)
-    seekers = (
-        entries.join(floors, "user_id", "left")
-        .fillna(0, ["bar"])
-        .where("length > bar")
-        .selectExpr(
-            "*", f"explode(sequence(floor({LENGTH_BANDS} * bar / length), {LENGTH_BANDS})) AS band"
-        )
+    distinct = materialize(
+        top_k(entries, ["location_id", "prefix"], ["user_id"], k + 1).drop("rank")
     )
-    banded = entries.selectExpr("*", f"floor({LENGTH_BANDS} * length) AS band")
-    keys = ["location_id", "band"]
-    return (
-        fanout_join(seekers, _theirs(banded, *keys), keys)
-        .where("weight * their_weight + rest * their_rest > bar")
-        .selectExpr(*PAIR, "bar", _POPULAR_PART)
-        .where("popular_part > bar")
+    banded = materialize(
+        rank_within(distinct, ["location_id"], [F.desc("length"), "user_id"]).selectExpr(
+            "location_id",
+            "int(log2(rank)) AS band",
+            "user_id AS neighbor_id",
+            *(f"{name} AS their_{name}" for name in ("weight", "rest", "length")),
+        )
     )
+    bands = banded.groupBy("location_id", "band").agg(F.expr("max(their_length) AS longest"))
+    seekers = lookup(entries.drop("prefix"), bars, "user_id", "left").fillna(0, ["bar"])
+    requests = materialize(lookup(seekers, bands, "location_id").where("length * longest >= bar"))
+    met = fanout_join(requests, banded, ["location_id", "band"])
+    return met.where("weight * their_weight + rest * their_rest >= bar").select(*PAIR)

@@ -10,7 +10,7 @@ per group, that is used instead, which saves computing an expensive input twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -65,6 +65,23 @@ def max_before(
     return found.unionByName(stitched.selectExpr(*rows.columns, greatest))
 
 
+def sums_before(
+    rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add each of ``values``, summed over the earlier rows of the group, to a stored table."""
+    ordinary, sliced = _split(rows, group, order, None)
+    earlier = _earlier_rows(group, order)
+    sums = {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in values.items()}
+    found = ordinary.withColumns(sums)
+    if sliced is None:
+        return found
+    for name, value in values.items():
+        total = f"zeroifnull(_in_earlier_slices) + zeroifnull(_in_slice) AS {name}"
+        stitched = _across_slices(sliced, group, order, value, F.sum)
+        sliced = stitched.selectExpr(*sliced.columns, total)
+    return found.unionByName(sliced.drop("_slice"))
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
 ) -> DataFrame:

@@ -261,7 +261,8 @@ def recommend_from_similar_users(
 ) -> DataFrame:
     """Recommend ``k`` places from each user's ``similar`` closest matches in taste among all users.
 
-    This serves users who have neither friends nor clusters.
+    The matches are exact, with ties to the smallest id. This serves users who have neither friends
+    nor clusters.
     """
     profiles = preference_profiles(Network(spark, input_dir).checkins)
     return score_candidates(profiles, nearest_users(profiles, similar)).top(k)

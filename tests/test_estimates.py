@@ -18,7 +18,7 @@ from haunts.plans.common_sql import (
     similarities,
 )
 from haunts.plans.recommendations import recommend_by_random_walk, recommend_from_similar_users
-from tests.support import assert_rows, duck, sample_dir
+from tests.support import assert_rows, duck, frame, sample_dir
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -71,10 +71,20 @@ def test_similar_users_are_true_and_within_the_slack(spark, folder):
     assert faults.fetchall() == []
 
 
-def test_recommendations_follow_from_the_similar_users(spark, messy_town):
-    database = duck(messy_town, matches=estimates.approx_similar_users(spark, messy_town))
+def test_recommendations_follow_from_the_exact_closest_users(spark, folder):
+    counts = duck(folder).sql(PROFILES).df().pivot(index="user_id", columns="location_id")
+    unit = counts.visits.fillna(0).to_numpy(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cosines = np.round(unit @ unit.T, 8) * (1 - np.eye(len(unit)))
+    matches = [
+        (counts.index[row], counts.index[column])
+        for row, values in enumerate(cosines)
+        for column in np.argsort(-values, kind="stable")[:10]
+        if values[column] > 0
+    ]
+    database = duck(folder, matches=frame(spark, "user_id bigint, neighbor_id bigint", matches))
     expected = database.sql(f"FROM {ranked('matches')} WHERE rank <= 10")
-    assert_rows(recommend_from_similar_users(spark, messy_town), expected.fetchall())
+    assert_rows(recommend_from_similar_users(spark, folder), expected.fetchall())
 
 
 def test_similarity_quantiles(spark, folder):
