@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from haunts.learning import least_squares
 from haunts.operators import skew
+from haunts.operators.offers import PLACES_PER_PACK, pack
 from haunts.operators.ordered import rank_within, top_k, with_previous
 from haunts.operators.profiles import normalize_preferences, visit_counts
 from haunts.operators.propagation import Edges
@@ -19,11 +22,12 @@ from tests.support import assert_rows, physical_plan
 
 @pytest.fixture(autouse=True)
 def as_on_a_cluster(spark):
-    """Keep Spark from broadcasting the small inputs or merging their tasks."""
+    """Keep Spark from broadcasting the small inputs, merging their tasks or forcing a split."""
     overrides = {
         ROWS_PER_TASK_SETTING: 200,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     }
     with overriding(spark, overrides):
         yield
@@ -83,6 +87,32 @@ def test_edges_of_a_busy_source_are_salted(spark, lopsided):
     assert busiest_share(sent) < 0.35
 
 
+def test_the_places_of_a_hot_user_are_packed_in_many_tasks(lopsided):
+    places = lopsided.toDF("user_id", "location_id", "pref")
+    packs = pack(places, ["user_id"])
+    assert_rows(
+        packs.selectExpr("user_id", "inline(arrays_zip(location_ids, prefs))"), places.collect()
+    )
+    written = packs.select("_metadata.file_name", "entries").toPandas()
+    assert written.entries.max() <= PLACES_PER_PACK
+    assert written.groupby("file_name").entries.sum().max() < 0.3 * written.entries.sum()
+
+
+def test_the_equations_of_a_hot_place_are_summed_in_many_tasks(spark, lopsided):
+    visits = lopsided.selectExpr("id AS user_id", "key AS location_id", "1 AS visits")
+    users = spark.range(6_000).selectExpr("id", "array(sin(id), cos(3 * id), 0.5D) AS factors")
+    side = least_squares._Side(visits, "user_id", "location_id")
+    assert busiest_share(side.deal(users)) < 0.3
+
+    vectors, expected = np.stack(users.toPandas().factors), []
+    for place, visitors in visits.toPandas().groupby("location_id").user_id:
+        own, confidence = vectors[visitors], least_squares.CONFIDENCE
+        ridge = least_squares.REGULARIZATION * len(own) * np.eye(3)
+        equations = vectors.T @ vectors + confidence * own.T @ own + ridge
+        expected.append((place, np.linalg.solve(equations, (1 + confidence) * own.sum(0)).tolist()))
+    assert_rows(side.solve(users, 3), expected, tolerance=1e-5)
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, lopsided):
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
