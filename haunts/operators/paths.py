@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,22 +75,26 @@ def _open_pockets(links: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _finish_pockets(pockets: DataFrame) -> DataFrame:
+    """Search each pocket from its entrances, which are equally far out, a whole level at a time."""
+
     def search(links: pd.DataFrame) -> pd.DataFrame:
-        onward = defaultdict(list)
-        for src, dst in zip(links.src, links.dst):
-            onward[src].append(dst)
-        frontier, hops = set(links.src[links.hops.notna()]), int(links.hops.max())
-        reached = {}
-        while frontier:
-            hops += 1
-            ahead = {}
-            for src in sorted(frontier):
-                for dst in onward[src]:
-                    if dst not in reached:
-                        ahead.setdefault(dst, (dst, hops, src))
-            reached.update(ahead)
-            frontier = set(ahead)
-        return pd.DataFrame(reached.values(), columns=["id", "hops", "via"])
+        links = links.sort_values("src")
+        ids, ends = np.unique(links[["src", "dst"]].to_numpy().T, return_inverse=True)
+        src, dst = ends.reshape(2, -1)
+        firsts = np.searchsorted(src, np.arange(len(ids) + 1))
+        hops, via = np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64)
+        frontier, level = np.unique(src[links.hops.notna()]), int(links.hops.max())
+        while len(frontier):
+            sizes = firsts[frontier + 1] - firsts[frontier]
+            onward = np.arange(sizes.sum()) + np.repeat(
+                firsts[frontier + 1] - sizes.cumsum(), sizes
+            )
+            onward = onward[hops[dst[onward]] == 0]
+            # Links are in the order of their sources, so the first to arrive is from the smallest.
+            frontier, first = np.unique(dst[onward], return_index=True)
+            level += 1
+            hops[frontier], via[frontier] = level, src[onward[first]]
+        return pd.DataFrame({"id": ids, "hops": hops, "via": ids[via]})[hops > 0]
 
     return pockets.groupBy("pocket").applyInPandas(search, "id bigint, hops int, via bigint")
 

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from haunts.learning.factors import best_unvisited
+from haunts.learning.retrieval import best_unvisited
 from haunts.operators import cooccurrence, nearest
 from haunts.operators.components import connected_components
 from haunts.operators.neighbors import both_directions, cluster_pairs, count_cluster_pairs
@@ -17,7 +17,7 @@ from haunts.operators.paths import hop_distances
 from haunts.operators.profiles import preference_profiles
 from haunts.plans import places, places_sql
 from haunts.plans.common_sql import PROFILES, rank, similarities
-from haunts.session import overriding
+from haunts.session import ROWS_PER_TASK_SETTING, overriding
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, frame, write_network
@@ -40,13 +40,12 @@ def brute_force_partners(links, k, normalize, excluded):
         yield from ((*row, position) for position, row in enumerate(rated[:k], start=1))
 
 
-@pytest.mark.parametrize(("normalize", "max_giants"), [(True, 62), (False, 62), (True, 2)])
-def test_top_partners_with_overlapping_giants(spark, monkeypatch, normalize, max_giants):
-    monkeypatch.setattr(cooccurrence, "MAX_GIANTS", max_giants)
+@pytest.mark.parametrize("normalize", [True, False])
+def test_top_partners_with_overlapping_giants(spark, normalize):
     rng = random.Random(3)
     sizes = [110, 70, 40, 20, 9] + [5] * 60 + [2] * 40
     links = [(item, group) for group, n in enumerate(sizes) for item in rng.sample(range(150), n)]
-    # The first items rule out nearly everyone, so their shortlists run dry.
+    # The first items rule out nearly everyone, so they need long lists.
     excluded = {(item, other) for item in range(12) for other in range(150) if rng.random() < 0.9}
     found = cooccurrence.top_partners(
         frame(spark, "item bigint, group_id bigint", links),
@@ -57,6 +56,38 @@ def test_top_partners_with_overlapping_giants(spark, monkeypatch, normalize, max
     assert_rows(found, list(brute_force_partners(links, 3, normalize, excluded)))
 
 
+def test_two_hundred_giants_are_not_paired_up(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    belongs = np.zeros((12_000, 200), np.float32)
+    for group in belongs.T:
+        group[rng.choice(len(group), 180, replace=False)] = 1
+    formed = []
+
+    def counting(join):
+        def counted(*arguments):
+            rows = materialize(join(*arguments))
+            formed.append(rows.count())
+            return rows
+
+        return counted
+
+    for name in ("fanout_join", "pairs_within", "_class_pairs"):
+        monkeypatch.setattr(cooccurrence, name, counting(getattr(cooccurrence, name)))
+    links = frame(spark, "item bigint, group_id bigint", np.argwhere(belongs).tolist())
+    with overriding(spark, {ROWS_PER_TASK_SETTING: 100**2}):
+        found = cooccurrence.top_partners(materialize(links), 3, normalize=False).toPandas()
+    assert sum(formed) < 200 * 180**2 / 10
+
+    expected = []
+    for item, own in enumerate(belongs):
+        shared = belongs[:, own > 0].sum(axis=1)
+        shared[item] = 0
+        partners = np.flatnonzero(shared)
+        best = partners[np.argsort(-shared[partners], kind="stable")[:3]]
+        expected += [[item, partner, shared[partner]] for partner in best]
+    assert found.sort_values(["item", "rank"]).iloc[:, :3].to_numpy().tolist() == expected
+
+
 def test_components_of_a_long_chain_scattered_over_tasks(spark):
     edges = [(step, step + 1) for step in range(400)] + [(-5, -9), (900, 900)]
     scattered = frame(spark, "a bigint, b bigint", edges).repartition(8)
@@ -92,17 +123,15 @@ def test_cluster_pairs_are_counted_once_however_many_clusters_they_share(spark):
     assert count_cluster_pairs(memberships) == cluster_pairs(memberships).count()
 
 
-def test_nearest_users_are_exact_without_slack(spark, messy_town, monkeypatch):
-    monkeypatch.setattr(nearest, "POPULAR_PLACES", 20)
+def test_nearest_users_are_exact_without_slack(spark, messy_town):
     profiles = preference_profiles(Network(spark, messy_town).checkins)
     overlapping = f"""(
         SELECT DISTINCT a.user_id, b.user_id AS neighbor_id
         FROM {PROFILES} a JOIN {PROFILES} b USING (location_id) WHERE a.user_id <> b.user_id)"""
     statement = f"""
-        SELECT user_id, similarity, {rank(score="similarity", tie="neighbor_id")}
+        SELECT user_id, neighbor_id, similarity, {rank(score="similarity", tie="neighbor_id")}
         FROM {similarities(overlapping)} QUALIFY rank <= 3"""
-    found = nearest.nearest_users(profiles, k=3, slack=0.0)
-    assert_matches_sql(found.drop("neighbor_id"), messy_town, statement)
+    assert_matches_sql(nearest.nearest_users(profiles, k=3), messy_town, statement)
 
 
 def test_best_unvisited_equals_the_full_product(spark):
