@@ -1,4 +1,4 @@
-"""Small networks as rows in schema order. Everything in them is made up for the tests."""
+"""Small networks as rows in schema order. They describe no real people or places."""
 
 from __future__ import annotations
 

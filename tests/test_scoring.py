@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -9,12 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from haunts.operators.neighbors import friend_neighbors
 from haunts.operators.profiles import preference_profiles
 from haunts.operators.scoring import cluster_candidates, friend_candidates, score_candidates
+from haunts.operators.similarity import neighbor_similarity
 from haunts.plans.recommendations import recommend_from_clusters, recommend_from_friends
 from haunts.sources.network import Network
 from tests.support import assert_rows, frame, physical_plan
 
+LINKS = "user_id bigint, friend_id bigint"
 # User 4 resembles user 1 by 1/sqrt(10) and their other neighbour by 1/2.
 MASS_OF_FOUR = 1 / math.sqrt(10) + 1 / 2
 VIA_CLOSER = 1 / 2 * 1 / 2 / MASS_OF_FOUR
@@ -77,7 +81,7 @@ def test_five_users_by_clusters(spark, five_users):
     ],
 )
 def test_who_counts(spark, visits, expected):
-    friendships = frame(spark, "user_id bigint, friend_id bigint", [(1, 2), (1, 3), (3, 1), (2, 2)])
+    friendships = frame(spark, LINKS, [(1, 2), (1, 3), (3, 1), (2, 2)])
     assert_rows(friend_candidates(profiles_of(spark, visits), friendships).scores(), expected)
 
 
@@ -115,6 +119,27 @@ def test_one_way_neighbors_and_overlapping_clusters(spark, visits, neighbors, me
     assert_rows(candidates.scores(), list(brute_force_scores(visits, neighbors + peers)))
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(visits=pairs(8, 6, 15), members=st.sets(st.integers(0, 9), min_size=3))
+def test_laws_of_the_formula(spark, visits, members):
+    links = list(itertools.combinations(members, 2))
+    tastes, friendships = profiles_of(spark, visits), frame(spark, LINKS, links)
+    assert tastes.toPandas().groupby("user_id").pref.sum().to_numpy() == pytest.approx(1)
+    compared = neighbor_similarity(tastes, friend_neighbors(friendships)).collect()
+    likeness = {row[:2]: row.similarity for row in compared}
+    assert all(0 <= value == likeness[b, a] <= 1 for (a, b), value in likeness.items())
+
+    ranked = friend_candidates(tastes, friendships).ranked().collect()
+    assert {row[:2] for row in ranked}.isdisjoint(visits)
+    for user in members:
+        assert sum(row.score or 0 for row in ranked if row.user_id == user) <= 1 + 1e-12
+
+    restated = frame(spark, LINKS, 2 * [(b, a) for a, b in links] + [(a, a) for a in members])
+    assert_rows(friend_candidates(profiles_of(spark, 2 * visits), restated).ranked(), ranked)
+    cluster = frame(spark, "user_id bigint, cluster_id bigint", [(user, 1) for user in members])
+    assert_rows(cluster_candidates(tastes, cluster).ranked(), ranked)
+
+
 def test_cluster_top_lists_are_the_head_of_the_full_ranking(spark, messy_town):
     network = Network(spark, messy_town)
     sparse = preference_profiles(network.checkins.where("hour(ts) < 3 AND location_id != 7"))
