@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +54,11 @@ JOB_MODULES = [
 ]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -82,10 +83,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("output_dir")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haunts", description="Run one job of the library.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         manual = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         command.set_defaults(job=job)
@@ -93,9 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run a job. One that stores no tables itself has its result stored under its own name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("haunts").setLevel(logging.INFO)
