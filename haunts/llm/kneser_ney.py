@@ -118,12 +118,12 @@ class LanguageModel:
 class NGrams:
     """How texts become n-grams: one per symbol, with zeros standing before the start of a text.
 
-    With ``once_per_text``, an n-gram is counted by the texts that hold it.
+    With ``min_texts``, an n-gram counts once per text, and not at all if fewer texts hold it.
     """
 
     encode: Encoder
     order: int
-    once_per_text: bool = False
+    min_texts: int = 0
 
     def _distinct(
         self, symbols: np.ndarray, lengths: np.ndarray
@@ -197,6 +197,9 @@ class NGrams:
             return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *columns)
 
         level, entries = self._occurrences(labelled, names).groupBy("label", *names).agg(*sums), []
+        level = level.where(F.col("whole") >= self.min_texts).withColumn(
+            "partial", F.expr(f"IF(partial >= {self.min_texts}, partial, 0)")
+        )
         for dropped in range(self.order):
             used = names[dropped:]
             frequent = level if dropped else level.where(F.col("whole") >= min_count)
@@ -208,7 +211,7 @@ class NGrams:
     def _occurrences(self, labelled: DataFrame, names: list[str]) -> DataFrame:
         def tally(texts: pa.Array, label: int, withheld: bool) -> Iterator[pa.RecordBatch]:
             for ngrams, index, rows in self._distinct(*self.encode(texts)):
-                if self.once_per_text:
+                if self.min_texts:
                     pairs = np.sort(index * len(texts) + rows)
                     index = pairs[arrays.changes(pairs)] // len(texts)
                 counts = np.bincount(index)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import sys
 import unicodedata
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ UNSEEN = 1 / 150_000
 STEADY_LENGTH = 200
 # Calibration adds one imagined text this many nats from the mean, which guards small samples.
 PRIOR_DEVIATION = 0.5
+# It takes a text with this many times the median cross-entropy to be labelled wrongly.
+MISLABELLED = 3
 PREDICTION = (
     "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
 )
@@ -110,11 +113,17 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    labelled: DataFrame, order: int = 4, false_rejection: float = 0.01, max_entries: int = 2_000_000
+    labelled: DataFrame,
+    order: int = 4,
+    false_rejection: float = 0.01,
+    min_texts: int = 0,
+    max_entries: int = 2_000_000,
 ) -> LanguageIdentifier:
     """Learn from all rows of ``labelled`` that have a ``lang`` and a ``text`` with a letter.
 
-    Repeated rows count again. The models together keep at most ``max_entries`` counts.
+    Repeated rows count again. The models together keep at most ``max_entries`` counts. To judge the
+    very texts that were learned from, set ``min_texts`` to 2 or more: an n-gram then needs that
+    many texts, so that a foreign or garbled text cannot vouch for itself.
 
     Rejection is calibrated on a fifth of the texts, scored by models that have not seen them. The
     margin over a language's mean cross-entropy is so many deviations that, by Cantelli's
@@ -130,7 +139,7 @@ def train_language_identifier(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    ngrams, columns = NGrams(characters, order), max(1, len(languages))
+    ngrams, columns = NGrams(characters, order, min_texts), max(1, len(languages))
     counts = ngrams.count(rows.withColumn("label", label), max_entries // columns)
 
     def models(column: str) -> list[LanguageModel]:
@@ -144,13 +153,16 @@ def train_language_identifier(
         .where("lang_pred = lang")
         .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {STEADY_LENGTH})"))
         .where("weight > 0")
-        .groupBy(label)
+        .groupBy(label, F.round("cross_entropy", 1))
         .agg(
             F.count("*"),
             *(F.expr(f"sum(weight * pow(cross_entropy, {power}))") for power in range(3)),
         )
     )
-    for number, texts, weight, total, squares in moments.collect():
+    for number, bins in itertools.groupby(sorted(moments.collect()), lambda row: row[0]):
+        _, levels, *sums = np.array(list(bins)).T
+        median = np.quantile(levels, 0.5, weights=sums[0], method="inverted_cdf")
+        texts, weight, total, squares = np.array(sums) @ (levels <= MISLABELLED * median)
         variance = (squares - total**2 / weight + PRIOR_DEVIATION**2) / texts
         means[number] = total / weight
         margins[number] = np.sqrt(variance * (1 / false_rejection - 1))

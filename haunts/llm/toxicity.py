@@ -116,7 +116,7 @@ def train_toxicity_scorer(
     """
     label = F.expr("int(boolean(toxic)) AS label")
     rows = labelled.select(label, valid_text().alias("text")).dropna()
-    ngrams = NGrams(functools.partial(stems, stem_bytes=stem_bytes), order=2, once_per_text=True)
+    ngrams = NGrams(functools.partial(stems, stem_bytes=stem_bytes), order=2, min_texts=1)
     counts = ngrams.count(rows, max_entries // 2, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:
