@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A document with a null ``lang`` is judged like any
     other, but if no document has a language, none stays.
     """
-    return train_language_identifier(docs).drop_rejected(docs)
+    return train_language_identifier(docs, min_texts=2).drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
