@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from haunts.learning import clusters, embeddings, factors, links, rankers
 from haunts.plans import (
+    erasure,
     estimates,
     evaluation,
     graph,
@@ -43,6 +44,7 @@ JOB_MODULES = [
     social,
     estimates,
     maintenance,
+    erasure,
     ingest,
     live_recommendations,
     activity,

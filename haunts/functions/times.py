@@ -25,3 +25,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(time: str) -> Column:
     return seconds_between(F.expr(_EPOCH), F.col(time))
+
+
+def time_slot(time: str, seconds: int) -> Column:
+    """Numbers periods of this length as ``slot``, so close times are in the same or the next."""
+    length = F.lit(seconds or 1e-6).cast("decimal(15, 6)")
+    return F.floor(epoch_seconds(time) / length).cast("bigint").alias("slot")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.operators import updates
+from haunts.operators.graph import unify_edges
 from haunts.operators.neighbors import friend_neighbors, friend_pairs
+from haunts.operators.ordered import rank_within
 from haunts.operators.profiles import VISIT, identified, visit_counts
 from haunts.operators.scoring import LIST_LENGTH, score_candidates
 from haunts.operators.skew import lookup
@@ -144,3 +146,47 @@ def refresh_recommendations(
     feed = identified(network.checkin_feed).drop("lat", "lon")
     Journal(output, "merged_events").feed(feed, lists, refresh)
     return changes.read()
+
+
+def export_numbered_graph(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export users, places and clusters in one id space without gaps, for graph tools that need it.
+
+    The ends of all edges are numbered from 0 by kind and id in ``vertex_numbers``. Those that the
+    feed adds get the following numbers, so no number ever changes. ``numbered_edges``, which is
+    returned, counts the ``edges`` from each ``src`` to each ``dst``, every event once.
+    """
+    network = Network(spark, input_dir)
+    output = OutputFolder(spark, output_dir)
+    numbers = output.table("vertex_numbers", key=["id", "kind"])
+    numbered = output.table("numbered_edges", key=["dst", "src"])
+    ends = ["src_kind", "src_id", "dst_kind", "dst_id"]
+
+    def extend(edges: DataFrame, entry: int) -> None:
+        counted = materialize(edges.groupBy(*ends).agg(F.expr("count(*) AS edges")))
+        vertices = new = counted.selectExpr(f"stack(2, {', '.join(ends)}) AS (kind, id)").distinct()
+        last = -1
+        if numbers.exists():
+            new = vertices.join(numbers.read(vertices), vertices.columns, "left_anti")
+            last = numbers.read().count() - 1
+        in_order = rank_within(materialize(new.selectExpr("0 AS all", "*")), ["all"], new.columns)
+        numbers.merge(in_order.selectExpr("kind", "id", f"{last}L + rank AS number"), entry)
+
+        known = materialize(numbers.read(vertices))
+        for end in ("src", "dst"):
+            vertex = [f"{end}_kind", f"{end}_id"]
+            counted = counted.join(known.toDF(*vertex, end), vertex)
+        if numbered.exists():
+            counted = counted.unionByName(numbered.read(counted.select(*numbered.key)))
+        totals = counted.groupBy("src", "dst", *ends).agg(F.expr("sum(edges) AS edges"))
+        numbered.merge(totals, entry)
+
+    if not numbered.exists():
+        extend(unify_edges(network.checkins, network.friendships, network.memberships), 0)
+    Journal(output, "merged_events").feed(
+        identified(network.checkin_feed).drop("lat", "lon"),
+        numbered,
+        lambda events, entry: extend(unify_edges(checkins=events), entry),
+    )
+    return numbered.read()

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from haunts.functions.geo import distance_km, valid_position
 from haunts.functions.times import SECONDS_PER_HOUR
+from haunts.operators.medoids import medoids
+from haunts.operators.neighbors import friend_neighbors
 from haunts.operators.ordered import top_k
 from haunts.operators.places import place_similarities
-from haunts.operators.profiles import visited_places
-from haunts.operators.propagation import mutual_authority
+from haunts.operators.profiles import VISIT, visit_counts, visited_places
+from haunts.operators.propagation import core_numbers, mutual_authority
 from haunts.operators.sequences import consecutive_checkins
 from haunts.operators.similarity import count_shared
 from haunts.operators.spatial import close_pairs, density_clusters
@@ -119,3 +121,32 @@ def place_hotspots(
     """
     districts = density_clusters(Network(spark, input_dir).locations, radius_m / 1000, min_places)
     return districts.withColumnRenamed("cluster_id", "hotspot_id")
+
+
+def infer_homes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Infer the place that each user lives around, and how far their life spreads from it.
+
+    A user's ``points`` are their check-ins at declared places with a valid position or, without
+    any, the homes that their friends have from check-ins; ``source`` says which. The home is the
+    point with the least mean distance to all, and ``radius_km`` their root mean square distance.
+    """
+    network = Network(spark, input_dir)
+    visits = visit_counts(network.checkins).withColumnRenamed("visits", "points")
+    own = materialize(
+        medoids(visits.join(network.locations.where(valid_position()), "location_id"))
+    )
+    homeless = friend_neighbors(network.friendships).join(own, "user_id", "left_anti")
+    lent = homeless.join(own.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+    borrowed = medoids(lent.groupBy(*VISIT, "lat", "lon").agg(F.expr("count(*) AS points")))
+    homes = own.withColumn("source", F.lit("checkins")).union(borrowed.selectExpr("*", "'friends'"))
+    return homes.select(*VISIT, "source", "points", "radius_km")
+
+
+def visit_cores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find how deep in the dense part of the visit graph each user and place lies.
+
+    A user and a place are linked if the user has checked in there. ``core`` is the greatest k for
+    which the vertex is in a set whose members all have k ``links`` within it. Filtering on it gives
+    the users and places with enough history to be compared.
+    """
+    return core_numbers(materialize(visited_places(Network(spark, input_dir).checkins)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from haunts.functions.geo import distance_km, valid_position
 from haunts.functions.ordering import best_first
 from haunts.operators.graph import CLUSTER, LOCATION, USER, preview
+from haunts.operators.matching import allocate
 from haunts.operators.nearest import nearest_users
 from haunts.operators.neighbors import friend_counts, friend_neighbors, neighbor_profiles
 from haunts.operators.ordered import top_k
@@ -184,6 +185,18 @@ def place_audience(spark: SparkSession, input_dir: str, *, k: int = 100) -> Data
     return likeliest.join(audiences, "location_id")
 
 
+def allocate_invitations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, per_place: int = 3
+) -> DataFrame:
+    """Write the table ``invitations``: at most one for each user and ``per_place`` for each place.
+
+    Friend recommendations with a score above 0 are granted best first, then by user and place.
+    ``rank`` tells which of the user's recommendations it is.
+    """
+    ranked = rank_recommendations(_from_friends(Network(spark, input_dir)).positive_scores())
+    return OutputFolder(spark, output_dir).table("invitations").write(allocate(ranked, per_place))
+
+
 def recommend_cold_start(spark: SparkSession, input_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Recommend ``k`` places to declared users without check-ins, who have no taste to compare.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.components import connected_components
 from haunts.operators.cooccurrence import top_partners
+from haunts.operators.encounters import repeated_encounters
 from haunts.operators.neighbors import friend_counts, friend_neighbors, friend_pairs
 from haunts.operators.paths import hop_distances, triangle_counts
 from haunts.operators.profiles import preference_profiles
@@ -103,3 +104,16 @@ def friend_triangles(spark: SparkSession, input_dir: str) -> DataFrame:
         .fillna(0)
         .withColumn("clustering", F.expr("try_divide(triangles, friends * (friends - 1D) / 2)"))
     )
+
+
+def find_companions(spark: SparkSession, input_dir: str, *, within_minutes: int = 60) -> DataFrame:
+    """Find ties that the friendship graph may lack: users who met at two or more ``places``.
+
+    A meeting is two check-ins at one place at most ``within_minutes`` apart, dated by the earlier.
+    ``days`` counts the dates of all of a pair's meetings, and ``linked`` tells if they are friends.
+    """
+    network = Network(spark, input_dir)
+    links = friend_pairs(network.friendships).selectExpr("*", "true")
+    pair = ["user_id", "other_id"]
+    met = repeated_encounters(network.checkins, 60 * within_minutes)
+    return met.join(links.toDF(*pair, "linked"), pair, "left").fillna(False, ["linked"])

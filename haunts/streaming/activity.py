@@ -7,11 +7,11 @@ order the feed is delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haunts.functions.times import SECONDS_PER_HOUR, epoch_seconds
+from haunts.functions.times import SECONDS_PER_HOUR, time_slot
 from haunts.operators.neighbors import friend_neighbors, toward_better_connected
 from haunts.operators.ordered import top_k
 from haunts.operators.profiles import VISIT, timed
@@ -30,12 +30,6 @@ def _timely(events: DataFrame) -> DataFrame:
     return timed(events).where(near_arrival).select("event_id", *VISIT, "ts", "received_at")
 
 
-def _slot(seconds: int) -> Column:
-    """Numbers the periods of this length, so that close visits are in the same or the next one."""
-    length = F.lit(seconds or 1e-6).cast("decimal(15, 6)")
-    return F.floor(epoch_seconds("ts") / length).cast("bigint").alias("slot")
-
-
 def track_trends(
     events: DataFrame, output: OutputFolder, length: str, slide: str, k: int
 ) -> DataStreamWriter:
@@ -126,7 +120,7 @@ def track_outings(events: DataFrame, output: OutputFolder, max_gap_hours: int) -
     gap = f"INTERVAL {max_gap_hours} HOURS"
 
     def regroup(rows: DataFrame, batch: int) -> None:
-        periods = rows.groupBy("user_id", _slot(max_gap_hours * SECONDS_PER_HOUR)).agg(
+        periods = rows.groupBy("user_id", time_slot("ts", max_gap_hours * SECONDS_PER_HOUR)).agg(
             F.expr("min(ts) AS start_ts"),
             F.expr("max(ts) AS end_ts"),
             F.expr("collect_list(struct(ts, event_id, location_id)) AS stops"),
@@ -182,7 +176,7 @@ def spot_meetups(
     presence, meetups = output.table("presence", key=[*spot, "event_id"]), output.table("meetups")
 
     def match(fresh: DataFrame, entry: int) -> None:
-        visits = fresh.select("event_id", *VISIT, "ts", _slot(60 * within_minutes))
+        visits = fresh.select("event_id", *VISIT, "ts", time_slot("ts", 60 * within_minutes))
         hosts = materialize(links.read(visits.select("user_id"))).toDF("user_id", "host_id")
         own = visits.withColumn("host_id", F.col("user_id"))
         filed = materialize(own.unionByName(fanout_join(visits, hosts, ["user_id"])))
