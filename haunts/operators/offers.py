@@ -23,7 +23,7 @@ PACK = ["location_ids", "prefs", "entries"]
 
 
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store the ``(location_id, pref)`` rows of each key as packs with their number of ``entries``.
+    """Store each key's distinct ``(location_id, pref)`` as packs with their number of ``entries``.
 
     A key with many places gets several packs, so no row grows with the data. The places of a hot
     key are salted before they are gathered.
@@ -37,7 +37,7 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts = f"sequence(1, size(places), {PLACES_PER_PACK})"
     cut = f"transform({starts}, at -> slice(places, at, {PLACES_PER_PACK}))"
     return materialize(
-        groups.agg(F.expr("collect_list(struct(location_id, pref)) AS places"))
+        groups.agg(F.expr("collect_set(struct(location_id, pref)) AS places"))
         .selectExpr(*keys, f"explode({cut}) AS places")
         .selectExpr(
             *keys,

@@ -27,12 +27,14 @@ from haunts.operators.similarity import (
     overlapping_peers,
     similarity_mass,
 )
-from haunts.operators.skew import fanout_join, lookup, measure_load
+from haunts.operators.skew import fanout_join, lookup, measure_loads
 from haunts.session import concurrently
 from haunts.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
+_GIVER = ["giver_id", "depth"]
+
 
 def _best_places_first() -> list[Column]:
     return best_first("score", "location_id")
@@ -114,46 +116,51 @@ class Candidates:
 
     def _totals(self, k: int | None = None) -> Totals:
         """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
-        loads = self.packs.select("user_id", "entries").union(
-            self.contributors.select("user_id", "neighbor_places")
-        )
-        pooled = None if self.member_tastes is None else self._cluster_offers(k)
-        if pooled is not None:
-            loads = loads.union(pooled.select("user_id", "entries"))
-        sizes = loads.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
-        offers, load = concurrently(
-            sizes.sparkSession, self._neighbor_offers, lambda: measure_load(sizes)
+        # A giver is a neighbour, at depth -1, or a cluster.
+        given = self.packs.selectExpr("user_id AS giver_id", "-1L AS depth", "part", *PACK)
+        takers = self.contributors.selectExpr(
+            "user_id", "neighbor_id AS giver_id", "-1L AS depth", "similarity", "neighbor_places"
         )
-        return total_offers(offers if pooled is None else offers.union(pooled), self.packs, load)
+        if self.member_tastes is not None:
+            pooled, members = self._cluster_packs(k)
+            given, takers = given.union(pooled), takers.union(members)
 
-    def _neighbor_offers(self) -> DataFrame:
-        """Each contributor's packs for the user, with the similarity shared out as their mass."""
-        given = self.packs.withColumnRenamed("user_id", "neighbor_id")
-        return fanout_join(self.contributors, given, ["neighbor_id"], "entries").selectExpr(
+        received = self.packs.select("user_id", "entries").union(
+            takers.select("user_id", "neighbor_places")
+        )
+        per_giver, per_user = measure_loads(
+            takers.groupBy(*_GIVER).agg(F.expr("sum(neighbor_places) AS rows")),
+            received.groupBy("user_id").agg(F.expr("sum(entries) AS rows")),
+        )
+        offers = fanout_join(takers, given, _GIVER, "entries", per_giver).selectExpr(
             "user_id",
             *PACK,
             "similarity AS weight",
             "similarity * (entries / neighbor_places) AS mass",
         )
+        return total_offers(offers, self.packs, per_user)
 
-    def _cluster_offers(self, k: int | None) -> DataFrame:
-        """Packs of their clusters' places for each member, so that those that score 0 are listed.
+    def _cluster_packs(self, k: int | None) -> tuple[DataFrame, DataFrame]:
+        """Packs of each cluster's places, and its members as if it were a neighbour 0 like them.
 
-        Such places rank by id. So a top ``k`` needs only the cluster's first ``k`` places plus as
-        many as the member has visited, a depth that is rounded up so that members share packs.
+        That lists the places that score 0, which rank by id. So a top ``k`` needs only the
+        cluster's first ``k`` places plus as many as the member has visited, a ``depth`` that is
+        rounded up so that members share packs.
         """
-        tastes = self.member_tastes
-        members = materialize(tastes.select("cluster_id", "user_id", "places").distinct())
-        places = tastes.selectExpr("cluster_id", "location_id", "0D AS pref").distinct()
-        keys = ["cluster_id"]
-        if k is not None:
-            members = members.withColumn("depth", F.expr(f"pow(2, ceil(log2({k} + places)))"))
-            by_id = rank_within(materialize(places), keys, ["location_id"])
-            keys = ["cluster_id", "depth"]
-            depths = members.select(*keys).distinct()
-            places = lookup(by_id, depths, "cluster_id").where("rank <= depth")
-        offered = fanout_join(members, pack(places, keys), keys, "entries")
-        return offered.selectExpr("user_id", *PACK, "0D AS weight", "0D AS mass")
+        tastes = self.member_tastes.withColumnRenamed("cluster_id", "giver_id")
+        depth = "0L" if k is None else f"bigint(pow(2, ceil(log2({k} + places))))"
+        members = tastes.selectExpr("user_id", "giver_id", f"{depth} AS depth").distinct()
+        places = tastes.selectExpr("giver_id", "location_id", "0D AS pref")
+        if k is None:
+            places = places.selectExpr("*", "0L AS depth")
+        else:
+            by_id = rank_within(materialize(places.distinct()), ["giver_id"], ["location_id"])
+            depths = members.select(*_GIVER).distinct()
+            places = lookup(by_id, depths, "giver_id").where("rank <= depth")
+        pooled = pack(places, _GIVER)
+        sizes = pooled.groupBy(*_GIVER).agg(F.expr("sum(entries) AS entries"))
+        members = lookup(members, sizes, _GIVER)
+        return pooled, materialize(members.selectExpr("user_id", *_GIVER, "0D AS alike", "entries"))
 
 
 def contributors(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:

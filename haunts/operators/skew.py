@@ -5,6 +5,7 @@ No row is ever dropped or sampled: a hot key is only spread over more tasks.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -45,10 +46,21 @@ class Load:
 
 def measure_load(sizes: DataFrame) -> Load:
     """The load of a stage that handles the given number of ``rows`` for each key."""
-    spark = sizes.sparkSession
-    total, largest = sizes.selectExpr("coalesce(sum(rows), 0)", "coalesce(max(rows), 0)").first()
-    hot = hot_keys(sizes) if largest > rows_per_task(spark) else None
-    return Load(total, task_count(spark, total), hot)
+    return measure_loads(sizes)[0]
+
+
+def measure_loads(*stages: DataFrame) -> list[Load]:
+    """``measure_load`` for several stages, in one query."""
+    spark = stages[0].sparkSession
+    labelled = (sizes.selectExpr(f"{at} AS stage", "rows") for at, sizes in enumerate(stages))
+    summary = functools.reduce(DataFrame.union, labelled).groupBy("stage")
+    measured = {at: rest for at, *rest in summary.agg(F.sum("rows"), F.max("rows")).collect()}
+    loads = []
+    for at, sizes in enumerate(stages):
+        total, largest = measured.get(at, (0, 0))
+        hot = hot_keys(sizes) if largest > rows_per_task(spark) else None
+        loads.append(Load(total, task_count(spark, total), hot))
+    return loads
 
 
 def salt(columns: Sequence[str], ways: str) -> Column:
@@ -88,17 +100,23 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_weight: str = "1"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    right_weight: str = "1",
+    load: Load | None = None,
 ) -> DataFrame:
     """Inner many-to-many join whose tasks are balanced by output rather than by input.
 
     Adaptive execution sees only input bytes, so it misses a key whose few thousand rows on each
     side multiply to millions. Here the product of such a key is cut into a grid of tiles, to
     which rows are assigned by their ``bigint`` columns. ``right_weight`` says how many rows a right
-    row counts as. Both inputs are read more than once and should be cheap to compute.
+    row counts as. Both inputs are read more than once and should be cheap to compute. A caller who
+    knows the ``load`` of the output spares them that, unless it has hot keys.
     """
     keys = list(keys)
-    load = measure_load(_product_sizes(left, right, keys, right_weight))
+    if load is None or load.hot is not None:
+        load = measure_load(_product_sizes(left, right, keys, right_weight))
     if load.hot is None:
         return _join_in_tasks(left, right, keys, load.tasks)
 
