@@ -1,9 +1,9 @@
 """Group documents into classes of near copies, by ProbMinHash, banding and exact verification.
 
 Texts whose signatures agree in a whole band share a bucket. A bucket never turns into all its
-pairs. Some members act as pivots: each is compared with the members that are not yet in its class,
-and then leaves the bucket. That goes on until no bucket could join two classes, so the result is
-the same as if every pair in every bucket had been verified.
+pairs. Its members are first verified against one pivot, which settles most buckets. Where members
+of several classes remain, exact bounds rule out nearly all pairs between them, and the others are
+verified too. So no link is lost that verifying every pair in every bucket would have found.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.llm import arrays
@@ -24,8 +24,10 @@ from haunts.operators.components import connected_components
 from haunts.operators.skew import fanout_join, lookup, restrict
 from haunts.sources.scratch import materialize
 
-# Round n after the first compares about this number to the power n of pairs per member.
-PIVOT_GROWTH = 32
+# Pass n over the undecided texts forms about this number to the power n of pairs for each entry.
+PAIR_GROWTH = 8
+# Of a text's ``total`` weight, from some shingle on: the number of shingles and their weight.
+REMAINDER = ["shingles", "weight", "total"]
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 ROUNDING = 1e-9
 
@@ -119,28 +121,12 @@ class NearDuplicates:
         pivots = lookup(members, popularity, "node").groupBy("bucket")
         pivots = pivots.agg(F.expr("max_by(node, struct(met, node)) AS pivot"))
         members = materialize(lookup(members, pivots, "bucket").where("node != pivot"))
-        links = self._verify(members, texts)
-        labels = _label(links)
+        labels = _label(self._verify(members, texts))
 
-        members = _undecided(members.select("bucket", "node"), labels)
-        if not members.isEmpty():
-            members = self._within_reach(members, texts)
-        for turn in itertools.count(1):
-            if members.isEmpty() or (members := _undecided(members, labels)).isEmpty():
-                return labels
-            # Of two texts that are alike enough, one has at most half the slack.
-            eligible = F.col("odds") <= self._slack() / 2
-            lot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2**53)) / 2**53
-            is_pivot = eligible & (lot * F.col("rivals") < float(PIVOT_GROWTH**turn))
-            found = self._verify(self._pairs(members, members.where(is_pivot)), texts)
-            if not found.isEmpty():
-                labels = _label(labels.union(found))
-            members = members.where(~is_pivot)
-            if members.where(eligible).isEmpty():
-                return labels
-
-    def _slack(self) -> float:
-        return 1 / self.threshold - 1 + 10 * ROUNDING
+        classed = _with_class(members, labels)
+        undecided = restrict(classed, _contested(classed, "bucket").select("bucket"))
+        undecided = texts.join(undecided.select("node", "class").distinct(), "node")
+        return self._link_undecided(self._rare_shingles(undecided), labels, texts)
 
     def _buckets(self) -> Column:
         def band_hashes(texts: pa.Array) -> pa.Array:
@@ -180,12 +166,11 @@ class NearDuplicates:
         alike = similarity("text", "pivot_text") >= self.threshold - ROUNDING
         return materialize(with_texts.where(alike).select("node", "pivot"))
 
-    def _within_reach(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that could still link to another class, with their ``odds``.
+    def _rare_shingles(self, texts: DataFrame) -> DataFrame:
+        """An entry for each ``shingle`` that could be the rarest one a text shares with a partner.
 
-        The odds are the weight of a text's shingles that no other undecided class has, over that of
-        the rest. Two texts are at most ``1 / (1 + odds + other odds)`` alike. This empties the
-        large buckets of texts that share only boilerplate, without comparing them.
+        Only shingles that occur in several classes can be shared with another class. The similarity
+        is at most the share of a text's weight that remains from the rarest shared one on.
         """
 
         def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,32 +182,65 @@ class NearDuplicates:
                             "node": batch["node"][part].take(shingles.rows),
                             "class": batch["class"][part].take(shingles.rows),
                             "shingle": shingles.hashes.view(np.int64),
-                            "share": shingles.counts / shingles.totals()[shingles.rows],
+                            "count": shingles.counts,
+                            "total": shingles.totals()[shingles.rows].astype(np.int64),
                         }
                     )
 
-        classed = texts.join(members.select("node", "class").distinct(), "node")
-        schema = "node bigint, class bigint, shingle bigint, share double"
-        shingles = materialize(classed.mapInArrow(unroll, schema))
-        spread = shingles.groupBy("shingle").agg(F.expr("min(class) < max(class) AS common"))
-        odds = (
-            lookup(shingles, spread.where("common"), "shingle", "left_semi")
-            .groupBy("node")
-            .agg(F.expr("1 / sum(share) - 1 AS odds"))
-        )
-        return materialize(lookup(members, odds.where(F.col("odds") <= self._slack()), "node"))
-
-    def _pairs(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Each pivot with the members of the other classes in its buckets that it could link to."""
-        pivots = pivots.selectExpr("bucket", "node AS pivot", "class AS own", "odds AS own_odds")
-        classes = materialize(members.groupBy("bucket", "class").agg(F.min("odds").alias("odds")))
-        reachable = F.col("odds") + F.col("own_odds") <= self._slack()
-        targets = fanout_join(pivots, classes, ["bucket"]).where("class != own").where(reachable)
-        pairs = fanout_join(materialize(targets.drop("odds")), members, ["bucket", "class"])
-        return pairs.where(reachable).selectExpr(
-            "greatest(node, pivot) AS node", "least(node, pivot) AS pivot"
+        schema = "node bigint, class bigint, shingle bigint, count bigint, total bigint"
+        shingles = materialize(texts.mapInArrow(unroll, schema))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        return materialize(
+            lookup(shingles, _contested(shingles, "shingle"), "shingle")
+            .withColumn("shingles", F.count("*").over(commonest_first))
+            .withColumn("weight", F.sum("count").over(commonest_first))
+            .where(F.col("weight") >= (self.threshold - ROUNDING) * F.col("total"))
+            .select("shingle", "node", *REMAINDER)
         )
 
+    def _link_undecided(self, entries: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+        """Extend ``labels`` by all links between texts that have an entry for the same shingle.
+
+        At each shingle, the texts outside its largest class look for partners, first among the
+        distinct remainders and then among the other classes that have those. If that would give
+        many pairs, a share of them goes first, and the classes they join need no more comparing.
+        """
+        kind = ["shingle", *REMAINDER]
+        for turn in itertools.count(1):
+            entries = materialize(_with_class(entries, labels))
+            largest = entries.groupBy("shingle", "class").count().groupBy("shingle")
+            largest = largest.agg(F.expr("max_by(class, struct(count, class)) AS largest"))
+            outsiders = lookup(entries, largest, "shingle").where("class != largest")
+            own = [f"{name} AS own_{name}" for name in ["class", *REMAINDER]]
+            outsiders = materialize(outsiders.selectExpr("shingle", "node AS pivot", *own))
+            targets = fanout_join(outsiders, entries.groupBy(*kind).count(), ["shingle"])
+            targets = materialize(targets.where(self._within_reach()))
+            if not (pairs := targets.agg(F.sum("count")).first()[0]):
+                return labels
+
+            share = PAIR_GROWTH**turn * entries.count() / pairs
+            is_due = F.pmod(F.xxhash64("pivot", F.lit(turn)), F.lit(2**53)) < share * 2**53
+            classes = entries.select(*kind, "class").distinct()
+            rivals = lookup(targets.where(is_due), classes, kind).where("class != own_class")
+            met = fanout_join(materialize(rivals), entries, [*kind, "class"])
+            if not (found := self._verify(met, texts)).isEmpty():
+                labels = _label(labels.union(found))
+            if share >= 1:
+                return labels
+            done = outsiders.where(is_due).selectExpr("shingle", "pivot AS node")
+            entries = entries.join(done, ["shingle", "node"], "left_anti")
+
+    def _within_reach(self) -> Column:
+        """Whether two texts could be alike enough if they shared all they can of their remainders.
+
+        If they share the parts ``a`` and ``b`` of their weights, their similarity is at most
+        ``1 / (1 / a + 1 / b - 1)``. Each shingle that one has more than the other is not shared.
+        """
+        inverse = """
+            total / (weight - greatest(shingles - own_shingles, 0))
+            + own_total / (own_weight - greatest(own_shingles - shingles, 0)) - 1"""
+        return F.expr(inverse) * (self.threshold - ROUNDING) <= 1
+
 
 def _label(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).selectExpr("id AS node", "component AS class"))
@@ -233,17 +251,7 @@ def _with_class(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("class", F.coalesce("class", "node"))
 
 
-def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several classes; ``rivals`` is the bucket's pairs per member."""
-    classed = _with_class(members.drop("rivals"), labels)
-    mixed = (
-        classed.groupBy("bucket", "class")
-        .agg(F.expr("double(count(*)) AS size"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("classes"),
-            F.expr("(sum(size) - sum(size * size) / sum(size)) / 2 AS rivals"),
-        )
-        .where("classes > 1")
-    )
-    return materialize(lookup(classed, mixed.drop("classes"), "bucket"))
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in several classes, with their number of ``holders``."""
+    spread = [F.expr("count(*) AS holders"), F.expr("min(class) < max(class) AS contested")]
+    return rows.groupBy(key).agg(*spread).where("contested").drop("contested")

@@ -86,23 +86,41 @@ def test_classes_equal_those_of_all_pairs(spark):
     )
 
 
-def test_large_groups_and_boilerplate_are_not_compared_in_all_pairs(spark, monkeypatch):
-    chance = random.Random(3)
-    original, boilerplate = words(chance, 150), words(chance, 60)
-    texts = [edited(chance, original, 1) for _ in range(600)]
-    texts += [boilerplate + words(chance, 25) for _ in range(600)]
-    compared, verify = [], NearDuplicates._verify
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each call for verification."""
+    counts, verify = [], NearDuplicates._verify
 
     def counting(self, pairs, texts):
-        compared.append(pairs.select("node", "pivot").distinct().count())
+        counts.append(pairs.select("node", "pivot").distinct().count())
         return verify(self, pairs, texts)
 
     monkeypatch.setattr(NearDuplicates, "_verify", counting)
+    return counts
+
+
+def test_groups_their_outliers_and_boilerplate_are_not_compared_in_all_pairs(spark, compared):
+    chance = random.Random(3)
+    original, boilerplate = words(chance, 150), words(chance, 60)
+    texts = [edited(chance, original, 1) for _ in range(600)]
+    texts += [original[:20] + words(chance, 16, "east") + original[36:] for _ in range(200)]
+    texts += [boilerplate + words(chance, 25) for _ in range(400)]
     classes = NearDuplicates().classes(table(spark, TEXTS, enumerate(map(" ".join, texts))))
     assert_rows(classes.groupBy("class_size").count(), [(600, 600), (1, 600)])
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_large_group_that_no_pivot_joined_is_linked_in_passes(spark, compared):
+    chance, operator = random.Random(5), NearDuplicates()
+    original = words(chance, 150)
+    copies = enumerate(" ".join(edited(chance, original, 1)) for _ in range(300))
+    texts = table(spark, "node bigint, text string", copies)
+    entries = operator._rare_shingles(texts.withColumn("class", texts.node))
+    labels = operator._link_undecided(entries, table(spark, "node bigint, class bigint", []), texts)
+    assert_rows(labels.groupBy("class").count().select("count"), [(300,)])
+    assert sum(compared) < 25 * 300
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     long = prose(random.Random(4), 200_000)
     kept = [(1, "Two words"), (3, ""), (5, None), (6, None), (7, "?!"), (8, "..."), (9, long)]
