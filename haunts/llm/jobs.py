@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ URL_RULES = {
     "net/es/": urls.BLOCK,
     "net/fr/": urls.BLOCK,
 }
+# Words in the host names of gambling, pharmacy, adult, lending and advertising spam.
+SPAM_WORDS = tuple("casino poker bet bets pills viagra porn xxx payday loans ads adserver".split())
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 # Up to this many labels are broadcast, which spares the texts a shuffle; more are joined as usual.
 MAX_BROADCAST_LABELS = 2_000_000
@@ -46,15 +49,18 @@ def repeating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", (number - 1) % cycle + 1)
 
 
-def judge_page_urls(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Allow or block the URL of every page.
+def judge_page_urls(
+    spark: SparkSession, corpus_dir: str, spam_words: Sequence[str] = SPAM_WORDS
+) -> DataFrame:
+    """Allow or block the URL of every page, by ``URL_RULES`` or else by boosted trees.
 
-    The URLs that ``URL_RULES`` decide are the labelled examples from which boosted trees learn to
-    decide the others.
+    To train the trees, a URL is labelled as blocked if its host has one of the ``spam_words``. They
+    never see words, so they also block hosts that merely look like those.
     """
     pages = read_table(spark, corpus_dir, "pages").select("page_id", "url")
-    ruled = urls.apply_rules(pages, URL_RULES)
-    classifier = urls.train_url_classifier(ruled.withColumn("blocked", ruled.verdict == urls.BLOCK))
+    listed = F.lit(list(spam_words)).cast("array<string>")
+    is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), listed)
+    classifier = urls.train_url_classifier(urls.split_urls(pages).withColumn("blocked", is_spam))
     judged = urls.filter_urls(pages, URL_RULES, classifier)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

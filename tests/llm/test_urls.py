@@ -74,6 +74,8 @@ def test_without_examples_only_rules_block(spark):
     assert urls.filter_urls(nothing, URL_RULES, classifier).isEmpty()
 
 
-def test_every_sample_page_is_judged(spark):
+def test_the_trees_tell_the_spam_hosts_of_the_sample_from_the_others(spark):
     judged = judge_page_urls(spark, sample_dir("sf0.01")).toPandas()
     assert judged.page_id.is_unique and set(judged.verdict) == {"allow", "block"}
+    is_spam = judged.host.str.contains("casino|bets|pills|ads-")
+    assert is_spam.any() and (is_spam == (judged.block_score >= 0.5)).all()
