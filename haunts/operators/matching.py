@@ -28,13 +28,14 @@ def allocate(ranked: DataFrame, room: int) -> DataFrame:
         contenders = materialize(held.union(applying.drop("rank")))
         last_admitted = top_k(contenders, ["location_id"], ["claim"], room).where(f"rank = {room}")
         bars = materialize(last_admitted.selectExpr("location_id", "claim AS bar"))
-
-        def judged(rows: DataFrame, condition: str, bars: DataFrame = bars) -> DataFrame:
-            return lookup(rows, bars, "location_id", "left").where(condition).select(*rows.columns)
-
-        held = judged(contenders, "bar IS NULL OR claim <= bar")
-        turned_away = materialize(judged(contenders, "claim > bar").select("user_id"))
+        held = _against(contenders, bars, "bar IS NULL OR claim <= bar")
+        turned_away = materialize(_against(contenders, bars, "claim > bar").select("user_id"))
         if turned_away.isEmpty():
             return held.drop("claim")
         theirs = claims.join(turned_away, "user_id", "left_semi").select(*claims.columns)
-        open_to_them = judged(theirs, "bar IS NULL OR claim < bar")
+        open_to_them = _against(theirs, bars, "bar IS NULL OR claim < bar")
+
+
+def _against(claims: DataFrame, bars: DataFrame, condition: str) -> DataFrame:
+    """The claims that meet a condition on ``bar``, the worst claim that a full place holds."""
+    return lookup(claims, bars, "location_id", "left").where(condition).select(*claims.columns)

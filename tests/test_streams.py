@@ -97,17 +97,18 @@ def test_a_batch_of_one_user_opens_few_buckets(spark, tmp_path, monkeypatch, job
         "friendships": [(user, user + 1) for user in users],
     }
     output = tmp_path / "output"
-    job(spark, write_network(tmp_path / "start", **tables), str(output))
+    options = {"batches": 1} if job in STREAMS else {}
+    job(spark, write_network(tmp_path / "start", **tables), str(output), **options)
     stored = {str(folder) for folder in output.rglob(f"{BUCKET}=*")}
     reads, load = [], DataFrameReader.load
 
-    def recording(reader, folders, *arguments, **options):
+    def recording(reader, folders, *arguments, **keywords):
         reads.append(stored.intersection(folders))
-        return load(reader, folders, *arguments, **options)
+        return load(reader, folders, *arguments, **keywords)
 
     monkeypatch.setattr(DataFrameReader, "load", recording)
     later = write_network(tmp_path / "later", **tables, checkin_feed=[event(1, 50, 53, hour(0))])
-    job(spark, later, str(output))
+    job(spark, later, str(output), **options)
     # The last table that is opened is the result, which is read whole.
     opened = set().union(*reads[:-1])
     assert 0 < len(opened) <= len(stored) / 8
