@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.neighbors import PAIR, cluster_members, cluster_neighbors
+from haunts.operators.neighbors import PAIR, cluster_members
 from haunts.operators.profiles import VISIT, profile_norms
 from haunts.operators.skew import group_sizes, lookup, pairs_within
 from haunts.sources.scratch import materialize
@@ -134,29 +134,37 @@ def overlapping_peers(tastes: DataFrame) -> DataFrame:
     Members meet on the cluster and the place together, so the many pairs whose similarity is 0 are
     never formed.
     """
-    mine = tastes.selectExpr("cluster_id", *VISIT, "weight", "places AS first_size")
+    return _compare_members(tastes, ["cluster_id", "location_id"])
+
+
+def peer_similarity(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``neighbor_similarity`` for all fellow members, without unrolling a profile for each pair.
+
+    Members meet at the places that they share, and once more at a blank place without a weight.
+    """
+    tastes = member_tastes(profiles, memberships)
+    blanks = tastes.withColumns({"location_id": F.lit(0), "weight": F.lit(None)}).distinct()
+    padded = tastes.union(blanks).withColumn("blank", F.isnull("weight"))
+    return _compare_members(padded, ["cluster_id", "location_id", "blank"])
+
+
+def _compare_members(tastes: DataFrame, keys: list[str]) -> DataFrame:
+    mine = tastes.selectExpr(*keys, "user_id", "weight", "places AS first_size")
     theirs = {"user_id": "neighbor_id", "weight": "match", "first_size": "second_size"}
     sized_pair = [*PAIR, "first_size", "second_size"]
     compared = (
-        pairs_within(mine, ["cluster_id", "location_id"], theirs)
+        pairs_within(mine, keys, theirs)
         .groupBy(*sized_pair, "cluster_id")
-        .agg(F.expr("count(*) AS shared"), F.expr("least(sum(weight * match), 1) AS similarity"))
+        .agg(
+            F.expr("count(weight) AS shared"),
+            F.expr("least(zeroifnull(sum(weight * match)), 1) AS similarity"),
+        )
         .groupBy(*sized_pair)
         .agg(F.expr("max(shared) AS shared"), F.expr("max(similarity) AS similarity"))
     )
     return _directed(compared)
 
 
-def peer_similarity(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
-    """``similarity`` and ``contributes`` for all fellow members who both have a profile.
-
-    Only those who share a place are compared. The others are 0 alike, and all their places are new.
-    """
-    tastes = member_tastes(profiles, memberships)
-    peers = cluster_neighbors(tastes).join(overlapping_peers(tastes), PAIR, "left")
-    return peers.drop("neighbor_places").fillna({"similarity": 0.0, "contributes": True})
-
-
 def _directed(compared: DataFrame, forward: str = "true", backward: str = "true") -> DataFrame:
     """Turn compared pairs into one row for each direction whose condition holds."""
     return (

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haunts.operators import neighbors, profiles, similarity
 from haunts.operators.graph import union_all
+from haunts.session import concurrently
 from haunts.sources.network import Network
+from haunts.sources.scratch import materialize
 from haunts.sources.tables import OutputFolder
 
 
@@ -75,12 +77,14 @@ def neighbor_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
     network = Network(spark, input_dir)
     tastes = profiles.preference_profiles(network.checkins)
     friends = neighbors.friend_neighbors(network.friendships)
-    flows = {
-        "friends": similarity.neighbor_similarity(tastes, friends).drop("neighbor_places"),
-        "clusters": similarity.peer_similarity(tastes, network.memberships),
-    }
+    between_friends, between_peers = concurrently(
+        spark,
+        lambda: materialize(similarity.neighbor_similarity(tastes, friends)),
+        lambda: similarity.peer_similarity(tastes, network.memberships),
+    )
+    flows = {"friends": between_friends, "clusters": between_peers}
     labelled = [pairs.selectExpr(f"'{flow}' AS flow", "*") for flow, pairs in flows.items()]
-    return union_all(labelled)
+    return union_all(labelled).drop("neighbor_places")
 
 
 def similarity_mass(spark: SparkSession, input_dir: str) -> DataFrame:
