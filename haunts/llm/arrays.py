@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
-CHUNK_ROWS = 1 << 10
+CHUNK_BYTES = 1 << 19
+CHUNK_ROWS = 1 << 9
 SPACE = 0x20
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -84,7 +84,7 @@ def chunk_slices(*columns: pa.Array) -> Iterator[slice]:
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in runs of at most ``CHUNK_ROWS`` rows and, but for one long text, of a MiB."""
+    """``texts`` in runs of at most ``CHUNK_ROWS`` and, but for one long text, ``CHUNK_BYTES``."""
     return (texts[part] for part in chunk_slices(texts))
 
 

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from haunts.session import overriding
 from haunts.sources.scratch import fresh_folder, scratch_scope
 
-# Frees a query's shuffle files when it ends, instead of at some later garbage collection.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FRUGAL_SETTINGS = {
+    # Free a query's shuffle files when it ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and free the scratch tables and shuffles that led to it."""
     path = fresh_folder(spark, "step")
-    with scratch_scope(spark), overriding(spark, RELEASE_SHUFFLES):
+    with scratch_scope(spark), overriding(spark, FRUGAL_SETTINGS):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
