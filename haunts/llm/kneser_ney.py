@@ -171,11 +171,11 @@ class NGrams:
 
         def bounded() -> DataFrame:
             entries = materialize(self._entries(labelled, min_count))
-            # Distinct counts are few: no more than the square root of twice their sum.
+            # Counts are graded in quarter octaves, so a label has 252 grades at the very most.
             at_least = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("whole")))
             floors = (
-                entries.groupBy("label", "whole")
-                .count()
+                entries.groupBy("label", F.floor(4 * F.log2("whole")))
+                .agg(F.count("*").alias("count"), F.min("whole").alias("whole"))
                 .withColumn("at_least", at_least)
                 .where(F.col("at_least") <= max_entries)
                 .groupBy("label")
