@@ -116,7 +116,7 @@ class NearDuplicates:
         texts = docs.select(_row_key(_digest()), valid_text().alias("text")).join(wanted, "row_key")
         texts = materialize(texts.select("node", "text").distinct())
 
-        # The first pivot is the text that meets the most others: the original, if there is one.
+        # A bucket's pivot is the text that meets the most others: the original, if there is one.
         popularity = members.groupBy("node").agg(F.sum("count").alias("met"))
         pivots = lookup(members, popularity, "node").groupBy("bucket")
         pivots = pivots.agg(F.expr("max_by(node, struct(met, node)) AS pivot"))
@@ -157,11 +157,13 @@ class NearDuplicates:
             ]
             return pa.array(np.concatenate(parts))
 
+        # Pairs reach a popular pivot with one text attached, so Spark sees their true weight and
+        # splits them over tasks.
         with_texts = (
             pairs.select("node", "pivot")
             .distinct()
-            .join(texts.toDF("pivot", "pivot_text"), "pivot")
             .join(texts, "node")
+            .join(texts.toDF("pivot", "pivot_text"), "pivot")
         )
         alike = similarity("text", "pivot_text") >= self.threshold - ROUNDING
         return materialize(with_texts.where(alike).select("node", "pivot"))
