@@ -127,7 +127,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and long texts are read whole. Repeated
     documents are marked alike, and rows with one ``item_id`` are one item. An item with a null id
-    hits words but is not listed. An empty benchmark hits nothing.
+    hits words but is not listed. An empty benchmark hits nothing, and empty ``docs`` stay empty.
 
     The search tables are broadcast for about ``part_bytes`` of items at a time. A benchmark of that
     size needs one scan and no shuffle; a larger one needs a scan per part, with the same result.

@@ -74,7 +74,8 @@ class LanguageIdentifier:
         - ``rejected``, whether that is too high for the text to be in this language after all
 
         A text that is null or has no letter is ``und`` and rejected, with a score of 0 and no
-        cross-entropy. So is every text if no language was learned. Equal texts are judged alike.
+        cross-entropy. So is every text if no language was learned. Equal texts are judged alike,
+        and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -65,7 +65,7 @@ class ToxicityScorer:
         - ``score``, the probability that a text with this difference between them is toxic
 
         A null text or one without words has log-likelihoods of 0, and the score of a text without
-        any evidence. Equal texts score alike.
+        any evidence. Equal texts score alike, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 import corpus_pipeline
 from tests.llm.support import prose, table
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+DOCUMENTS = """doc_id bigint, text string, lang string, source string, n_chars bigint,
+    row int, rejected int, size int, `with.dot` int"""
 
 
 def write_corpus(spark: SparkSession, folder: Path, texts: dict, items: list[tuple]) -> str:
-    rows = [(doc_id, text, "north", None, len(text or "")) for doc_id, text in texts.items()]
+    rows = [(key, text, "north", None, len(text or ""), 1, 2, 3, 4) for key, text in texts.items()]
     table(spark, DOCUMENTS, rows + rows[:1]).write.parquet(f"{folder}/documents.parquet")
     table(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
