@@ -1,7 +1,9 @@
 """Turn the ``documents`` of a corpus folder into a cleaned, mixed training set.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names. All read
+long texts whole, accept nulls in any column and repeated rows as their operators describe, and
+turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all repeated strings of 200 bytes, and drop the documents that this empties."""
     cut = remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
