@@ -88,7 +88,7 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
         f"(source_size + {block_tokens - 1}) DIV {block_tokens} AS blocks",
         f"wanted DIV source_size * blocks + ceil(wanted % source_size / {block_tokens}) AS quota",
     )
-    counts = _shard_counts(quotas, shard_blocks, seed).repartition("shard")
+    counts = _shard_counts(quotas, shard_blocks, seed)
     draws = counts.selectExpr(
         "*", "explode(sequence(first_draw, first_draw + draws - 1)) AS draw"
     ).selectExpr("*", "draw DIV blocks AS epoch", "draw % blocks AS index")
@@ -158,6 +158,8 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
             "granted * (way + 1) DIV ways - granted * way DIV ways AS draws",
         )
         .where("draws > 0")
+        # These few rows unfold into all draws, so Spark must not merge their tasks.
+        .repartition(task_count(spark, total * PERMUTATION_ROUNDS), "shard")
     )
 
 
