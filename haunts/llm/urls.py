@@ -21,7 +21,6 @@ SUFFIX_KINDS = ("top_level", "domain", "extension")
 SUFFIX_SLOTS = 1 << 18
 # A suffix's share of blocked URLs starts at one half, with the weight of this many URLs.
 PRIOR_URLS = 10
-TRAINING_PARTITIONS = 4
 
 
 def _part(number: int) -> Column:
@@ -167,16 +166,17 @@ def train_url_classifier(
     statistics = materialize(_suffix_statistics(split_urls(labelled)))
     sample = labelled.distinct().orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
     examples = materialize(
-        _with_features(split_urls(sample.repartition(TRAINING_PARTITIONS)), statistics).selectExpr(
+        _with_features(split_urls(sample), statistics).selectExpr(
             "xxhash64(url) AS draw", "double(blocked) AS label", "features"
         )
     )
     if examples.isEmpty():
         return UrlClassifier(None, statistics)
-    # Split points are sampled by position, so a fixed layout makes the model repeatable.
-    laid_out = examples.repartition(TRAINING_PARTITIONS, "draw")
+    # Boosting makes many passes over this bounded sample, and picks split points by position. One
+    # sorted partition makes the passes cheap and the model repeatable.
+    laid_out = examples.coalesce(1).sortWithinPartitions("draw", "label")
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=0)
-    return UrlClassifier(boosting.fit(laid_out.sortWithinPartitions("draw", "label")), statistics)
+    return UrlClassifier(boosting.fit(laid_out), statistics)
 
 
 def filter_urls(
