@@ -18,8 +18,10 @@ from haunts.sources.scratch import materialize
 MESSAGE = ["thread", "number"]
 QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
+# A run of spaces, tabs and no-break spaces, unless it is a single space.
+UNEVEN_SPACE = r"[ \t\xA0](?:[ \t\xA0]++|(?<! ))"
 # A line such as "On Monday, Ann wrote:" that introduces a quotation.
-ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|said):[ \t]*+\n(?=\s*+>)"
+ATTRIBUTION = r"(?md)^.*+(?<=\b(?:wrote|writes|said):[ \t]{0,8})\n(?=\s*+>)"
 # Each round of ordering follows this many pointers, and so sees this many times as far.
 JUMPS = 4
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>"
@@ -29,11 +31,8 @@ def _passages(text: Column) -> Column:
     """The paragraphs of each quote level, as ``(level, lines)`` without case and extra spaces."""
 
     def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        body = F.regexp_replace(
-            F.regexp_replace(line, QUOTE_MARKS, ""), r"(?U)\s{2,}|[\s&&[^ ]]", " "
-        )
-        level = F.length(F.translate(marks, " \t", ""))
+        level = F.length(F.translate(F.regexp_extract(line, QUOTE_MARKS, 0), " \t", ""))
+        body = F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), UNEVEN_SPACE, " ")
         return F.struct(level.alias("level"), F.lower(F.trim(body)).alias("body"))
 
     def mark(line: Column, before: Column) -> Column:
@@ -70,9 +69,8 @@ def _fingerprints(passage: Column) -> Column:
 
 def _parse(messages: DataFrame) -> DataFrame:
     """The distinct messages, each with its own words as ``text`` and its ``fingerprints``."""
-    body = F.regexp_replace(
-        F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), ATTRIBUTION, ""
-    )
+    line_fed = F.expr(r"replace(replace(coalesce(text, ''), '\r\n', '\n'), '\r', '\n')")
+    body = F.regexp_replace(line_fed, ATTRIBUTION, "")
     own = F.regexp_replace(F.regexp_replace("body", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
     return (
         messages.select("conv_id", "turn", "role", body.alias("body"))
