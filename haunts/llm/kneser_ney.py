@@ -2,28 +2,37 @@
 
 The longest n-grams count their occurrences, and each shorter one the distinct symbols seen before
 it. Every count gives up a fixed discount, and what a context gives up goes to the next shorter one.
+
+The most frequent counts, the head, are broadcast. Any others stay in a table, the tail, and are
+joined to the texts that need them. Where the line is drawn changes no probability.
 """
 
 from __future__ import annotations
 
+import copy
 import functools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haunts.llm import arrays
-from haunts.llm.frames import distill
-from haunts.sources.scratch import materialize, scratch_scope
+from haunts.llm.frames import distill, valid_text, with_fields
+from haunts.sources.scratch import materialize
 
 # Turns texts into one array of non-zero 32-bit symbols, and the number of symbols in each text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 NGRAMS_AT_ONCE = 1 << 20
 CALIBRATION_FOLDS = 5
+# Neighbouring texts of this many bytes ask the tail together, once for each distinct n-gram.
+PORTION_BYTES = 1 << 21
 
 
 def is_for_calibration() -> Column:
@@ -34,83 +43,138 @@ def is_for_calibration() -> Column:
 class SortedHashes:
     """Numbers by 64-bit hash. A directory of the leading bits says where to start looking."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
-        """The values of equal hashes are added up."""
+    def __init__(self, hashes: np.ndarray, *columns: np.ndarray):
+        """In each column, the values of equal hashes are added up."""
         keys, index = np.unique(hashes, return_inverse=True)
         self.keys = np.append(keys, np.uint64(2**64 - 1))
-        self.values = np.bincount(index, values, len(self.keys)).astype(np.float64)
+        sums = [np.bincount(index, values, len(self.keys)) for values in columns]
+        self.values = np.array(sums, np.float64)
         self.shift = 63 - len(keys).bit_length()
         sizes = np.bincount((keys >> self.shift).view(np.int64), minlength=1 << 64 - self.shift)
         self.directory = arrays.offsets_of(sizes).astype(np.int32)
 
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """A row of values for each column, with 0 for unknown hashes."""
         at = self.directory[(hashes >> self.shift).view(np.int64)].astype(np.int64)
         behind = np.flatnonzero(self.keys[at] < hashes)
         while len(behind):
             at[behind] += 1
             behind = behind[self.keys[at[behind]] < hashes[behind]]
-        return np.where(self.keys[at] == hashes, self.values[at], default)
+        return self.values.take(np.where(self.keys[at] == hashes, at, -1), axis=1)
 
 
 def _hashes(ngrams: np.ndarray) -> np.ndarray:
     return arrays.hash_columns(ngrams, ngrams.shape[1])
 
 
+def _look_up(parts: Iterable[SortedHashes], ngrams: np.ndarray) -> np.ndarray:
+    """The values of each n-gram, from whichever part holds it."""
+    hashes = _hashes(ngrams)
+    return functools.reduce(np.add, (part.get(hashes) for part in parts))
+
+
 def _select(
     counts: pa.Table, column: str, is_context: bool, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams or contexts of one length, as columns of symbols, and their counts."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the n-grams or contexts of one length, their counts, and what they keep."""
     of_length = pc.list_value_length(pc.field("symbols")) == length
     of_kind = pc.field("is_context") == is_context
     rows = counts.filter(of_length & of_kind & (pc.field(column) > 0))
     symbols = pc.list_flatten(rows["symbols"]).to_numpy().view(np.uint32)
-    return symbols.reshape(len(rows), length).T, rows[column].to_numpy()
+    hashes = _hashes(symbols.reshape(len(rows), length).T)
+    return hashes, rows[column].to_numpy(), rows[f"{column}_kept"].to_numpy()
+
+
+def _keys(symbols: pa.Array) -> pa.Array:
+    """The hash of each list of symbols, whatever its length, as a signed number."""
+    lengths = pc.list_value_length(symbols).to_numpy()
+    flat, starts = pc.list_flatten(symbols).to_numpy().view(np.uint32), arrays.offsets_of(lengths)
+    hashes = np.empty(len(lengths), np.uint64)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        hashes[rows] = _hashes(flat[starts[rows] + np.arange(length)[:, None]])
+    return pa.array(hashes.view(np.int64))
+
+
+def of_label(counts: pa.Table, label: int) -> pa.Table:
+    return counts.filter(pc.field("label") == label)
+
+
+@dataclass(frozen=True)
+class Tail:
+    """The counts that are not broadcast: ``rows`` with a ``key`` for their symbols.
+
+    It has no rows for the keys ``in_head``, and only symbol lists of the given ``lengths``.
+    """
+
+    rows: DataFrame
+    in_head: SortedHashes
+    lengths: frozenset[int]
 
 
 class SharedBackoff:
     """A last level below the models of all labels, to which the label is just one more context.
 
-    A symbol counts once for each label that saw it more than ``discount`` times, and half a time
+    A symbol counts once for each label that saw it more often than the discount, and half a time
     more so that unseen symbols have a chance.
     """
 
-    def __init__(self, counts: pa.Table, column: str, discount: float):
-        symbols, seen = _select(counts, column, False, 1)
-        self.labels = SortedHashes(_hashes(symbols), seen > discount)
-        self.total = np.count_nonzero(seen > discount) + len(self.labels.keys) / 2
+    def __init__(self, head: pa.Table, tail: Tail | None, column: str):
+        self.column = column
+        labels = self._labels(head)
+        self.parts, self.total = [labels], labels.values.sum() + len(labels.keys) / 2
+        if tail:
+            singles = tail.rows.where(f"NOT is_context AND size(symbols) = 1 AND {column} > 0")
+            sums = singles.selectExpr(f"count_if({column}_kept > 0)", "count(DISTINCT key)")
+            votes, symbols = sums.first()
+            self.total += votes + symbols / 2
+
+    def _labels(self, counts: pa.Table) -> SortedHashes:
+        hashes, _, kept = _select(counts, self.column, False, 1)
+        return SortedHashes(hashes, kept > 0)
+
+    def extended(self, counts: pa.Table) -> Self:
+        """A copy that also knows these rows of the tail."""
+        other = copy.copy(self)
+        other.parts = [*self.parts, self._labels(counts)]
+        return other
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        return (self.labels.get(_hashes(ngrams[-1:]), 0) + 0.5) / self.total
+        return (_look_up(self.parts, ngrams[-1:])[0] + 0.5) / self.total
 
 
 class LanguageModel:
-    """For each length: the discounted share of every n-gram, and what every context passes on."""
+    """For each length: every n-gram's discounted count, and every context's scale and own share."""
 
-    def __init__(
-        self, counts: pa.Table, column: str, order: int, discount: float, trust: float = 1
-    ):
+    def __init__(self, counts: pa.Table, column: str, order: int, trust: float = 1):
         """Estimate from ``column`` of one label's rows of ``NGrams.count``.
 
         With a ``trust`` below 1, the longest n-grams give up that much more than the discount.
         """
-        self.levels = []
+        self.column, self.trust, self.levels = column, trust, []
         for length in range(1, order + 1):
-            ngrams, seen = _select(counts, column, False, length)
-            contexts, totals = _select(counts, column, True, length - 1)
-            context_hashes = _hashes(ngrams[:-1])
-            total = SortedHashes(_hashes(contexts), totals).get(context_hashes, np.inf)
-            shares = np.maximum(seen - discount, 0) / total * (trust if length == order else 1)
-            kept = SortedHashes(context_hashes, shares)
-            self.levels.append((SortedHashes(_hashes(ngrams), shares), kept))
+            ngrams, _, discounted = _select(counts, column, False, length)
+            contexts, totals, kept = _select(counts, column, True, length - 1)
+            scales = (trust if length == order else 1) / totals
+            by_context = SortedHashes(contexts, scales, kept * scales)
+            self.levels.append(([SortedHashes(ngrams, discounted)], [by_context]))
+
+    def extended(self, counts: pa.Table) -> LanguageModel:
+        """A copy that also knows these rows of the tail."""
+        other = LanguageModel(counts, self.column, len(self.levels), self.trust)
+        for (by_ngram, by_context), known in zip(other.levels, self.levels):
+            by_ngram += known[0]
+            by_context += known[1]
+        return other
 
     def probabilities(self, ngrams: np.ndarray, base: np.ndarray | float) -> np.ndarray:
         """The chance of each column's last symbol after the others; ``base`` is the last resort."""
         chances = base
-        for length, (shares, kept) in enumerate(self.levels, 1):
+        for length, (by_ngram, by_context) in enumerate(self.levels, 1):
             # All n-grams have the same empty context, so one lookup serves the first level.
             contexts = ngrams[-length:-1] if length > 1 else ngrams[:0, :1]
-            passed_on = 1 - kept.get(_hashes(contexts), 0)
-            chances = shares.get(_hashes(ngrams[-length:]), 0) + passed_on * chances
+            scales, kept = _look_up(by_context, contexts)
+            chances = _look_up(by_ngram, ngrams[-length:])[0] * scales + (1 - kept) * chances
         return chances
 
 
@@ -157,44 +221,60 @@ class NGrams:
                 totals[rows[firsts], column] += np.add.reduceat(values[index], firsts)
         return totals / np.maximum(lengths, 1)[:, None], lengths
 
-    def count(self, labelled: DataFrame, max_entries: int, min_count: int = 1) -> pa.Table:
+    def needed(self, texts: pa.Array, lengths: frozenset[int]) -> np.ndarray:
+        """The distinct hashes of the n-grams and contexts of these lengths that the texts use."""
+        hashes = [np.empty(0, np.uint64)]
+        for chunk in arrays.chunks(texts):
+            for ngrams, _, _ in self._distinct(*self.encode(chunk)):
+                parts = (ngrams[at:end] for at in range(self.order) for end in (None, -1))
+                hashes += [_hashes(part) for part in parts if len(part) in lengths]
+        return pc.unique(pa.chunked_array(hashes)).to_numpy()
+
+    def count(
+        self, labelled: DataFrame, discount: float, max_entries: int, min_count: int = 1
+    ) -> tuple[pa.Table, Tail | None]:
         """The Kneser-Ney counts of all rows of ``labelled`` (integer ``label``, ``text``).
 
         A row ``(label, symbols, is_context, whole, partial)`` holds the count of an n-gram or the
-        total of a context. ``partial`` leaves out the texts for calibration.
+        total of a context. ``partial`` leaves out the texts for calibration. ``whole_kept`` and
+        ``partial_kept`` are what the discount leaves of them. The longest n-grams need
+        ``min_count``, or else their share goes to the shorter contexts.
 
-        The models are bounded after counting: the longest n-grams need ``min_count``, and each
-        label keeps at most its ``max_entries`` highest counts. Totals include what is left out, so
-        its share goes to the shorter contexts.
+        Returns a head of at most ``max_entries`` rows, and the tail if there are more. The rows of
+        all labels for the same symbols are on the same side.
         """
         spark = labelled.sparkSession
-
-        def bounded() -> DataFrame:
-            entries = materialize(self._entries(labelled, min_count))
-            # Counts are graded in quarter octaves, so a label has 252 grades at the very most.
-            at_least = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("whole")))
-            floors = (
-                entries.groupBy("label", F.floor(4 * F.log2("whole")))
-                .agg(F.count("*").alias("count"), F.min("whole").alias("whole"))
-                .withColumn("at_least", at_least)
-                .where(F.col("at_least") <= max_entries)
-                .groupBy("label")
-                .agg(F.min("whole").alias("floor"))
-            )
-            return entries.join(F.broadcast(floors), "label").where("whole >= floor").drop("floor")
-
-        with scratch_scope(spark):
-            return distill(spark, bounded).toArrow()
-
-    def _entries(self, labelled: DataFrame, min_count: int) -> DataFrame:
+        entries = distill(spark, lambda: self._entries(labelled, discount, min_count))
+        if entries.count() <= max_entries:
+            return entries.toArrow(), None
+
+        # Counts are graded in quarter octaves, so there are 252 grades at the very most.
+        grade = F.floor(4 * F.log2(F.max("whole").over(Window.partitionBy("key"))))
+        keyed = entries.withColumn("key", F.arrow_udf(_keys, "bigint")("symbols"))
+        graded = distill(spark, lambda: keyed.withColumn("grade", grade))
+        grades, sizes = np.array(sorted(graded.groupBy("grade").count().collect(), reverse=True)).T
+        is_frequent = F.col("grade") > int(grades[sizes.cumsum() > max_entries][0])
+        head = graded.where(is_frequent).drop("grade").toArrow()
+        rows = graded.where(~is_frequent).drop("grade")
+        in_head = SortedHashes(head["key"].to_numpy().view(np.uint64), np.ones(len(head)))
+        lengths = frozenset(row[0] for row in rows.select(F.size("symbols")).distinct().collect())
+        return head, Tail(rows, in_head, lengths)
+
+    def _entries(self, labelled: DataFrame, discount: float, min_count: int) -> DataFrame:
         names = [f"symbol_{at}" for at in range(self.order)]
         columns = ("whole", "partial")
+        values = [*columns, *(f"{column}_kept" for column in columns)]
         sums = [F.sum(column).alias(column) for column in columns]
+        totals = [F.sum(column).alias(column) for column in values]
         kinds = [F.count_if(F.col(column) > 0).alias(column) for column in columns]
 
         def listed(rows: DataFrame, used: list[str], is_context: bool) -> DataFrame:
             symbols = F.array(*used).cast("array<int>").alias("symbols")
-            return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *columns)
+            return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *values)
+
+        def kept(column: str, is_listed: Column) -> Column:
+            left = F.col(column) - float(discount)
+            return F.when(is_listed & (left > 0), left).otherwise(0.0).alias(f"{column}_kept")
 
         level, entries = self._occurrences(labelled, names).groupBy("label", *names).agg(*sums), []
         level = level.where(F.col("whole") >= self.min_texts).withColumn(
@@ -202,9 +282,12 @@ class NGrams:
         )
         for dropped in range(self.order):
             used = names[dropped:]
-            frequent = level if dropped else level.where(F.col("whole") >= min_count)
-            entries.append(listed(frequent, used, False))
-            entries.append(listed(level.groupBy("label", *used[:-1]).agg(*sums), used[:-1], True))
+            is_listed = F.lit(True) if dropped else F.col("whole") >= min_count
+            discounted = level.select("*", *(kept(column, is_listed) for column in columns))
+            entries.append(listed(discounted.where(is_listed), used, False))
+            # A context that keeps nothing passes everything on, just as an unknown one does.
+            contexts = discounted.groupBy("label", *used[:-1]).agg(*totals).where("whole_kept > 0")
+            entries.append(listed(contexts, used[:-1], True))
             level = level.groupBy("label", *used[1:]).agg(*kinds)
         return functools.reduce(DataFrame.union, entries)
 
@@ -232,3 +315,77 @@ class NGrams:
         group = (2 * F.col("label") + is_for_calibration().cast("int")).alias("group")
         fields = ["label int", *(f"{name} int" for name in names), "whole bigint", "partial bigint"]
         return labelled.select(group, "text").mapInArrow(count, ", ".join(fields))
+
+
+class Judge(Protocol):
+    """Models, built from the head, that give a struct for each text."""
+
+    ngrams: NGrams
+
+    def extended(self, counts: pa.Table) -> Self: ...
+
+    def predict(self, texts: pa.Array) -> pa.StructArray: ...
+
+
+def with_predictions(docs: DataFrame, judge: Judge, tail: Tail | None, fields: str) -> DataFrame:
+    """Add the ``fields`` that ``judge`` predicts for each ``text`` when it knows all counts.
+
+    With a tail, ``docs`` is first stored in a scratch table, so that its rows can be numbered.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(judge)
+    if tail:
+        return _with_joined_predictions(docs, shared, tail, fields)
+
+    @F.arrow_udf(fields)
+    def predictions(texts: pa.Array) -> pa.Array:
+        return _predict(shared.value, texts)
+
+    # Marked so that a filter on the result does not make Spark score a second time.
+    return with_fields(docs, predictions.asNondeterministic()(valid_text()))
+
+
+def _predict(judge: Judge, texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([judge.predict(chunk) for chunk in arrays.chunks(texts)])
+
+
+def _with_joined_predictions(
+    docs: DataFrame, shared: Broadcast[Judge], tail: Tail, fields: str
+) -> DataFrame:
+    """Bring each portion of texts together with the rows of the tail that it uses."""
+    in_head, lengths = docs.sparkSession.sparkContext.broadcast(tail.in_head), tail.lengths
+    spare = "_" * (1 + max(map(len, docs.columns)))
+    number, portion, result = (spare + name for name in ("number", "portion", "result"))
+
+    @F.arrow_udf("bigint")
+    def first_of_portion(numbers: pa.Array, sizes: pa.Array) -> pa.Array:
+        firsts = numbers.to_numpy().copy()
+        weights = np.maximum(sizes.to_numpy(), arrays.CHUNK_BYTES // arrays.CHUNK_ROWS)
+        for part in arrays.portions(weights, PORTION_BYTES):
+            firsts[part] = firsts[part.start]
+        return pa.array(firsts)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in pc.unique(batch[portion]).to_pylist():
+                own = batch["text"].filter(pc.equal(batch[portion], first))
+                hashes = shared.value.ngrams.needed(own, lengths)
+                keys = hashes[in_head.value.get(hashes)[0] == 0].view(np.int64)
+                yield pa.record_batch([np.full(len(keys), first), keys], ["asker", "key"])
+
+    def answer(own: pa.Table, counts: pa.Table) -> pa.Table:
+        # A portion that was read in several batches has asked for some keys more than once.
+        indexed = counts.append_column("at", pa.array(np.arange(len(counts))))
+        distinct = indexed.group_by(["key", "label", "is_context"]).aggregate([("at", "min")])
+        judge = shared.value.extended(counts.take(distinct["at_min"]))
+        predictions = _predict(judge, own["text"].combine_chunks())
+        return pa.table([own[number], predictions], [number, result])
+
+    numbered = docs.withColumn(number, F.monotonically_increasing_id())
+    size = F.zeroifnull(F.octet_length(F.col("text").cast("string")))
+    stored = materialize(numbered.withColumn(portion, first_of_portion(number, size)))
+    texts = stored.select(number, portion, valid_text().alias("text"))
+    found = texts.mapInArrow(ask, "asker bigint, key bigint").join(tail.rows.hint("merge"), "key")
+    schema = StructType().add(number, "long").add(result, StructType.fromDDL(fields))
+    judged = texts.groupBy(portion).cogroup(found.groupBy("asker")).applyInArrow(answer, schema)
+    joined = stored.join(judged.hint("shuffle_hash"), number)
+    return with_fields(joined, F.col(result)).drop(number, portion, result)

@@ -141,11 +141,11 @@ def train_language_identifier(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     ngrams, columns = NGrams(characters, order, min_texts), max(1, len(languages))
-    counts = ngrams.count(rows.withColumn("label", label), max_entries // columns)
+    counts, _ = ngrams.count(rows.withColumn("label", label), DISCOUNT, max_entries)
 
     def models(column: str) -> list[LanguageModel]:
         own = (counts.filter(pc.field("label") == number) for number in range(len(languages)))
-        return [LanguageModel(table, column, order, DISCOUNT) for table in own]
+        return [LanguageModel(table, column, order) for table in own]
 
     means, margins = np.zeros(columns), np.full(columns, np.inf)
     trial = LanguageIdentifier(ngrams, languages, models("partial"), means.copy(), margins.copy())

@@ -12,13 +12,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.llm import arrays
-from haunts.llm.frames import valid_text, with_fields
-from haunts.llm.kneser_ney import LanguageModel, NGrams, SharedBackoff, is_for_calibration
+from haunts.llm.frames import distill, valid_text
+from haunts.llm.kneser_ney import (
+    LanguageModel,
+    NGrams,
+    SharedBackoff,
+    Tail,
+    is_for_calibration,
+    of_label,
+    with_predictions,
+)
 
 DISCOUNT = 1.0
 # Copies of a text inflate the counts of its word pairs, but not the number of different words
@@ -55,6 +62,7 @@ class ToxicityScorer:
     ordinary: LanguageModel
     toxic: LanguageModel
     backoff: SharedBackoff
+    tail: Tail | None
     intercept: float = 0.0
     slope: float = 0.0
 
@@ -67,23 +75,26 @@ class ToxicityScorer:
         A null text or one without words has log-likelihoods of 0, and the score of a text without
         any evidence. Equal texts score alike, and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in LIKELIHOODS))
-        def log_likelihoods(texts: pa.Array) -> pa.Array:
-            scorer = shared.value
-            means = [
-                scorer.ngrams.averages(chunk, scorer._log_probabilities, len(LIKELIHOODS))[0]
-                for chunk in arrays.chunks(texts)
-            ]
-            return pa.StructArray.from_arrays(list(np.vstack(means).T), LIKELIHOODS)
-
-        # Marked so that a filter on the result does not make Spark score a second time.
-        compared = with_fields(docs, log_likelihoods.asNondeterministic()(valid_text()))
+        fields = ", ".join(f"{name} double" for name in LIKELIHOODS)
+        compared = with_predictions(docs, replace(self, tail=None), self.tail, fields)
         return compared.withColumn(
             "score", 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
         )
 
+    def extended(self, counts: pa.Table) -> ToxicityScorer:
+        """A copy whose models also know these rows of the tail."""
+        return replace(
+            self,
+            ordinary=self.ordinary.extended(of_label(counts, 0)),
+            toxic=self.toxic.extended(of_label(counts, 1)),
+            backoff=self.backoff.extended(counts),
+        )
+
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """The log-likelihoods of a chunk of texts, by the counts that the models hold."""
+        means, _ = self.ngrams.averages(texts, self._log_probabilities, len(LIKELIHOODS))
+        return pa.StructArray.from_arrays(list(means.T), LIKELIHOODS)
+
     def _log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         base = self.backoff.probabilities(ngrams)
         ordinary = self.ordinary.probabilities(ngrams, base)
@@ -109,24 +120,28 @@ def train_toxicity_scorer(
 ) -> ToxicityScorer:
     """Learn from all rows of ``labelled`` whose ``text`` and ``toxic`` (0 or 1) are not null.
 
-    Words count by their first ``stem_bytes`` bytes, which pools the forms of a word. The models
-    together keep at most ``max_entries`` counts. The score is calibrated on a fifth of the texts,
-    judged by models that have not seen them. Repeated rows count again, and with no rows at all
-    every text gets the same score.
+    Words count by their first ``stem_bytes`` bytes, which pools the forms of a word.
+
+    At most ``max_entries`` counts are broadcast and the others joined, which changes no score. The
+    score is calibrated on a fifth of the texts, judged by models that have not seen them. Repeated
+    rows count again, and with no rows at all every text gets the same score.
     """
     label = F.expr("int(boolean(toxic)) AS label")
     rows = labelled.select(label, valid_text().alias("text")).dropna()
     ngrams = NGrams(functools.partial(stems, stem_bytes=stem_bytes), order=2, min_texts=1)
-    counts = ngrams.count(rows, max_entries // 2, MIN_PAIR_TEXTS)
+    head, tail = ngrams.count(rows, DISCOUNT, max_entries, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:
-        own = (counts.filter(pc.field("label") == label) for label in (0, 1))
-        models = [LanguageModel(table, column, ngrams.order, DISCOUNT, PAIR_TRUST) for table in own]
-        return ToxicityScorer(ngrams, *models, SharedBackoff(counts, column, DISCOUNT))
+        own = (of_label(head, label) for label in (0, 1))
+        models = [LanguageModel(table, column, ngrams.order, PAIR_TRUST) for table in own]
+        return ToxicityScorer(ngrams, *models, SharedBackoff(head, tail, column), tail)
+
+    def binned() -> DataFrame:
+        # Rounded evidence takes a thousand values at most, which bounds the histogram.
+        trial = scorer("partial").score(rows.where(is_for_calibration()))
+        return trial.groupBy(F.round(_evidence(), 2).alias("evidence"), "label").count()
 
-    # Rounded evidence takes a thousand values at most, which bounds the histogram.
-    trial = scorer("partial").score(rows.where(is_for_calibration()))
-    histogram = trial.groupBy(F.round(_evidence(), 2), "label").count().collect()
+    histogram = distill(labelled.sparkSession, binned).collect()
     evidence, labels, texts = np.array([(0, 0, 1), (CLEAR_EVIDENCE, 1, 1), *sorted(histogram)]).T
     intercept, slope = _fit_curve(evidence, labels == 1, texts)
     return replace(scorer("whole"), intercept=intercept, slope=slope)

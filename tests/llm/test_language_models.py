@@ -12,6 +12,7 @@ from haunts.llm.jobs import identify_languages, read_table, score_toxicity
 from haunts.llm.kneser_ney import LanguageModel, NGrams
 from haunts.llm.language import characters, train_language_identifier
 from haunts.llm.toxicity import train_toxicity_scorer
+from haunts.session import overriding
 from tests.llm.support import SYLLABLES, prose, table, words
 from tests.support import assert_rows, sample_dir
 
@@ -29,7 +30,7 @@ def textbook_probability(counts: Counter, ngram: str, base: float) -> float:
     return (max(counts[ngram] - 0.75, 0) + 0.75 * len(followers) * lower) / sum(followers)
 
 
-def test_probabilities_follow_the_formula_and_add_up_when_pruned(spark):
+def test_probabilities_follow_the_formula_and_add_up_when_split(spark):
     chance = random.Random(1)
     texts = [prose(chance, 12) for _ in range(30)]
     padded = [f"\0\0{text} " for text in texts]
@@ -39,15 +40,19 @@ def test_probabilities_follow_the_formula_and_add_up_when_pruned(spark):
     columns = np.array([list(map(ord, ngram)) for ngram in asked], np.uint32).T
     labelled = table(spark, "label int, text string", [(0, text) for text in texts])
 
-    whole, pruned = (NGrams(characters, 3).count(labelled, limit) for limit in (10_000, 60))
+    (whole, _), (head, tail) = (
+        NGrams(characters, 3).count(labelled, 0.75, limit) for limit in (10_000, 60)
+    )
     expected = [textbook_probability(seen, ngram, 1 / len(alphabet)) for ngram in asked]
-    exact, rough = (
-        LanguageModel(counts, "whole", 3, 0.75).probabilities(columns, 1 / len(alphabet))
-        for counts in (whole, pruned)
+    rejoined = LanguageModel(head, "whole", 3).extended(tail.rows.toArrow())
+    exact, split = (
+        model.probabilities(columns, 1 / len(alphabet))
+        for model in (LanguageModel(whole, "whole", 3), rejoined)
     )
     assert exact == pytest.approx(expected)
-    assert 30 < len(pruned) <= 60 < len(whole)
-    assert rough.reshape(5, -1).sum(axis=1) == pytest.approx(1)
+    assert split == pytest.approx(expected)
+    assert 30 < len(head) <= 60 < len(whole)
+    assert split.reshape(5, -1).sum(axis=1) == pytest.approx(1)
 
 
 def test_languages_are_told_apart_and_foreign_texts_rejected(spark):
@@ -95,6 +100,28 @@ def test_toxic_words_are_found_in_every_language(spark):
     assert_rows(scored.selectExpr("int(score BETWEEN 0.3 AND 1)", "text"), fresh)
 
 
+@pytest.mark.parametrize("max_entries", [0, 200])
+def test_rare_insults_count_however_few_counts_are_broadcast(spark, max_entries):
+    chance = random.Random(4)
+    # Made up for the test, as stand-ins for variant spellings of an insult.
+    rare = [f"zorg{at}" for at in range(30)]
+
+    def example(word: str) -> tuple[int, str]:
+        return int(word in rare), f"{prose(chance, 20)} {word} {prose(chance, 10)} ka ki"
+
+    ddl = "toxic int, text string"
+    known = table(spark, ddl, map(example, 10 * rare + 2000 * ["sa"]))
+    fresh = [*map(example, rare + 30 * ["sa"]), (0, None), (0, None), (0, ""), (0, "unseen")]
+    docs = table(spark, ddl, fresh).coalesce(2)
+    expected = train_toxicity_scorer(known).score(docs).collect()
+    scorer = train_toxicity_scorer(known, max_entries=max_entries)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        scored = scorer.score(docs)
+        assert_rows(scored.selectExpr("int(score >= 0.3)", "text"), fresh)
+        assert_rows(scored, expected)
+    assert scorer.score(docs.limit(0)).isEmpty()
+
+
 def test_classifiers_that_saw_no_rows_still_answer(spark):
     nothing = table(spark, "lang string, toxic int, text string", [])
     docs = table(spark, "text string", [("some words",), (None,)])
