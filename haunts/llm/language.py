@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.llm import arrays
-from haunts.llm.frames import valid_text, with_fields
-from haunts.llm.kneser_ney import LanguageModel, NGrams, is_for_calibration
+from haunts.llm.frames import distill, valid_text
+from haunts.llm.kneser_ney import (
+    LanguageModel,
+    NGrams,
+    Tail,
+    is_for_calibration,
+    of_label,
+    with_predictions,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -62,6 +69,7 @@ class LanguageIdentifier:
     ngrams: NGrams
     languages: list[str]
     models: list[LanguageModel]
+    tail: Tail | None
     means: np.ndarray
     margins: np.ndarray
 
@@ -77,23 +85,21 @@ class LanguageIdentifier:
         cross-entropy. So is every text if no language was learned. Equal texts are judged alike,
         and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf(PREDICTION)
-        def language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(
-                [shared.value._predict(chunk) for chunk in arrays.chunks(texts)]
-            )
-
-        # Marked so that a filter on the result does not make Spark score a second time.
-        return with_fields(docs, language.asNondeterministic()(valid_text()))
+        return with_predictions(docs, replace(self, tail=None), self.tail, PREDICTION)
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, that ``identify`` does not reject."""
         wrapped = docs.select(F.struct("*").alias("row"), "text")
         return self.identify(wrapped).where("NOT rejected").select("row.*")
 
-    def _predict(self, texts: pa.Array) -> pa.StructArray:
+    def extended(self, counts: pa.Table) -> LanguageIdentifier:
+        """A copy whose models also know these rows of the tail."""
+        models = [model.extended(of_label(counts, at)) for at, model in enumerate(self.models)]
+        return replace(self, models=models)
+
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """The verdicts on a chunk of texts, by the counts that the models hold."""
+
         def surprises(ngrams: np.ndarray):
             return (-np.log(model.probabilities(ngrams, UNSEEN)) for model in self.models)
 
@@ -122,9 +128,10 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from all rows of ``labelled`` that have a ``lang`` and a ``text`` with a letter.
 
-    Repeated rows count again. The models together keep at most ``max_entries`` counts. To judge the
-    very texts that were learned from, set ``min_texts`` to 2 or more: an n-gram then needs that
-    many texts, so that a foreign or garbled text cannot vouch for itself.
+    Repeated rows count again. At most ``max_entries`` counts are broadcast and the others joined,
+    which changes no result. To judge the very texts that were learned from, set ``min_texts`` to 2
+    or more: an n-gram then needs that many texts, so that a foreign or garbled text cannot vouch
+    for itself.
 
     Rejection is calibrated on a fifth of the texts, scored by models that have not seen them. The
     margin over a language's mean cross-entropy is so many deviations that, by Cantelli's
@@ -141,25 +148,29 @@ def train_language_identifier(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     ngrams, columns = NGrams(characters, order, min_texts), max(1, len(languages))
-    counts, _ = ngrams.count(rows.withColumn("label", label), DISCOUNT, max_entries)
+    head, tail = ngrams.count(rows.withColumn("label", label), DISCOUNT, max_entries)
 
     def models(column: str) -> list[LanguageModel]:
-        own = (counts.filter(pc.field("label") == number) for number in range(len(languages)))
+        own = (of_label(head, number) for number in range(len(languages)))
         return [LanguageModel(table, column, order) for table in own]
 
     means, margins = np.zeros(columns), np.full(columns, np.inf)
-    trial = LanguageIdentifier(ngrams, languages, models("partial"), means.copy(), margins.copy())
-    moments = (
-        trial.identify(rows.where(is_for_calibration()))
-        .where("lang_pred = lang")
-        .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {STEADY_LENGTH})"))
-        .where("weight > 0")
-        .groupBy(label, F.round("cross_entropy", 1))
-        .agg(
-            F.count("*"),
-            *(F.expr(f"sum(weight * pow(cross_entropy, {power}))") for power in range(3)),
-        )
+    trial = LanguageIdentifier(
+        ngrams, languages, models("partial"), tail, means.copy(), margins.copy()
     )
+
+    def binned() -> DataFrame:
+        sums = (f"sum(weight * pow(cross_entropy, {power})) AS sum_{power}" for power in range(3))
+        return (
+            trial.identify(rows.where(is_for_calibration()))
+            .where("lang_pred = lang")
+            .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {STEADY_LENGTH})"))
+            .where("weight > 0")
+            .groupBy(label.alias("label"), F.round("cross_entropy", 1).alias("level"))
+            .agg(F.count("*").alias("texts"), *map(F.expr, sums))
+        )
+
+    moments = distill(labelled.sparkSession, binned)
     for number, bins in itertools.groupby(sorted(moments.collect()), lambda row: row[0]):
         _, levels, *sums = np.array(list(bins)).T
         median = np.quantile(levels, 0.5, weights=sums[0], method="inverted_cdf")

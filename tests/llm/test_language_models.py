@@ -81,6 +81,23 @@ def test_languages_are_told_apart_and_foreign_texts_rejected(spark):
     assert_rows(identifier.drop_rejected(docs), [(*row, 7, 7) for row in fresh])
 
 
+@pytest.mark.parametrize("min_texts", [0, 2])
+def test_languages_are_judged_alike_however_few_counts_are_broadcast(spark, min_texts):
+    chance = random.Random(5)
+    rows = [(name, prose(chance, 40, name)) for name in 50 * [*SYLLABLES]]
+    known = table(spark, "lang string, text string", rows[:120])
+    texts = [text for _, text in rows[120:]] + [None, None, "", "καλημέρα σε όλους"]
+    docs = table(spark, "`a.b` int, text string, score int", [(7, text, 7) for text in texts])
+    whole, split = (
+        train_language_identifier(known, min_texts=min_texts, max_entries=limit)
+        for limit in (1_000_000, 90)
+    )
+    assert split.means == pytest.approx(whole.means)
+    assert split.margins == pytest.approx(whole.margins)
+    assert_rows(split.identify(docs), whole.identify(docs).collect())
+    assert_rows(split.drop_rejected(docs), whole.drop_rejected(docs).collect())
+
+
 def test_toxic_words_are_found_in_every_language(spark):
     chance = random.Random(3)
 
