@@ -117,15 +117,12 @@ def word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8), offsets
 
 
-def word_hashes(texts: pa.Array, stem_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, whatever its case, and the number of words in each text.
-
-    With ``stem_bytes``, words that agree in so many leading bytes are the same word.
-    """
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, whatever its case, and the number of words in each text."""
     data, offsets = word_bytes(pc.utf8_lower(texts))
     in_word = data != SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, sizes = edges[0::2], (edges[1::2] - edges[0::2]).clip(max=stem_bytes)
+    starts, sizes = edges[0::2], edges[1::2] - edges[0::2]
     values = octets(data)
     hashes = scramble(first_bytes(values[starts], sizes))
 

@@ -8,10 +8,13 @@ is therefore the ordinary one plus a small share of what the toxic model predict
 from __future__ import annotations
 
 import functools
+import sys
+import unicodedata
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +45,61 @@ RATIO_UNIT = 0.001
 CLEAR_EVIDENCE = 4.0
 NEWTON_STEPS = 100
 LIKELIHOODS = ["ordinary_log_likelihood", "toxic_log_likelihood"]
-
-
-def stems(texts: pa.Array, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """A symbol for the stem of every word, and the number of words in each text."""
-    hashes, lengths = arrays.word_hashes(texts, stem_bytes)
-    return np.maximum(hashes >> 32, 1).astype(np.uint32), lengths
+SEPARATOR, SPACED, UNSPACED = range(3)
+ZERO_WIDTH_SPACE = 0x200B
+# The first and last code points of the scripts that are written without spaces between words.
+UNSPACED_BLOCKS = [
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x1AAF),  # Tai scripts, Buginese
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x2E80, 0x312F),  # Han radicals and marks, kana, Bopomofo
+    (0x3190, 0xA4CF),  # Han, Yi
+    (0xA980, 0xA9FF),  # Javanese, Myanmar
+    (0xAA60, 0xAADF),  # Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Han
+    (0xFE00, 0xFE0F),  # variation selectors
+    (0xFF66, 0xFF9F),  # half-width kana
+    (0x17000, 0x1B2FF),  # Tangut, Khitan, kana, Nushu
+    (0x20000, 0x3FFFF),  # Han
+    (0xE0100, 0xE01EF),  # variation selectors
+]
+
+
+@functools.cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point. Signs beyond ASCII, such as emoji, count as unspaced."""
+    points = range(sys.maxunicode + 1)
+    groups = np.fromiter((unicodedata.category(chr(point))[0] for point in points), "U1")
+    kinds = np.where(groups == "S", UNSPACED, SPACED).astype(np.uint8)
+    for first, last in UNSPACED_BLOCKS:
+        kinds[first : last + 1] = UNSPACED
+    kinds[np.isin(groups, ["P", "Z"])] = SEPARATOR
+    kinds[[point for point in range(0xA0) if not chr(point).isalnum()]] = SEPARATOR
+    kinds[ZERO_WIDTH_SPACE] = SEPARATOR
+    return kinds
+
+
+def stems(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A symbol for the first characters of every word, and the number of words in each text.
+
+    Where a script has no spaces, every character begins a word, which takes in the next one too.
+    """
+    ended = pc.binary_join_element_wise(
+        pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "", " "
+    )
+    joined = str(arrays.flat_bytes(ended)[0].data, "utf-8") + " " * stem_length
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    kinds = _character_kinds().take(points)
+    edges = np.flatnonzero(arrays.changes(kinds) | (kinds == UNSPACED))
+    words = np.flatnonzero(kinds[edges] != SEPARATOR)
+    starts = edges[words]
+    is_pair = (kinds[starts] == UNSPACED) & (kinds[starts + 1] == UNSPACED)
+    sizes = edges[words + 1] - starts + is_pair
+    columns = [points[at:].take(starts) * (at < sizes) for at in range(stem_length)]
+    symbols = np.maximum(arrays.hash_columns(columns, len(starts)) >> 32, 1).astype(np.uint32)
+    offsets = arrays.offsets_of(pc.utf8_length(ended).to_numpy())
+    return symbols, np.diff(np.searchsorted(starts, offsets))
 
 
 def _evidence() -> Column:
@@ -116,11 +168,12 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tu
 
 
 def train_toxicity_scorer(
-    labelled: DataFrame, stem_bytes: int = 7, max_entries: int = 2_000_000
+    labelled: DataFrame, stem_length: int = 7, max_entries: int = 2_000_000
 ) -> ToxicityScorer:
     """Learn from all rows of ``labelled`` whose ``text`` and ``toxic`` (0 or 1) are not null.
 
-    Words count by their first ``stem_bytes`` bytes, which pools the forms of a word.
+    Words count by their first ``stem_length`` characters, which pools the forms of a word. Scripts
+    without spaces count by every pair of neighbouring characters.
 
     At most ``max_entries`` counts are broadcast and the others joined, which changes no score. The
     score is calibrated on a fifth of the texts, judged by models that have not seen them. Repeated
@@ -128,7 +181,7 @@ def train_toxicity_scorer(
     """
     label = F.expr("int(boolean(toxic)) AS label")
     rows = labelled.select(label, valid_text().alias("text")).dropna()
-    ngrams = NGrams(functools.partial(stems, stem_bytes=stem_bytes), order=2, min_texts=1)
+    ngrams = NGrams(functools.partial(stems, stem_length=stem_length), order=2, min_texts=1)
     head, tail = ngrams.count(rows, DISCOUNT, max_entries, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:

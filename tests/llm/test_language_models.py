@@ -6,12 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from haunts.llm.jobs import identify_languages, read_table, score_toxicity
 from haunts.llm.kneser_ney import LanguageModel, NGrams
 from haunts.llm.language import characters, train_language_identifier
-from haunts.llm.toxicity import train_toxicity_scorer
+from haunts.llm.toxicity import stems, train_toxicity_scorer
 from haunts.session import overriding
 from tests.llm.support import SYLLABLES, prose, table, words
 from tests.support import assert_rows, sample_dir
@@ -139,6 +140,29 @@ def test_rare_insults_count_however_few_counts_are_broadcast(spark, max_entries)
     assert scorer.score(docs.limit(0)).isEmpty()
 
 
+def test_stems_are_cut_by_characters_and_end_at_any_separator():
+    texts = ["проверка", "ПРОВЕРКИ", "прогулка", "«проверка»\u00a0прогулка", None, "今天很好。ok🙂"]
+    symbols, lengths = stems(pa.array(texts), 7)
+    assert lengths.tolist() == [1, 1, 1, 2, 0, 6]
+    assert symbols[0] == symbols[1] == symbols[3] != symbols[2] == symbols[4]
+
+
+def test_an_insult_is_found_inside_a_text_without_spaces(spark):
+    chance = random.Random(6)
+    han = [chr(0x4E00 + at) for at in range(40)]
+
+    def example(toxic: bool) -> tuple[int, str]:
+        # Made up for the test: random characters, and a harmless word standing in for an insult.
+        before, after = ("".join(chance.choices(han, k=20)) for _ in range(2))
+        return int(toxic), f"{before}{'西瓜' * toxic}{after}。"
+
+    ddl = "toxic int, text string"
+    scorer = train_toxicity_scorer(table(spark, ddl, [example(at % 6 == 0) for at in range(600)]))
+    fresh = [example(at % 2 == 0) for at in range(40)]
+    scored = scorer.score(table(spark, ddl, fresh))
+    assert_rows(scored.selectExpr("int(score >= 0.3)", "text"), fresh)
+
+
 def test_classifiers_that_saw_no_rows_still_answer(spark):
     nothing = table(spark, "lang string, toxic int, text string", [])
     docs = table(spark, "text string", [("some words",), (None,)])
