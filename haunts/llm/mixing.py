@@ -179,34 +179,25 @@ class Mix:
         ``text`` has a space between tokens and a line feed between documents. Only the last block
         that an epoch takes from a source can be short.
         """
-        part = F.struct("position", "doc_id", "text")
-        packed = (
-            self._segments(self.texts)
-            .repartition("source_number", "block")
-            .groupBy("source_number", "block", "source")
-            .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        )
-        taken = packed.join(self.slots.hint("shuffle_hash"), ["source_number", "block"]).withColumn(
-            "parts", F.expr("filter(parts, part -> part.position < n_tokens)")
-        )
-        texts = "transform(parts, one -> substring_index(one.text, ' ', n_tokens - one.position))"
+        drawn = self._packed("doc_id").where("n_tokens IS NOT NULL")
+        taken = drawn.withColumn("parts", F.expr("filter(parts, part -> part.text != '')"))
         return taken.select(
             *("shard", "slot", "source", "epoch", "block", "n_tokens"),
             F.col("parts.doc_id").alias("doc_ids"),
-            F.array_join(F.expr(texts), "\n").alias("text"),
+            F.array_join("parts.text", "\n").alias("text"),
         )
 
     def usage(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken, source)`` for every input row.
 
-        ``taken`` counts the document's tokens in the blocks of the mix, repeats included.
+        ``taken`` counts the document's tokens in the text of the packed blocks, repeats included.
         """
-        overlap = F.expr("greatest(0, least(length, zeroifnull(n_tokens) - position))")
+        spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
         packed = (
-            self._segments(self.sizes)
-            .join(self.slots, ["source_number", "block"], "left")
+            self._packed("start", "doc_id", "size")
+            .select("source", F.inline("parts"))
             .groupBy("source", "start", "doc_id", "size")
-            .agg(F.sum(overlap).alias("taken"))
+            .agg(F.sum(spaces + (F.col("text") != "").cast("int")).alias("taken"))
             .drop("start")
         )
         empty = self.sizes.where("size = 0").selectExpr("source", "doc_id", "size", "0L AS taken")
@@ -214,13 +205,35 @@ class Mix:
             "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
-    def _segments(self, rows: DataFrame) -> DataFrame:
-        """One row per document and ``block``, with its ``position`` and ``length`` in the block.
+    def _packed(self, *carried: str) -> DataFrame:
+        """Every block once per slot that draws it, or else once with null for the slot's columns.
+
+        Its ``parts`` have, in order, the ``carried`` columns of a document and the ``text`` that
+        the slot takes of it, which may be empty.
+        """
+
+        def cut(part: Column) -> Column:
+            wanted = F.greatest(F.col("n_tokens") - part["position"], F.lit(0))
+            text = F.call_function("substring_index", part["text"], F.lit(" "), wanted)
+            return F.struct(*(part[name].alias(name) for name in carried), text.alias("text"))
+
+        parts = F.sort_array(F.collect_list(F.struct("position", *carried, "text")))
+        return (
+            self._segments()
+            .repartition("source_number", "block")
+            .groupBy("source_number", "block", "source")
+            .agg(parts.alias("parts"))
+            .join(self.slots.hint("shuffle_hash"), ["source_number", "block"], "left")
+            .withColumn("parts", F.transform("parts", cut))
+        )
+
+    def _segments(self) -> DataFrame:
+        """One row per document and ``block``, with its ``position`` and ``text`` in the block.
 
         Documents follow each other by ``lot``. Its leading bits name a stretch, and a running sum
-        within the stretch is added to the total of those before. Any ``text`` is cut to match.
+        within the stretch is added to the total of those before.
         """
-        tasks = task_count(rows.sparkSession, self.sizes.count())
+        tasks = task_count(self.texts.sparkSession, self.sizes.count())
         stretch = F.shiftright("lot", 64 - (STRETCHES_PER_TASK * tasks).bit_length())
         numbers = self.sources.select("source", "source_number")
 
@@ -231,23 +244,20 @@ class Mix:
         totals = located(self.sizes).groupBy(*key).agg(F.sum("size").alias("total"))
         bases = totals.select(*key, sum_before("total", key[:1], key[1:]).alias("base"))
         placed = (
-            located(rows)
+            located(self.texts)
             .join(bases.hint("shuffle_hash"), key)
             .withColumn("start", F.col("base") + sum_before("size", key, ["lot", "size", "doc_id"]))
             .where("size > 0")
+            .withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
         )
-        if "text" in rows.columns:
-            placed = placed.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
 
         def segment(block: Column) -> Column:
             edge = block * self.block_tokens
             first = F.greatest("start", edge)
             end = F.least(F.col("start") + F.col("size"), edge + self.block_tokens)
-            fields = {"position": (first - edge).cast("int"), "length": (end - first).cast("int")}
-            if "text" in rows.columns:
-                skipped = (first - F.col("start")).cast("int")
-                fields["text"] = F.array_join(F.slice("tokens", skipped + 1, fields["length"]), " ")
-            return F.struct(block.alias("block"), *(fields[name].alias(name) for name in fields))
+            position, skipped = (first - edge).cast("int"), (first - F.col("start")).cast("int")
+            text = F.array_join(F.slice("tokens", skipped + 1, (end - first).cast("int")), " ")
+            return F.struct(block.alias("block"), position.alias("position"), text.alias("text"))
 
         width = self.block_tokens
         touched = F.expr(f"sequence(start DIV {width}, (start + size - 1) DIV {width})")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,15 @@ def test_blocks_hold_what_the_usage_says_however_the_rows_are_laid_out(spark):
         assert_rows(again.blocks(), blocks)
 
 
+def test_usage_counts_the_tokens_that_reach_the_blocks(spark):
+    docs = table(spark, DOCS, [(at, "a", numbered(at, 10)) for at in range(5)])
+    mix = mix_sources(docs, repeating_weights(docs), block_tokens=8)
+    # Made up for the test: the texts lose tokens after they were measured.
+    shortened = replace(mix, texts=mix.texts.withColumn("text", F.substring_index("text", " ", 6)))
+    assert_rows(shortened.usage().select("size", "taken"), 5 * [(10, 6)])
+    assert sum(len(block.text.split()) for block in shortened.blocks().collect()) == 5 * 6
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(1, "a", "x\x0by\u00a0z"), (1, "a", "x\x0by\u00a0z"), (None, "a", "w"), (2, "a", None)]
     rows += [(3, "empty", " "), (4, "unweighted", "p q r"), (5, "negative", "s t")]
