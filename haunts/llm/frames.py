@@ -35,9 +35,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
-def valid_text() -> Column:
-    """The column ``text``, with a replacement character for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.col("text").cast("string"))
+def valid_text(name: str = "text") -> Column:
+    """A column as text, with a replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def sum_before(value: str, group: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haunts.llm import urls
+from haunts.llm.byte_pairs import BytePairCodec
+from haunts.llm.centroids import cluster_vectors
 from haunts.llm.decontamination import find_contamination
+from haunts.llm.frames import distill
+from haunts.llm.infilling import FillInMiddle
 from haunts.llm.language import train_language_identifier
 from haunts.llm.mixing import mix_sources
 from haunts.llm.near_duplicates import NearDuplicates
@@ -49,6 +53,24 @@ def repeating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", (number - 1) % cycle + 1)
 
 
+def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
+    """``(vec_id, vector)`` with ``floor(scale * x)`` for each finite component, and else null.
+
+    Beyond the range of a ``bigint``, a component becomes the largest or the smallest one.
+    """
+    integer = f"x -> IF(abs(double(x)) < double('inf'), floor({scale} * double(x)), NULL)"
+    return embeddings.selectExpr("vec_id", f"transform(embedding, {integer}) AS vector")
+
+
+def tokenizer_file(path: str) -> str:
+    """``path`` or, if it is empty, the byte-level vocabulary in the folder ``$TOKENIZER_DIR``."""
+    if path:
+        return path
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give a tokenizer_path, or name the vocabulary's folder in TOKENIZER_DIR")
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).absolute()}"
+
+
 def judge_page_urls(
     spark: SparkSession, corpus_dir: str, spam_words: Sequence[str] = SPAM_WORDS
 ) -> DataFrame:
@@ -105,10 +127,7 @@ def search_embeddings(
 
     Each component ``x`` counts as ``floor(scale * x)``, so that scores and ties are exact.
     """
-    quantized = f"x -> IF(abs(double(x)) < double('inf'), floor({scale} * double(x)), NULL)"
-    vectors = read_table(spark, corpus_dir, "embeddings").selectExpr(
-        "vec_id", f"transform(embedding, {quantized}) AS vector"
-    )
+    vectors = quantized(read_table(spark, corpus_dir, "embeddings"), scale)
     queries = vectors.where(F.col("vec_id") % query_every == 0)
     return top_inner_products(queries, vectors, k, skip_own_id=True)
 
@@ -135,10 +154,8 @@ def count_corpus_tokens(
     Without a ``tokenizer_path``, the byte-level vocabulary in the folder that the environment
     variable ``TOKENIZER_DIR`` names is used.
     """
-    if not tokenizer_path:
-        tokenizer_path = f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).absolute()}"
-    counted = with_token_counts(read_table(spark, corpus_dir, "documents"), tokenizer_path)
-    return LengthHistogram(counted).table()
+    docs = read_table(spark, corpus_dir, "documents")
+    return LengthHistogram(with_token_counts(docs, tokenizer_file(tokenizer_path))).table()
 
 
 def score_toxicity(spark: SparkSession, corpus_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -165,3 +182,63 @@ def score_toxicity(spark: SparkSession, corpus_dir: str, threshold: float = 0.3)
 def build_chat_transcripts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write out every conversation in the order of its replies, without quotations."""
     return format_conversations(link_quotations(read_table(spark, corpus_dir, "conversations")))
+
+
+def cluster_embeddings(
+    spark: SparkSession,
+    corpus_dir: str,
+    k: int = 8,
+    rounds: int = 10,
+    dimensions: int = 64,
+    scale: int = 1024,
+    seed: int = 3,
+) -> DataFrame:
+    """Give every vector its nearest of ``k`` centroids, and tell how tight the clusters are.
+
+    Each component ``x`` counts as ``floor(scale * x)``, so that distances and ties are exact.
+    """
+    vectors = quantized(read_table(spark, corpus_dir, "embeddings"), scale)
+    clustering = cluster_vectors(vectors, k, rounds, dimensions, seed)
+    return clustering.members.join(F.broadcast(clustering.clusters()), "cluster").selectExpr(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        "sha2(array_join(centroid, ','), 256) AS centroid_sha256",
+    )
+
+
+def audit_fill_in_middle(
+    spark: SparkSession, corpus_dir: str, unit: str = "line", rate: int = 100, seed: int = 7
+) -> DataFrame:
+    """Move a drawn middle of every document to its end, put it back, and digest both texts."""
+    infilling = FillInMiddle(unit, rate, seed=seed)
+    docs = read_table(spark, corpus_dir, "documents")
+    return infilling.restore(infilling.transform(docs)).selectExpr(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def audit_token_round_trip(
+    spark: SparkSession, corpus_dir: str, tokenizer_path: str = ""
+) -> DataFrame:
+    """Encode every document by byte-level BPE, decode it again, and digest the ids and the bytes.
+
+    Without a ``tokenizer_path``, the rank file in the folder that the environment variable
+    ``TOKENIZER_DIR`` names is used.
+    """
+    codec = BytePairCodec(spark, tokenizer_file(tokenizer_path))
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    digests = [
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(token_ids, ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    ]
+    return distill(spark, lambda: codec.decode(codec.encode(docs)).selectExpr("doc_id", *digests))

@@ -49,3 +49,28 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 20
 """
+
+MOVED_MIDDLES = r"""
+WITH split AS (
+  SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines,
+    len(lines) AS n, sha256(concat('7:', doc_id)) AS digest
+  FROM documents),
+drawn AS (
+  SELECT *, [('0x' || digest[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h FROM split),
+cut AS (
+  SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+    greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+    concat(array_to_string(lines[1 : low], '')) AS head,
+    concat(array_to_string(lines[low + 1 : high], '')) AS middle,
+    concat(array_to_string(lines[high + 1 : n], '')) AS tail,
+    CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+      WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+  if(form = 'plain', NULL, length(middle)) AS middle_chars,
+  sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+    WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+    ELSE whole END) AS output_sha256,
+  sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -16,7 +16,7 @@ TABLES = {
     "benchmark": ("item_id bigint, text string", (4, "ka")),
     "labels": ("doc_id bigint, toxic int", (4, 1)),
     "pages": ("page_id bigint, url string", (4, "http://a.com/")),
-    "embeddings": ("vec_id bigint, embedding array<float>", (20, [0.5])),
+    "embeddings": ("vec_id bigint, embedding array<float>", (20, 64 * [0.5])),
     "conversations": ("conv_id bigint, turn bigint, role string, text string", (4, 0, "a", "ka")),
 }
 # Each table holds its row twice, and once more with a null in each column in turn.
@@ -31,6 +31,9 @@ EXPECTED_ROWS = {
     jobs.count_corpus_tokens: 2,
     jobs.score_toxicity: 6,
     jobs.build_chat_transcripts: 2,
+    jobs.cluster_embeddings: 3,
+    jobs.audit_fill_in_middle: 6,
+    jobs.audit_token_round_trip: 6,
 }
 
 
@@ -53,3 +56,10 @@ def test_the_command_line_offers_exactly_these_jobs():
 def test_odd_and_empty_tables(spark, corpora, job):
     assert len(job(spark, f"{corpora}/odd").collect()) == EXPECTED_ROWS[job]
     assert job(spark, f"{corpora}/empty").collect() == []
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    assert jobs.tokenizer_file("own.tiktoken") == "own.tiktoken"
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        jobs.tokenizer_file("")
