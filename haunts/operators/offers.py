@@ -8,6 +8,7 @@ for one task are summed by place across the cluster instead.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,20 +16,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.profiles import VISIT
-from haunts.operators.skew import Load, group_sizes, hot_keys, salt
+from haunts.operators.skew import (
+    Gauge,
+    Load,
+    fanout_join,
+    group_sizes,
+    hot_keys,
+    lookup,
+    materialize_gauged,
+    measure_load,
+    salt,
+)
 from haunts.sources.scratch import materialize
 
 PLACES_PER_PACK = 256
 PACK = ["location_ids", "prefs", "entries"]
 
 
-def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store each key's distinct ``(location_id, pref)`` as packs with their number of ``entries``.
+def pack(rows: DataFrame, keys: Sequence[str], gauge: Gauge | None = None) -> DataFrame:
+    """A stored table of ``gather_packs``."""
+    return materialize(gather_packs(rows, keys, gauge))
+
+
+def gather_packs(rows: DataFrame, keys: Sequence[str], gauge: Gauge | None = None) -> DataFrame:
+    """Each key's distinct ``(location_id, pref)`` as packs with their number of ``entries``.
 
     A key with many places gets several packs, so no row grows with the data. The places of a hot
-    key are salted before they are gathered.
+    key are salted before they are gathered; a ``gauge`` of the rows may spare the search for those.
     """
-    hot = hot_keys(group_sizes(rows, keys))
+    hot = hot_keys(group_sizes(rows, keys), gauge)
     if hot is None:
         groups = rows.groupBy(*keys)
     else:
@@ -36,7 +52,7 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         groups = rows.join(ways, list(keys), "left").groupBy(*keys, salt(["location_id"], "_ways"))
     starts = f"sequence(1, size(places), {PLACES_PER_PACK})"
     cut = f"transform({starts}, at -> slice(places, at, {PLACES_PER_PACK}))"
-    return materialize(
+    return (
         groups.agg(F.expr("collect_set(struct(location_id, pref)) AS places"))
         .selectExpr(*keys, f"explode({cut}) AS places")
         .selectExpr(
@@ -49,6 +65,52 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Takers:
+    """A stored table of who takes whose packs, with gauges of the places that this ships.
+
+    ``user_id`` takes all packs of ``giver_id``, which hold ``offered`` places. Their preferences
+    count with ``weight``, and ``mass`` is added to the user's divisor.
+    """
+
+    rows: DataFrame
+    per_giver: Gauge
+    per_user: Gauge
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> Takers:
+        return cls(*materialize_gauged(rows, ["giver_id", "user_id"], "offered"))
+
+
+@dataclass(frozen=True)
+class Supply:
+    """Stored ``packs`` and their ``takers``, which match on the columns that both have."""
+
+    packs: DataFrame
+    takers: Takers
+
+    @classmethod
+    def of(cls, packs: DataFrame, takers: DataFrame) -> Supply:
+        """The supply for ``takers`` that do not yet say how many places they are offered."""
+        keys = _common_columns(packs, takers)
+        sizes = packs.groupBy(*keys).agg(F.expr("sum(entries) AS offered"))
+        return cls(packs, Takers.store(lookup(takers, sizes, keys)))
+
+    def offers(self) -> DataFrame:
+        """Each pack once for each of its takers, with its share of their ``mass``."""
+        takers = self.takers.rows
+        keys = _common_columns(self.packs, takers)
+        sizes = takers.groupBy(*keys).agg(F.expr("sum(offered) AS rows"))
+        load = measure_load(sizes, self.takers.per_giver)
+        return fanout_join(takers, self.packs, keys, "entries", load).selectExpr(
+            "user_id", *PACK, "weight", "mass * (entries / offered) AS mass"
+        )
+
+
+def _common_columns(left: DataFrame, right: DataFrame) -> list[str]:
+    return [name for name in left.columns if name in right.columns]
+
+
 @dataclass(frozen=True)
 class Totals:
     """Rows ``(user_id, location_id, score)`` in two parts that have no user in common.
@@ -71,6 +133,20 @@ class Totals:
         return finish(self.ordinary).unionByName((finish_hot or finish)(self.hot))
 
 
+def total_supplies(supplies: Sequence[Supply], own: DataFrame, own_gauge: Gauge) -> Totals:
+    """``total_offers`` for all ``supplies``. ``own_gauge`` tells the users' places in ``own``."""
+    received = functools.reduce(
+        DataFrame.union,
+        (supply.takers.rows.select("user_id", "offered") for supply in supplies),
+        own.select("user_id", "entries"),
+    )
+    load = measure_load(
+        received.groupBy("user_id").agg(F.expr("sum(entries) AS rows")),
+        sum((supply.takers.per_user for supply in supplies), own_gauge),
+    )
+    return total_offers(functools.reduce(DataFrame.union, map(Supply.offers, supplies)), own, load)
+
+
 def total_offers(offers: DataFrame, own: DataFrame, load: Load) -> Totals:
     """Sum ``weight * pref`` over the packs in ``offers``, for each user and unvisited place.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import SECONDS_PER_DAY, epoch_seconds
-from haunts.operators.skew import fanout_join, lookup, restrict
+from haunts.operators.skew import Gauge, fanout_join, lookup, materialize_gauged, restrict
 from haunts.sources.scratch import materialize
 
 VISIT = ["user_id", "location_id"]
@@ -52,6 +52,11 @@ def preference_profiles(checkins: DataFrame) -> DataFrame:
     return materialize(normalize_preferences(visit_counts(checkins)))
 
 
+def gauged_profiles(checkins: DataFrame) -> tuple[DataFrame, Gauge]:
+    """``preference_profiles`` and a gauge of their rows per user, which spares scoring a count."""
+    return materialize_gauged(normalize_preferences(visit_counts(checkins)), ["user_id"])
+
+
 def decayed_profiles(checkins: DataFrame, half_life_days: float) -> DataFrame:
     """Stored profiles in which a visit's weight halves every ``half_life_days``.
 

@@ -12,29 +12,25 @@ without a profile get no candidates.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import best_first, score_level
-from haunts.operators.neighbors import PAIR, friend_neighbors
-from haunts.operators.offers import PACK, Totals, pack, total_offers
+from haunts.operators.crowds import Crowds, find_crowds
+from haunts.operators.neighbors import PAIR, both_directions
+from haunts.operators.offers import Supply, Takers, Totals, gather_packs, pack, total_supplies
 from haunts.operators.ordered import rank_small_groups, rank_within, top_k
-from haunts.operators.similarity import (
-    member_tastes,
-    neighbor_similarity,
-    overlapping_peers,
-    similarity_mass,
-)
-from haunts.operators.skew import fanout_join, lookup, measure_loads
+from haunts.operators.similarity import CELL, member_tastes, neighbor_similarity, overlapping_peers
+from haunts.operators.skew import Gauge, lookup, materialize_gauged, pairing_load
 from haunts.session import concurrently
 from haunts.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
-_GIVER = ["giver_id", "depth"]
-
 
 def _best_places_first() -> list[Column]:
     return best_first("score", "location_id")
@@ -57,19 +53,58 @@ def as_lists(top: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+class _Clusters:
+    """The stored ``member_tastes``, the load of pairing them, and any crowds among them."""
+
+    def __init__(self, profiles: DataFrame, memberships: DataFrame):
+        tastes = member_tastes(profiles, memberships)
+        self.tastes, self.gauge = materialize_gauged(tastes, ["cluster_id"])
+        self.load = pairing_load(self.tastes, CELL)
+        self.crowds = None if self.load.hot is None else find_crowds(self.tastes, self.load.hot)
+
+    def peers(self, crowds: Crowds | None) -> DataFrame:
+        """``overlapping_peers`` for the members who share a place outside the ``crowds``."""
+        if crowds is None:
+            return overlapping_peers(self.tastes, self.load)
+        return overlapping_peers(crowds.outside(self.tastes))
+
+    def places(self, k: int | None) -> Supply:
+        """Each cluster's places, offered to its members as if by a neighbour 0 like them.
+
+        That lists the places that score 0, which rank by id. So a top ``k`` needs only the
+        cluster's first ``k`` places plus as many as the member has visited, a ``depth`` that is
+        rounded up so that members share packs.
+        """
+        tastes, giver = self.tastes.withColumnRenamed("cluster_id", "giver_id"), ["giver_id"]
+        places = tastes.selectExpr("giver_id", "location_id", "0D AS pref")
+        if k is not None:
+            giver.append("depth")
+            tastes = tastes.withColumn("depth", F.expr(f"bigint(pow(2, ceil(log2({k} + places))))"))
+            by_id = rank_within(materialize(places.distinct()), ["giver_id"], ["location_id"])
+            depths = tastes.select(*giver).distinct()
+            places = lookup(by_id, depths, "giver_id").where("rank <= depth")
+        members = tastes.selectExpr("user_id", *giver, "0D AS weight", "0D AS mass").distinct()
+        return Supply.of(pack(places, giver, self.gauge), members)
+
+
 class Candidates:
-    """Everything needed to score the candidates of all users; made by ``score_candidates``.
+    """The candidates of all users; made by ``score_candidates``.
 
-    ``packs`` holds the profiles packed for shipping, and ``contributors`` a similarity per user and
-    contributor. Fellow members with similarity 0 are not among them: they add nothing to a score,
-    and their places are taken cluster by cluster from ``member_tastes``.
+    Places reach a user from up to three supplies: the profiles of single contributors, the pools of
+    ``haunts.operators.crowds``, and the lists of a cluster's places, which stand for the fellow
+    members with similarity 0. What several results need is computed once, on first use.
     """
 
-    profiles: DataFrame
-    packs: DataFrame
-    contributors: DataFrame
-    member_tastes: DataFrame | None = None
+    def __init__(
+        self,
+        profiles: DataFrame,
+        neighbors: DataFrame | None,
+        clusters: _Clusters | None,
+        gauge: Gauge | None,
+    ):
+        self._profiles, self._gauge = profiles, gauge
+        self._neighbors, self._clusters = neighbors, clusters
+        self._crowds = None if clusters is None else clusters.crowds
 
     def scores(self) -> DataFrame:
         """``(user_id, location_id, score)`` for every candidate."""
@@ -77,8 +112,11 @@ class Candidates:
 
     def positive_scores(self) -> DataFrame:
         """The scores above 0, computed without forming the others."""
-        alike = Candidates(self.profiles, self.packs, self.contributors.where("similarity > 0"))
-        return alike.scores().where("score > 0")
+        alike = [
+            Supply(supply.packs, replace(supply.takers, rows=supply.takers.rows.where("mass > 0")))
+            for supply in self._supplies()
+        ]
+        return total_supplies(alike, *self._packs).combine().where("score > 0")
 
     def ranked(self) -> DataFrame:
         """Every candidate with its ``rank``."""
@@ -95,72 +133,74 @@ class Candidates:
         """Say who is behind the ``chosen`` candidates, a few per user with scores above 0.
 
         ``supporters`` counts the contributors who visited the place. ``top_neighbor_id`` accounts
-        for the largest part of the score, namely ``top_share``; ties go to the smallest id.
+        for the largest part of the score, namely ``top_share``; ties go to the smallest id. This
+        names single peers, so it does pair up the members of a crowd.
         """
-        given = self.profiles.selectExpr("user_id AS neighbor_id", "location_id", "pref")
-        leader = F.min(F.struct(-score_level("share"), "neighbor_id", "share"))
+        takers = self._singles.rows if self._crowds is None else materialize(self._compare(None))
+        masses = takers.groupBy("user_id").agg(F.expr("sum(mass) AS mass"))
+        given = self._profiles.selectExpr("user_id AS giver_id", "location_id", "pref")
+        leader = F.min(F.struct(-score_level("share"), "giver_id", "share"))
         return (
-            materialize(chosen.join(similarity_mass(self.contributors), "user_id"))
-            .join(self.contributors, "user_id")
-            .join(given, ["neighbor_id", "location_id"])
-            .withColumn("share", F.expr("least(similarity / mass * pref / score, 1)"))
+            materialize(chosen.join(masses, "user_id"))
+            .join(takers.select("user_id", "giver_id", "weight"), "user_id")
+            .join(given, ["giver_id", "location_id"])
+            .withColumn("share", F.expr("least(weight / mass * pref / score, 1)"))
             .groupBy(*chosen.columns)
             .agg(F.expr("count(*) AS supporters"), leader.alias("leader"))
             .selectExpr(
                 *chosen.columns,
                 "supporters",
-                "leader.neighbor_id AS top_neighbor_id",
+                "leader.giver_id AS top_neighbor_id",
                 "leader.share AS top_share",
             )
         )
 
     def _totals(self, k: int | None = None) -> Totals:
         """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
-        # A giver is a neighbour, at depth -1, or a cluster.
-        given = self.packs.selectExpr("user_id AS giver_id", "-1L AS depth", "part", *PACK)
-        takers = self.contributors.selectExpr(
-            "user_id", "neighbor_id AS giver_id", "-1L AS depth", "similarity", "neighbor_places"
-        )
-        if self.member_tastes is not None:
-            pooled, members = self._cluster_packs(k)
-            given, takers = given.union(pooled), takers.union(members)
-
-        received = self.packs.select("user_id", "entries").union(
-            takers.select("user_id", "neighbor_places")
+        further = [] if self._clusters is None else [lambda: self._clusters.places(k)]
+        return total_supplies(self._supplies(*further), *self._packs)
+
+    def _supplies(self, *further: Callable[[], Supply]) -> list[Supply]:
+        """The supplies of the contributors and any ``further`` ones, prepared side by side."""
+        if self._crowds is not None:
+            further += (lambda: self._pools,)
+        (packs, _), singles, *others = concurrently(
+            self._profiles.sparkSession, lambda: self._packs, lambda: self._singles, *further
         )
-        per_giver, per_user = measure_loads(
-            takers.groupBy(*_GIVER).agg(F.expr("sum(neighbor_places) AS rows")),
-            received.groupBy("user_id").agg(F.expr("sum(entries) AS rows")),
-        )
-        offers = fanout_join(takers, given, _GIVER, "entries", per_giver).selectExpr(
+        return [Supply(packs.withColumnRenamed("user_id", "giver_id"), singles), *others]
+
+    @cached_property
+    def _packs(self) -> tuple[DataFrame, Gauge]:
+        packs = gather_packs(self._profiles, ["user_id"], self._gauge)
+        return materialize_gauged(packs, ["user_id"], "entries")
+
+    @cached_property
+    def _singles(self) -> Takers:
+        return Takers.store(self._compare(self._crowds))
+
+    @cached_property
+    def _pools(self) -> Supply:
+        return self._crowds.supply()
+
+    def _compare(self, crowds: Crowds | None) -> DataFrame:
+        """Rows of ``Takers`` for the contributors, leaving out what the ``crowds`` account for."""
+        profiles, neighbors = self._profiles, self._neighbors
+        if self._clusters is None:
+            compared = neighbor_similarity(profiles, neighbors)
+        elif neighbors is None:
+            compared = self._clusters.peers(crowds)
+        else:
+            unlisted = self._clusters.peers(crowds).join(neighbors, PAIR, "left_anti")
+            compared = unlisted.unionByName(neighbor_similarity(profiles, neighbors))
+        if crowds is not None:
+            compared = crowds.unpooled(compared, profiles)
+        return compared.where("contributes").selectExpr(
             "user_id",
-            *PACK,
+            "neighbor_id AS giver_id",
             "similarity AS weight",
-            "similarity * (entries / neighbor_places) AS mass",
+            "similarity AS mass",
+            "neighbor_places AS offered",
         )
-        return total_offers(offers, self.packs, per_user)
-
-    def _cluster_packs(self, k: int | None) -> tuple[DataFrame, DataFrame]:
-        """Packs of each cluster's places, and its members as if it were a neighbour 0 like them.
-
-        That lists the places that score 0, which rank by id. So a top ``k`` needs only the
-        cluster's first ``k`` places plus as many as the member has visited, a ``depth`` that is
-        rounded up so that members share packs.
-        """
-        tastes = self.member_tastes.withColumnRenamed("cluster_id", "giver_id")
-        depth = "0L" if k is None else f"bigint(pow(2, ceil(log2({k} + places))))"
-        members = tastes.selectExpr("user_id", "giver_id", f"{depth} AS depth").distinct()
-        places = tastes.selectExpr("giver_id", "location_id", "0D AS pref")
-        if k is None:
-            places = places.selectExpr("*", "0L AS depth")
-        else:
-            by_id = rank_within(materialize(places.distinct()), ["giver_id"], ["location_id"])
-            depths = members.select(*_GIVER).distinct()
-            places = lookup(by_id, depths, "giver_id").where("rank <= depth")
-        pooled = pack(places, _GIVER)
-        sizes = pooled.groupBy(*_GIVER).agg(F.expr("sum(entries) AS entries"))
-        members = lookup(members, sizes, _GIVER)
-        return pooled, materialize(members.selectExpr("user_id", *_GIVER, "0D AS alike", "entries"))
 
 
 def contributors(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -169,38 +209,33 @@ def contributors(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 
 def score_candidates(
-    profiles: DataFrame, neighbors: DataFrame | None = None, memberships: DataFrame | None = None
+    profiles: DataFrame,
+    neighbors: DataFrame | None = None,
+    memberships: DataFrame | None = None,
+    gauge: Gauge | None = None,
 ) -> Candidates:
     """Compare users with their neighbours and return the candidates that follow.
 
     Neighbours are listed in a ``neighbors`` table, implied by shared clusters in ``memberships``,
     or both; one who is named twice counts once. ``profiles`` is read several times, so it should
-    be a stored table.
+    be a stored table. If it is one of ``gauged_profiles``, pass its ``gauge`` too.
     """
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")
-
-    def compare() -> tuple[DataFrame, DataFrame | None]:
-        if memberships is None:
-            return contributors(profiles, neighbors), None
-        tastes = member_tastes(profiles, memberships)
-        similarities = overlapping_peers(tastes)
-        if neighbors is not None:
-            unlisted = similarities.join(neighbors, PAIR, "left_anti")
-            similarities = unlisted.unionByName(neighbor_similarity(profiles, neighbors))
-        return materialize(similarities.where("contributes")), tastes
-
-    packs, compared = concurrently(
-        profiles.sparkSession, lambda: pack(profiles, ["user_id"]), compare
-    )
-    return Candidates(profiles, packs, *compared)
+    clusters = None if memberships is None else _Clusters(profiles, memberships)
+    return Candidates(profiles, neighbors, clusters, gauge)
 
 
-def friend_candidates(profiles: DataFrame, friendships: DataFrame) -> Candidates:
+def friend_candidates(
+    profiles: DataFrame, friendships: DataFrame, gauge: Gauge | None = None
+) -> Candidates:
     """``score_candidates`` with friends as the neighbours."""
-    return score_candidates(profiles, friend_neighbors(friendships))
+    links = both_directions(friendships.select("user_id", "friend_id"))
+    return score_candidates(profiles, links, gauge=gauge)
 
 
-def cluster_candidates(profiles: DataFrame, memberships: DataFrame) -> Candidates:
+def cluster_candidates(
+    profiles: DataFrame, memberships: DataFrame, gauge: Gauge | None = None
+) -> Candidates:
     """``score_candidates`` with fellow cluster members as the neighbours."""
-    return score_candidates(profiles, memberships=memberships)
+    return score_candidates(profiles, memberships=memberships, gauge=gauge)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from haunts.operators.neighbors import PAIR, cluster_members
 from haunts.operators.profiles import VISIT, profile_norms
-from haunts.operators.skew import group_sizes, lookup, pairs_within
+from haunts.operators.skew import Load, group_sizes, lookup, pairs_within
 from haunts.sources.scratch import materialize
 
+CELL = ["cluster_id", "location_id"]
+
 
 def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
     """Compare the vectors of the two ``ends`` of each of the distinct ``pairs``.
@@ -25,9 +27,16 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
 
     Only the shorter vector of a pair is unrolled and looked up in the longer one, so an owner with
     a huge vector and many partners does not multiply the two.
+
+    A fourth column of ``vectors`` may list the pools in which a weight is accounted for already. A
+    feature that both ends have in the same pool is then shared, but adds nothing to the cosine.
     """
     first, second = ends
-    vectors = vectors.toDF("_owner", "_feature", "_weight")
+    width, product = len(vectors.columns), "_weight * _match"
+    if width == 4:
+        product = f"if(arrays_overlap(_pools, _their_pools), 0, {product})"
+    matches = vectors.toDF(*["_partner", "_feature", "_match", "_their_pools"][:width])
+    vectors = vectors.toDF(*["_owner", "_feature", "_weight", "_pools"][:width])
     lengths = vectors.groupBy("_owner").agg(
         F.expr("count(*)"), F.expr("sqrt(sum(_weight * _weight))")
     )
@@ -41,7 +50,8 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
     )
     # Pairs with nothing to unroll meet one blank row. An outer join would keep them too, but Spark
     # could then not split the rows of a huge vector over tasks.
-    blank = vectors.sparkSession.range(1, numPartitions=1).selectExpr("0L", "NULL", "NULL", "true")
+    nothing = ["0L", *(width - 1) * ["NULL"], "true"]
+    blank = vectors.sparkSession.range(1, numPartitions=1).selectExpr(*nothing)
     unrollable = vectors.withColumn("_blank", F.lit(False)).union(blank)
     shorter = f"if(first_size <= second_size, {first}, {second})"
     return (
@@ -52,11 +62,11 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
             f"if(first_size <= second_size, {second}, {first}) AS _partner",
         )
         .join(unrollable, ["_owner", "_blank"])
-        .join(vectors.toDF("_partner", "_feature", "_match"), ["_partner", "_feature"], "left")
+        .join(matches, ["_partner", "_feature"], "left")
         .groupBy(*measured.columns)
         .agg(
             F.expr("count(_match) AS shared"),
-            F.expr("zeroifnull(sum(_weight * _match)) / _norms AS similarity"),
+            F.expr(f"zeroifnull(sum({product})) / _norms AS similarity"),
         )
         .withColumn("similarity", F.expr("if(similarity > 1, 1, similarity)"))
         .drop("_norms")
@@ -98,11 +108,14 @@ def shared_features(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return ordered.join(side("a"), "a").join(side("b"), ["b", feature])
 
 
-def neighbor_similarity(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
+def neighbor_similarity(
+    profiles: DataFrame, neighbors: DataFrame, pooled_in: str | None = None
+) -> DataFrame:
     """The ``similarity`` of taste between each user and neighbour who both have a profile.
 
     The neighbour ``contributes`` if the user has not visited all of their ``neighbor_places``.
     Repeated rows count once, and a pair that is listed in both directions is compared once.
+    ``pooled_in`` names a column of pools, as ``compare_pairs`` describes.
     """
     unordered = (
         neighbors.where("user_id != neighbor_id")
@@ -114,27 +127,26 @@ def neighbor_similarity(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.expr("max(ascending) AS forward"), F.expr("max(NOT ascending) AS backward"))
     )
-    compared = compare_tastes(unordered, PAIR, profiles)
+    vectors = profiles.select(*VISIT, "pref", *filter(None, [pooled_in]))
+    compared = compare_pairs(unordered, PAIR, vectors)
     return _directed(compared.where("first_size > 0 AND second_size > 0"), "forward", "backward")
 
 
 def member_tastes(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
-    """A stored table of the members' unit profiles under each ``cluster_id``."""
+    """The members' profiles under each ``cluster_id``, scaled to length 1 as ``weight``."""
     members = lookup(cluster_members(memberships), profile_norms(profiles), "user_id")
-    return materialize(
-        lookup(profiles, members, "user_id").selectExpr(
-            "cluster_id", *VISIT, "pref / norm AS weight", "places"
-        )
+    return lookup(profiles, members, "user_id").selectExpr(
+        "cluster_id", *VISIT, "pref / norm AS weight", "norm", "places"
     )
 
 
-def overlapping_peers(tastes: DataFrame) -> DataFrame:
-    """``neighbor_similarity`` for the fellow members in ``member_tastes`` who share a place.
+def overlapping_peers(tastes: DataFrame, load: Load | None = None) -> DataFrame:
+    """``neighbor_similarity`` for the fellow members in stored ``member_tastes`` who share a place.
 
     Members meet on the cluster and the place together, so the many pairs whose similarity is 0 are
-    never formed.
+    never formed. ``load`` is the ``pairing_load`` of those cells, if it is known.
     """
-    return _compare_members(tastes, ["cluster_id", "location_id"])
+    return _compare_members(tastes, CELL, load)
 
 
 def peer_similarity(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -142,18 +154,18 @@ def peer_similarity(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
 
     Members meet at the places that they share, and once more at a blank place without a weight.
     """
-    tastes = member_tastes(profiles, memberships)
+    tastes = materialize(member_tastes(profiles, memberships).drop("norm"))
     blanks = tastes.withColumns({"location_id": F.lit(0), "weight": F.lit(None)}).distinct()
     padded = tastes.union(blanks).withColumn("blank", F.isnull("weight"))
-    return _compare_members(padded, ["cluster_id", "location_id", "blank"])
+    return _compare_members(padded, [*CELL, "blank"])
 
 
-def _compare_members(tastes: DataFrame, keys: list[str]) -> DataFrame:
+def _compare_members(tastes: DataFrame, keys: list[str], load: Load | None = None) -> DataFrame:
     mine = tastes.selectExpr(*keys, "user_id", "weight", "places AS first_size")
     theirs = {"user_id": "neighbor_id", "weight": "match", "first_size": "second_size"}
     sized_pair = [*PAIR, "first_size", "second_size"]
     compared = (
-        pairs_within(mine, keys, theirs)
+        pairs_within(mine, keys, theirs, load)
         .groupBy(*sized_pair, "cluster_id")
         .agg(
             F.expr("count(weight) AS shared"),

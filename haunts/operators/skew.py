@@ -5,21 +5,22 @@ No row is ever dropped or sampled: a hot key is only spread over more tasks.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haunts.session import rows_per_task, task_count
+from haunts.sources.scratch import materialize
 
 # A key outside the 100,000 largest holds less than 1/100,000 of the work, so it cannot dominate
 # a stage. That bounds the list of hot keys and makes it safe to broadcast.
 MAX_HOT_KEYS = 100_000
 # The pieces of a hot key are hashed to tasks; having several per task evens out the collisions.
 PIECES_PER_TASK = 4
+GAUGE_BUCKETS = 16
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,9 +28,45 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS rows"))
 
 
-def hot_keys(sizes: DataFrame) -> DataFrame | None:
-    """The entries of ``sizes`` whose ``rows`` are too many for one task, ready to broadcast."""
+@dataclass(frozen=True)
+class Gauge:
+    """The ``rows`` of work that a table stands for, and the ``most`` that one key can have."""
+
+    rows: float
+    most: float
+
+    def __add__(self, other: Gauge) -> Gauge:
+        return Gauge(self.rows + other.rows, self.most + other.most)
+
+
+def materialize_gauged(
+    rows: DataFrame, keys: Sequence[str], weight: str = "1"
+) -> tuple[DataFrame, *tuple[Gauge, ...]]:
+    """Store ``rows``, and return the table and a gauge of its ``weight`` for each of the ``keys``.
+
+    The write itself observes the weight in a few hash buckets of each key, and no key has more than
+    its bucket. So a small table is known to have no hot key without a further job.
+    """
+    buckets = {f"_bucket_{key}": F.expr(f"pmod(hash({key}), {GAUGE_BUCKETS})") for key in keys}
+    sums = (
+        ", ".join(f"sum(if({bucket} = {at}, double({weight}), 0D))" for at in range(GAUGE_BUCKETS))
+        for bucket in buckets
+    )
+    seen = Observation()
+    metrics = [F.expr(f"array({summed}) AS {key}") for summed, key in zip(sums, keys)]
+    stored = materialize(rows.withColumns(buckets).observe(seen, *metrics).drop(*buckets))
+    weights = ([summed or 0 for summed in seen.get[key]] for key in keys)
+    return stored, *(Gauge(sum(of_key), max(of_key)) for of_key in weights)
+
+
+def hot_keys(sizes: DataFrame, gauge: Gauge | None = None) -> DataFrame | None:
+    """The entries of ``sizes`` whose ``rows`` are too many for one task, ready to broadcast.
+
+    ``sizes`` is not computed if a ``gauge`` of it shows that there are none.
+    """
     spark = sizes.sparkSession
+    if gauge is not None and gauge.most <= rows_per_task(spark):
+        return None
     oversized = sizes.where(f"rows > {rows_per_task(spark)}")
     largest = oversized.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
@@ -44,23 +81,23 @@ class Load:
     hot: DataFrame | None
 
 
-def measure_load(sizes: DataFrame) -> Load:
-    """The load of a stage that handles the given number of ``rows`` for each key."""
-    return measure_loads(sizes)[0]
+def measure_load(sizes: DataFrame, gauge: Gauge | None = None) -> Load:
+    """The load of a stage that handles the given number of ``rows`` for each key.
+
+    ``sizes`` is computed at most once. Without a ``gauge``, its total is observed on the way.
+    """
+    if gauge is None:
+        seen = Observation()
+        hot = hot_keys(sizes.observe(seen, F.expr("zeroifnull(sum(rows)) AS total")))
+        total = seen.get["total"]
+    else:
+        hot, total = hot_keys(sizes, gauge), gauge.rows
+    return Load(total, task_count(sizes.sparkSession, total), hot)
 
 
-def measure_loads(*stages: DataFrame) -> list[Load]:
-    """``measure_load`` for several stages, in one query."""
-    spark = stages[0].sparkSession
-    labelled = (sizes.selectExpr(f"{at} AS stage", "rows") for at, sizes in enumerate(stages))
-    summary = functools.reduce(DataFrame.union, labelled).groupBy("stage")
-    measured = {at: rest for at, *rest in summary.agg(F.sum("rows"), F.max("rows")).collect()}
-    loads = []
-    for at, sizes in enumerate(stages):
-        total, largest = measured.get(at, (0, 0))
-        hot = hot_keys(sizes) if largest > rows_per_task(spark) else None
-        loads.append(Load(total, task_count(spark, total), hot))
-    return loads
+def pairing_load(rows: DataFrame, keys: Sequence[str]) -> Load:
+    """The load of pairing up all ``rows`` with equal ``keys``."""
+    return measure_load(group_sizes(rows, keys).withColumn("rows", F.expr("rows / 2 * rows")))
 
 
 def salt(columns: Sequence[str], ways: str) -> Column:
@@ -140,15 +177,18 @@ def fanout_join(
     return joined.drop("_tile_row", "_tile_column")
 
 
-def pairs_within(rows: DataFrame, keys: Sequence[str], partner: Mapping[str, str]) -> DataFrame:
+def pairs_within(
+    rows: DataFrame, keys: Sequence[str], partner: Mapping[str, str], load: Load | None = None
+) -> DataFrame:
     """Each two rows with equal ``keys`` side by side, once, balanced like ``fanout_join``.
 
     ``partner`` renames the other columns for the second row. Its first column is an id that is
     unique within a key; two ids come in the same order under all keys. The rows of a hot key are
-    cut into stripes by a hash of the id, and a stripe meets only itself and the later ones.
+    cut into stripes by a hash of the id, and a stripe meets only itself and the later ones. A
+    caller who knows the ``pairing_load`` spares a count by passing it.
     """
     keys, (one, other) = list(keys), next(iter(partner.items()))
-    load = measure_load(group_sizes(rows, keys).withColumn("rows", F.expr("rows / 2 * rows")))
+    load = load or pairing_load(rows, keys)
     partners = rows.withColumnsRenamed(dict(partner))
     if load.hot is None:
         return _join_in_tasks(rows, partners, keys, load.tasks).where(f"{one} < {other}")

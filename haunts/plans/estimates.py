@@ -130,7 +130,7 @@ def approx_similarity_quantiles(
     network = Network(spark, input_dir)
     profiles = preference_profiles(network.checkins)
     friends = neighbor_similarity(profiles, friend_pairs(network.friendships).toDF(*PAIR))
-    tastes = member_tastes(profiles, network.memberships)
+    tastes = materialize(member_tastes(profiles, network.memberships))
     peers = overlapping_peers(tastes).where("user_id < neighbor_id")
     return _percentiles("friends", friends, percentiles).union(
         _percentiles("clusters", peers, percentiles, pairs=count_cluster_pairs(tastes))

@@ -199,7 +199,7 @@ def cluster_cohesion(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     network = Network(spark, input_dir)
     members = materialize(cluster_members(network.memberships))
-    tastes = member_tastes(preference_profiles(network.checkins), members)
+    tastes = materialize(member_tastes(preference_profiles(network.checkins), members))
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS members"))
     active = tastes.groupBy("cluster_id").agg(F.expr("count(DISTINCT user_id) AS active_members"))
     friendships = (

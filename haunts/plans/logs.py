@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.operators.graph import Graph, build_graph, union_all
-from haunts.operators.profiles import preference_profiles
+from haunts.operators.profiles import gauged_profiles
 from haunts.operators.scoring import friend_candidates
 from haunts.plans.graph import graph_tables
 from haunts.session import concurrently
@@ -70,7 +70,8 @@ def recommend_from_logs(
     """Go from two folders of logs to the table ``friend_recommendations``, in one job."""
     output = OutputFolder(spark, output_dir)
     checkins, friendships = _read_both(spark, checkin_dir, friendship_dir, output)
-    candidates = friend_candidates(preference_profiles(checkins), friendships)
+    profiles, gauge = gauged_profiles(checkins)
+    candidates = friend_candidates(profiles, friendships, gauge)
     return output.table("friend_recommendations").write(candidates.ranked())
 
 

@@ -23,6 +23,7 @@ from haunts.operators.places import score_similar_places
 from haunts.operators.profiles import (
     VISIT,
     decayed_profiles,
+    gauged_profiles,
     normalize_preferences,
     preference_profiles,
     visit_counts,
@@ -50,7 +51,8 @@ logger = logging.getLogger(__name__)
 
 
 def _from_friends(network: Network) -> Candidates:
-    return friend_candidates(preference_profiles(network.checkins), network.friendships)
+    profiles, gauge = gauged_profiles(network.checkins)
+    return friend_candidates(profiles, network.friendships, gauge)
 
 
 def recommend_from_friends(
@@ -69,21 +71,22 @@ def recommend_from_clusters(
 ) -> DataFrame:
     """Rank every place that the other members of a user's clusters know and the user does not.
 
-    Members with a similar taste weigh more. The result replaces ``cluster_recommendations``.
+    Members with a similar taste weigh more. A cluster may be of any size: where thousands of its
+    members share a place, they are summed instead of paired, with the same scores. The result
+    replaces ``cluster_recommendations``.
     """
     network = Network(spark, input_dir)
-    ranked = cluster_candidates(preference_profiles(network.checkins), network.memberships).ranked()
+    profiles, gauge = gauged_profiles(network.checkins)
+    ranked = cluster_candidates(profiles, network.memberships, gauge).ranked()
     return OutputFolder(spark, output_dir).table("cluster_recommendations").write(ranked)
 
 
 def recommend_from_all_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank unvisited places from friends and cluster peers together, counting each person once."""
     network = Network(spark, input_dir)
-    return score_candidates(
-        preference_profiles(network.checkins),
-        neighbors=friend_neighbors(network.friendships),
-        memberships=network.memberships,
-    ).ranked()
+    profiles, gauge = gauged_profiles(network.checkins)
+    friends = friend_neighbors(network.friendships)
+    return score_candidates(profiles, friends, network.memberships, gauge).ranked()
 
 
 def run_both_recommenders(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -54,6 +55,16 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def count_jobs(spark: SparkSession, run: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def duck(input_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees the input tables, and ``results`` under their names."""
     connection = duckdb.connect()

@@ -16,7 +16,7 @@ from haunts.operators.scoring import cluster_candidates, friend_candidates, scor
 from haunts.operators.similarity import neighbor_similarity
 from haunts.plans.recommendations import recommend_from_clusters, recommend_from_friends
 from haunts.sources.network import Network
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, count_jobs, frame, physical_plan, sample_dir
 
 LINKS = "user_id bigint, friend_id bigint"
 # User 4 resembles user 1 by 1/sqrt(10) and their other neighbour by 1/2.
@@ -162,3 +162,7 @@ def test_places_are_summed_and_ranked_in_the_jvm_without_a_shuffle(spark, five_u
     assert "Window" in after_unpacking and "Exchange" not in after_unpacking
     for unwanted in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert unwanted not in plan
+
+
+def test_sizes_are_observed_by_the_writes_and_cost_no_jobs(spark):
+    assert count_jobs(spark, lambda: recommend_from_friends(spark, sample_dir("sf0.01"))) <= 18

@@ -13,11 +13,18 @@ from haunts.operators.offers import PLACES_PER_PACK, pack
 from haunts.operators.ordered import rank_within, top_k, with_previous
 from haunts.operators.profiles import normalize_preferences, visit_counts
 from haunts.operators.propagation import Edges
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import (
+    Gauge,
+    fanout_join,
+    group_sizes,
+    lookup,
+    materialize_gauged,
+    measure_load,
+)
 from haunts.session import ROWS_PER_TASK_SETTING, overriding
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, count_jobs, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +55,24 @@ def busiest_share(rows) -> float:
     return counts.max() / counts.sum()
 
 
+def test_a_gauge_spares_the_count_but_never_hides_a_hot_key(spark, lopsided):
+    rows = lopsided.where("id < 900")
+    stored, by_id, by_key = materialize_gauged(rows, ["id", "key"])
+    assert_rows(stored, rows.collect())
+    assert by_id.rows == by_key.rows == 900 and by_key.most >= 600
+    assert count_jobs(spark, lambda: measure_load(group_sizes(stored, ["id"]), by_id)) == 0
+    for gauge in (by_key, None):
+        load = measure_load(group_sizes(stored, ["key"]), gauge)
+        assert load.rows == 900 and load.hot.collect() == [(0, 600)]
+
+
+@pytest.mark.parametrize("nothing", ["false", "id < 0"])
+def test_empty_tables_have_no_load(lopsided, nothing):
+    sizes = group_sizes(lopsided.where(nothing), ["key"])
+    assert materialize_gauged(sizes, ["key"], "rows")[1] == Gauge(0, 0)
+    assert measure_load(sizes).rows == 0
+
+
 def test_fanout_join_tiles_a_hot_key(lopsided):
     left = lopsided.where("id < 300").select("key", "id")
     right = left.withColumnRenamed("id", "other").union(left.selectExpr("NULL", "id"))
