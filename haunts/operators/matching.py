@@ -1,13 +1,25 @@
-"""Share out places with limited room among users, best scores first."""
+"""Share out places with limited room among users, best scores first.
+
+The result is found by deferred acceptance: users apply to their best open place, and a place holds
+its best applicants. A claim is closed once enough better ones are held, and it does not matter who
+applies when. So rivals are gathered into *teams*, and a task lets its teams apply and be turned
+away until all are seated, before the places compare the applicants of all tasks.
+"""
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import score_level
-from haunts.operators.ordered import top_k
-from haunts.operators.skew import lookup
+from haunts.operators.ordered import sums_before, top_k
+from haunts.operators.skew import lookup, materialize_gauged, restrict
+from haunts.session import rows_per_task, task_count
 from haunts.sources.scratch import materialize
 
 
@@ -15,27 +27,83 @@ def allocate(ranked: DataFrame, room: int) -> DataFrame:
     """The rows of ``ranked`` recommendations that get a user's one invitation.
 
     The result is that of going through all rows by score, user and place, and granting each whose
-    user has none yet and whose place has fewer than ``room``. It is found without that single pass,
-    by deferred acceptance: all free users apply at once, each place holds its best applicants, and
-    those turned away skip every place that is already full of better ones.
+    user has none yet and whose place has fewer than ``room``.
     """
-    claims = materialize(ranked.withColumn("claim", F.struct(-score_level("score"), "user_id")))
-    held, open_to_them = claims.limit(0), claims
-    while True:
-        applying = top_k(
-            open_to_them.withColumnRenamed("rank", "choice"), ["user_id"], ["choice"], 1
-        )
-        contenders = materialize(held.union(applying.drop("rank")))
-        last_admitted = top_k(contenders, ["location_id"], ["claim"], room).where(f"rank = {room}")
-        bars = materialize(last_admitted.selectExpr("location_id", "claim AS bar"))
-        held = _against(contenders, bars, "bar IS NULL OR claim <= bar")
-        turned_away = materialize(_against(contenders, bars, "claim > bar").select("user_id"))
-        if turned_away.isEmpty():
+    if room < 1:
+        raise ValueError("a place must have room for at least one user")
+    claims = ranked.withColumn("claim", F.struct(-score_level("score"), "user_id"))
+    held, still_open = claims.limit(0), claims
+    for turn in itertools.count():
+        still_open = materialize(_open_claims(still_open.select(*claims.columns), held, room))
+        applying, gauge = materialize_gauged(_unsettled_teams(still_open, turn), ["team"], "claims")
+        if not gauge.rows:
             return held.drop("claim")
-        theirs = claims.join(turned_away, "user_id", "left_semi").select(*claims.columns)
-        open_to_them = _against(theirs, bars, "bar IS NULL OR claim < bar")
+        applications = _apply(still_open, applying, room, gauge.rows).select(*claims.columns)
+        contenders = held.union(applications).dropDuplicates(["user_id", "location_id"])
+        best = top_k(contenders.selectExpr("*", "rank AS choice"), ["location_id"], ["claim"], room)
+        held = materialize(best.withColumn("rank", F.col("choice")).select(*claims.columns))
+
+
+def _open_claims(claims: DataFrame, held: DataFrame, room: int) -> DataFrame:
+    """The claims that could still be granted, with the users held ``ahead`` of them."""
+    holders = held.groupBy("location_id").agg(F.expr("collect_list(claim) AS holders"))
+    return (
+        lookup(claims, holders, "location_id", "left")
+        .selectExpr(
+            *claims.columns,
+            "coalesce(filter(holders, other -> other < claim).user_id, array()) AS ahead",
+            "array_contains(holders, claim) IS TRUE AS is_held",
+        )
+        .where(f"size(ahead) < {room}")
+    )
+
+
+def _unsettled_teams(still_open: DataFrame, turn: int) -> DataFrame:
+    """The users of each ``team`` in which someone is not held.
+
+    A team is named by the least hash of a user's open places, so users with similar lists mostly
+    share one. The hash changes with the turn, and no two rivals are kept apart for long.
+    """
+    limit = rows_per_task(still_open.sparkSession)
+    users = still_open.groupBy("user_id").agg(
+        F.expr(f"min(xxhash64({turn}, location_id)) AS team"),
+        F.expr("min(rank) AS first_choice"),
+        F.max(score_level("score")).alias("best"),
+        F.expr(f"least(count(*), {limit}) AS claims"),
+        F.expr("bool_or(is_held) AS is_held"),
+    )
+    return restrict(users, users.where("NOT is_held").select("team")).drop("is_held")
+
+
+def _apply(still_open: DataFrame, applying: DataFrame, room: int, claims: float) -> DataFrame:
+    """Where each ``applying`` user ends up among those of their task and those who are held.
+
+    A team that is too large for a task is cut into parts, best users first. Of a list that is too
+    long, the rest waits for a later turn.
+    """
+    spark = still_open.sparkSession
+    limit = rows_per_task(spark)
 
+    def seat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seated, guests = set(), defaultdict(set)
+        for batch in batches:
+            columns = (batch[name].to_pylist() for name in ("user_id", "location_id", "ahead"))
+            granted = []
+            for at, (user, place, ahead) in enumerate(zip(*columns)):
+                if user not in seated and len(guests[place].union(ahead)) < room:
+                    seated.add(user)
+                    guests[place].add(user)
+                    granted.append(at)
+            yield batch.take(pa.array(granted, pa.int64()))
 
-def _against(claims: DataFrame, bars: DataFrame, condition: str) -> DataFrame:
-    """The claims that meet a condition on ``bar``, the worst claim that a full place holds."""
-    return lookup(claims, bars, "location_id", "left").where(condition).select(*claims.columns)
+    order = [F.desc("best"), "user_id"]
+    queued = sums_before(applying, ["team"], order, {"before": F.col("claims")})
+    parts = queued.selectExpr("user_id", "first_choice", "team", f"before div {limit} AS part")
+    dealt = (
+        lookup(still_open, parts, "user_id")
+        .where(f"rank - first_choice < {limit}")
+        .repartition(task_count(spark, claims), "team", "part")
+        .sortWithinPartitions(F.desc(score_level("score")), "user_id", "location_id")
+        .select(*still_open.columns)
+    )
+    return dealt.mapInArrow(seat, dealt.schema)

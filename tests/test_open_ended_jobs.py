@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
+from haunts.operators import cores, matching
+from haunts.operators.propagation import Edges
 from haunts.plans import erasure, maintenance, places, recommendations, social
+from haunts.session import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, overriding
 from haunts.sources.network import SCHEMAS
 from haunts.sources.tables import OutputFolder
 from tests import networks
@@ -34,17 +38,37 @@ def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
-def test_invitations_equal_one_pass_through_all_scores(spark, messy_town, output):
-    scores = [row for row in brute_force_scores(VISITS, FRIENDS) if row[2]]
+def invitations_in_one_pass(visits, friends) -> list[tuple]:
+    scores = [row for row in brute_force_scores(visits, friends) if row[2]]
     granted, ranks, guests = {}, Counter(), Counter()
     for user, place, score in sorted(scores, key=lambda row: (-round(row[2], 8), *row[:2])):
         ranks[user] += 1
         if user not in granted and guests[place] < 3:
             granted[user] = (user, place, score, ranks[user])
             guests[place] += 1
-    assert max(row[3] for row in granted.values()) > 1
+    return list(granted.values())
+
+
+def test_invitations_equal_one_pass_through_all_scores(spark, messy_town, output):
+    expected = invitations_in_one_pass(VISITS, FRIENDS)
+    assert max(row[3] for row in expected) > 1
     recommendations.allocate_invitations(spark, messy_town, output.path)
-    assert_rows(output.table("invitations").read(), list(granted.values()))
+    assert_rows(output.table("invitations").read(), expected)
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_ROWS_PER_TASK, 100_000], ids=["one part", "three parts"])
+def test_the_friends_of_a_celebrity_are_seated_in_a_few_turns(spark, tmp_path, monkeypatch, limit):
+    chance, fans = random.Random(1), range(1, 901)
+    visits = [(0, place) for place in range(301) for _ in range(1 + place % 7)]
+    visits += [(fan, place) for fan in fans for place in (300, *chance.sample(range(300), 2))]
+    friends = [(fan, 0) for fan in fans]
+    folder = write_network(tmp_path, checkins=networks.checkins_at(*visits), friendships=friends)
+    turns, apply = [], matching._apply
+    monkeypatch.setattr(matching, "_apply", lambda *given: turns.append(1) or apply(*given))
+    with overriding(spark, {ROWS_PER_TASK_SETTING: limit, "spark.sql.shuffle.partitions": 8}):
+        found = recommendations.allocate_invitations(spark, folder)
+    assert_rows(found, invitations_in_one_pass(visits, friends))
+    assert found.count() > 890 and len(turns) < 10
 
 
 def test_homes_equal_the_medoids_of_all_distances(spark, messy_town):
@@ -90,9 +114,9 @@ def test_companions_equal_those_of_all_pairs_of_checkins(spark, messy_town):
     assert_rows(social.find_companions(spark, messy_town), expected)
 
 
-def test_cores_equal_peeling_one_vertex_at_a_time(spark, messy_town):
+def cores_by_peeling(visits) -> list[tuple]:
     links = defaultdict(set)
-    for user, place in VISITS:
+    for user, place in visits:
         links["user", user].add(("location", place))
         links["location", place].add(("user", user))
     expected, core, left = [], 0, set(links)
@@ -101,7 +125,34 @@ def test_cores_equal_peeling_one_vertex_at_a_time(spark, messy_town):
         core = max(core, degree)
         expected.append((*vertex, len(links[vertex]), core))
         left.remove(vertex)
-    assert_rows(places.visit_cores(spark, messy_town), expected)
+    return expected
+
+
+@pytest.mark.parametrize("few_falls", [0, 100], ids=["all edges", "changed edges"])
+def test_cores_equal_peeling_one_vertex_at_a_time(spark, messy_town, monkeypatch, few_falls):
+    monkeypatch.setattr(cores, "FEW_FALLS", few_falls)
+    monkeypatch.setattr(cores, "STEPS_PER_SAVE", 2)
+    assert_rows(places.visit_cores(spark, messy_town), cores_by_peeling(VISITS))
+
+
+def test_late_steps_of_cores_use_only_the_edges_of_changed_vertices(spark, tmp_path, monkeypatch):
+    # A chain hangs off a dense block, and its values fall one vertex per step.
+    chain = [(user, user + step) for user in range(20, 28) for step in (-1, 0)]
+    visits = [*itertools.product(range(20), range(20)), *chain]
+    sent, send, finish = [], Edges.send, cores._finish
+
+    def counting(edges, state):
+        sent.append(send(edges, state).count())
+        return send(edges, state)
+
+    def finish_and_count(*given):
+        monkeypatch.setattr(Edges, "send", counting)
+        finish(*given)
+
+    monkeypatch.setattr(cores, "_finish", finish_and_count)
+    folder = write_network(tmp_path, checkins=networks.checkins_at(*visits))
+    assert_rows(places.visit_cores(spark, folder), cores_by_peeling(visits))
+    assert len(sent) > 2 and max(sent) == 2
 
 
 def test_the_feed_extends_the_numbering_once(spark, messy_town, output):
