@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from haunts.functions.geo import distance_km, valid_position
 from haunts.functions.times import SECONDS_PER_HOUR
+from haunts.operators.box_tree import nearest_places
+from haunts.operators.cores import core_numbers
+from haunts.operators.graph import union_all
+from haunts.operators.itemsets import place_rules
 from haunts.operators.medoids import medoids
 from haunts.operators.neighbors import friend_neighbors
 from haunts.operators.ordered import top_k
 from haunts.operators.places import place_similarities
 from haunts.operators.profiles import VISIT, visit_counts, visited_places
-from haunts.operators.propagation import core_numbers, mutual_authority
+from haunts.operators.propagation import mutual_authority
+from haunts.operators.quadtree import visit_map
 from haunts.operators.sequences import consecutive_checkins
 from haunts.operators.similarity import count_shared
 from haunts.operators.spatial import close_pairs, density_clusters
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
+from haunts.sources.tables import OutputFolder
+
+# Places whose distances differ by no more than this are equally near.
+TIE_M = 0.001
+
+
+class ExposedVisitorsError(RuntimeError):
+    """A cell of the visit map rests on too few people to be published."""
 
 
 def similar_places(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
@@ -150,3 +163,65 @@ def visit_cores(spark: SparkSession, input_dir: str) -> DataFrame:
     the users and places with enough history to be compared.
     """
     return core_numbers(materialize(visited_places(Network(spark, input_dir).checkins)))
+
+
+def mine_place_rules(
+    spark: SparkSession, input_dir: str, *, min_visitors: int = 5, min_confidence: float = 0.5
+) -> DataFrame:
+    """Find every rule 'people who visit all of ``given_ids`` also visit ``location_id``'.
+
+    At least ``min_visitors`` users must have been to all those places, and be ``min_confidence`` of
+    those who have been to the given ones. There may be any number of these, and a rule is listed
+    even if fewer would do. ``lift`` compares the confidence with the place's share of all users.
+    """
+    visited = materialize(visited_places(Network(spark, input_dir).checkins))
+    return place_rules(visited, min_visitors, min_confidence)
+
+
+def publish_visit_map(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_visitors: int = 5,
+    finest_level: int = 18,
+) -> DataFrame:
+    """Write the table ``visit_map``: where people check in, without any user id.
+
+    Cells are fine where it is busy and coarse elsewhere, so that each rests on ``min_visitors``
+    people; nothing is written unless all do. A check-in counts in one cell only, by its own valid
+    coordinates. Those that not even the whole world's cell can hide are withheld.
+    """
+    cells = visit_map(Network(spark, input_dir).checkins, min_visitors, finest_level)
+    if not cells.where(F.col("visitors") < min_visitors).isEmpty():
+        raise ExposedVisitorsError(f"a cell of the map has fewer than {min_visitors} visitors")
+    return OutputFolder(spark, output_dir).table("visit_map").write(cells)
+
+
+def repair_checkin_places(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, radius_m: float = 25.0
+) -> DataFrame:
+    """Move users' check-ins without a declared place to the one where they were made.
+
+    The table ``repairs``, which is returned, has a row for each such check-in, with the declared
+    place nearest to its coordinates. Its ``status`` is 'repaired' within ``radius_m``, else
+    'too_far', or 'unlocated' if it or every place lacks valid coordinates. The table ``checkins``
+    holds all check-ins, of which only the repaired ones have changed their place.
+    """
+    network, output = Network(spark, input_dir), OutputFolder(spark, output_dir)
+    declared = network.locations.selectExpr("location_id", "true AS declared")
+    checkins = network.checkins.join(declared, "location_id", "left")
+    is_orphan = F.expr("user_id IS NOT NULL AND declared IS NULL")
+    orphans = materialize(checkins.where(is_orphan))
+    nearest = materialize(nearest_places(orphans, network.locations, TIE_M / 1000))
+    judged = orphans.join(nearest, ["lat", "lon"], "left").selectExpr(
+        "*",
+        "distance_km * 1000 AS distance_m",
+        f"CASE WHEN distance_m <= {radius_m}D THEN 'repaired'"
+        " WHEN nearest_id IS NULL THEN 'unlocated' ELSE 'too_far' END AS status",
+    )
+    place = F.expr("if(status = 'repaired', nearest_id, location_id)")
+    parts = checkins.where(~is_orphan), judged.withColumn("location_id", place)
+    output.table("checkins").write(union_all(parts).select(*network.checkins.columns))
+    record = judged.select("user_id", "ts", "location_id", "nearest_id", "distance_m", "status")
+    return output.table("repairs").write(record)

@@ -9,6 +9,7 @@ from haunts.operators.components import connected_components
 from haunts.operators.cooccurrence import top_partners
 from haunts.operators.encounters import repeated_encounters
 from haunts.operators.neighbors import friend_counts, friend_neighbors, friend_pairs
+from haunts.operators.partitioning import balanced_groups
 from haunts.operators.paths import hop_distances, triangle_counts
 from haunts.operators.profiles import preference_profiles
 from haunts.operators.propagation import pagerank, propagate_labels
@@ -117,3 +118,22 @@ def find_companions(spark: SparkSession, input_dir: str, *, within_minutes: int
     pair = ["user_id", "other_id"]
     met = repeated_encounters(network.checkins, 60 * within_minutes)
     return met.join(links.toDF(*pair, "linked"), pair, "left").fillna(False, ["linked"])
+
+
+def assign_experiment_groups(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    groups: int = 10,
+    trades: int = 4,
+) -> DataFrame:
+    """Write the table ``experiment_groups``: users in equal groups that keep friends together.
+
+    A recommender that is tried on one group then spills over less into the others. Every user who
+    is declared or has a friend gets a ``group_id``; ``friends_inside`` counts their ``friends`` in
+    it. Each of the ``trades`` lets users swap groups to join more of their friends.
+    """
+    network = Network(spark, input_dir)
+    assigned = balanced_groups(network.users, _friends(network), groups, trades)
+    return OutputFolder(spark, output_dir).table("experiment_groups").write(assigned)
