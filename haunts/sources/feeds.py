@@ -69,14 +69,14 @@ class Journal:
             apply(fresh, entry)
 
 
-def first_sightings(seen: Table, rows: DataFrame, batch: int) -> DataFrame:
+def first_sightings(seen: Table, rows: DataFrame, batch: int, span: str = "true") -> DataFrame:
     """Record in ``seen`` the distinct ``rows`` whose key no earlier batch had, and return them.
 
-    A batch that is repeated gets the same answer again.
+    A batch that is repeated gets the same answer again. ``span`` is that of ``Table.read``.
     """
     new = rows.distinct()
     if seen.exists():
-        earlier = seen.read(rows.select(*seen.key)).where(F.col("batch") < batch)
+        earlier = seen.read(rows.select(*seen.key), span).where(F.col("batch") < batch)
         new = new.join(earlier, seen.key, "left_anti")
     new = materialize(new.select(*rows.columns))
     seen.merge(new.withColumn("batch", F.lit(batch).cast("bigint")), batch)

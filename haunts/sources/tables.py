@@ -88,13 +88,13 @@ class Table:
     def has(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, span: str = "true") -> DataFrame:
         """The current rows, as a snapshot that later writes do not change.
 
         ``keys`` holds the first key column and any of the others. If given, only their buckets are
-        opened and only their rows returned, so a small batch reads a small part of the table.
+        opened and only their rows returned. A ``span`` of key values that holds them skips files.
         """
-        return self._rows(self._current(), keys)
+        return self._rows(self._current(), keys, span)
 
     def current_folder(self) -> str:
         """The folder whose files hold exactly the current rows, for any other reader."""
@@ -226,16 +226,16 @@ class Table:
         )
         return rows.drop(BUCKET)
 
-    def _rows(self, manifest: _Manifest, keys: DataFrame | None = None) -> DataFrame:
+    def _rows(
+        self, manifest: _Manifest, keys: DataFrame | None = None, span: str = "true"
+    ) -> DataFrame:
         wanted = None
         if keys is not None and any(count > 1 for count, _ in manifest.buckets.values()):
-            wanted = {
-                row[0] for row in keys.select(manifest.bucket(MAX_BUCKETS)).distinct().collect()
-            }
+            wanted = {at for at, in keys.select(manifest.bucket(MAX_BUCKETS)).distinct().collect()}
 
         def scan(versions: list[int]) -> DataFrame:
             rows = self._scan(manifest, versions, wanted)
-            return rows if keys is None else restrict(rows, keys)
+            return rows if keys is None else restrict(rows.where(span), keys)
 
         columns = StructType.fromJson(manifest.schema).names
         if not manifest.merged:

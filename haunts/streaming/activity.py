@@ -2,7 +2,8 @@
 
 These jobs leave out events whose time is missing or more than a day away from their arrival. They
 keep what they need in stored tables and use no watermark, so every other event counts, in whatever
-order the feed is delivered.
+order the feed is delivered. The keys of those tables include a numbered ``slot`` of time, and a
+batch reads only the slots that it touches, so its cost does not grow with the history.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ def _timely(events: DataFrame) -> DataFrame:
     return timed(events).where(near_arrival).select("event_id", *VISIT, "ts", "received_at")
 
 
+def _slots_of(rows: DataFrame) -> str:
+    """A condition for the range of ``slot`` in ``rows``, by which Parquet can skip files."""
+    first, last = rows.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(slot))").first()
+    return f"slot BETWEEN {first} AND {last}"
+
+
 def track_trends(
     events: DataFrame, output: OutputFolder, length: str, slide: str, k: int
 ) -> DataStreamWriter:
@@ -38,32 +45,33 @@ def track_trends(
     A batch raises the ``window_counts`` of its own places, by its visits and by the users whom
     ``window_visitors`` does not have there yet.
     """
-    place = ["location_id", "window_start"]
+    place = ["slot", "window_start", "location_id"]
     journal = Journal(output, "counted_events")
-    visitors = output.table("window_visitors", key=["user_id", *place])
+    visitors = output.table("window_visitors", key=[*place, "user_id"])
     counts = output.table("window_counts", key=place)
-    trending = output.table("trending", key=["window_start"])
+    trending = output.table("trending", key=["slot", "window_start"])
 
     def count(fresh: DataFrame, entry: int) -> None:
         visits = fresh.select(*VISIT, F.window("ts", length, slide).start.alias("window_start"))
+        visits = visits.select("*", time_slot("window_start", SECONDS_PER_HOUR))
+        span = _slots_of(visits)
         if not counts.has(entry):
-            newcomers = first_sightings(visitors, visits, entry)
+            newcomers = first_sightings(visitors, visits, entry, span)
             parts = newcomers.selectExpr(*place, "1L AS visitors", "0L AS visits").union(
                 visits.selectExpr(*place, "0L", "1L")
             )
             if counts.exists():
-                parts = parts.union(counts.read(visits.select(*place)))
+                parts = parts.union(counts.read(visits.select(*place), span))
             sums = [F.sum(name).alias(name) for name in ("visitors", "visits")]
             counts.merge(parts.groupBy(*place).agg(*sums), entry)
 
-        risen = contenders = materialize(counts.read(visits.select(*place)))
+        risen = contenders = materialize(counts.read(visits.select(*place), span))
         # Counts only rise, so a place that is neither listed nor in this batch cannot get listed.
         if trending.exists():
-            listed = trending.read(risen.select("window_start")).drop("rank")
+            listed = trending.read(risen.select(*trending.key), span).drop("rank")
             contenders = listed.join(risen, place, "left_anti").unionByName(risen)
-        contenders = contenders.select("window_start", "location_id", "visitors", "visits")
         order = [F.desc("visitors"), "location_id"]
-        trending.merge(top_k(contenders, ["window_start"], order, k), entry)
+        trending.merge(top_k(contenders, trending.key, order, k), entry)
 
     return for_each_batch(
         _timely(events), output, lambda rows, _: journal.feed(rows, trending, count)
@@ -84,7 +92,7 @@ def stream_trending_places(
     output = OutputFolder(spark, output_dir)
     feed = Network(spark, input_dir).checkin_feed
     replay([feed], output, lambda events: track_trends(events, output, length, slide, k), batches)
-    return output.table("trending").read()
+    return output.table("trending").read().drop("slot")
 
 
 def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:
@@ -114,13 +122,14 @@ def track_outings(events: DataFrame, output: OutputFolder, max_gap_hours: int) -
 
     A user's events within one period as long as the gap belong together, so they are gathered
     first, and even the busiest user has only a few such stretches a day. They are joined with the
-    stored outings that they come close to, which may extend an outing or join two into one.
+    stored outings that they come close to, which may extend an outing or join two into one. An
+    outing's ``slot`` is the period in which it ends.
     """
-    outings = output.table("outings", key=["user_id", "start_ts"])
-    gap = f"INTERVAL {max_gap_hours} HOURS"
+    outings = output.table("outings", key=["user_id", "slot", "start_ts"])
+    gap, period = f"INTERVAL {max_gap_hours} HOURS", max_gap_hours * SECONDS_PER_HOUR
 
     def regroup(rows: DataFrame, batch: int) -> None:
-        periods = rows.groupBy("user_id", time_slot("ts", max_gap_hours * SECONDS_PER_HOUR)).agg(
+        periods = rows.groupBy("user_id", time_slot("ts", period)).agg(
             F.expr("min(ts) AS start_ts"),
             F.expr("max(ts) AS end_ts"),
             F.expr("collect_list(struct(ts, event_id, location_id)) AS stops"),
@@ -131,10 +140,13 @@ def track_outings(events: DataFrame, output: OutputFolder, max_gap_hours: int) -
                 F.expr(f"min(start_ts) - {gap} AS earliest"),
                 F.expr(f"max(end_ts) + {gap} AS latest"),
             )
-            touching = lookup(outings.read(stretches.select("user_id")), spans, "user_id")
+            first = stretches.select(F.zeroifnull(F.min(time_slot("start_ts", period)))).first()[0]
+            recent = outings.read(stretches.select("user_id"), f"slot >= {first - 1}")
+            touching = lookup(recent, spans, "user_id")
             reopened = materialize(touching.where("end_ts >= earliest AND start_ts <= latest"))
             stretches = stretches.union(reopened.select(*stretches.columns))
-        outings.merge(_join_stretches(stretches, gap), batch, clear=reopened)
+        joined = _join_stretches(stretches, gap).select("*", time_slot("end_ts", period))
+        outings.merge(joined, batch, clear=reopened)
 
     return for_each_batch(_timely(events), output, regroup)
 
@@ -171,7 +183,7 @@ def spot_meetups(
     host's own event next to one filed by a friend, so neither the visitors of a busy place nor a
     celebrity's friends pair up.
     """
-    spot = ["host_id", "location_id", "slot"]
+    spot = ["slot", "host_id", "location_id"]
     journal = Journal(output, "matched_events")
     presence, meetups = output.table("presence", key=[*spot, "event_id"]), output.table("meetups")
 
@@ -183,7 +195,7 @@ def spot_meetups(
         presence.merge(filed, entry)
 
         around = filed.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-        found = presence.read(around.select(*spot)).selectExpr(
+        found = presence.read(around.select(*spot), _slots_of(around)).selectExpr(
             *spot,
             "user_id = host_id AS by_host",
             "event_id AS other_id",

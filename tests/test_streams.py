@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameReader
 
 from haunts.plans import maintenance
 from haunts.session import overriding
+from haunts.sources import tables as stored_tables
 from haunts.sources.feeds import arrival_batches
 from haunts.sources.tables import BUCKET, ROWS_PER_BUCKET_SETTING
 from haunts.streaming import activity, ingest, replay
@@ -112,3 +113,28 @@ def test_a_batch_of_one_user_opens_few_buckets(spark, tmp_path, monkeypatch, job
     # The last table that is opened is the result, which is read whole.
     opened = set().union(*reads[:-1])
     assert 0 < len(opened) <= len(stored) / 8
+
+
+@pytest.mark.parametrize(
+    "job",
+    [activity.stream_friend_meetups, activity.stream_trending_places, activity.stream_outings],
+    ids=job_name,
+)
+def test_a_batch_a_year_later_scans_no_old_rows(spark, tmp_path, monkeypatch, job):
+    def deliver(name: str, feed: list[tuple]) -> None:
+        folder = write_network(tmp_path / name, checkin_feed=feed, friendships=[(1, 2)])
+        job(spark, folder, f"{tmp_path}/output", batches=1)
+
+    deliver("old", [event(at, at, at, hour(at / 100)) for at in range(20)])
+    scanned, restrict = [], stored_tables.restrict
+
+    def measuring(rows, keys):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return restrict(rows, keys)
+
+    monkeypatch.setattr(stored_tables, "restrict", measuring)
+    deliver("new", [event(100, 1, 1, hour(365 * 24))])
+    # Every old file has 20 rows or more. The new event lies in four sliding windows.
+    assert scanned and max(scanned) <= 4
