@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haunts.operators import updates
 from haunts.operators.graph import unify_edges
 from haunts.operators.neighbors import friend_neighbors, friend_pairs
-from haunts.operators.ordered import rank_within
+from haunts.operators.ordered import sums_before
 from haunts.operators.profiles import VISIT, identified, visit_counts
 from haunts.operators.scoring import LIST_LENGTH, score_candidates
 from haunts.operators.skew import lookup
@@ -166,12 +166,13 @@ def export_numbered_graph(
     def extend(edges: DataFrame, entry: int) -> None:
         counted = materialize(edges.groupBy(*ends).agg(F.expr("count(*) AS edges")))
         vertices = new = counted.selectExpr(f"stack(2, {', '.join(ends)}) AS (kind, id)").distinct()
-        last = -1
+        taken = 0
         if numbers.exists():
             new = vertices.join(numbers.read(vertices), vertices.columns, "left_anti")
-            last = numbers.read().count() - 1
-        in_order = rank_within(materialize(new.selectExpr("0 AS all", "*")), ["all"], new.columns)
-        numbers.merge(in_order.selectExpr("kind", "id", f"{last}L + rank AS number"), entry)
+            taken = numbers.read().count()
+        one_group = materialize(new.selectExpr("0 AS all", "*"))
+        in_order = sums_before(one_group, ["all"], new.columns, {"earlier": F.lit(1)})
+        numbers.merge(in_order.selectExpr("kind", "id", f"{taken}L + earlier AS number"), entry)
 
         known = materialize(numbers.read(vertices))
         for end in ("src", "dst"):
