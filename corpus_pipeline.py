@@ -8,25 +8,35 @@ turn an empty table into an empty one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.llm.decontamination import drop_contaminated
-from haunts.llm.frames import distill
+from haunts.llm.frames import distill, valid_text
 from haunts.llm.jobs import read_table, repeating_weights
 from haunts.llm.language import train_language_identifier
 from haunts.llm.mixing import mix_sources
 from haunts.llm.near_duplicates import NearDuplicates
 from haunts.llm.repeats import remove_repeats
 
+logger = logging.getLogger(__name__)
+
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the documents that fit none of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, max_languages: int = 2000
+) -> DataFrame:
+    """Learn up to ``max_languages`` from ``lang``, and drop the documents that fit none of them.
 
     Null texts and texts without a letter go. A document with a null ``lang`` is judged like any
-    other, but if no document has a language, none stays.
+    other. If no document has a language, none can be judged, so all others stay, with a warning.
     """
-    return train_language_identifier(docs, min_texts=2).drop_rejected(docs)
+    identifier = train_language_identifier(docs, min_texts=2, max_languages=max_languages)
+    if identifier.languages:
+        return identifier.drop_rejected(docs)
+    logger.warning("no text has a lang to learn from, so none is dropped for its language")
+    return docs.where(valid_text().rlike(r"\p{L}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

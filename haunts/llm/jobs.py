@@ -94,10 +94,12 @@ def group_near_duplicates(
     return NearDuplicates(threshold).classes(read_table(spark, corpus_dir, "documents"))
 
 
-def identify_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def identify_languages(
+    spark: SparkSession, corpus_dir: str, max_languages: int = 2000
+) -> DataFrame:
     """Predict the language of every document, learning from the two thirds not ``held_out``."""
     docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", in_fold(1, 3))
-    identifier = train_language_identifier(docs.where("NOT held_out"))
+    identifier = train_language_identifier(docs.where("NOT held_out"), max_languages=max_languages)
     return identifier.identify(docs.select("doc_id", "held_out", "text")).drop("text")
 
 
@@ -176,6 +178,7 @@ def score_toxicity(spark: SparkSession, corpus_dir: str, threshold: float = 0.3)
         (F.col("score") >= threshold).cast("int").alias("predicted"),
         "ordinary_log_likelihood",
         "toxic_log_likelihood",
+        "excess_log_ratio",
     )
 
 

@@ -27,7 +27,7 @@ from haunts.llm import arrays
 from haunts.llm.frames import distill, valid_text, with_fields
 from haunts.sources.scratch import materialize
 
-# Turns texts into one array of non-zero 32-bit symbols, and the number of symbols in each text.
+# Turns texts into one array of non-zero unsigned symbols, and the number of symbols in each text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 NGRAMS_AT_ONCE = 1 << 20
 CALIBRATION_FOLDS = 5
@@ -80,7 +80,7 @@ def _select(
     of_length = pc.list_value_length(pc.field("symbols")) == length
     of_kind = pc.field("is_context") == is_context
     rows = counts.filter(of_length & of_kind & (pc.field(column) > 0))
-    symbols = pc.list_flatten(rows["symbols"]).to_numpy().view(np.uint32)
+    symbols = pc.list_flatten(rows["symbols"]).to_numpy().view(np.uint64)
     hashes = _hashes(symbols.reshape(len(rows), length).T)
     return hashes, rows[column].to_numpy(), rows[f"{column}_kept"].to_numpy()
 
@@ -88,7 +88,7 @@ def _select(
 def _keys(symbols: pa.Array) -> pa.Array:
     """The hash of each list of symbols, whatever its length, as a signed number."""
     lengths = pc.list_value_length(symbols).to_numpy()
-    flat, starts = pc.list_flatten(symbols).to_numpy().view(np.uint32), arrays.offsets_of(lengths)
+    flat, starts = pc.list_flatten(symbols).to_numpy().view(np.uint64), arrays.offsets_of(lengths)
     hashes = np.empty(len(lengths), np.uint64)
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
@@ -113,16 +113,16 @@ class Tail:
 
 
 class SharedBackoff:
-    """A last level below the models of all labels, to which the label is just one more context.
+    """A last level below the stems of all labels, to which the label is just one more context.
 
-    A symbol counts once for each label that saw it more often than the discount, and half a time
-    more so that unseen symbols have a chance.
+    A stem counts once for each label that saw it more often than the discount, and half a time
+    more so that unseen stems have a chance.
     """
 
     def __init__(self, head: pa.Table, tail: Tail | None, column: str):
         self.column = column
         labels = self._labels(head)
-        self.parts, self.total = [labels], labels.values.sum() + len(labels.keys) / 2
+        self.parts, self.total = [labels], labels.values[0].sum() + len(labels.keys) / 2
         if tail:
             singles = tail.rows.where(f"NOT is_context AND size(symbols) = 1 AND {column} > 0")
             sums = singles.selectExpr(f"count_if({column}_kept > 0)", "count(DISTINCT key)")
@@ -130,8 +130,11 @@ class SharedBackoff:
             self.total += votes + symbols / 2
 
     def _labels(self, counts: pa.Table) -> SortedHashes:
-        hashes, _, kept = _select(counts, self.column, False, 1)
-        return SortedHashes(hashes, kept > 0)
+        """For each stem its votes, and what the discount takes from its endings in all."""
+        stems, totals, kept = _select(counts, self.column, False, 1)
+        contexts, _, left = _select(counts.filter(pc.field("label") < 0), self.column, True, 1)
+        votes = np.append(kept > 0, np.zeros(len(contexts)))
+        return SortedHashes(np.append(stems, contexts), votes, np.append(totals, -left))
 
     def extended(self, counts: pa.Table) -> Self:
         """A copy that also knows these rows of the tail."""
@@ -139,29 +142,34 @@ class SharedBackoff:
         other.parts = [*self.parts, self._labels(counts)]
         return other
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        return (_look_up(self.parts, ngrams[-1:])[0] + 0.5) / self.total
+    def probabilities(self, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each stem, and of any one of its endings, known or new."""
+        votes, endings = _look_up(self.parts, stems)
+        return (votes + 0.5) / self.total, 1 / (endings + 1)
 
 
 class LanguageModel:
     """For each length: every n-gram's discounted count, and every context's scale and own share."""
 
-    def __init__(self, counts: pa.Table, column: str, order: int, trust: float = 1):
+    def __init__(
+        self, counts: pa.Table, column: str, order: int, trust: float = 1, prior: float = 0
+    ):
         """Estimate from ``column`` of one label's rows of ``NGrams.count``.
 
         With a ``trust`` below 1, the longest n-grams give up that much more than the discount.
+        Their contexts also count ``prior`` imagined occurrences, which follow the shorter contexts.
         """
-        self.column, self.trust, self.levels = column, trust, []
+        self.column, self.trust, self.prior, self.levels = column, trust, prior, []
         for length in range(1, order + 1):
             ngrams, _, discounted = _select(counts, column, False, length)
             contexts, totals, kept = _select(counts, column, True, length - 1)
-            scales = (trust if length == order else 1) / totals
+            scales = trust / (totals + prior) if length == order else 1 / totals
             by_context = SortedHashes(contexts, scales, kept * scales)
             self.levels.append(([SortedHashes(ngrams, discounted)], [by_context]))
 
     def extended(self, counts: pa.Table) -> LanguageModel:
         """A copy that also knows these rows of the tail."""
-        other = LanguageModel(counts, self.column, len(self.levels), self.trust)
+        other = LanguageModel(counts, self.column, len(self.levels), self.trust, self.prior)
         for (by_ngram, by_context), known in zip(other.levels, self.levels):
             by_ngram += known[0]
             by_context += known[1]
@@ -170,24 +178,37 @@ class LanguageModel:
     def probabilities(self, ngrams: np.ndarray, base: np.ndarray | float) -> np.ndarray:
         """The chance of each column's last symbol after the others; ``base`` is the last resort."""
         chances = base
-        for length, (by_ngram, by_context) in enumerate(self.levels, 1):
-            # All n-grams have the same empty context, so one lookup serves the first level.
-            contexts = ngrams[-length:-1] if length > 1 else ngrams[:0, :1]
-            scales, kept = _look_up(by_context, contexts)
-            chances = _look_up(by_ngram, ngrams[-length:])[0] * scales + (1 - kept) * chances
+        for length in range(1, len(self.levels) + 1):
+            chances = self.interpolate(ngrams[-length:], chances)
         return chances
 
+    def interpolate(self, ngrams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        """One level of ``probabilities``: that of these n-grams, over the ``lower`` chances."""
+        by_ngram, by_context = self.levels[len(ngrams) - 1]
+        # All n-grams have the same empty context, so one lookup serves the first level.
+        scales, kept = _look_up(by_context, ngrams[:-1] if len(ngrams) > 1 else ngrams[:0, :1])
+        return _look_up(by_ngram, ngrams)[0] * scales + (1 - kept) * lower
+
 
 @dataclass(frozen=True)
 class NGrams:
     """How texts become n-grams: one per symbol, with zeros standing before the start of a text.
 
     With ``min_texts``, an n-gram counts once per text, and not at all if fewer texts hold it.
+
+    With ``ending_bits``, a symbol without that many of its last bits is its stem. The level of
+    single symbols is then split in two, listed under the complement of the label: the stems, and
+    each symbol in the context of its stem.
     """
 
     encode: Encoder
     order: int
     min_texts: int = 0
+    ending_bits: int = 0
+
+    def forms(self, ngrams: np.ndarray) -> np.ndarray:
+        """Two rows: the stem of each column's last symbol, and that symbol."""
+        return np.stack([ngrams[-1] >> self.ending_bits, ngrams[-1]])
 
     def _distinct(
         self, symbols: np.ndarray, lengths: np.ndarray
@@ -196,7 +217,7 @@ class NGrams:
         margin = self.order - 1
         texts = arrays.owners(lengths)
         starts = np.arange(len(symbols)) + margin * texts
-        padded = np.zeros(len(symbols) + margin * len(lengths), np.uint32)
+        padded = np.zeros(len(symbols) + margin * len(lengths), symbols.dtype)
         padded[margin:][starts] = symbols
         for low in range(0, len(symbols), NGRAMS_AT_ONCE):
             part = starts[low : low + NGRAMS_AT_ONCE]
@@ -226,7 +247,10 @@ class NGrams:
         hashes = [np.empty(0, np.uint64)]
         for chunk in arrays.chunks(texts):
             for ngrams, _, _ in self._distinct(*self.encode(chunk)):
-                parts = (ngrams[at:end] for at in range(self.order) for end in (None, -1))
+                parts = [ngrams[at:end] for at in range(self.order) for end in (None, -1)]
+                if self.ending_bits:
+                    forms = self.forms(ngrams)
+                    parts += [forms, forms[:1]]
                 hashes += [_hashes(part) for part in parts if len(part) in lengths]
         return pc.unique(pa.chunked_array(hashes)).to_numpy()
 
@@ -269,26 +293,34 @@ class NGrams:
         kinds = [F.count_if(F.col(column) > 0).alias(column) for column in columns]
 
         def listed(rows: DataFrame, used: list[str], is_context: bool) -> DataFrame:
-            symbols = F.array(*used).cast("array<int>").alias("symbols")
+            symbols = F.array(*used).cast("array<bigint>").alias("symbols")
             return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *values)
 
         def kept(column: str, is_listed: Column) -> Column:
             left = F.col(column) - float(discount)
             return F.when(is_listed & (left > 0), left).otherwise(0.0).alias(f"{column}_kept")
 
-        level, entries = self._occurrences(labelled, names).groupBy("label", *names).agg(*sums), []
-        level = level.where(F.col("whole") >= self.min_texts).withColumn(
-            "partial", F.expr(f"IF(partial >= {self.min_texts}, partial, 0)")
-        )
-        for dropped in range(self.order):
-            used = names[dropped:]
-            is_listed = F.lit(True) if dropped else F.col("whole") >= min_count
+        def rows_of(level: DataFrame, used: list[str], is_listed: Column) -> list[DataFrame]:
             discounted = level.select("*", *(kept(column, is_listed) for column in columns))
-            entries.append(listed(discounted.where(is_listed), used, False))
             # A context that keeps nothing passes everything on, just as an unknown one does.
             contexts = discounted.groupBy("label", *used[:-1]).agg(*totals).where("whole_kept > 0")
-            entries.append(listed(contexts, used[:-1], True))
-            level = level.groupBy("label", *used[1:]).agg(*kinds)
+            ngrams = discounted.where(is_listed)
+            return [listed(ngrams, used, False), listed(contexts, used[:-1], True)]
+
+        level = self._occurrences(labelled, names).groupBy("label", *names).agg(*sums)
+        level = level.where(F.col("whole") >= self.min_texts).withColumn(
+            "partial", F.expr(f"IF(partial >= {self.min_texts}, partial, 0)")
+        )
+        entries = rows_of(level, names, F.col("whole") >= min_count)
+        for dropped in range(1, self.order):
+            level = level.groupBy("label", *names[dropped:]).agg(*kinds)
+            if dropped + 1 < self.order or not self.ending_bits:
+                entries += rows_of(level, names[dropped:], F.lit(True))
+        if self.ending_bits:
+            stem = F.shiftrightunsigned(names[-1], self.ending_bits)
+            level = level.withColumns({"label": F.bitwise_not("label"), "stem": stem})
+            entries += rows_of(level, ["stem", names[-1]], F.lit(True))
+            entries += rows_of(level.groupBy("label", "stem").agg(*sums), ["stem"], F.lit(True))
         return functools.reduce(DataFrame.union, entries)
 
     def _occurrences(self, labelled: DataFrame, names: list[str]) -> DataFrame:
@@ -300,7 +332,7 @@ class NGrams:
                 counts = np.bincount(index)
                 labels = np.full(len(counts), label, np.int32)
                 yield pa.record_batch(
-                    [labels, *ngrams.view(np.int32), counts, counts * (not withheld)],
+                    [labels, *ngrams.astype(np.int64), counts, counts * (not withheld)],
                     ["label", *names, "whole", "partial"],
                 )
 
@@ -313,7 +345,7 @@ class NGrams:
                         yield from tally(texts, *divmod(group, 2))
 
         group = (2 * F.col("label") + is_for_calibration().cast("int")).alias("group")
-        fields = ["label int", *(f"{name} int" for name in names), "whole bigint", "partial bigint"]
+        fields = ["label int", *(f"{name} bigint" for name in (*names, "whole", "partial"))]
         return labelled.select(group, "text").mapInArrow(count, ", ".join(fields))
 
 

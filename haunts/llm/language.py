@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 import sys
 import unicodedata
 from dataclasses import dataclass, replace
@@ -26,7 +27,6 @@ from haunts.llm.kneser_ney import (
 )
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
 DISCOUNT = 0.75
 # The chance of a character that a language never showed: one among all letters of Unicode.
 UNSEEN = 1 / 150_000
@@ -36,6 +36,10 @@ STEADY_LENGTH = 200
 PRIOR_DEVIATION = 0.5
 # It takes a text with this many times the median cross-entropy to be labelled wrongly.
 MISLABELLED = 3
+# From this cross-entropy on, a model knows hardly any of a text's characters.
+UNREADABLE = -0.8 * math.log(UNSEEN)
+# A language with fewer texts for calibration takes the limit of all languages together.
+MIN_CALIBRATION_TEXTS = 5
 PREDICTION = (
     "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
 )
@@ -125,27 +129,31 @@ def train_language_identifier(
     false_rejection: float = 0.01,
     min_texts: int = 0,
     max_entries: int = 2_000_000,
+    max_languages: int = 2000,
 ) -> LanguageIdentifier:
     """Learn from all rows of ``labelled`` that have a ``lang`` and a ``text`` with a letter.
 
     Repeated rows count again. At most ``max_entries`` counts are broadcast and the others joined,
     which changes no result. To judge the very texts that were learned from, set ``min_texts`` to 2
     or more: an n-gram then needs that many texts, so that a foreign or garbled text cannot vouch
-    for itself.
+    for itself. Every text is scored once per language, so more than ``max_languages`` values of
+    ``lang`` are taken for a mistake and refused.
 
     Rejection is calibrated on a fifth of the texts, scored by models that have not seen them. The
     margin over a language's mean cross-entropy is so many deviations that, by Cantelli's
     inequality, at most the share ``false_rejection`` of its own texts lies beyond, however they are
-    distributed. Short texts get a wider margin. A language without such texts rejects nothing.
+    distributed. Short texts get a wider margin. A language with only a few such texts takes the
+    mean and deviation of all languages pooled, so a stray label lets no foreign text in. Only if no
+    language has any such text is nothing rejected.
     """
     if order < 1 or not 0 < false_rejection < 1:
         raise ValueError("the order must be positive and false_rejection between 0 and 1")
     rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
-    names = rows.select("lang").distinct().limit(MAX_LANGUAGES + 1)
+    names = rows.select("lang").distinct().limit(max_languages + 1)
     languages = sorted(row.lang for row in names.collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has over {max_languages} values; clean it or raise max_languages")
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     ngrams, columns = NGrams(characters, order, min_texts), max(1, len(languages))
     head, tail = ngrams.count(rows.withColumn("label", label), DISCOUNT, max_entries)
@@ -155,27 +163,30 @@ def train_language_identifier(
         return [LanguageModel(table, column, order) for table in own]
 
     means, margins = np.zeros(columns), np.full(columns, np.inf)
-    trial = LanguageIdentifier(
-        ngrams, languages, models("partial"), tail, means.copy(), margins.copy()
-    )
+    trial = LanguageIdentifier(ngrams, languages, models("partial"), tail, means, margins)
 
     def binned() -> DataFrame:
         sums = (f"sum(weight * pow(cross_entropy, {power})) AS sum_{power}" for power in range(3))
         return (
             trial.identify(rows.where(is_for_calibration()))
-            .where("lang_pred = lang")
+            .where(f"lang_pred = lang AND cross_entropy < {UNREADABLE}")
             .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {STEADY_LENGTH})"))
             .where("weight > 0")
             .groupBy(label.alias("label"), F.round("cross_entropy", 1).alias("level"))
             .agg(F.count("*").alias("texts"), *map(F.expr, sums))
         )
 
-    moments = distill(labelled.sparkSession, binned)
-    for number, bins in itertools.groupby(sorted(moments.collect()), lambda row: row[0]):
+    # For each language: its texts, their weight, their summed cross-entropy, and its scatter.
+    moments = np.zeros((columns, 4))
+    histogram = sorted(distill(labelled.sparkSession, binned).collect())
+    for number, bins in itertools.groupby(histogram, lambda row: row[0]):
         _, levels, *sums = np.array(list(bins)).T
         median = np.quantile(levels, 0.5, weights=sums[0], method="inverted_cdf")
         texts, weight, total, squares = np.array(sums) @ (levels <= MISLABELLED * median)
-        variance = (squares - total**2 / weight + PRIOR_DEVIATION**2) / texts
-        means[number] = total / weight
-        margins[number] = np.sqrt(variance * (1 / false_rejection - 1))
+        moments[number] = texts, weight, total, squares - total**2 / weight
+    if histogram:
+        moments[moments[:, 0] < MIN_CALIBRATION_TEXTS] = moments.sum(axis=0)
+        texts, weights, totals, scatters = moments.T
+        variances = (scatters + PRIOR_DEVIATION**2) / texts
+        means, margins = totals / weights, np.sqrt(variances * (1 / false_rejection - 1))
     return replace(trial, models=models("whole"), means=means, margins=margins)

@@ -1,8 +1,10 @@
 """Score texts for toxicity by comparing a toxic and an ordinary Kneser-Ney word model.
 
-Both models back off to the same shared counts, so an expression that is rare in either class is
-about equally likely under both. Even a toxic text consists mostly of ordinary words. Its likelihood
-is therefore the ordinary one plus a small share of what the toxic model predicts far more often.
+Each model backs off from a pair of words to the whole word, and from that to its stem. Below the
+stems both use the same shared counts, so an expression that is rare in either class is about
+equally likely under both. Even a toxic text consists mostly of ordinary words, and the plain
+difference of the two likelihoods mostly tells a text's subject. So the models are compared word by
+word, and only what the toxic one predicts far more often counts as evidence.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from haunts.llm.kneser_ney import (
 )
 
 DISCOUNT = 1.0
+# Of the 64 bits of a word's symbol, these hash its ending and the others its stem.
+ENDING_BITS = 20
+# Each stem counts this many more times with any ending, so that a few rare forms prove nothing.
+ENDING_PRIOR = 3
 # Copies of a text inflate the counts of its word pairs, but not the number of different words
 # that a word follows. So a pair needs this many texts, and gets only part of its context's mass.
 MIN_PAIR_TEXTS, PAIR_TRUST = 10, 0.1
@@ -44,7 +50,7 @@ RATIO_UNIT = 0.001
 # evidence, and a toxic one with this much.
 CLEAR_EVIDENCE = 4.0
 NEWTON_STEPS = 100
-LIKELIHOODS = ["ordinary_log_likelihood", "toxic_log_likelihood"]
+MEASURES = ["ordinary_log_likelihood", "toxic_log_likelihood", "excess_log_ratio"]
 SEPARATOR, SPACED, UNSPACED = range(3)
 ZERO_WIDTH_SPACE = 0x200B
 # The first and last code points of the scripts that are written without spaces between words.
@@ -80,10 +86,11 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def stems(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A symbol for the first characters of every word, and the number of words in each text.
+def word_symbols(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A symbol for every whole word, and the number of words in each text.
 
-    Where a script has no spaces, every character begins a word, which takes in the next one too.
+    The first ``stem_length`` characters are a word's stem, and all others its ending. Where a
+    script has no spaces, every character begins a word, which takes in the next one too.
     """
     ended = pc.binary_join_element_wise(
         pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "", " "
@@ -97,22 +104,27 @@ def stems(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
     is_pair = (kinds[starts] == UNSPACED) & (kinds[starts + 1] == UNSPACED)
     sizes = edges[words + 1] - starts + is_pair
     columns = [points[at:].take(starts) * (at < sizes) for at in range(stem_length)]
-    symbols = np.maximum(arrays.hash_columns(columns, len(starts)) >> 32, 1).astype(np.uint32)
+    stems = arrays.hash_columns(columns, len(starts)) >> ENDING_BITS
+
+    further, endings = np.maximum(sizes - stem_length, 0), np.zeros(len(starts), np.uint64)
+    word, at = arrays.owners(further), arrays.ranges(stem_length, further)
+    placed = at << 32 | points[starts[word] + at]
+    np.add.at(endings, word, arrays.scramble(placed.view(np.uint64)))
+    symbols = np.maximum(stems, 1) << ENDING_BITS | endings >> 64 - ENDING_BITS
     offsets = arrays.offsets_of(pc.utf8_length(ended).to_numpy())
     return symbols, np.diff(np.searchsorted(starts, offsets))
 
 
 def _evidence() -> Column:
-    return F.log1p((F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / RATIO_UNIT)
+    return F.log1p(F.col("excess_log_ratio") / RATIO_UNIT)
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """The two class models, their shared backoff, and the logistic curve from evidence to score."""
+    """The ``models`` by label, their shared backoff, and the curve from evidence to score."""
 
     ngrams: NGrams
-    ordinary: LanguageModel
-    toxic: LanguageModel
+    models: dict[int, LanguageModel]
     backoff: SharedBackoff
     tail: Tail | None
     intercept: float = 0.0
@@ -122,12 +134,14 @@ class ToxicityScorer:
         """Judge each whole ``text``, adding these columns in place of any of the same name:
 
         - ``ordinary_log_likelihood`` and ``toxic_log_likelihood``, in nats per word
-        - ``score``, the probability that a text with this difference between them is toxic
+        - ``excess_log_ratio``, by how much the ordinary one rises if each word gains a small share
+          of what the toxic model gives it beyond ``HARMLESS_RATIO`` times as much
+        - ``score``, the probability that a text with this ratio is toxic
 
         A null text or one without words has log-likelihoods of 0, and the score of a text without
         any evidence. Equal texts score alike, and an empty table stays empty.
         """
-        fields = ", ".join(f"{name} double" for name in LIKELIHOODS)
+        fields = ", ".join(f"{name} double" for name in MEASURES)
         compared = with_predictions(docs, replace(self, tail=None), self.tail, fields)
         return compared.withColumn(
             "score", 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
@@ -135,23 +149,27 @@ class ToxicityScorer:
 
     def extended(self, counts: pa.Table) -> ToxicityScorer:
         """A copy whose models also know these rows of the tail."""
-        return replace(
-            self,
-            ordinary=self.ordinary.extended(of_label(counts, 0)),
-            toxic=self.toxic.extended(of_label(counts, 1)),
-            backoff=self.backoff.extended(counts),
-        )
+        models = {at: model.extended(of_label(counts, at)) for at, model in self.models.items()}
+        return replace(self, models=models, backoff=self.backoff.extended(counts))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The log-likelihoods of a chunk of texts, by the counts that the models hold."""
-        means, _ = self.ngrams.averages(texts, self._log_probabilities, len(LIKELIHOODS))
-        return pa.StructArray.from_arrays(list(means.T), LIKELIHOODS)
+        means, _ = self.ngrams.averages(texts, self._log_probabilities, len(MEASURES))
+        return pa.StructArray.from_arrays(list(means.T), MEASURES)
 
     def _log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        base = self.backoff.probabilities(ngrams)
-        ordinary = self.ordinary.probabilities(ngrams, base)
-        excess = np.maximum(self.toxic.probabilities(ngrams, base) - HARMLESS_RATIO * ordinary, 0)
-        return np.log([ordinary, ordinary + TOXIC_SHARE * excess])
+        forms = self.ngrams.forms(ngrams)
+        stems = forms[:1]
+        any_stem, any_ending = self.backoff.probabilities(stems)
+
+        def chances(label: int) -> np.ndarray:
+            alone = self.models[~label]
+            word = alone.interpolate(stems, any_stem) * alone.interpolate(forms, any_ending)
+            return self.models[label].interpolate(ngrams, word)
+
+        ordinary, toxic = chances(0), chances(1)
+        excess = np.maximum(toxic / ordinary - HARMLESS_RATIO, 0)
+        return np.log([ordinary, toxic, 1 + TOXIC_SHARE * excess])
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -172,8 +190,8 @@ def train_toxicity_scorer(
 ) -> ToxicityScorer:
     """Learn from all rows of ``labelled`` whose ``text`` and ``toxic`` (0 or 1) are not null.
 
-    Words count by their first ``stem_length`` characters, which pools the forms of a word. Scripts
-    without spaces count by every pair of neighbouring characters.
+    Words count whole. One that is rare or new is judged by the other words that begin with the same
+    ``stem_length`` characters. Scripts without spaces count by every two neighbouring characters.
 
     At most ``max_entries`` counts are broadcast and the others joined, which changes no score. The
     score is calibrated on a fifth of the texts, judged by models that have not seen them. Repeated
@@ -181,13 +199,16 @@ def train_toxicity_scorer(
     """
     label = F.expr("int(boolean(toxic)) AS label")
     rows = labelled.select(label, valid_text().alias("text")).dropna()
-    ngrams = NGrams(functools.partial(stems, stem_length=stem_length), order=2, min_texts=1)
+    encode = functools.partial(word_symbols, stem_length=stem_length)
+    ngrams = NGrams(encode, order=2, min_texts=1, ending_bits=ENDING_BITS)
     head, tail = ngrams.count(rows, DISCOUNT, max_entries, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:
-        own = (of_label(head, label) for label in (0, 1))
-        models = [LanguageModel(table, column, ngrams.order, PAIR_TRUST) for table in own]
-        return ToxicityScorer(ngrams, *models, SharedBackoff(head, tail, column), tail)
+        models = {}
+        for label in (0, 1):
+            models[label] = LanguageModel(of_label(head, label), column, ngrams.order, PAIR_TRUST)
+            models[~label] = LanguageModel(of_label(head, ~label), column, 2, prior=ENDING_PRIOR)
+        return ToxicityScorer(ngrams, models, SharedBackoff(head, tail, column), tail)
 
     def binned() -> DataFrame:
         # Rounded evidence takes a thousand values at most, which bounds the histogram.

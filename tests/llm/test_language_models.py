@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 from collections import Counter
 
@@ -9,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from haunts.llm import toxicity
 from haunts.llm.jobs import identify_languages, read_table, score_toxicity
 from haunts.llm.kneser_ney import LanguageModel, NGrams
-from haunts.llm.language import characters, train_language_identifier
-from haunts.llm.toxicity import stems, train_toxicity_scorer
+from haunts.llm.language import UNSEEN, characters, train_language_identifier
+from haunts.llm.toxicity import ENDING_BITS, train_toxicity_scorer, word_symbols
 from haunts.session import overriding
 from tests.llm.support import SYLLABLES, prose, table, words
 from tests.support import assert_rows, sample_dir
@@ -82,6 +85,51 @@ def test_languages_are_told_apart_and_foreign_texts_rejected(spark):
     assert_rows(identifier.drop_rejected(docs), [(*row, 7, 7) for row in fresh])
 
 
+def test_entropies_choices_and_scores_equal_the_formula_and_ties_go_by_name(spark):
+    chance = random.Random(9)
+    texts = {name: [prose(chance, 10, name) for _ in range(12)] for name in ("north", "south")}
+    texts["twin"], seen = texts["north"], {}
+
+    def trigrams(text: str) -> list[str]:
+        return [f"\0\0{text} "[at : at + 3] for at in range(len(text) + 1)]
+
+    for name, own in texts.items():
+        seen[name] = Counter(itertools.chain(*map(trigrams, own)))
+    fresh, expected = ["ka", "a", "ko de", prose(chance, 9), prose(chance, 9, "south")], []
+    for text in fresh:
+        chances = {
+            name: math.prod(textbook_probability(counts, ngram, UNSEEN) for ngram in trigrams(text))
+            for name, counts in seen.items()
+        }
+        best = max(sorted(chances), key=chances.get)
+        entropy = -math.log(chances[best]) / (len(text) + 1)
+        expected.append((text, best, chances[best] / sum(chances.values()), entropy))
+    assert expected[3][1:3] == ("north", pytest.approx(0.5))
+
+    rows = [(name, text) for name in reversed(texts) for text in texts[name]]
+    known = table(spark, "lang string, text string", rows)
+    identifier = train_language_identifier(known, order=3)
+    judged = identifier.identify(table(spark, "text string", zip(fresh)))
+    assert_rows(judged.select("text", "lang_pred", "score", "cross_entropy"), expected)
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_identifier(known, max_languages=2)
+
+
+@pytest.mark.parametrize("min_texts", [0, 2])
+def test_stray_labels_let_no_foreign_text_in(spark, min_texts):
+    chance = random.Random(10)
+    known = [(name, prose(chance, 60, name)) for name in 80 * [*SYLLABLES]]
+    known += [(f"stray {at}", f"the quick brown fox {'i' * at}") for at in range(12)]
+    known += [(f"copied {at}", "ไทย" * (at + 1)) for at in range(12) for _ in range(9)]
+    # Deliberately garbled and foreign texts, made up for the test.
+    junk = ["καλημέρα σε όλους τους φίλους", "xq wvz jjh fyx qqw zzvx", "שלום לכל החברים שלי"]
+    clean = [prose(chance, 40, name) for name in SYLLABLES]
+    labelled = table(spark, "lang string, text string", known)
+    identifier = train_language_identifier(labelled, min_texts=min_texts)
+    kept = identifier.drop_rejected(table(spark, "text string", zip(junk + clean)))
+    assert_rows(kept, list(zip(clean)))
+
+
 @pytest.mark.parametrize("min_texts", [0, 2])
 def test_languages_are_judged_alike_however_few_counts_are_broadcast(spark, min_texts):
     chance = random.Random(5)
@@ -142,9 +190,76 @@ def test_rare_insults_count_however_few_counts_are_broadcast(spark, max_entries)
 
 def test_stems_are_cut_by_characters_and_end_at_any_separator():
     texts = ["проверка", "ПРОВЕРКИ", "прогулка", "«проверка»\u00a0прогулка", None, "今天很好。ok🙂"]
-    symbols, lengths = stems(pa.array(texts), 7)
+    symbols, lengths = word_symbols(pa.array(texts), 7)
+    stems = symbols >> ENDING_BITS
     assert lengths.tolist() == [1, 1, 1, 2, 0, 6]
-    assert symbols[0] == symbols[1] == symbols[3] != symbols[2] == symbols[4]
+    assert stems[0] == stems[1] == stems[3] != stems[2] == stems[4]
+    assert symbols[0] == symbols[3] != symbols[1]
+
+
+def test_every_character_of_a_long_word_counts():
+    texts = [f"{'a' * at}b{'a' * (300 - at)}" for at in range(301)]
+    assert len(set(word_symbols(pa.array(texts), 7)[0])) == len(texts)
+
+
+def test_a_word_is_told_from_another_with_its_stem_and_a_new_form_goes_by_its_stem(spark):
+    chance = random.Random(7)
+    # Made up for the test: stand-ins for insults, of which the first begins like a harmless word.
+    insults = ["gardenergrub", *(f"quibwex{ending}" for ending in [*"aeiousy", "ed", "ish"])]
+
+    def example(word: str) -> tuple[int, str]:
+        return int(word != "gardeners"), f"{prose(chance, 6)} {word} {prose(chance, 6)}"
+
+    ddl = "toxic int, text string"
+    known = table(spark, ddl, map(example, 20 * insults + 1500 * ["gardeners"]))
+    fresh = [*map(example, 20 * ["gardenergrub", "gardeners"])]
+    scorer = train_toxicity_scorer(known)
+    scored = scorer.score(table(spark, ddl, fresh))
+    assert_rows(scored.selectExpr("int(score >= 0.3)", "text"), fresh)
+    new = scorer.score(table(spark, ddl, [(1, "quibwexing"), (0, "gardenerish"), (0, "unheard")]))
+    assert new.where("(excess_log_ratio > 0) != (toxic = 1)").isEmpty()
+
+
+def test_toxicity_measures_equal_a_plain_model(spark):
+    chance = random.Random(8)
+
+    def example(toxic: bool) -> tuple[int, str]:
+        rude = [chance.choice(INSULTS) + chance.choice(["", "s", "ish"])] * toxic
+        return int(toxic), " ".join([*words(chance, 9), *rude, "ka", *words(chance, 2)])
+
+    known = [example(at % 4 == 0) for at in range(600)]
+    pairs = [Counter(), Counter()]
+    for label, text in known:
+        pairs[label].update(set(itertools.pairwise(["", *text.split()])))
+    singles = [Counter(word for _, word in seen) for seen in pairs]
+    stems = [Counter(word[:4] for _, word in seen) for seen in pairs]
+    forms = [Counter(word[:4] for word in seen) for seen in singles]
+    votes = Counter(stem for seen in stems for stem in seen if seen[stem] > 1)
+    all_votes = votes.total() + (len(stems[0] | stems[1]) + 1) / 2
+
+    def probability(label: int, before: str, word: str) -> float:
+        stem, own, prior = word[:4], stems[label], toxicity.ENDING_PRIOR
+        spared = len(own) * (votes[stem] + 0.5) / all_votes
+        alone = (max(own[stem] - 1, 0) + spared) / own.total()
+        spared = (forms[label][stem] + prior) / (forms[0][stem] + forms[1][stem] + 1)
+        alone *= (max(singles[label][word] - 1, 0) + spared) / (own[stem] + prior)
+        after = {last: count for (first, last), count in pairs[label].items() if first == before}
+        shares = {
+            last: toxicity.PAIR_TRUST * (count - 1) / sum(after.values())
+            for last, count in after.items()
+            if count >= toxicity.MIN_PAIR_TEXTS
+        }
+        return shares.get(word, 0) + (1 - sum(shares.values())) * alone
+
+    fresh, expected = [*(example(at % 2 == 0) for at in range(20)), (0, "unseen zorgy")], []
+    for _, text in fresh:
+        steps = list(itertools.pairwise(["", *text.split()]))
+        ordinary, toxic = np.array([[probability(at, *step) for step in steps] for at in (0, 1)])
+        excess = toxicity.TOXIC_SHARE * np.maximum(toxic - toxicity.HARMLESS_RATIO * ordinary, 0)
+        expected.append((text, *np.log([ordinary, toxic, 1 + excess / ordinary]).mean(axis=1)))
+    ddl = "toxic int, text string"
+    scorer = train_toxicity_scorer(table(spark, ddl, known), stem_length=4)
+    assert_rows(scorer.score(table(spark, ddl, fresh)).select("text", *toxicity.MEASURES), expected)
 
 
 def test_an_insult_is_found_inside_a_text_without_spaces(spark):
@@ -187,4 +302,4 @@ def test_held_out_toxicity_of_the_sample_corpus(spark):
     judged = score_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     held_out = judged.where("held_out").toPandas()
     caught = (held_out.predicted & held_out.toxic).sum()
-    assert caught > 0.88 * max(held_out.predicted.sum(), held_out.toxic.sum())
+    assert caught >= 0.9 * max(held_out.predicted.sum(), held_out.toxic.sum())

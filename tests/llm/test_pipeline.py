@@ -24,6 +24,7 @@ def write_corpus(spark: SparkSession, folder: Path, texts: dict, items: list[tup
 def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, monkeypatch):
     chance = random.Random(1)
     clean = {doc_id: prose(chance, 120) for doc_id in range(80)}
+    clean[80] = prose(random.Random(2), 120_000)
     passage, item = prose(chance, 55), prose(chance, 15)
     texts = clean | {
         1: f"{clean[1]}, {passage}",
@@ -33,6 +34,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, monkeypatch):
         102: clean[3],
         103: f"{clean[4]} ka",
         104: f"{prose(chance, 60)} {item}",
+        105: "",
     }
     inputs = []
 
@@ -49,7 +51,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, monkeypatch):
     blocks = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [(1, item)])).collect()
 
     faulty = [[doc.doc_id for doc in docs if doc.doc_id >= 100] for docs in inputs]
-    assert faulty == [[100, 101, 102, 103, 104], [102, 103, 104], [104], [104], []]
+    assert faulty == [[100, 101, 102, 103, 104, 105], [102, 103, 104], [104], [104], []]
     kept = clean | {1: f"{clean[1]},", 2: f"{clean[2]};"}
     final = [(doc.doc_id, doc.text, doc.n_chars) for doc in inputs[-1]]
     assert final == [(doc_id, text, len(text)) for doc_id, text in kept.items()]
@@ -59,3 +61,10 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, monkeypatch):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).isEmpty()
+
+
+def test_without_any_label_the_language_stage_warns_and_keeps_all_words(spark, caplog):
+    rows = [(at, text, None) for at, text in enumerate(["ka ti", "καλημέρα", "", "12", None])]
+    docs = table(spark, "doc_id bigint, text string, lang string", rows)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").collect() == rows[:2]
+    assert "no text has a lang" in caplog.text
