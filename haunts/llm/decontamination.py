@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import defaultdict
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haunts.llm import arrays
 from haunts.llm.frames import with_fields
-from haunts.llm.wu_manber import PatternSet
+from haunts.llm.wu_manber import CANDIDATES_AT_ONCE, PatternSet, are_equal
 from haunts.sources.scratch import materialize
 
 HITS = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
@@ -36,25 +34,43 @@ def _single_spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return data, np.flatnonzero(data == arrays.SPACE), arrays.offsets_of(spaces_per_text)
 
 
+def _windows(texts: pa.Array, window: int) -> list[np.ndarray]:
+    """The ``_single_spaced`` texts; and each window's start, size, words, text and a rough hash."""
+    chunks, written = [[np.empty(0, kind) for kind in ("u1", "i4", "i4", "i4", "i4", "u8")]], 0
+    for rows in arrays.chunk_slices(texts):
+        data, spaces, firsts = _single_spaced(texts[rows])
+        lengths = np.diff(firsts) - 1
+        counts = np.maximum(lengths - window, 0) + (lengths > 0)
+        first, words = arrays.ranges(firsts[:-1], counts), lengths.clip(0, window).repeat(counts)
+        starts, sizes = spaces[first], spaces[first + words] + 1 - spaces[first]
+        beginnings = arrays.first_bytes(arrays.octets(data)[spaces[:-1] + 1], np.diff(spaces))
+        sums = np.append(np.uint64(0), arrays.scramble(beginnings).cumsum())
+        columns = written + starts, sizes, words, rows.start + arrays.owners(counts)
+        chunks.append([data, *map(np.int32, columns), sums[first + words] - sums[first]])
+        written += len(data)
+    return [np.concatenate(column) for column in zip(*chunks)]
+
+
 class _WindowIndex:
-    """The distinct windows of some benchmark items, and the items that hold each."""
+    """The distinct windows of some benchmark items, and the items that hold each.
 
-    def __init__(self, item_ids: Iterable[str | None], texts: pa.Array, window: int):
-        data, spaces, firsts = _single_spaced(texts)
-        text, numbers = data.tobytes(), {}
-        holders: dict[bytes, list[int]] = defaultdict(list)
-        for item_id, first, end in zip(item_ids, firsts, firsts[1:]):
-            bounds = spaces[first:end].tolist()
-            width = max(1, min(window, len(bounds) - 1))
-            item = [] if item_id is None else [numbers.setdefault(item_id, len(numbers))]
-            for pattern in {text[left : right + 1] for left, right in zip(bounds, bounds[width:])}:
-                holders[pattern] += item
-        self.patterns = PatternSet(list(holders))
-        self.words = np.array([pattern.count(b" ") - 1 for pattern in holders], np.int64)
-        self.item_ids = pa.array(list(numbers), pa.string())
-        self.items = np.array([item for items in holders.values() for item in items], np.int64)
-        self.item_counts = np.array([len(items) for items in holders.values()], np.int64)
-        self.item_starts = arrays.offsets_of(self.item_counts)
+    A window is an offset into the items' text, so the index takes about six times that text.
+    """
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int):
+        data, starts, sizes, words, rows, hashes = _windows(texts, window)
+        order = np.argsort(hashes).astype(np.int32)
+        is_new = arrays.changes(hashes[order]) | arrays.changes(sizes[order])
+        alike = np.flatnonzero(~is_new)
+        for part in np.split(alike, range(CANDIDATES_AT_ONCE, len(alike), CANDIDATES_AT_ONCE)):
+            this, before = order[part], order[part - 1]
+            is_new[part] = ~are_equal(data, starts[this], data, starts[before], sizes[this])
+
+        named = item_ids.dictionary_encode(null_encoding="encode")
+        self.item_ids, self.items = named.dictionary, named.indices.to_numpy()[rows[order]]
+        self.item_starts = np.flatnonzero(np.append(is_new, True)).astype(np.int32)
+        starts, sizes, self.words = (column[order[is_new]] for column in (starts, sizes, words))
+        self.patterns = PatternSet(data, starts, sizes)
 
     def hits(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``HITS`` for each text."""
@@ -67,7 +83,7 @@ class _WindowIndex:
 
         rows = np.searchsorted(firsts, first_words, "right") - 1
         rows, windows = np.unique([rows, windows], axis=1)
-        counts = self.item_counts[windows]
+        counts = self.item_starts[windows + 1] - self.item_starts[windows]
         items = self.items[arrays.ranges(self.item_starts[windows], counts)]
         rows, items = np.unique([np.repeat(rows, counts), items], axis=1)
         item_ids = arrays.lists(self.item_ids.take(items), np.bincount(rows, minlength=len(texts)))
@@ -77,8 +93,7 @@ class _WindowIndex:
 
 
 def _broadcast_index(items: DataFrame, window: int) -> Broadcast[_WindowIndex]:
-    table = items.toArrow()
-    index = _WindowIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), window)
+    index = _WindowIndex(*(column.combine_chunks() for column in items.toArrow().columns), window)
     return items.sparkSession.sparkContext.broadcast(index)
 
 
@@ -114,7 +129,7 @@ def _search_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 32 << 20
 ) -> DataFrame:
     """Mark in each ``text`` of ``docs`` the words of ``benchmark`` (``item_id``, ``text``).
 
@@ -131,6 +146,7 @@ def find_contamination(
 
     The search tables are broadcast for about ``part_bytes`` of items at a time. A benchmark of that
     size needs one scan and no shuffle; a larger one needs a scan per part, with the same result.
+    Each task holds about eight times a part's size.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -144,7 +160,7 @@ def find_contamination(
         searched = _search_in_parts(docs, materialize(items), window, parts)
     return searched.withColumns(
         {
-            "item_ids": F.array_sort("item_ids"),
+            "item_ids": F.array_sort(F.array_compact("item_ids")),
             "n_hit": F.size("hit_words").cast("bigint"),
             "contaminated": F.size("hit_words") > 0,
         }

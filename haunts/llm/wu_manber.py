@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,7 +16,7 @@ LANE_BYTES = 256
 LENGTH_CLASSES = (1, 8, 20, 40)
 MAX_BLOCK_BYTES = 16
 CANDIDATES_AT_ONCE = 1 << 14
-MAX_TABLE_BITS = 25
+MAX_TABLE_BITS = 26
 
 
 def _block_hashes(octets: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -32,9 +33,10 @@ class _Tables:
         reach = span - self.block
         self.bits = min(MAX_TABLE_BITS, (len(numbers) * (reach + 1)).bit_length() + 4)
         self.shifts = np.full(1 << self.bits, reach + 1, np.uint8)
-        for offset in range(reach + 1):
-            self.shifts[self._slots(octets, starts + offset)] = reach - offset
-        keys = self._bucket_keys(octets, starts)
+        parts = np.split(starts, range(CANDIDATES_AT_ONCE, len(starts), CANDIDATES_AT_ONCE))
+        for offset, part in itertools.product(range(reach + 1), parts):
+            self.shifts[self._slots(octets, part + offset)] = reach - offset
+        keys = np.concatenate([self._bucket_keys(octets, part) for part in parts])
         order = np.argsort(keys)
         self.keys, self.numbers = keys[order], numbers[order]
 
@@ -71,18 +73,26 @@ class _Tables:
             yield np.repeat(stops[part], sizes[part]), self.numbers[entries]
 
 
+def are_equal(
+    text: np.ndarray, starts: np.ndarray, other: np.ndarray, others: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Whether ``text`` holds at each start what ``other`` holds at each of ``others``."""
+    seen = text.take(arrays.ranges(starts, sizes), mode="clip")
+    equal = seen == other[arrays.ranges(others, sizes)]
+    whole = np.logical_and.reduceat(equal, arrays.offsets_of(sizes)[:-1])
+    return whole & (starts + sizes <= len(text))
+
+
 class PatternSet:
-    """Non-empty byte strings, prepared for search."""
+    """Non-empty stretches of ``data``, prepared for search. They may overlap and are not copied."""
 
-    def __init__(self, patterns: Sequence[bytes]):
-        self.data = np.frombuffer(b"".join(patterns), np.uint8)
-        self.sizes = np.array([len(pattern) for pattern in patterns], np.int64)
-        self.starts = arrays.offsets_of(self.sizes)[:-1]
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self.data, self.starts, self.sizes = data, starts, sizes
         octets = arrays.octets(self.data)
         classes = np.searchsorted(LENGTH_CLASSES, self.sizes, "right")
         self.tables = []
         for length_class in np.unique(classes):
-            numbers = np.flatnonzero(classes == length_class)
+            numbers = np.flatnonzero(classes == length_class).astype(np.int32)
             span = min(int(self.sizes[numbers].min()), LANE_BYTES)
             self.tables.append(_Tables(octets, self.starts[numbers], numbers, span))
 
@@ -92,14 +102,7 @@ class PatternSet:
         found = [np.empty((2, 0), np.int64)]
         for tables in self.tables:
             for starts, numbers in tables.candidates(octets):
-                found.append(np.stack([starts, numbers])[:, self._occur(text, starts, numbers)])
+                patterns = self.data, self.starts[numbers], self.sizes[numbers]
+                found.append(np.stack([starts, numbers])[:, are_equal(text, starts, *patterns)])
         starts, numbers = np.concatenate(found, axis=1)
         return starts, numbers
-
-    def _occur(self, text: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Compare each candidate with the text, byte for byte."""
-        sizes = self.sizes[numbers]
-        seen = text.take(arrays.ranges(starts, sizes), mode="clip")
-        equal = seen == self.data[arrays.ranges(self.starts[numbers], sizes)]
-        whole = np.logical_and.reduceat(equal, arrays.offsets_of(sizes)[:-1])
-        return whole & (starts + sizes <= len(text))

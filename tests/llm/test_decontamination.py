@@ -41,7 +41,9 @@ def test_search_finds_every_occurrence(chance, size):
     text = bytes(chance.choices(b"ab\x00", [8, 2, 1], k=size))
     cuts = [(chance.randint(0, size), chance.choice([1, 3, 9, 21, 45, 300])) for _ in range(12)]
     patterns = sorted({(text + b"\x00a")[at : at + length] for at, length in cuts})
-    found = zip(*PatternSet(patterns).find(np.frombuffer(text, np.uint8)))
+    data, sizes = np.frombuffer(b"".join(patterns), np.uint8), np.array(list(map(len, patterns)))
+    prepared = PatternSet(data, sizes.cumsum() - sizes, sizes)
+    found = zip(*prepared.find(np.frombuffer(text, np.uint8)))
     assert sorted(found) == [
         (at, number)
         for at in range(size)
@@ -67,6 +69,24 @@ def test_hits_equal_a_search_for_each_window(spark, part_bytes):
     assert_rows(found, [(*row, *expected_hits(row[1], items)) for row in rows])
 
 
+def test_windows_that_only_look_alike_stay_apart(spark):
+    items = [(1, "dog bites man"), (2, "man bites dog"), (3, "Dog bites man")]
+    items += [(4, "underestimate"), (5, "underestimata")]
+    rows = [(1, "a dog bites man"), (2, "man bites dog"), (3, "underestimata")]
+    found = find_contamination(table(spark, TEXTS, rows), table(spark, ITEMS, items))
+    assert_rows(found, [(*row, *expected_hits(row[1], items)) for row in rows])
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan(spark):
+    drawn = "transform(sequence(1, 50), at -> hex(xxhash64(id, at) & 1048575))"
+    items = spark.range(20_000).selectExpr("id AS item_id", f"array_join({drawn}, ' ') AS text")
+    docs = items.where("item_id % 5000 = 0").selectExpr("item_id", "concat('x ', text) AS text")
+    found = find_contamination(docs, items)
+    assert physical_plan(found).count("ArrowEvalPython") == 1
+    expected = [(item_id, [str(item_id)], 50) for item_id in range(0, 20_000, 5000)]
+    assert_rows(found.select("item_id", "item_ids", "n_hit"), expected)
+
+
 def test_dropping_searches_once_and_keeps_other_columns(spark):
     rows = [(1, "clean", 1, 2, True), (2, "a leak", 1, 2, False), (3, None, 1, 2, True)]
     docs = table(spark, f"{TEXTS}, row int, n_hit int, contaminated boolean", rows)
