@@ -17,11 +17,15 @@ from haunts.sources.scratch import materialize
 
 MESSAGE = ["thread", "number"]
 QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
-QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
+QUOTED_LINE = r"^[ \t]*+>.*+"
+EXTRA_LINE_FEEDS = r"\n(?<=\n\n\n)"
+# Fenced code as in Markdown: up to a fence that is at least as long, or to the end of the text.
+CODE = r"(?md)(^[ \t]*+(`{3,}+(?!.*`)|~{3,}+).*+(?s:.*?)(?:^[ \t]*+\2[`~]*+[ \t]*+$|\z))"
+SENTENCE_BREAK = r"(?<=[.!?]) |(?<=[。！？]) ?+(?!$)"
 # A run of spaces, tabs and no-break spaces, unless it is a single space.
 UNEVEN_SPACE = r"[ \t\xA0](?:[ \t\xA0]++|(?<! ))"
 # A line such as "On Monday, Ann wrote:" that introduces a quotation.
-ATTRIBUTION = r"(?md)^.*+(?<=\b(?:wrote|writes|said):[ \t]{0,8})\n(?=\s*+>)"
+ATTRIBUTION = r"^.*+(?<=\b(?:wrote|writes|said):[ \t]{0,8})\n(?=\s*+>)"
 # Each round of ordering follows this many pointers, and so sees this many times as far.
 JUMPS = 4
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>"
@@ -55,10 +59,10 @@ def _passages(text: Column) -> Column:
 
 
 def _fingerprints(passage: Column) -> Column:
-    """Hashes of a passage as a whole, which survives new line breaks, and of each of its lines."""
-    excerpts = F.array_distinct(F.array_append(passage.lines, F.array_join(passage.lines, " ")))
+    """Hashes of a passage's sentences, which survive new line breaks, and of its lines."""
+    sentences = F.split(F.array_join(passage.lines, " "), SENTENCE_BREAK)
     return F.transform(
-        excerpts,
+        F.array_union(passage.lines, sentences),
         lambda excerpt: F.struct(
             passage.level.alias("level"),
             F.xxhash64(excerpt).alias("hash"),
@@ -67,18 +71,37 @@ def _fingerprints(passage: Column) -> Column:
     )
 
 
+def _without(text: Column, pattern: str) -> Column:
+    """``text`` without the matches of ``pattern`` that lie outside fenced code."""
+    around_code = F.when(_may_hold_code(text), F.regexp_replace(text, f"{CODE}|{pattern}", "$1"))
+    return around_code.otherwise(F.regexp_replace(text, f"(?md){pattern}", ""))
+
+
+def _with_code_as_prose(text: Column) -> Column:
+    """``text`` with its fenced code moved to the end, where no line of it looks quoted."""
+    code = F.array_join(F.regexp_extract_all(text, F.lit(CODE)), "\n\n")
+    parts = F.regexp_replace(text, CODE, ""), F.regexp_replace(code, f"(?md){QUOTE_MARKS}", "")
+    return F.when(_may_hold_code(text), F.concat_ws("\n\n", *parts)).otherwise(text)
+
+
+def _may_hold_code(text: Column) -> Column:
+    return text.contains("```") | text.contains("~~~")
+
+
 def _parse(messages: DataFrame) -> DataFrame:
     """The distinct messages, each with its own words as ``text`` and its ``fingerprints``."""
     line_fed = F.expr(r"replace(replace(coalesce(text, ''), '\r\n', '\n'), '\r', '\n')")
-    body = F.regexp_replace(line_fed, ATTRIBUTION, "")
-    own = F.regexp_replace(F.regexp_replace("body", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
+    own = _without(F.col("unquoted"), EXTRA_LINE_FEEDS)
+    passages = _passages(_with_code_as_prose(F.col("body")))
     return (
-        messages.select("conv_id", "turn", "role", body.alias("body"))
+        messages.select("conv_id", "turn", "role", line_fed.alias("body"))
+        .withColumn("body", _without(F.col("body"), ATTRIBUTION))
+        .withColumn("unquoted", _without(F.col("body"), QUOTED_LINE))
         .select(
             F.concat_ws(":", F.lit(""), F.col("conv_id").cast("string")).alias("thread"),
             *("conv_id", "turn", "role"),
             F.btrim(own, F.lit(" \t\n")).alias("text"),
-            F.flatten(F.transform(_passages(F.col("body")), _fingerprints)).alias("fingerprints"),
+            F.flatten(F.transform(passages, _fingerprints)).alias("fingerprints"),
         )
         .distinct()
     )
@@ -159,10 +182,11 @@ def _reply_order(tree: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Find what each of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) replies to.
 
-    A line that begins with ``>`` is quoted, as many levels deep as it has such marks. Quoted
-    paragraphs and lines are matched, whatever their case and spacing, with the first message of the
-    conversation that wrote them. A message replies to the earlier one that it quotes most at the
-    outermost level with a match, ties going to the latest, and otherwise to the turn before it.
+    A line that begins with ``>`` is quoted, as many levels deep as it has such marks, unless it is
+    in fenced code, which stays as it is. Quoted sentences and lines are matched, whatever their
+    case and spacing, with the first message of the conversation that wrote them. A message replies
+    to the earlier one that it quotes most at the outermost level with a match, ties going to the
+    latest, and otherwise to the turn before it.
 
     The result has ``conv_id``, ``turn``, ``role`` and these columns; all others are ignored:
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
 import textwrap
+from collections import Counter
 
 from haunts.llm.quotations import format_conversations, link_quotations
 from tests.llm.support import prose, table
@@ -64,6 +67,73 @@ def test_random_reply_trees_come_back_even_if_one_thread_is_hot(spark, tiny_task
     assert_rows(linked.drop("role", "quote_depth", "link_level"), expected)
 
 
+def test_fenced_code_stays_and_one_sentence_finds_its_message(spark):
+    code = "````python\nshe said:\n>>> 1 + 1\n\n\n\n```\n> out.txt\n````"
+    texts = [
+        "It fails. Is the sum\nwrong? Please look.",
+        f"Try this:\n{code}\n> Not said.\nDone.",
+        "> Is the sum wrong?\nNo: ```a``` is fine.\n> Not said.",
+        "> >>> 1 + 1\n~~~\n> never closed",
+    ]
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    linked = link_quotations(table(spark, MESSAGES, rows))
+    assert_rows(
+        linked.select("turn", "text", "parent_turn"),
+        [
+            (0, texts[0], None),
+            (1, f"Try this:\n{code}\n\nDone.", 0),
+            (2, "No: ```a``` is fine.", 0),
+            (3, "~~~\n> never closed", 1),
+        ],
+    )
+
+
+def plain_links(texts: list[str]) -> list[tuple]:
+    """``(turn, own text, parent)`` for one thread, going through it line by line."""
+    first_writer, links = {}, []
+    for turn, text in enumerate(texts):
+        own, prose_lines, code_lines, in_code = [], [], [], False
+        for line in text.split("\n"):
+            marks, body = re.match(r"((?: *>)*)(.*)", line).groups()
+            body, is_code = " ".join(body.lower().split()), in_code or line == "```"
+            in_code ^= line == "```"
+            prose_lines.append((0, "") if is_code else (marks.count(">"), body))
+            code_lines += [(0, body), *(not in_code) * [(0, "")]] if is_code else []
+            if is_code or (line and not marks):
+                own.append(line)
+            elif own[-1:] != [""]:
+                own.append("")
+        quoted, lines = Counter(), [*prose_lines, (0, ""), *code_lines]
+        for (level, filled), run in itertools.groupby(lines, lambda line: (line[0], line[1] != "")):
+            bodies = [body for _, body in run]
+            for excerpt in {*bodies, *re.split(r"(?<=[.!?]) ", " ".join(bodies))} if filled else ():
+                if not level:
+                    first_writer.setdefault(excerpt, turn)
+                elif first_writer.get(excerpt, turn) < turn:
+                    quoted[level, first_writer[excerpt]] += len(excerpt)
+        choices = [(-level, size, parent) for (level, parent), size in quoted.items()]
+        parent = max(choices)[2] if choices else turn - 1
+        links.append((turn, "\n".join(own).strip(), parent if turn else None))
+    return links
+
+
+def test_free_text_is_linked_like_by_a_plain_loop(spark):
+    chance = random.Random(2)
+    sentences = [prose(chance, chance.randint(1, 4)) + chance.choice(".?!,") for _ in range(150)]
+
+    def line() -> str:
+        said = " ".join(chance.choices(sentences, k=chance.randint(1, 3)))
+        marks = chance.choice(["", "", "", "> ", "> ", ">> ", " > >"])
+        return chance.choices([marks + said, marks + said.upper(), marks, "```"], [8, 2, 2, 1])[0]
+
+    texts = ["\n".join(line() for _ in range(chance.randint(1, 7))) for _ in range(120)]
+    expected = plain_links(texts)
+    assert sum(parent != turn - 1 for turn, _, parent in expected) > 20
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    linked = link_quotations(table(spark, MESSAGES, rows))
+    assert_rows(linked.select("turn", "text", "parent_turn"), expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {at}" for at in range(20_000))
     rows = [(1, 0, None, None), (1, 0, None, None), (1, None, "a", "last"), (1, 1, "b", "tied")]
