@@ -30,10 +30,21 @@ class Disk:
 
     @functools.cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
-        system, path = fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+        system, path = self._resolve()
         system.create_dir(path)
         return system, path
 
+    def _resolve(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+
+    def is_reachable(self) -> bool:
+        """Whether PyArrow has a file system for the folder."""
+        try:
+            self._resolve()
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
     def write(self, records: pa.RecordBatch) -> str:
         system, folder = self._location
         path = f"{folder}/{uuid.uuid4().hex}.arrows"

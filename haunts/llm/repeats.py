@@ -7,13 +7,16 @@ neighbours in its suffix array.
 
 Only fingerprints of the pieces are shuffled at first. A piece that shares its anchor with no other
 cannot match, and identical pieces are represented by one, so a passage costs the suffix arrays the
-same however often it is copied.
+same however often it is copied. That one is repeated as a whole. It is sorted only if a piece
+without copies shares its anchor, or if the caller wants the sort to confirm the copies too.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,8 +33,11 @@ from haunts.llm.frames import distill
 from haunts.llm.induced_sort import sort_suffixes
 from haunts.operators.skew import lookup
 from haunts.session import task_count
+from haunts.sources import files
 from haunts.sources.scratch import fresh_folder, materialize
 
+logger = logging.getLogger(__name__)
+
 # Two numbers name a text: a document's id and hash, or a piece's anchor and digest.
 KEY = ["major", "minor"]
 VARIANT = ["anchor", "digest"]
@@ -143,25 +149,34 @@ class _Search:
 
     length: int
     anchor_bytes: int
-    memory_bytes: int
+    disk: Disk
+    sort_copies: bool
 
     def repeated_runs(self, texts: DataFrame, reach: int) -> DataFrame:
         spark = texts.sparkSession
         pieces = distill(spark, lambda: self._pieces_with_partners(texts, reach))
-        first = F.min(F.struct(*KEY, "start", "windows")).alias("first")
-        counted = pieces.groupBy(*VARIANT).agg(F.expr("count(*) AS copies"), first)
-        variants = materialize(counted.select(*VARIANT, "copies", "first.*"))
-        found = variants.where("copies > 1").selectExpr(*VARIANT, "0 AS start", "windows")
+        place = F.struct(*KEY, "start", "windows")
+        examples = [F.min(place), F.max(place)] if self.sort_copies else [F.min(place)]
+        counted = pieces.groupBy(*VARIANT).agg(F.count("*"), F.array(*examples))
+        variants = materialize(
+            counted.toDF(*VARIANT, "copies", "examples")
+            .selectExpr("*", "posexplode(examples) AS (copy, example)")
+            .where("copy < copies")
+            .select(*VARIANT, "copies", "copy", "example.*")
+        )
+        is_settled = (F.col("copies") > 1) & F.lit(not self.sort_copies)
+        found = variants.where(is_settled).selectExpr(*VARIANT, "0 AS start", "windows")
 
         loads = variants.groupBy("anchor").agg(
-            F.expr(f"sum(windows + {self.length}) AS load"), F.expr("min(copies) AS fewest")
+            F.expr(f"sum(windows + {self.length}) AS load"), F.every(is_settled).alias("settled")
         )
-        contested = lookup(variants, loads.where("fewest = 1"), "anchor")
+        contested = lookup(variants, loads.where("NOT settled"), "anchor")
         strings = materialize(self._fetch(contested, texts))
         # With a reach of 1 the anchor is the whole window, and cannot be made longer.
         crowded = (F.col("load") > self.anchor_bytes) & F.lit(reach > 1)
         sizes = dict(strings.groupBy(crowded).agg(F.sum("size")).collect())
         if False in sizes:
+            logger.info("sorting the suffixes of %d bytes", sizes[False])
             found = found.union(self._sort_shards(strings.where(~crowded), sizes[False]))
         if True in sizes:
             narrower = max(1, reach // NARROWING)
@@ -184,17 +199,17 @@ class _Search:
 
     def _fetch(self, variants: DataFrame, texts: DataFrame) -> DataFrame:
         """The variants as texts in their own right, cut from the texts they were seen in."""
-        wanted = F.expr(f"struct(anchor, digest, load, start, windows + {self.length - 1} AS size)")
+        size = f"windows + {self.length - 1} AS size"
+        wanted = F.expr(f"struct(anchor, digest, copy, load, start, {size})")
         lists = variants.groupBy(*KEY).agg(F.collect_list(wanted).alias("wanted"))
         cut = """transform(wanted, piece -> struct(
             piece.anchor AS major, piece.digest AS minor, piece.load AS load, piece.size AS size,
-            substring(whole, piece.start + 1, piece.size) AS bytes))"""
+            piece.copy AS copy, substring(whole, piece.start + 1, piece.size) AS bytes))"""
         # A repeated row yields its pieces again; they have copies anyway, so once is enough.
         return lookup(texts, lists, KEY).select(F.inline(_on_whole(cut))).distinct()
 
     def _sort_shards(self, strings: DataFrame, size: int) -> DataFrame:
         spark = strings.sparkSession
-        folder = fresh_folder(spark, "queues")
 
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -204,9 +219,8 @@ class _Search:
                 )
 
         def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            disk = Disk(folder, self.memory_bytes)
             for _, shard in itertools.groupby(blocks(batches), lambda block: block["shard"][0]):
-                yield _shard_runs(shard, self.length, disk)
+                yield _shard_runs(shard, self.length, self.disk)
 
         shard = F.pmod(F.xxhash64("major"), F.lit(math.ceil(size / SHARD_BYTES))).alias("shard")
         dealt = strings.select(shard, *KEY, "bytes").repartition(task_count(spark, size), "shard")
@@ -238,7 +252,11 @@ def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
 
 
 def find_repeats(
-    docs: DataFrame, length: int = 200, anchor_bytes: int = 8 << 20, memory_bytes: int = 16 << 20
+    docs: DataFrame,
+    length: int = 200,
+    anchor_bytes: int = 8 << 20,
+    memory_bytes: int = 16 << 20,
+    sort_copies: bool = False,
 ) -> DataFrame:
     """Mark in each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
@@ -251,19 +269,30 @@ def find_repeats(
     Null and empty texts have no spans and one empty part, and long texts are read whole. Every row
     is a text of its own, so a repeated row marks itself. Ids may be null or repeat, and an empty
     table gives no rows. Pieces with equal 64-bit anchors and digests are taken to be identical.
+    With ``sort_copies``, two of them are sorted, so that every mark comes from a suffix array; the
+    result is the same, at several times the cost.
 
     Each queue of a suffix sort keeps ``memory_bytes`` in memory, and the rest in the shared folder.
     If the distinct pieces of one anchor exceed ``anchor_bytes``, they are searched as a corpus of
-    their own with longer anchors, which spreads them over all tasks.
+    their own with longer anchors, which spreads them over all tasks. If PyArrow cannot reach the
+    shared folder, that is done until every shard is small enough to be sorted in memory.
     """
     if length < 1:
         raise ValueError("a repeated string needs at least one byte")
-    search = _Search(length, anchor_bytes, memory_bytes)
-    reach = length - length // 4
-    texts = _keyed(docs, "binary(text) AS bytes")
-    spans = distill(
-        docs.sparkSession, lambda: _merged_spans(search.repeated_runs(texts, reach), length)
-    )
+    spark, texts = docs.sparkSession, _keyed(docs, "binary(text) AS bytes")
+
+    def search() -> DataFrame:
+        # Without its scheme, PyArrow would take a folder on any file system for a local one.
+        system, folder = files.resolve(spark, fresh_folder(spark, "queues"))
+        disk = Disk(system.makeQualified(folder).toUri().toASCIIString(), memory_bytes)
+        limit = anchor_bytes
+        if not disk.is_reachable():
+            logger.warning("queues cannot spill to %s, so shards are kept small", disk.folder)
+            disk, limit = Disk(disk.folder, sys.maxsize), min(anchor_bytes, SHARD_BYTES)
+        runs = _Search(length, limit, disk, sort_copies).repeated_runs(texts, length - length // 4)
+        return _merged_spans(runs, length)
+
+    spans = distill(spark, search)
     rows = _keyed(docs.drop("spans", "kept_parts"), "struct(*) AS row")
     none = F.array().cast("array<int>")
     paired = "zip_with(starts, ends, (start, end) -> struct(start AS start, end AS end))"

@@ -87,8 +87,13 @@ def test_the_queue_merges_its_runs_and_pops_within_its_memory(tmp_path):
 
 @pytest.mark.parametrize(
     ("length", "options"),
-    [(40, {"memory_bytes": 40_000}), (24, {"anchor_bytes": 150}), (1, {})],
-    ids=["spilling", "crowded anchors", "single bytes"],
+    [
+        (40, {"memory_bytes": 40_000}),
+        (24, {"anchor_bytes": 150}),
+        (1, {}),
+        (32, {"sort_copies": True, "anchor_bytes": 400}),
+    ],
+    ids=["spilling", "crowded anchors", "single bytes", "copies sorted too"],
 )
 def test_spans_equal_a_count_of_all_windows(spark, length, options):
     chance = random.Random(length)
@@ -103,6 +108,25 @@ def test_spans_equal_a_count_of_all_windows(spark, length, options):
     assert_rows(found, [(*row, *cut) for row, cut in zip(rows, cuts)])
 
 
+def test_queues_get_a_folder_with_its_scheme_and_do_without_one_out_of_reach(spark, monkeypatch):
+    assert not Disk("wasbs://container@account/queues", 1).is_reachable()
+    folders = []
+
+    def out_of_reach(disk: Disk) -> bool:
+        folders.append(disk.folder)
+        disk.folder = "unknown://queues"
+        return False
+
+    monkeypatch.setattr(Disk, "is_reachable", out_of_reach)
+    chance = random.Random(3)
+    passage = prose(chance, 9)
+    rows = [(at, f"{prose(chance, 9)} {passage} {prose(chance, 9)}") for at in range(20)]
+    found = find_repeats(table(spark, TEXTS, rows), 30, memory_bytes=100)
+    cuts = expected_cuts([text for _, text in rows], 30)
+    assert_rows(found, [(*row, *cut) for row, cut in zip(rows, cuts)])
+    assert folders[0].startswith("file:/")
+
+
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     chance = random.Random(2)
     passage, long = prose(chance, 60), prose(chance, 40_000, "east")
