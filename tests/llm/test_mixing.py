@@ -49,6 +49,25 @@ def test_the_excess_of_small_sources_is_shared_again(spark):
     )
 
 
+def test_targets_equal_sharing_the_excess_again_and_again(spark):
+    chance = random.Random(3)
+    sizes = {f"s{at}": int(1.35**at) for at in range(24)}
+    weights = {source: float(chance.randint(1, 9)) for source in sizes}
+    full, passes = {}, 0
+    while True:
+        left, rest = sum(sizes.values()) - sum(full.values()), sizes.keys() - full.keys()
+        shares = {source: left * weights[source] / sum(map(weights.get, rest)) for source in rest}
+        over = {name: 3.0 * sizes[name] for name in rest if shares[name] > 3 * sizes[name]}
+        if not over:
+            break
+        full, passes = full | over, passes + 1
+    assert passes > 1
+    docs = table(spark, DOCS, [(0, source, numbered(0, size)) for source, size in sizes.items()])
+    usage = mix_sources(docs, table(spark, WEIGHTS, weights.items()), block_tokens=16).usage()
+    expected = [(source, target, round(target)) for source, target in (full | shares).items()]
+    assert_rows(usage.select("source", "target", "taken"), expected)
+
+
 def test_blocks_hold_what_the_usage_says_however_the_rows_are_laid_out(spark):
     chance = random.Random(1)
     rows = [(at, chance.choice("aaaabc"), numbered(at, chance.randint(1, 90))) for at in range(400)]

@@ -79,3 +79,19 @@ def test_the_trees_tell_the_spam_hosts_of_the_sample_from_the_others(spark):
     assert judged.page_id.is_unique and set(judged.verdict) == {"allow", "block"}
     is_spam = judged.host.str.contains("casino|bets|pills|ads-")
     assert is_spam.any() and (is_spam == (judged.block_score >= 0.5)).all()
+
+
+def test_hosts_that_the_trees_never_saw_are_judged_by_their_looks(spark):
+    chance = random.Random(2)
+
+    def host(is_spam: bool) -> str:
+        name = "-".join(words(chance, chance.randint(2, 4) if is_spam else chance.randint(1, 2)))
+        digits = str(chance.randrange(1000)) * (chance.random() < (0.8 if is_spam else 0.05))
+        return f"{name}{digits}.{chance.choices(['biz', 'org'], [3 if is_spam else 0.3, 1])[0]}"
+
+    pages = list({f"http://{host(at % 3 == 0)}/a": at % 3 == 0 for at in range(900)}.items())
+    ddl = "url string, blocked boolean"
+    known, unseen = table(spark, ddl, pages[:500]), table(spark, ddl, pages[500:])
+    classifier = urls.train_url_classifier(known, trees=4)
+    judged = urls.filter_urls(unseen, URL_RULES, classifier).toPandas()
+    assert ((judged.verdict == "block") == judged.blocked).mean() > 0.9
