@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,21 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, column: str) -> DataFrame:
+    """Store ``rows`` so that they can be grouped and joined by ``column`` without a shuffle.
+
+    Each task writes a file for each value that it holds, so a value should mark a long run of rows.
+    Spark keeps buckets for tables of the catalog only; the entry there is dropped again at once.
+    """
+    spark, name = rows.sparkSession, f"haunts_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), column)
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "step"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of the same name."""
     spare = "_" * (1 + max(map(len, rows.columns)))

@@ -4,7 +4,7 @@ The longest n-grams count their occurrences, and each shorter one the distinct s
 it. Every count gives up a fixed discount, and what a context gives up goes to the next shorter one.
 
 The most frequent counts, the head, are broadcast. Any others stay in a table, the tail, and are
-joined to the texts that need them. Where the line is drawn changes no probability.
+sent to the texts that need them; no text is shuffled. Where the line lies changes no probability.
 """
 
 from __future__ import annotations
@@ -21,18 +21,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from haunts.llm import arrays
-from haunts.llm.frames import distill, valid_text, with_fields
-from haunts.sources.scratch import materialize
+from haunts.llm.frames import bucketed, distill, valid_text, with_fields
 
 # Turns texts into one array of non-zero unsigned symbols, and the number of symbols in each text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 NGRAMS_AT_ONCE = 1 << 20
 CALIBRATION_FOLDS = 5
 # Neighbouring texts of this many bytes ask the tail together, once for each distinct n-gram.
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 23
+# The filter of the tail's keys has at most 2 ** 21 words, or 16 MiB. A key picks its word by its
+# leading bits, and three bits of that word by the six bits from each of these positions.
+MAX_FILTER_BITS, FILTER_PROBES = 21, (24, 30, 36)
 
 
 def is_for_calibration() -> Column:
@@ -63,6 +65,23 @@ class SortedHashes:
         return self.values.take(np.where(self.keys[at] == hashes, at, -1), axis=1)
 
 
+class KeyFilter:
+    """A Bloom filter of the column ``key``. It is bounded, so more keys only make it vaguer."""
+
+    def __init__(self, rows: DataFrame, keys: int):
+        self.shift = 64 - min(MAX_FILTER_BITS, (keys // 4 + 1).bit_length())
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in FILTER_PROBES)
+        by_word = rows.groupBy(F.shiftrightunsigned("key", self.shift))
+        used, words = by_word.agg(F.expr(f"bit_or({bits})")).toArrow().columns
+        self.words = np.zeros(1 << 64 - self.shift, np.uint64)
+        self.words[used.to_numpy()] = words.to_numpy().view(np.uint64)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every key, and for few other hashes."""
+        words = self.words[(hashes >> self.shift).view(np.int64)]
+        return np.all([words >> (hashes >> at & 63) & 1 for at in FILTER_PROBES], axis=0)
+
+
 def _hashes(ngrams: np.ndarray) -> np.ndarray:
     return arrays.hash_columns(ngrams, ngrams.shape[1])
 
@@ -77,11 +96,9 @@ def _select(
     counts: pa.Table, column: str, is_context: bool, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the n-grams or contexts of one length, their counts, and what they keep."""
-    of_length = pc.list_value_length(pc.field("symbols")) == length
-    of_kind = pc.field("is_context") == is_context
-    rows = counts.filter(of_length & of_kind & (pc.field(column) > 0))
-    symbols = pc.list_flatten(rows["symbols"]).to_numpy().view(np.uint64)
-    hashes = _hashes(symbols.reshape(len(rows), length).T)
+    of_kind = (pc.field("is_context") == is_context) & (pc.field("length") == length)
+    rows = counts.filter(of_kind & (pc.field(column) > 0))
+    hashes = rows["key"].to_numpy().view(np.uint64)
     return hashes, rows[column].to_numpy(), rows[f"{column}_kept"].to_numpy()
 
 
@@ -102,12 +119,13 @@ def of_label(counts: pa.Table, label: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class Tail:
-    """The counts that are not broadcast: ``rows`` with a ``key`` for their symbols.
+    """The ``rows`` of counts that are not broadcast, and what spares asking for most other keys.
 
-    It has no rows for the keys ``in_head``, and only symbol lists of the given ``lengths``.
+    Its keys pass the filter ``likely``, are not ``in_head``, and have one of the given ``lengths``.
     """
 
     rows: DataFrame
+    likely: KeyFilter
     in_head: SortedHashes
     lengths: frozenset[int]
 
@@ -124,7 +142,7 @@ class SharedBackoff:
         labels = self._labels(head)
         self.parts, self.total = [labels], labels.values[0].sum() + len(labels.keys) / 2
         if tail:
-            singles = tail.rows.where(f"NOT is_context AND size(symbols) = 1 AND {column} > 0")
+            singles = tail.rows.where(f"NOT is_context AND length = 1 AND {column} > 0")
             sums = singles.selectExpr(f"count_if({column}_kept > 0)", "count(DISTINCT key)")
             votes, symbols = sums.first()
             self.total += votes + symbols / 2
@@ -259,30 +277,32 @@ class NGrams:
     ) -> tuple[pa.Table, Tail | None]:
         """The Kneser-Ney counts of all rows of ``labelled`` (integer ``label``, ``text``).
 
-        A row ``(label, symbols, is_context, whole, partial)`` holds the count of an n-gram or the
-        total of a context. ``partial`` leaves out the texts for calibration. ``whole_kept`` and
-        ``partial_kept`` are what the discount leaves of them. The longest n-grams need
-        ``min_count``, or else their share goes to the shorter contexts.
+        A row ``(label, is_context, whole, partial)`` holds the count of an n-gram or the total of a
+        context, whose ``length`` symbols hash to ``key``. ``partial`` leaves out the texts for
+        calibration. ``whole_kept`` and ``partial_kept`` are what the discount leaves of them. The
+        longest n-grams need ``min_count``, or else their share goes to the shorter contexts.
 
         Returns a head of at most ``max_entries`` rows, and the tail if there are more. The rows of
         all labels for the same symbols are on the same side.
         """
         spark = labelled.sparkSession
         entries = distill(spark, lambda: self._entries(labelled, discount, min_count))
-        if entries.count() <= max_entries:
-            return entries.toArrow(), None
+        entries = entries.withColumn("length", F.size("symbols"))
+        if (total := entries.count()) <= max_entries:
+            head = entries.toArrow()
+            return head.append_column("key", _keys(head["symbols"])).drop_columns("symbols"), None
 
         # Counts are graded in quarter octaves, so there are 252 grades at the very most.
         grade = F.floor(4 * F.log2(F.max("whole").over(Window.partitionBy("key"))))
         keyed = entries.withColumn("key", F.arrow_udf(_keys, "bigint")("symbols"))
-        graded = distill(spark, lambda: keyed.withColumn("grade", grade))
+        graded = distill(spark, lambda: keyed.drop("symbols").withColumn("grade", grade))
         grades, sizes = np.array(sorted(graded.groupBy("grade").count().collect(), reverse=True)).T
         is_frequent = F.col("grade") > int(grades[sizes.cumsum() > max_entries][0])
         head = graded.where(is_frequent).drop("grade").toArrow()
         rows = graded.where(~is_frequent).drop("grade")
         in_head = SortedHashes(head["key"].to_numpy().view(np.uint64), np.ones(len(head)))
-        lengths = frozenset(row[0] for row in rows.select(F.size("symbols")).distinct().collect())
-        return head, Tail(rows, in_head, lengths)
+        lengths = frozenset(row.length for row in rows.select("length").distinct().collect())
+        return head, Tail(rows, KeyFilter(rows, total - len(head)), in_head, lengths)
 
     def _entries(self, labelled: DataFrame, discount: float, min_count: int) -> DataFrame:
         names = [f"symbol_{at}" for at in range(self.order)]
@@ -362,7 +382,7 @@ class Judge(Protocol):
 def with_predictions(docs: DataFrame, judge: Judge, tail: Tail | None, fields: str) -> DataFrame:
     """Add the ``fields`` that ``judge`` predicts for each ``text`` when it knows all counts.
 
-    With a tail, ``docs`` is first stored in a scratch table, so that its rows can be numbered.
+    With a tail, ``docs`` is first stored in buckets, to which the counts and results are then sent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(judge)
     if tail:
@@ -383,10 +403,10 @@ def _predict(judge: Judge, texts: pa.Array) -> pa.Array:
 def _with_joined_predictions(
     docs: DataFrame, shared: Broadcast[Judge], tail: Tail, fields: str
 ) -> DataFrame:
-    """Bring each portion of texts together with the rows of the tail that it uses."""
-    in_head, lengths = docs.sparkSession.sparkContext.broadcast(tail.in_head), tail.lengths
+    """Send each portion of texts the rows of the tail that it uses, and then its results."""
+    sieves = docs.sparkSession.sparkContext.broadcast((tail.likely, tail.in_head, tail.lengths))
     spare = "_" * (1 + max(map(len, docs.columns)))
-    number, portion, result = (spare + name for name in ("number", "portion", "result"))
+    number, portion, results = (spare + name for name in ("number", "portion", "results"))
 
     @F.arrow_udf("bigint")
     def first_of_portion(numbers: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -397,11 +417,13 @@ def _with_joined_predictions(
         return pa.array(firsts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely, in_head, lengths = sieves.value
         for batch in batches:
             for first in pc.unique(batch[portion]).to_pylist():
                 own = batch["text"].filter(pc.equal(batch[portion], first))
                 hashes = shared.value.ngrams.needed(own, lengths)
-                keys = hashes[in_head.value.get(hashes)[0] == 0].view(np.int64)
+                hashes = hashes[likely.may_hold(hashes)]
+                keys = hashes[in_head.get(hashes)[0] == 0].view(np.int64)
                 yield pa.record_batch([np.full(len(keys), first), keys], ["asker", "key"])
 
     def answer(own: pa.Table, counts: pa.Table) -> pa.Table:
@@ -410,14 +432,17 @@ def _with_joined_predictions(
         distinct = indexed.group_by(["key", "label", "is_context"]).aggregate([("at", "min")])
         judge = shared.value.extended(counts.take(distinct["at_min"]))
         predictions = _predict(judge, own["text"].combine_chunks())
-        return pa.table([own[number], predictions], [number, result])
+        in_order = arrays.lists(predictions.take(pc.sort_indices(own[number])), [len(own)])
+        return pa.table([own[portion][:1], in_order], [portion, results])
 
     numbered = docs.withColumn(number, F.monotonically_increasing_id())
     size = F.zeroifnull(F.octet_length(F.col("text").cast("string")))
-    stored = materialize(numbered.withColumn(portion, first_of_portion(number, size)))
+    stored = bucketed(numbered.withColumn(portion, first_of_portion(number, size)), portion)
     texts = stored.select(number, portion, valid_text().alias("text"))
     found = texts.mapInArrow(ask, "asker bigint, key bigint").join(tail.rows.hint("merge"), "key")
-    schema = StructType().add(number, "long").add(result, StructType.fromDDL(fields))
+    schema = StructType().add(portion, "long").add(results, ArrayType(StructType.fromDDL(fields)))
     judged = texts.groupBy(portion).cogroup(found.groupBy("asker")).applyInArrow(answer, schema)
-    joined = stored.join(judged.hint("shuffle_hash"), number)
-    return with_fields(joined, F.col(result)).drop(number, portion, result)
+    joined = stored.join(judged.hint("shuffle_hash"), portion)
+    # A portion is named after its first row, and its rows are numbered without gaps.
+    result = F.get(results, (F.col(number) - F.col(portion)).cast("int"))
+    return with_fields(joined, result).drop(number, portion, results)

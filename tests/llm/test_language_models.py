@@ -11,14 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from haunts.llm import toxicity
+from haunts.llm import kneser_ney, toxicity
 from haunts.llm.jobs import identify_languages, read_table, score_toxicity
-from haunts.llm.kneser_ney import LanguageModel, NGrams
+from haunts.llm.kneser_ney import KeyFilter, LanguageModel, NGrams
 from haunts.llm.language import UNSEEN, characters, train_language_identifier
 from haunts.llm.toxicity import ENDING_BITS, train_toxicity_scorer, word_symbols
 from haunts.session import overriding
 from tests.llm.support import SYLLABLES, prose, table, words
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, physical_plan, sample_dir
 
 # Made up for the test, as stand-ins for insults.
 INSULTS = ["zorgblat", "quibwex", "frumjaw"]
@@ -147,6 +147,29 @@ def test_languages_are_judged_alike_however_few_counts_are_broadcast(spark, min_
     assert_rows(split.drop_rejected(docs), whole.drop_rejected(docs).collect())
 
 
+def test_counts_travel_to_the_texts_and_no_text_is_shuffled(spark):
+    chance = random.Random(6)
+    rows = [(name, prose(chance, 40, name)) for name in 20 * [*SYLLABLES]]
+    docs = table(spark, "lang string, text string", rows)
+    judged = train_language_identifier(docs, max_entries=90).identify(docs)
+    assert_rows(judged.select("lang_pred", "text"), rows)
+
+    # Only the keys asked for, the tail, the counts found and the results are shuffled. The texts
+    # are read from their buckets to ask, to be judged, and to receive the results.
+    plan = physical_plan(judged)
+    assert plan.count("Exchange hashpartitioning") == 4 and plan.count("Bucketed: true") == 3
+    assert not spark.catalog.listTables(pattern="haunts_*")
+
+
+@pytest.mark.parametrize("bits, false_alarms", [(kneser_ney.MAX_FILTER_BITS, 0.02), (8, 0.9)])
+def test_the_key_filter_misses_no_key_even_when_it_is_full(spark, monkeypatch, bits, false_alarms):
+    monkeypatch.setattr(kneser_ney, "MAX_FILTER_BITS", bits)
+    keys, others = np.random.default_rng(1).integers(0, 2**64, (2, 10_000), np.uint64)
+    likely = KeyFilter(table(spark, "key bigint", zip(keys.view(np.int64).tolist())), len(keys))
+    assert likely.may_hold(keys).all() and likely.may_hold(others).mean() < false_alarms
+    assert len(likely.words) <= 2**bits
+
+
 def test_toxic_words_are_found_in_every_language(spark):
     chance = random.Random(3)
 
