@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.containment import Containment, contained_sets
 from haunts.operators.neighbors import PAIR
-from haunts.operators.offers import Supply, pack
+from haunts.operators.pools import Pools
 from haunts.operators.profiles import VISIT
 from haunts.operators.similarity import CELL, neighbor_similarity
 from haunts.operators.skew import fanout_join, lookup, restrict
@@ -67,7 +67,7 @@ class Crowds:
         again = neighbor_similarity(placed, marked.where("both").select(*PAIR), pooled_in="crowds")
         return marked.where("both IS NULL").drop("both").unionByName(again)
 
-    def supply(self) -> Supply:
+    def pools(self) -> Pools:
         """The pools, and the members who have a contributor in each."""
         seats = self.visits.selectExpr("*", "posexplode(crowds) AS (at, cluster_id)")
         seats = seats.withColumn("earlier", F.expr("slice(crowds, 1, at)"))
@@ -81,18 +81,17 @@ class Crowds:
         )
         seated = seats.join(pools, _POOL).select(*givers.columns)
         places = self.giants.select("cluster_id", *VISIT)
-        packs, takers = concurrently(
+        pooled, takers = concurrently(
             pools.sparkSession,
-            lambda: self._pooled_places(givers),
-            lambda: _with_masses(seated, givers, contained_sets(places)),
+            lambda: materialize(self._pooled_places(givers)),
+            lambda: materialize(_with_masses(seated, givers, contained_sets(places))),
         )
-        return Supply.of(packs, takers)
+        return Pools(pooled, takers)
 
     def _pooled_places(self, givers: DataFrame) -> DataFrame:
         profiles = self.giants.selectExpr("cluster_id", *VISIT, "weight * norm AS pref")
         given = fanout_join(givers, profiles, ["cluster_id", "user_id"])
-        sums = given.groupBy("giver_id", "location_id").agg(F.expr("sum(weight * pref) AS pref"))
-        return pack(materialize(sums), ["giver_id"])
+        return given.groupBy("giver_id", "location_id").agg(F.expr("sum(weight * pref) AS pref"))
 
 
 def find_crowds(tastes: DataFrame, hot_cells: DataFrame) -> Crowds:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.profiles import VISIT
+from haunts.operators.profiles import VISIT, of_users
 from haunts.operators.skew import (
     Gauge,
     Load,
@@ -96,6 +96,10 @@ class Supply:
         sizes = packs.groupBy(*keys).agg(F.expr("sum(entries) AS offered"))
         return cls(packs, Takers.store(lookup(takers, sizes, keys)))
 
+    def for_users(self, users: DataFrame) -> Supply:
+        """The same packs, taken only by these ``users``."""
+        return Supply(self.packs, Takers.store(of_users(self.takers.rows, users)))
+
     def offers(self) -> DataFrame:
         """Each pack once for each of its takers, with its share of their ``mass``."""
         takers = self.takers.rows

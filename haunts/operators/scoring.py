@@ -24,6 +24,7 @@ from haunts.operators.crowds import Crowds, find_crowds
 from haunts.operators.neighbors import PAIR, both_directions
 from haunts.operators.offers import Supply, Takers, Totals, gather_packs, pack, total_supplies
 from haunts.operators.ordered import rank_small_groups, rank_within, top_k
+from haunts.operators.pools import Pools
 from haunts.operators.similarity import CELL, member_tastes, neighbor_similarity, overlapping_peers
 from haunts.operators.skew import Gauge, lookup, materialize_gauged, pairing_load
 from haunts.session import concurrently
@@ -114,7 +115,7 @@ class Candidates:
         """The scores above 0, computed without forming the others."""
         alike = [
             Supply(supply.packs, replace(supply.takers, rows=supply.takers.rows.where("mass > 0")))
-            for supply in self._supplies()
+            for supply in self._supplies(*self._whole_pools())
         ]
         return total_supplies(alike, *self._packs).combine().where("score > 0")
 
@@ -126,8 +127,18 @@ class Candidates:
         )
 
     def top(self, k: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``k`` best candidates with their ``rank``."""
-        return self._totals(k).combine(lambda scores: top_recommendations(scores, k))
+        """Each user's ``k`` best candidates with their ``rank``.
+
+        Of a giant cluster's places, a member is sent only those that can be among them.
+        """
+        if self._crowds is None:
+            return self._totals(k).combine(lambda scores: top_recommendations(scores, k))
+        pools, others = concurrently(
+            self._profiles.sparkSession,
+            lambda: self._pools,
+            lambda: self._supplies(lambda: self._clusters.places(k)),
+        )
+        return pools.best_places(k, others, *self._packs)
 
     def explain(self, chosen: DataFrame) -> DataFrame:
         """Say who is behind the ``chosen`` candidates, a few per user with scores above 0.
@@ -158,12 +169,13 @@ class Candidates:
     def _totals(self, k: int | None = None) -> Totals:
         """The scores of all candidates or, given ``k``, of at least each user's best ``k``."""
         further = [] if self._clusters is None else [lambda: self._clusters.places(k)]
-        return total_supplies(self._supplies(*further), *self._packs)
+        return total_supplies(self._supplies(*further, *self._whole_pools()), *self._packs)
+
+    def _whole_pools(self) -> list[Callable[[], Supply]]:
+        return [] if self._crowds is None else [lambda: self._pools.supply]
 
     def _supplies(self, *further: Callable[[], Supply]) -> list[Supply]:
-        """The supplies of the contributors and any ``further`` ones, prepared side by side."""
-        if self._crowds is not None:
-            further += (lambda: self._pools,)
+        """The supply of the single contributors and any ``further`` ones, prepared side by side."""
         (packs, _), singles, *others = concurrently(
             self._profiles.sparkSession, lambda: self._packs, lambda: self._singles, *further
         )
@@ -179,8 +191,8 @@ class Candidates:
         return Takers.store(self._compare(self._crowds))
 
     @cached_property
-    def _pools(self) -> Supply:
-        return self._crowds.supply()
+    def _pools(self) -> Pools:
+        return self._crowds.pools()
 
     def _compare(self, crowds: Crowds | None) -> DataFrame:
         """Rows of ``Takers`` for the contributors, leaving out what the ``crowds`` account for."""

@@ -81,6 +81,34 @@ def recommend_from_clusters(
     return OutputFolder(spark, output_dir).table("cluster_recommendations").write(ranked)
 
 
+def recommend_top_from_clusters(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Give each user the first ``k`` ranks of ``recommend_from_clusters``, without the others.
+
+    The full ranking has a row for every member and place of a cluster, which a giant cluster cannot
+    afford. Here the same best places are found from the few that can win. The result replaces
+    ``top_cluster_recommendations``.
+    """
+    network = Network(spark, input_dir)
+    profiles, gauge = gauged_profiles(network.checkins)
+    best = cluster_candidates(profiles, network.memberships, gauge).top(k)
+    return OutputFolder(spark, output_dir).table("top_cluster_recommendations").write(best)
+
+
+def recommend_from_everyone(
+    spark: SparkSession, input_dir: str, *, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Recommend ``k`` places with all other users as the neighbours, each weighed by their taste.
+
+    These are the exact scores of one cluster that holds everybody. They need check-ins alone, and
+    are the yardstick for what friendships and clusters add.
+    """
+    profiles, gauge = gauged_profiles(Network(spark, input_dir).checkins)
+    everyone = profiles.selectExpr("user_id", "0L AS cluster_id")
+    return cluster_candidates(profiles, everyone, gauge).top(k)
+
+
 def recommend_from_all_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank unvisited places from friends and cluster peers together, counting each person once."""
     network = Network(spark, input_dir)

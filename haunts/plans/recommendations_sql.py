@@ -20,6 +20,15 @@ FRIEND_RECOMMENDATIONS = f"SELECT * FROM {ranked(FRIENDS)}"
 
 CLUSTER_RECOMMENDATIONS = f"SELECT * FROM {ranked(PEERS)}"
 
+TOP_CLUSTER_RECOMMENDATIONS = f"{CLUSTER_RECOMMENDATIONS} WHERE rank <= 10"
+
+_OTHER_USERS = f"""(
+    WITH active AS (SELECT DISTINCT user_id FROM {VISITS})
+    SELECT a.user_id, b.user_id AS neighbor_id FROM active a, active b
+    WHERE a.user_id <> b.user_id)"""
+
+RECOMMENDATIONS_FROM_EVERYONE = f"SELECT * FROM {ranked(_OTHER_USERS)} WHERE rank <= 10"
+
 ALL_NEIGHBOR_RECOMMENDATIONS = f"SELECT * FROM {ranked(f'({FRIENDS} UNION {PEERS})')}"
 
 _DECLARED_PEERS = f"""(

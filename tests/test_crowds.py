@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
 import random
 
 import numpy as np
 import pytest
 
-from haunts.operators import containment
+from haunts.operators import containment, pools
 from haunts.operators.containment import contained_sets
 from haunts.operators.profiles import normalize_preferences
 from haunts.operators.scoring import cluster_candidates, score_candidates
@@ -20,6 +22,23 @@ SETS = "scope bigint, owner bigint, element bigint"
 HUB = 7
 
 
+def best_of(scores, k: int) -> list[tuple]:
+    """The first ``k`` ranks of each user in rows of a user, a place and a score."""
+    ordered = sorted(scores, key=lambda row: (row[0], -round(row[2] or 0, 8), row[1]))
+    return [
+        (*row, rank)
+        for _, rows in itertools.groupby(ordered, lambda row: row[0])
+        for rank, row in zip(range(1, k + 1), rows)
+    ]
+
+
+@pytest.fixture
+def unsettled(caplog):
+    """Tells how many users each pass over the pools has left unsettled."""
+    caplog.set_level(logging.INFO, pools.__name__)
+    return lambda: [record.args[0] for record in caplog.records if record.name == pools.__name__]
+
+
 def test_a_third_of_all_users_in_one_cluster_at_one_place(spark):
     members, places, chance = 4_000, 60, np.random.default_rng(1)
     counts = chance.integers(1, 4, (3 * members, places)) * (
@@ -59,6 +78,60 @@ def test_overlapping_crowds_small_clusters_and_listed_neighbors_count_each_peer_
     expected = list(brute_force_scores(visits, neighbors + peers))
     assert_rows(candidates.scores(), expected, tolerance=1e-12)
     assert_rows(candidates.positive_scores(), [row for row in expected if row[2]])
+    assert_rows(candidates.top(2), best_of(expected, 2), tolerance=1e-12)
+
+
+def test_the_best_places_of_a_giant_cluster_come_from_the_head_of_its_pool(spark, unsettled):
+    members, places, chance = 1_500, 1_200, np.random.default_rng(5)
+    counts = np.zeros((members, places))
+    counts[:, HUB] = chance.integers(1, 4, members)
+    popularity = 1 / np.arange(20, places + 20)
+    chosen = chance.choice(places, (members, 3), p=popularity / popularity.sum())
+    np.add.at(counts, (np.arange(members)[:, None], chosen), 1)
+    visits = np.repeat(np.argwhere(counts), counts[counts > 0].astype(int), axis=0).tolist()
+    everyone = frame(spark, MEMBERS, [(user, 0) for user in range(members)])
+    found = cluster_candidates(profiles_of(spark, visits), everyone).top(5)
+
+    units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    alike = (units @ units.T) * ((counts == 0) @ counts.T > 0)
+    scores = alike @ (counts / counts.sum(axis=1, keepdims=True)) / alike.sum(axis=1, keepdims=True)
+    leaders = np.argsort(np.where(counts > 0, 1, -scores), axis=1)[:, :20].tolist()
+    expected = [(u, place, float(scores[u, place])) for u in range(members) for place in leaders[u]]
+    assert_rows(found, best_of(expected, 5), tolerance=1e-11)
+    assert np.count_nonzero(counts.any(axis=0)) > 20 * 5 * pools.FIRST_DEPTH and unsettled() == [0]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_place_below_every_floor_wins_by_its_sum(spark, monkeypatch, unsettled):
+    # User 0 is in three crowds. Each has two favourites of its own, and likes place 99 less.
+    monkeypatch.setattr(pools, "FIRST_DEPTH", 3)
+    visits, users = [(0, hub) for hub in (1, 2, 3)], itertools.count(1)
+    for hub in (1, 2, 3):
+        for liked, user in zip([*4 * [10 * hub], *3 * [10 * hub + 1], 99, 99], users):
+            visits += [(user, hub), (user, liked)]
+    members = sorted({user for user, _ in visits})
+    everyone = frame(spark, MEMBERS, [(user, 0) for user in members])
+    found = cluster_candidates(profiles_of(spark, visits), everyone).top(1)
+
+    expected = best_of(brute_force_scores(visits, list(itertools.permutations(members, 2))), 1)
+    assert expected[0][:2] == (0, 99)
+    assert_rows(found, expected, tolerance=1e-12)
+    assert unsettled()[0] > 0 and unsettled()[1:] == [0]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_places_that_tie_across_a_floor_are_ranked_by_id(spark):
+    # Every member has one place of their own. User 40 is like nobody, and user 41 has been nowhere.
+    visits = [(user, place) for user in range(30) for place in (HUB, 500 - user)] + [(40, 900)]
+    members = [*range(30), 40, 41]
+    everyone = frame(spark, MEMBERS, [(user, 0) for user in members])
+    found = cluster_candidates(profiles_of(spark, visits), everyone).top(2)
+
+    def lowest_ids(user: int) -> list[tuple[int, int]]:
+        return list(zip((1, 2), (place for place in (471, 472, 473) if place != 500 - user)))
+
+    tied = [(user, place, 0.5 / 29, rank) for user in range(30) for rank, place in lowest_ids(user)]
+    assert_rows(found, [*tied, (40, HUB, None, 1), (40, 471, None, 2)])
 
 
 @pytest.mark.usefixtures("tiny_tasks")
