@@ -81,3 +81,55 @@ _VENUE_LINKS = f"""(
 CANONICAL_PLACES = f"""
 SELECT location_id, coalesce(component, location_id) AS venue_id
 FROM locations LEFT JOIN {components(_VENUE_LINKS)} ON id = location_id"""
+
+PLACE_RULES = f"""
+WITH RECURSIVE visited AS MATERIALIZED (SELECT DISTINCT user_id, location_id FROM {VISITS}),
+sets(places, users) AS (
+    SELECT [location_id], list(user_id) FROM visited GROUP BY location_id HAVING count(*) >= 5
+    UNION ALL SELECT list_append(places, location_id), list(user_id)
+    FROM (SELECT places, unnest(users) AS user_id FROM sets) JOIN visited USING (user_id)
+    WHERE location_id > places[-1] GROUP BY places, location_id HAVING count(*) >= 5),
+supports AS MATERIALIZED (SELECT places, len(users) AS visitors FROM sets),
+rules AS (
+    SELECT [place FOR place IN places IF place <> location_id] AS given_ids, location_id, visitors
+    FROM (SELECT *, unnest(places) AS location_id FROM supports))
+SELECT given_ids, location_id, rules.visitors, rules.visitors / given.visitors AS confidence,
+       confidence * (SELECT count(DISTINCT user_id) FROM visited) / alone.visitors AS lift
+FROM rules JOIN supports given ON given.places = given_ids
+JOIN supports alone ON alone.places = [location_id] WHERE confidence >= 0.5"""
+
+
+def _map_level(level: int) -> str:
+    """The check-ins that the finer level left over, with the ``visitors`` of their cell here."""
+    side = 2**level
+    return f"""level_{level} AS MATERIALIZED (
+    SELECT *, count(DISTINCT user_id) OVER (PARTITION BY x, y) AS visitors FROM (
+        SELECT user_id, lat, lon, {level} AS level,
+               least(floor((lon + 180) / 360 * {side}), {side - 1})::BIGINT AS x,
+               least(floor((lat + 90) / 180 * {side}), {side - 1})::BIGINT AS y
+        FROM level_{level + 1} WHERE visitors < 5))"""
+
+
+_MAP_LEVELS = range(18, -1, -1)
+
+VISIT_MAP = f"""
+WITH level_19 AS (SELECT *, 0 AS visitors FROM checkins WHERE user_id IS NOT NULL AND {valid()}),
+{", ".join(map(_map_level, _MAP_LEVELS))}
+SELECT level, x, y, count(*) AS visits, visitors
+FROM ({" UNION ALL ".join(f"FROM level_{level}" for level in _MAP_LEVELS)})
+WHERE visitors >= 5 GROUP BY ALL"""
+
+CHECKIN_REPAIRS = f"""
+WITH orphans AS MATERIALIZED (
+    FROM checkins ANTI JOIN locations USING (location_id) WHERE user_id IS NOT NULL),
+asked AS MATERIALIZED (SELECT DISTINCT lat, lon FROM orphans WHERE {valid()}),
+placed AS MATERIALIZED (FROM locations WHERE {valid()}),
+closest AS (
+    SELECT asked.*, location_id AS nearest_id, 1000 * {kilometres("asked", "placed")} AS distance_m
+    FROM asked, placed
+    QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY asked.lat, asked.lon) + 0.001),
+nearest AS (SELECT DISTINCT ON (lat, lon) * FROM closest ORDER BY nearest_id)
+SELECT user_id, ts, location_id, nearest_id, distance_m,
+       CASE WHEN distance_m <= 25 THEN 'repaired' WHEN distance_m > 25 THEN 'too_far'
+            ELSE 'unlocated' END AS status
+FROM orphans LEFT JOIN nearest USING (lat, lon)"""

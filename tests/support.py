@@ -81,8 +81,12 @@ def _plain(value):
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
+def _is_exact(value) -> bool:
+    return all(map(_is_exact, value)) if isinstance(value, tuple) else not isinstance(value, float)
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, (float, tuple))]
+    exact = [repr(value) for value in row if _is_exact(value)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 

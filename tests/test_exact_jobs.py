@@ -30,6 +30,8 @@ from tests.support import assert_matches_sql, sample_dir
 STATEMENTS = {
     recommendations.recommend_from_friends: recommendations_sql.FRIEND_RECOMMENDATIONS,
     recommendations.recommend_from_clusters: recommendations_sql.CLUSTER_RECOMMENDATIONS,
+    recommendations.recommend_top_from_clusters: recommendations_sql.TOP_CLUSTER_RECOMMENDATIONS,
+    recommendations.recommend_from_everyone: recommendations_sql.RECOMMENDATIONS_FROM_EVERYONE,
     recommendations.run_both_recommenders: recommendations_sql.DECLARED_RECOMMENDATIONS,
     recommendations.recommend_from_all_neighbors: recommendations_sql.ALL_NEIGHBOR_RECOMMENDATIONS,
     recommendations.publish_top_recommendations: recommendations_sql.SERVING_LISTS,
@@ -79,6 +81,9 @@ STATEMENTS = {
     places.canonical_places: places_sql.CANONICAL_PLACES,
     places.place_authority: places_sql.AUTHORITY_WEIGHTS,
     places.place_hotspots: places_sql.HOTSPOTS,
+    places.mine_place_rules: places_sql.PLACE_RULES,
+    places.publish_visit_map: places_sql.VISIT_MAP,
+    places.repair_checkin_places: places_sql.CHECKIN_REPAIRS,
     social.suggest_friends: social_sql.FRIEND_SUGGESTIONS,
     social.friend_components: social_sql.FRIEND_COMPONENTS,
     social.friend_communities: social_sql.FRIEND_COMMUNITIES,
@@ -115,9 +120,12 @@ def test_odd_rows_and_hot_keys(spark, messy_town, job):
     [
         recommendations.recommend_from_friends,
         recommendations.recommend_from_clusters,
+        recommendations.recommend_from_everyone,
         evaluation.friend_led_visits,
         places.similar_places,
         places.place_hotspots,
+        places.publish_visit_map,
+        places.repair_checkin_places,
         social.suggest_friends,
         social.friend_communities,
         logs.quarantine_log_lines,
