@@ -5,10 +5,11 @@ a fixed shorter length, so equal windows have equal anchors. Consecutive windows
 form a *piece*, and pieces are sharded by anchor. Equal windows therefore meet in one shard, and are
 neighbours in its suffix array.
 
-Only fingerprints of the pieces are shuffled at first. A piece that shares its anchor with no other
-cannot match, and identical pieces are represented by one, so a passage costs the suffix arrays the
-same however often it is copied. That one is repeated as a whole. It is sorted only if a piece
-without copies shares its anchor, or if the caller wants the sort to confirm the copies too.
+Only fingerprints of the pieces are shuffled at first. They choose what is sorted, and mark nothing.
+A piece that shares its anchor with no other cannot match. Identical pieces share the marks of their
+first and last occurrence, so text costs the suffix arrays the same however often it is copied.
+Neighbouring pieces overlap, so those two occurrences are sorted as whole *passages*. Where a piece
+without copies shares its anchor, one of each distinct piece there is sorted as well.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ RUNS = "major bigint, minor bigint, start int, windows int"
 WINDOWS_AT_ONCE = 1 << 16
 # Shards of this size are sorted in memory; those with a popular anchor outgrow it and use files.
 SHARD_BYTES = 160 << 10
+# A passage holds the copied pieces that start within one block of this many bytes.
+PASSAGE_BYTES = 2 << 10
 # A crowded anchor is replaced by longer ones, of which a window has this many times fewer.
 NARROWING = 12
 # In UTF-8 read as Latin-1: continuation bytes at the start, or an unfinished character at the end.
@@ -143,6 +146,36 @@ def _on_whole(expression: str) -> Column:
     return F.expr(f"transform(array(bytes), whole -> {expression})[0]")
 
 
+def _passages(copied: DataFrame) -> DataFrame:
+    """Gather the ``pieces`` that lie alike in their ``first`` and their ``last`` text.
+
+    A passage is named like a piece. It has two ``occurrences``, of which the first is at ``low``.
+    """
+    site = f"""struct(
+        first.major AS major, first.minor AS minor, first.start div {PASSAGE_BYTES} AS block,
+        last.major AS last_major, last.minor AS last_minor, last.start - first.start AS shift)"""
+    occurrences = """array(
+        struct(1 AS copy, site.major AS major, site.minor AS minor, low AS start),
+        struct(2 AS copy, site.last_major AS major, site.last_minor AS minor,
+            low + site.shift AS start))"""
+    gathered = copied.groupBy(F.expr(f"{site} AS site")).agg(
+        F.expr("min(first.start) AS low"),
+        F.expr("max(first.start + first.windows) - min(first.start) AS windows"),
+        F.expr("collect_list(struct(anchor, digest, first.start, first.windows)) AS pieces"),
+    )
+    names = ["xxhash64(1, site) AS anchor", "xxhash64(2, site) AS digest"]
+    return gathered.selectExpr(*names, "low", "windows", "pieces", f"{occurrences} AS occurrences")
+
+
+def _by_piece(runs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Hand each of the ``runs`` in a passage on to the pieces that it overlaps."""
+    located = runs.toDF(*VARIANT, "offset", "extent").join(passages, VARIANT)
+    spread = located.selectExpr("low + offset AS at", "extent", "inline(pieces)")
+    ends = ["greatest(at - start, 0) AS low", "least(at + extent - start, windows) AS high"]
+    overlaps = spread.selectExpr(*VARIANT, *ends).where("low < high")
+    return overlaps.selectExpr(*VARIANT, "low", "high - low").distinct()
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for repeated windows in texts ``(major, minor, bytes)``, giving ``RUNS``."""
@@ -150,41 +183,42 @@ class _Search:
     length: int
     anchor_bytes: int
     disk: Disk
-    sort_copies: bool
 
     def repeated_runs(self, texts: DataFrame, reach: int) -> DataFrame:
         spark = texts.sparkSession
         pieces = distill(spark, lambda: self._pieces_with_partners(texts, reach))
-        place = F.struct(*KEY, "start", "windows")
-        examples = [F.min(place), F.max(place)] if self.sort_copies else [F.min(place)]
-        counted = pieces.groupBy(*VARIANT).agg(F.count("*"), F.array(*examples))
-        variants = materialize(
-            counted.toDF(*VARIANT, "copies", "examples")
-            .selectExpr("*", "posexplode(examples) AS (copy, example)")
-            .where("copy < copies")
-            .select(*VARIANT, "copies", "copy", "example.*")
-        )
-        is_settled = (F.col("copies") > 1) & F.lit(not self.sort_copies)
-        found = variants.where(is_settled).selectExpr(*VARIANT, "0 AS start", "windows")
+        found = distill(spark, lambda: self._runs_of_variants(pieces, texts, reach))
+        placed = pieces.drop("windows").join(found, VARIANT)
+        return placed.selectExpr(*KEY, "start + offset AS start", "windows")
 
+    def _runs_of_variants(self, pieces: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+        """For each distinct piece, the ``offset`` and the ``windows`` of its repeated runs."""
+        place = F.struct(*KEY, "start", "windows")
+        counted = pieces.groupBy(*VARIANT).agg(F.count("*"), F.min(place), F.max(place))
+        variants = materialize(counted.toDF(*VARIANT, "copies", "first", "last"))
+        passages = materialize(_passages(variants.where("copies > 1")))
         loads = variants.groupBy("anchor").agg(
-            F.expr(f"sum(windows + {self.length}) AS load"), F.every(is_settled).alias("settled")
+            F.expr(f"sum(first.windows + {self.length}) AS load"), F.expr("min(copies) AS fewest")
         )
-        contested = lookup(variants, loads.where("NOT settled"), "anchor")
-        strings = materialize(self._fetch(contested, texts))
+        contested = lookup(variants, loads.where("fewest = 1"), "anchor")
+        wanted = contested.selectExpr(*VARIANT, "load", "0 AS copy", "first.*").unionByName(
+            passages.selectExpr(*VARIANT, "0L AS load", "inline(occurrences)", "windows")
+        )
+        strings = distill(texts.sparkSession, lambda: self._fetch(wanted, texts))
+
         # With a reach of 1 the anchor is the whole window, and cannot be made longer.
         crowded = (F.col("load") > self.anchor_bytes) & F.lit(reach > 1)
-        sizes = dict(strings.groupBy(crowded).agg(F.sum("size")).collect())
-        if False in sizes:
-            logger.info("sorting the suffixes of %d bytes", sizes[False])
-            found = found.union(self._sort_shards(strings.where(~crowded), sizes[False]))
-        if True in sizes:
-            narrower = max(1, reach // NARROWING)
-            found = found.union(self.repeated_runs(strings.where(crowded), narrower))
-
-        per_variant = materialize(found.toDF(*VARIANT, "offset", "windows"))
-        placed = pieces.drop("windows").join(per_variant, VARIANT)
-        return placed.selectExpr(*KEY, "start + offset AS start", "windows")
+        kind = F.when(F.col("copy") > 0, "passages").when(crowded, "crowded").otherwise("pieces")
+        found = strings.limit(0).selectExpr(*KEY, "0", "0")
+        for name, size in sorted(strings.groupBy(kind).agg(F.sum("size")).collect()):
+            chosen = strings.where(kind == name)
+            if name == "crowded":
+                runs = self.repeated_runs(chosen, max(1, reach // NARROWING))
+            else:
+                logger.info("sorting the suffixes of %d bytes of %s", size, name)
+                runs = self._sort_shards(chosen, size)
+            found = found.union(_by_piece(runs, passages) if name == "passages" else runs)
+        return found.toDF(*VARIANT, "offset", "windows")
 
     def _pieces_with_partners(self, texts: DataFrame, reach: int) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +290,6 @@ def find_repeats(
     length: int = 200,
     anchor_bytes: int = 8 << 20,
     memory_bytes: int = 16 << 20,
-    sort_copies: bool = False,
 ) -> DataFrame:
     """Mark in each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
@@ -269,8 +302,6 @@ def find_repeats(
     Null and empty texts have no spans and one empty part, and long texts are read whole. Every row
     is a text of its own, so a repeated row marks itself. Ids may be null or repeat, and an empty
     table gives no rows. Pieces with equal 64-bit anchors and digests are taken to be identical.
-    With ``sort_copies``, two of them are sorted, so that every mark comes from a suffix array; the
-    result is the same, at several times the cost.
 
     Each queue of a suffix sort keeps ``memory_bytes`` in memory, and the rest in the shared folder.
     If the distinct pieces of one anchor exceed ``anchor_bytes``, they are searched as a corpus of
@@ -289,7 +320,7 @@ def find_repeats(
         if not disk.is_reachable():
             logger.warning("queues cannot spill to %s, so shards are kept small", disk.folder)
             disk, limit = Disk(disk.folder, sys.maxsize), min(anchor_bytes, SHARD_BYTES)
-        runs = _Search(length, limit, disk, sort_copies).repeated_runs(texts, length - length // 4)
+        runs = _Search(length, limit, disk).repeated_runs(texts, length - length // 4)
         return _merged_spans(runs, length)
 
     spans = distill(spark, search)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import logging
 import os
 import random
 from collections import Counter
@@ -14,6 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from haunts.llm import repeats
 from haunts.llm.disk_queue import MAX_RUNS, Disk, DiskQueue
 from haunts.llm.induced_sort import sort_suffixes
 from haunts.llm.jobs import audit_repeated_passages, read_table
@@ -91,9 +93,9 @@ def test_the_queue_merges_its_runs_and_pops_within_its_memory(tmp_path):
         (40, {"memory_bytes": 40_000}),
         (24, {"anchor_bytes": 150}),
         (1, {}),
-        (32, {"sort_copies": True, "anchor_bytes": 400}),
+        (32, {"anchor_bytes": 400}),
     ],
-    ids=["spilling", "crowded anchors", "single bytes", "copies sorted too"],
+    ids=["spilling", "crowded anchors", "single bytes", "some crowded anchors"],
 )
 def test_spans_equal_a_count_of_all_windows(spark, length, options):
     chance = random.Random(length)
@@ -108,6 +110,24 @@ def test_spans_equal_a_count_of_all_windows(spark, length, options):
     assert_rows(found, [(*row, *cut) for row, cut in zip(rows, cuts)])
 
 
+def test_every_mark_comes_from_a_suffix_array_that_holds_two_of_many_copies(
+    spark, monkeypatch, caplog
+):
+    chance = random.Random(4)
+    original = prose(chance, 2_000)
+    edited = [f"{original[:at]}#{original[at + 3 :]}" for at in (0, 2_040, 4_100, 4_150)]
+    rows = list(enumerate([edited[0], *100 * [original], *edited[1:], prose(chance, 500)]))
+    docs, cuts = table(spark, TEXTS, rows), expected_cuts([text for _, text in rows], 200)
+    caplog.set_level(logging.INFO, repeats.__name__)
+    assert_rows(find_repeats(docs), [(*row, *cut) for row, cut in zip(rows, cuts)])
+    sizes = [record.args[0] for record in caplog.records if record.name == repeats.__name__]
+    assert 2 * len(original) < sum(sizes) < 4 * len(original)
+
+    nothing = spark.createDataFrame([], repeats.RUNS)
+    monkeypatch.setattr(repeats._Search, "_sort_shards", lambda *_: nothing)
+    assert find_repeats(docs).where("size(spans) > 0").isEmpty()
+
+
 def test_queues_get_a_folder_with_its_scheme_and_do_without_one_out_of_reach(spark, monkeypatch):
     assert not Disk("wasbs://container@account/queues", 1).is_reachable()
     folders = []
