@@ -36,6 +36,9 @@ PORTION_BYTES = 1 << 23
 # leading bits, and three bits of that word by the six bits from each of these positions.
 MAX_FILTER_BITS, FILTER_PROBES = 21, (24, 30, 36)
 
+_COUNTS = ["whole", "partial"]
+_VALUES = [*_COUNTS, "whole_kept", "partial_kept"]
+
 
 def is_for_calibration() -> Column:
     """Marks a fifth of the texts. Copies of a text are on the same side."""
@@ -82,6 +85,10 @@ class KeyFilter:
         return np.all([words >> (hashes >> at & 63) & 1 for at in FILTER_PROBES], axis=0)
 
 
+def _sums(columns: list[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def _hashes(ngrams: np.ndarray) -> np.ndarray:
     return arrays.hash_columns(ngrams, ngrams.shape[1])
 
@@ -133,26 +140,30 @@ class Tail:
 class SharedBackoff:
     """A last level below the stems of all labels, to which the label is just one more context.
 
-    A stem counts once for each label that saw it more often than the discount, and half a time
-    more so that unseen stems have a chance.
+    A stem counts once for each label that saw it more often than the discount of 1, and half a time
+    more so that all other stems have a chance.
     """
 
     def __init__(self, head: pa.Table, tail: Tail | None, column: str):
         self.column = column
-        labels = self._labels(head)
-        self.parts, self.total = [labels], labels.values[0].sum() + len(labels.keys) / 2
+        self.parts = [self._labels(head)]
+        # The discount takes 1 from every stem, so what the empty context lost is their number.
+        _, totals, kept = _select(head, column, True, 0)
+        self.total = self.parts[0].values[0].sum() + (1 + totals.sum() - kept.sum()) / 2
         if tail:
-            singles = tail.rows.where(f"NOT is_context AND length = 1 AND {column} > 0")
-            sums = singles.selectExpr(f"count_if({column}_kept > 0)", "count(DISTINCT key)")
-            votes, symbols = sums.first()
-            self.total += votes + symbols / 2
+            votes, stems = tail.rows.selectExpr(
+                f"count_if(NOT is_context AND length = 1 AND {column}_kept > 0)",
+                f"sum(if(length = 0, {column} - {column}_kept, 0))",
+            ).first()
+            self.total += votes + stems / 2
 
     def _labels(self, counts: pa.Table) -> SortedHashes:
-        """For each stem its votes, and what the discount takes from its endings in all."""
+        """For each stem its votes, and the number of its endings under the labels that vote."""
         stems, totals, kept = _select(counts, self.column, False, 1)
         contexts, _, left = _select(counts.filter(pc.field("label") < 0), self.column, True, 1)
         votes = np.append(kept > 0, np.zeros(len(contexts)))
-        return SortedHashes(np.append(stems, contexts), votes, np.append(totals, -left))
+        endings = np.append(totals * (kept > 0), -left)
+        return SortedHashes(np.append(stems, contexts), votes, endings)
 
     def extended(self, counts: pa.Table) -> Self:
         """A copy that also knows these rows of the tail."""
@@ -217,12 +228,16 @@ class NGrams:
     With ``ending_bits``, a symbol without that many of its last bits is its stem. The level of
     single symbols is then split in two, listed under the complement of the label: the stems, and
     each symbol in the context of its stem.
+
+    Counting takes ``passes`` over the texts, each for its share of the last stems. That changes no
+    count, and divides the disk that the shuffles need at once.
     """
 
     encode: Encoder
     order: int
     min_texts: int = 0
     ending_bits: int = 0
+    passes: int = 1
 
     def forms(self, ngrams: np.ndarray) -> np.ndarray:
         """Two rows: the stem of each column's last symbol, and that symbol."""
@@ -280,22 +295,20 @@ class NGrams:
         A row ``(label, is_context, whole, partial)`` holds the count of an n-gram or the total of a
         context, whose ``length`` symbols hash to ``key``. ``partial`` leaves out the texts for
         calibration. ``whole_kept`` and ``partial_kept`` are what the discount leaves of them. The
-        longest n-grams need ``min_count``, or else their share goes to the shorter contexts.
+        longest n-grams need ``min_count``, or else their share goes to the shorter contexts. What
+        keeps nothing acts just like something unseen, and so needs no row.
 
         Returns a head of at most ``max_entries`` rows, and the tail if there are more. The rows of
         all labels for the same symbols are on the same side.
         """
         spark = labelled.sparkSession
-        entries = distill(spark, lambda: self._entries(labelled, discount, min_count))
-        entries = entries.withColumn("length", F.size("symbols"))
+        entries = distill(spark, lambda: self._all_entries(labelled, discount, min_count))
         if (total := entries.count()) <= max_entries:
-            head = entries.toArrow()
-            return head.append_column("key", _keys(head["symbols"])).drop_columns("symbols"), None
+            return entries.toArrow(), None
 
         # Counts are graded in quarter octaves, so there are 252 grades at the very most.
         grade = F.floor(4 * F.log2(F.max("whole").over(Window.partitionBy("key"))))
-        keyed = entries.withColumn("key", F.arrow_udf(_keys, "bigint")("symbols"))
-        graded = distill(spark, lambda: keyed.drop("symbols").withColumn("grade", grade))
+        graded = distill(spark, lambda: entries.withColumn("grade", grade))
         grades, sizes = np.array(sorted(graded.groupBy("grade").count().collect(), reverse=True)).T
         is_frequent = F.col("grade") > int(grades[sizes.cumsum() > max_entries][0])
         head = graded.where(is_frequent).drop("grade").toArrow()
@@ -304,30 +317,39 @@ class NGrams:
         lengths = frozenset(row.length for row in rows.select("length").distinct().collect())
         return head, Tail(rows, KeyFilter(rows, total - len(head)), in_head, lengths)
 
-    def _entries(self, labelled: DataFrame, discount: float, min_count: int) -> DataFrame:
-        names = [f"symbol_{at}" for at in range(self.order)]
-        columns = ("whole", "partial")
-        values = [*columns, *(f"{column}_kept" for column in columns)]
-        sums = [F.sum(column).alias(column) for column in columns]
-        totals = [F.sum(column).alias(column) for column in values]
-        kinds = [F.count_if(F.col(column) > 0).alias(column) for column in columns]
+    def _all_entries(self, labelled: DataFrame, discount: float, min_count: int) -> DataFrame:
+        """The rows of ``count``. A context has a part of its total in each pass."""
+        spark = labelled.sparkSession
+
+        def of_pass(turn: int) -> DataFrame:
+            return distill(spark, lambda: self._entries(labelled, discount, min_count, turn))
+
+        rows = functools.reduce(DataFrame.union, map(of_pass, range(self.passes)))
+        merged = rows.groupBy("label", "is_context", "symbols").agg(*_sums(_VALUES))
+        hashed = {"key": F.arrow_udf(_keys, "bigint")("symbols"), "length": F.size("symbols")}
+        return merged.where("whole_kept > 0").withColumns(hashed).drop("symbols")
+
+    def _entries(
+        self, labelled: DataFrame, discount: float, min_count: int, turn: int
+    ) -> DataFrame:
+        names, sums = [f"symbol_{at}" for at in range(self.order)], _sums(_COUNTS)
+        kinds = [F.count_if(F.col(column) > 0).alias(column) for column in _COUNTS]
 
         def listed(rows: DataFrame, used: list[str], is_context: bool) -> DataFrame:
             symbols = F.array(*used).cast("array<bigint>").alias("symbols")
-            return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *values)
+            return rows.select("label", symbols, F.lit(is_context).alias("is_context"), *_VALUES)
 
         def kept(column: str, is_listed: Column) -> Column:
             left = F.col(column) - float(discount)
             return F.when(is_listed & (left > 0), left).otherwise(0.0).alias(f"{column}_kept")
 
         def rows_of(level: DataFrame, used: list[str], is_listed: Column) -> list[DataFrame]:
-            discounted = level.select("*", *(kept(column, is_listed) for column in columns))
-            # A context that keeps nothing passes everything on, just as an unknown one does.
-            contexts = discounted.groupBy("label", *used[:-1]).agg(*totals).where("whole_kept > 0")
-            ngrams = discounted.where(is_listed)
+            discounted = level.select("*", *(kept(column, is_listed) for column in _COUNTS))
+            contexts = discounted.groupBy("label", *used[:-1]).agg(*_sums(_VALUES))
+            ngrams = discounted.where("whole_kept > 0")
             return [listed(ngrams, used, False), listed(contexts, used[:-1], True)]
 
-        level = self._occurrences(labelled, names).groupBy("label", *names).agg(*sums)
+        level = self._occurrences(labelled, names, turn).groupBy("label", *names).agg(*sums)
         level = level.where(F.col("whole") >= self.min_texts).withColumn(
             "partial", F.expr(f"IF(partial >= {self.min_texts}, partial, 0)")
         )
@@ -343,13 +365,14 @@ class NGrams:
             entries += rows_of(level.groupBy("label", "stem").agg(*sums), ["stem"], F.lit(True))
         return functools.reduce(DataFrame.union, entries)
 
-    def _occurrences(self, labelled: DataFrame, names: list[str]) -> DataFrame:
+    def _occurrences(self, labelled: DataFrame, names: list[str], turn: int) -> DataFrame:
         def tally(texts: pa.Array, label: int, withheld: bool) -> Iterator[pa.RecordBatch]:
             for ngrams, index, rows in self._distinct(*self.encode(texts)):
                 if self.min_texts:
                     pairs = np.sort(index * len(texts) + rows)
                     index = pairs[arrays.changes(pairs)] // len(texts)
-                counts = np.bincount(index)
+                due = (ngrams[-1] >> self.ending_bits) % self.passes == turn
+                ngrams, counts = ngrams[:, due], np.bincount(index)[due]
                 labels = np.full(len(counts), label, np.int32)
                 yield pa.record_batch(
                     [labels, *ngrams.astype(np.int64), counts, counts * (not withheld)],

@@ -40,6 +40,8 @@ ENDING_PRIOR = 3
 # Copies of a text inflate the counts of its word pairs, but not the number of different words
 # that a word follows. So a pair needs this many texts, and gets only part of its context's mass.
 MIN_PAIR_TEXTS, PAIR_TRUST = 10, 0.1
+# Word pairs take more room than the texts that they come from, so half are counted at a time.
+COUNTING_PASSES = 2
 # The share of a toxic text's words that the toxic model is expected to supply.
 TOXIC_SHARE = 0.01
 # Subject, language and class size alone can make a word this many times likelier in one class.
@@ -200,7 +202,7 @@ def train_toxicity_scorer(
     label = F.expr("int(boolean(toxic)) AS label")
     rows = labelled.select(label, valid_text().alias("text")).dropna()
     encode = functools.partial(word_symbols, stem_length=stem_length)
-    ngrams = NGrams(encode, order=2, min_texts=1, ending_bits=ENDING_BITS)
+    ngrams = NGrams(encode, order=2, min_texts=1, ending_bits=ENDING_BITS, passes=COUNTING_PASSES)
     head, tail = ngrams.count(rows, DISCOUNT, max_entries, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:

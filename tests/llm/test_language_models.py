@@ -250,7 +250,8 @@ def test_toxicity_measures_equal_a_plain_model(spark):
         rude = [chance.choice(INSULTS) + chance.choice(["", "s", "ish"])] * toxic
         return int(toxic), " ".join([*words(chance, 9), *rude, "ka", *words(chance, 2)])
 
-    known = [example(at % 4 == 0) for at in range(600)]
+    rare = [(0, "once ka twice"), (1, "twice ka twin")]
+    known = [example(at % 4 == 0) for at in range(600)] + rare
     pairs = [Counter(), Counter()]
     for label, text in known:
         pairs[label].update(set(itertools.pairwise(["", *text.split()])))
@@ -258,13 +259,14 @@ def test_toxicity_measures_equal_a_plain_model(spark):
     stems = [Counter(word[:4] for _, word in seen) for seen in pairs]
     forms = [Counter(word[:4] for word in seen) for seen in singles]
     votes = Counter(stem for seen in stems for stem in seen if seen[stem] > 1)
-    all_votes = votes.total() + (len(stems[0] | stems[1]) + 1) / 2
+    all_votes = votes.total() + (len(stems[0]) + len(stems[1]) + 1) / 2
 
     def probability(label: int, before: str, word: str) -> float:
         stem, own, prior = word[:4], stems[label], toxicity.ENDING_PRIOR
         spared = len(own) * (votes[stem] + 0.5) / all_votes
         alone = (max(own[stem] - 1, 0) + spared) / own.total()
-        spared = (forms[label][stem] + prior) / (forms[0][stem] + forms[1][stem] + 1)
+        endings = sum(forms[voter][stem] for voter in (0, 1) if stems[voter][stem] > 1)
+        spared = (forms[label][stem] + prior) / (endings + 1)
         alone *= (max(singles[label][word] - 1, 0) + spared) / (own[stem] + prior)
         after = {last: count for (first, last), count in pairs[label].items() if first == before}
         shares = {
@@ -274,7 +276,7 @@ def test_toxicity_measures_equal_a_plain_model(spark):
         }
         return shares.get(word, 0) + (1 - sum(shares.values())) * alone
 
-    fresh, expected = [*(example(at % 2 == 0) for at in range(20)), (0, "unseen zorgy")], []
+    fresh, expected = [*(example(at % 2 == 0) for at in range(20)), (0, "unseen zorgy"), *rare], []
     for _, text in fresh:
         steps = list(itertools.pairwise(["", *text.split()]))
         ordinary, toxic = np.array([[probability(at, *step) for step in steps] for at in (0, 1)])
