@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import copy
 import functools
+import io
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Protocol, Self
+from typing import Protocol, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from haunts.llm import arrays
 from haunts.llm.frames import bucketed, distill, valid_text, with_fields
+from haunts.sources.scratch import materialize
 
 # Turns texts into one array of non-zero unsigned symbols, and the number of symbols in each text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Model = TypeVar("Model")
 NGRAMS_AT_ONCE = 1 << 20
+# The driver fetches a finished model in this many parts, one after the other.
+MODEL_PARTS = 8
 CALIBRATION_FOLDS = 5
 # Neighbouring texts of this many bytes ask the tail together, once for each distinct n-gram.
 PORTION_BYTES = 1 << 23
@@ -120,10 +126,35 @@ def _keys(symbols: pa.Array) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def _key_set(counts: pa.Table) -> SortedHashes:
+    return SortedHashes(counts["key"].to_numpy().view(np.uint64), np.ones(len(counts)))
+
+
 def of_label(counts: pa.Table, label: int) -> pa.Table:
     return counts.filter(pc.field("label") == label)
 
 
+def estimate(head: DataFrame, build: Callable[[pa.Table], Model]) -> Model:
+    """What ``build`` makes of the bounded ``head`` of ``NGrams.count``.
+
+    That takes several times the memory of the result, so it runs in a task and not on the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counts := list(batches):
+            data = pickle.dumps(build(pa.Table.from_batches(counts)), pickle.HIGHEST_PROTOCOL)
+            for at in range(0, len(data), arrays.CHUNK_BYTES):
+                yield pa.record_batch({"at": [at], "chunk": [data[at : at + arrays.CHUNK_BYTES]]})
+
+    # Stored, so that all chunks are of the same attempt even if an executor is lost.
+    chunks = materialize(head.repartition(1).mapInArrow(run, "at long, chunk binary"))
+    received = io.BytesIO()
+    for at, chunk in chunks.repartition(MODEL_PARTS).toLocalIterator():
+        received.seek(at)
+        received.write(chunk)
+    return pickle.loads(received.getbuffer()) if received.tell() else build(head.toArrow())
+
+
 @dataclass(frozen=True)
 class Tail:
     """The ``rows`` of counts that are not broadcast, and what spares asking for most other keys.
@@ -144,18 +175,20 @@ class SharedBackoff:
     more so that all other stems have a chance.
     """
 
-    def __init__(self, head: pa.Table, tail: Tail | None, column: str):
+    def __init__(self, head: pa.Table, column: str):
         self.column = column
         self.parts = [self._labels(head)]
         # The discount takes 1 from every stem, so what the empty context lost is their number.
         _, totals, kept = _select(head, column, True, 0)
         self.total = self.parts[0].values[0].sum() + (1 + totals.sum() - kept.sum()) / 2
-        if tail:
-            votes, stems = tail.rows.selectExpr(
-                f"count_if(NOT is_context AND length = 1 AND {column}_kept > 0)",
-                f"sum(if(length = 0, {column} - {column}_kept, 0))",
-            ).first()
-            self.total += votes + stems / 2
+
+    def add_total_of(self, tail: Tail) -> None:
+        """Leave room for the stems that are not in the head."""
+        votes, stems = tail.rows.selectExpr(
+            f"count_if(NOT is_context AND length = 1 AND {self.column}_kept > 0)",
+            f"sum(if(length = 0, {self.column} - {self.column}_kept, 0))",
+        ).first()
+        self.total += votes + stems / 2
 
     def _labels(self, counts: pa.Table) -> SortedHashes:
         """For each stem its votes, and the number of its endings under the labels that vote."""
@@ -289,7 +322,7 @@ class NGrams:
 
     def count(
         self, labelled: DataFrame, discount: float, max_entries: int, min_count: int = 1
-    ) -> tuple[pa.Table, Tail | None]:
+    ) -> tuple[DataFrame, Tail | None]:
         """The Kneser-Ney counts of all rows of ``labelled`` (integer ``label``, ``text``).
 
         A row ``(label, is_context, whole, partial)`` holds the count of an n-gram or the total of a
@@ -298,24 +331,24 @@ class NGrams:
         longest n-grams need ``min_count``, or else their share goes to the shorter contexts. What
         keeps nothing acts just like something unseen, and so needs no row.
 
-        Returns a head of at most ``max_entries`` rows, and the tail if there are more. The rows of
-        all labels for the same symbols are on the same side.
+        Returns a stored head of at most ``max_entries`` rows, and the tail if there are more. The
+        rows of all labels for the same symbols are on the same side.
         """
         spark = labelled.sparkSession
         entries = distill(spark, lambda: self._all_entries(labelled, discount, min_count))
         if (total := entries.count()) <= max_entries:
-            return entries.toArrow(), None
+            return entries, None
 
         # Counts are graded in quarter octaves, so there are 252 grades at the very most.
         grade = F.floor(4 * F.log2(F.max("whole").over(Window.partitionBy("key"))))
         graded = distill(spark, lambda: entries.withColumn("grade", grade))
         grades, sizes = np.array(sorted(graded.groupBy("grade").count().collect(), reverse=True)).T
         is_frequent = F.col("grade") > int(grades[sizes.cumsum() > max_entries][0])
-        head = graded.where(is_frequent).drop("grade").toArrow()
+        head = graded.where(is_frequent).drop("grade")
         rows = graded.where(~is_frequent).drop("grade")
-        in_head = SortedHashes(head["key"].to_numpy().view(np.uint64), np.ones(len(head)))
+        in_head = estimate(head.select("key"), _key_set)
         lengths = frozenset(row.length for row in rows.select("length").distinct().collect())
-        return head, Tail(rows, KeyFilter(rows, total - len(head)), in_head, lengths)
+        return head, Tail(rows, KeyFilter(rows, total - head.count()), in_head, lengths)
 
     def _all_entries(self, labelled: DataFrame, discount: float, min_count: int) -> DataFrame:
         """The rows of ``count``. A context has a part of its total in each pass."""

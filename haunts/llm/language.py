@@ -21,6 +21,7 @@ from haunts.llm.kneser_ney import (
     LanguageModel,
     NGrams,
     Tail,
+    estimate,
     is_for_calibration,
     of_label,
     with_predictions,
@@ -159,8 +160,11 @@ def train_language_identifier(
     head, tail = ngrams.count(rows.withColumn("label", label), DISCOUNT, max_entries)
 
     def models(column: str) -> list[LanguageModel]:
-        own = (of_label(head, number) for number in range(len(languages)))
-        return [LanguageModel(table, column, order) for table in own]
+        def build(counts: pa.Table) -> list[LanguageModel]:
+            own = (of_label(counts, number) for number in range(len(languages)))
+            return [LanguageModel(table, column, order) for table in own]
+
+        return estimate(head, build)
 
     means, margins = np.zeros(columns), np.full(columns, np.inf)
     trial = LanguageIdentifier(ngrams, languages, models("partial"), tail, means, margins)

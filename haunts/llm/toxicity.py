@@ -27,6 +27,7 @@ from haunts.llm.kneser_ney import (
     NGrams,
     SharedBackoff,
     Tail,
+    estimate,
     is_for_calibration,
     of_label,
     with_predictions,
@@ -174,6 +175,15 @@ class ToxicityScorer:
         return np.log([ordinary, toxic, 1 + TOXIC_SHARE * excess])
 
 
+def _models(counts: pa.Table, column: str) -> tuple[dict[int, LanguageModel], SharedBackoff]:
+    """A model of word pairs under each label, and one of stems and endings under its complement."""
+    models = {}
+    for label in (0, 1):
+        models[label] = LanguageModel(of_label(counts, label), column, 2, PAIR_TRUST)
+        models[~label] = LanguageModel(of_label(counts, ~label), column, 2, prior=ENDING_PRIOR)
+    return models, SharedBackoff(counts, column)
+
+
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
     """Platt scaling: logistic regression on labels moved slightly towards each other."""
     positives, negatives = texts[toxic].sum(), texts[~toxic].sum()
@@ -206,11 +216,10 @@ def train_toxicity_scorer(
     head, tail = ngrams.count(rows, DISCOUNT, max_entries, MIN_PAIR_TEXTS)
 
     def scorer(column: str) -> ToxicityScorer:
-        models = {}
-        for label in (0, 1):
-            models[label] = LanguageModel(of_label(head, label), column, ngrams.order, PAIR_TRUST)
-            models[~label] = LanguageModel(of_label(head, ~label), column, 2, prior=ENDING_PRIOR)
-        return ToxicityScorer(ngrams, models, SharedBackoff(head, tail, column), tail)
+        models, backoff = estimate(head, functools.partial(_models, column=column))
+        if tail:
+            backoff.add_total_of(tail)
+        return ToxicityScorer(ngrams, models, backoff, tail)
 
     def binned() -> DataFrame:
         # Rounded evidence takes a thousand values at most, which bounds the histogram.

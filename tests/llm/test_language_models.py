@@ -47,6 +47,7 @@ def test_probabilities_follow_the_formula_and_add_up_when_split(spark):
     (whole, _), (head, tail) = (
         NGrams(characters, 3).count(labelled, 0.75, limit) for limit in (10_000, 60)
     )
+    whole, head = whole.toArrow(), head.toArrow()
     expected = [textbook_probability(seen, ngram, 1 / len(alphabet)) for ngram in asked]
     rejoined = LanguageModel(head, "whole", 3).extended(tail.rows.toArrow())
     exact, split = (
