@@ -62,6 +62,22 @@ def changes(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort signed integer ``keys``, with equal keys in their given order.
+
+    Sorting values is several times faster than sorting indices, so where the keys leave room, each
+    carries its index in its lowest bits.
+    """
+    bits = len(keys).bit_length()
+    if not bits or keys.min() < 0 or int(keys.max()) >> 64 - bits:
+        return np.argsort(keys, kind="stable")
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.view(np.uint64).sort()
+    packed &= (1 << bits) - 1
+    return packed
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)

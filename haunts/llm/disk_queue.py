@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
+from haunts.llm import arrays
+
 # Sorted runs that a queue reads from at once; it merges the shortest when there are more.
 MAX_RUNS = 24
 
@@ -87,11 +89,19 @@ class Spool:
 
 
 def _in_order(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    records = pa.concat_batches(batches)
-    keys = records["key"]
+    records = batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+    keys = _as_integers(records["key"])
+    if (keys[:-1] <= keys[1:]).all():
+        return records
+    return pc.take(records, arrays.stable_order(keys), boundscheck=False)
+
+
+def _as_integers(keys: pa.Array) -> np.ndarray:
+    """Integers that sort like the keys. Of binary keys, only the distinct ones are compared."""
     if pa.types.is_integer(keys.type):
-        return records.take(np.argsort(keys.to_numpy(), kind="stable"))
-    return records.take(pc.sort_indices(keys.dictionary_encode()))
+        return keys.to_numpy()
+    distinct = keys.dictionary_encode()
+    return pc.rank(distinct.dictionary).to_numpy().view(np.int64).take(distinct.indices.to_numpy())
 
 
 class _Run:
@@ -127,7 +137,7 @@ class DiskQueue:
     def push(self, records: pa.RecordBatch) -> None:
         if len(records):
             self._fresh.append(records)
-        if sum(batch.nbytes for batch in self._fresh) > self._disk.memory_bytes:
+        if sum(batch.get_total_buffer_size() for batch in self._fresh) > self._disk.memory_bytes:
             self._runs.append(_Run(self._disk, [_in_order(self._fresh)]))
             self._fresh = []
         if len(self._runs) > MAX_RUNS:

@@ -55,7 +55,33 @@ def _columns(tuples: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def _with(tuples: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({**dict(zip(tuples.column_names, tuples.columns)), **columns})
+    merged = {**dict(zip(tuples.schema.names, tuples.columns)), **columns}
+    return pa.RecordBatch.from_arrays(list(merged.values()), list(merged))
+
+
+def _walks(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of walks of positive ``lengths``, one after the other, and their offsets.
+
+    Walks are a few steps long, so summing the steps is faster than repeating the starts.
+    """
+    offsets = arrays.offsets_of(lengths)
+    indices = np.full(offsets[-1], step)
+    indices[:1] = starts[:1]
+    indices[offsets[1:-1]] = starts[1:] - starts[:-1] - step * (lengths[:-1] - 1)
+    return np.cumsum(indices, out=indices), offsets
+
+
+def _strings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> pa.Array:
+    """The symbols along some ``_walks``, as byte strings, which Arrow moves faster than lists."""
+    indices, offsets = _walks(starts, lengths, step)
+    buffers = [None, pa.py_buffer(offsets * text.itemsize), pa.py_buffer(text.take(indices))]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+
+def _chains(tuples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all chains, and the offsets of the chains."""
+    data, offsets = arrays.flat_bytes(tuples["chain"])
+    return data.view(np.int32), offsets >> 2
 
 
 class _Lag:
@@ -65,8 +91,8 @@ class _Lag:
         self.last = first
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        before = np.roll(values, 1, axis=0)
-        before[0], self.last = self.last, values[-1].copy()
+        before = np.empty_like(values)
+        before[0], before[1:], self.last = self.last, values[:-1], values[-1]
         return before
 
 
@@ -91,9 +117,11 @@ class _Seams:
 
     def mend(self, buckets: np.ndarray, lcps: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """A large and a small suffix agree exactly as long as both repeat their first symbol."""
-        before = self.bucket_before(buckets)
-        across = np.minimum(runs, self.run_before(runs)) * (before >> 1 == buckets >> 1)
-        return np.where(before == buckets, lcps, across)
+        before, mended = self.bucket_before(buckets), lcps.copy()
+        seams = np.flatnonzero(before != buckets)
+        same_symbol = before[seams] >> 1 == buckets[seams] >> 1
+        mended[seams] = np.minimum(runs[seams], self.run_before(runs)[seams]) * same_symbol
+        return mended
 
 
 def _sort(texts: Iterable[np.ndarray], alphabet: int, depth: int, disk: Disk) -> Tuples:
@@ -123,33 +151,32 @@ def _scan(
     text: np.ndarray, base: int, alphabet: int, depth: int
 ) -> tuple[pa.RecordBatch, pa.Array]:
     """The seeds of some strings, and for each the substring up to the next seed as a sort key."""
-    run_starts = np.flatnonzero(arrays.changes(text))
+    begins = arrays.changes(text)
+    run_starts, run = np.flatnonzero(begins), np.cumsum(begins) - 1
     run_lengths = np.diff(run_starts, append=len(text))
-    rising = np.append(np.diff(text[run_starts]) > 0, True)
-    is_small = np.repeat(rising, run_lengths)
+    is_small = np.append(np.diff(text[run_starts]) > 0, True).take(run)
     at = np.flatnonzero((is_small & ~np.roll(is_small, 1)) | (text == 0))
     is_end = text[at] == 0
 
     chain_lengths = at + 1 - np.append(0, (at + is_end)[:-1])
     seeds = {
         "position": base + at,
-        "chain": arrays.lists(text[-arrays.ranges(-at, chain_lengths)], chain_lengths),
+        "chain": _strings(text, at, chain_lengths, -1),
         "steps": np.diff(np.cumsum(~is_small)[at], prepend=0).astype(np.int32),
         # Until the seeds are compared, this is the most that each could share.
         "lcp": np.minimum(at[is_end][np.cumsum(is_end) - is_end] - at, depth).astype(np.int32),
-        "run": np.minimum(np.repeat(run_lengths, run_lengths)[at], depth).astype(np.int32),
+        "run": np.minimum(run_lengths[run[at]], depth).astype(np.int32),
     }
     if depth:
-        prefixes = sliding_window_view(np.pad(text.astype(np.uint8), (0, depth)), depth)[at]
+        width = depth + -depth % 8
+        prefixes = sliding_window_view(np.pad(text.astype(np.uint8), (0, width)), width)[at]
         seeds["prefix"] = pa.Array.from_buffers(
-            pa.binary(depth), len(at), [None, pa.py_buffer(prefixes)]
+            pa.binary(width), len(at), [None, pa.py_buffer(prefixes)]
         )
 
     lengths = np.where(is_end, 1, np.roll(at, -1) - at + 1)
-    codes = (2 * text + is_small)[arrays.ranges(at, lengths)]
-    codes = codes.astype(">u2" if alphabet <= 1 << 15 else ">u4")
-    buffers = [None, pa.py_buffer(arrays.offsets_of(lengths) * codes.itemsize), pa.py_buffer(codes)]
-    return pa.record_batch(seeds), pa.Array.from_buffers(pa.large_binary(), len(at), buffers)
+    codes = (2 * text + is_small).astype(">u2" if alphabet <= 1 << 15 else ">u4")
+    return pa.record_batch(seeds), _strings(codes, at, lengths)
 
 
 def _sorted_seeds(texts: Iterable[np.ndarray], alphabet: int, depth: int, disk: Disk) -> Tuples:
@@ -203,17 +230,28 @@ def _in_blocks(ranks: DiskQueue, sizes: list[int]) -> Iterator[np.ndarray]:
 
 def _compare_neighbours(seeds: Tuples, depth: int) -> Tuples:
     """Trade each sorted seed's ``prefix`` for its ``lcp``, from which all others are induced."""
-    prefix_before, most_before = _Lag(0), _Lag(0)
+    last, most_before = None, _Lag(0)
     for tuples in seeds:
-        prefixes = arrays.flat_bytes(tuples["prefix"])[0].reshape(-1, depth)
-        differ = prefixes != prefix_before(prefixes)
-        first = differ.argmax(axis=1)
-        shared = np.where(differ[np.arange(len(first)), first], first, depth)
-        most = tuples["lcp"].to_numpy()
+        prefixes, width = tuples["prefix"], tuples["prefix"].type.byte_width
+        shape = len(prefixes), width // 8
+        words = np.ndarray(shape, "<u8", prefixes.buffers()[1], width * prefixes.offset)
+        first = [0] if last is None else _shared_bytes(last, words[:1])
+        shared = np.append(first, _shared_bytes(words[:-1], words[1:]))
+        last, most = words[-1:].copy(), tuples["lcp"].to_numpy()
         lcps = np.minimum(shared, np.minimum(most, most_before(most))).astype(np.int32)
         yield _with(tuples.drop_columns("prefix"), lcp=lcps)
 
 
+def _shared_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many leading bytes are equal in each two rows of little-endian 64-bit words."""
+    differ = left != right
+    differ[:, -1] = True
+    word = differ.argmax(axis=1)
+    at = word + np.arange(0, left.size, left.shape[1])
+    bits = left.take(at) ^ right.take(at)
+    return 8 * word + (np.bitwise_count(~bits & bits - 1) >> 3)
+
+
 def _induced_order(buckets: np.ndarray, is_new: np.ndarray) -> np.ndarray:
     """The rank of each suffix of a batch, in which a new suffix stands right after its successor.
 
@@ -221,16 +259,16 @@ def _induced_order(buckets: np.ndarray, is_new: np.ndarray) -> np.ndarray:
     successor. Where successors are tied as well, the comparison moves twice as far each time.
     """
     keys = 2 * buckets + is_new
-    tied = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+    tied = arrays.stable_order(keys)
     keys, slots, distance = keys[tied], np.arange(len(tied)), 1
     begins = arrays.changes(keys) | ~is_new[tied]
     ranks = np.empty(len(tied), np.int64)
     while len(tied):
-        ranks[tied] = np.maximum.accumulate(slots * begins)
+        ranks[tied] = firsts = np.maximum.accumulate(slots * begins)
         shared = np.flatnonzero(~(begins & np.roll(begins, -1)))
         tied, slots = tied[shared], slots[shared]
-        keys = ranks[tied] * len(ranks) + ranks[tied - distance]
-        order = np.argsort(keys)
+        keys = firsts[shared] * len(ranks) + ranks[tied - distance]
+        order = arrays.stable_order(keys)
         tied, begins, distance = tied[order], arrays.changes(keys[order]), 2 * distance
     return ranks
 
@@ -248,9 +286,8 @@ class _Pass:
     def induce(self, seeds: Tuples) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
         """Batches of the induced suffixes, keyed by first symbol, and of the next pass's seeds."""
         for tuples in seeds:
-            chains = tuples["chain"]
-            first_symbols = chains.values.to_numpy()[chains.offsets.to_numpy()[:-1]]
-            self.queue.push(_with(tuples, key=self.clock(2 * first_symbols + 1)))
+            symbols, bounds = _chains(tuples)
+            self.queue.push(_with(tuples, key=self.clock(2 * symbols[bounds[:-1]] + 1)))
         return map(self._advance, self.queue.drain())
 
     def _advance(self, popped: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -258,11 +295,11 @@ class _Pass:
         keys, origins, steps, lcps, runs = _columns(
             popped, "key", "position", "steps", "lcp", "run"
         )
-        symbols = popped["chain"].flatten().to_numpy()
-        bounds = arrays.offsets_of(popped["chain"].value_lengths().to_numpy())
-        at, chain = arrays.ranges(bounds[:-1], steps + 1), arrays.owners(steps + 1)
-        is_new = at > bounds[chain]
-        buckets = np.where(is_new, 2 * symbols[at], keys[chain] >> TIME_BITS)
+        symbols, bounds = _chains(popped)
+        at, heads = _walks(bounds[:-1], steps + 1)
+        is_new, buckets = np.ones(len(at), bool), 2 * symbols.take(at).astype(np.int64)
+        is_new[heads[:-1]], buckets[heads[:-1]] = False, keys >> TIME_BITS
+        chain = np.cumsum(~is_new) - 1
         settled = len(at)
         if self.queue:
             due = ~is_new | (buckets < keys[-1] >> TIME_BITS)
@@ -287,7 +324,7 @@ class _Pass:
             return pa.record_batch(
                 {
                     "position": positions[rows],
-                    "chain": arrays.lists(text[arrays.ranges(at[rows], left[rows])], left[rows]),
+                    "chain": _strings(text, at[rows], left[rows]),
                     "steps": count[rows].astype(np.int32),
                     "lcp": shared[rows],
                     "run": repeats[rows],
@@ -302,7 +339,7 @@ class _Pass:
         final = np.flatnonzero(((buckets & 1 == 0) | (buckets == 1))[:settled])
         found = {"key": buckets >> 1, "position": positions, "lcp": shared, "run": repeats}
         return (
-            pa.record_batch(found).take(final),
+            pa.record_batch({name: values.take(final) for name, values in found.items()}),
             _with(turns, lcp=self._lcps_between(shared[:settled], turning)),
         )
 

@@ -15,7 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haunts.llm import repeats
+from haunts.llm import arrays, repeats
 from haunts.llm.disk_queue import MAX_RUNS, Disk, DiskQueue
 from haunts.llm.induced_sort import sort_suffixes
 from haunts.llm.jobs import audit_repeated_passages, read_table
@@ -66,6 +66,14 @@ def test_suffix_array_and_shared_prefixes(strings, depth):
     assert disk.pages_written == 0
 
 
+@pytest.mark.parametrize("low, high", [(0, 1), (0, 2**57), (0, 2**58), (0, 2**63), (-9, 9)])
+@pytest.mark.parametrize("size", [0, 1, 100])
+def test_keys_of_any_width_are_ordered_with_ties_in_place(low, high, size):
+    chance = np.random.default_rng(size)
+    keys = chance.choice([low, high - 1, *chance.integers(low, high, 20)], size)
+    assert arrays.stable_order(keys).tolist() == sorted(range(size), key=keys.__getitem__)
+
+
 def test_a_shard_larger_than_memory_is_sorted_through_files(tmp_path):
     chance = random.Random(1)
     phrases = [prose(chance, 6, "south") for _ in range(30)] + ["a" * 25]
