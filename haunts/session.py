@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.haunts.rowsPerTask"
+SKEW_SPLITTING_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 DEFAULT_ROWS_PER_TASK = 500_000
 # Stages that multiply rows are the heaviest, and may use this many times the usual tasks.
 MAX_TASKS_PER_PARTITION = 4
@@ -20,7 +21,7 @@ MAX_TASKS_PER_PARTITION = 4
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SKEW_SPLITTING_SETTING: "true",
     # Iterative and streaming jobs run the same stages again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +37,16 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let Spark split every skewed join from now on, unless the session's owner chose otherwise.
+
+    By default it leaves a hot key in one task if the next operator groups by that key. A job's
+    result is planned only when the caller uses it, so the setting has to outlast the job.
+    """
+    if spark.conf.get(SKEW_SPLITTING_SETTING, None) is None:
+        spark.conf.set(SKEW_SPLITTING_SETTING, "true")
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply ``settings`` to the session inside the block, and then restore the previous ones."""

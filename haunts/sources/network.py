@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from haunts.session import split_skewed_joins
+
 # All times hold UTC. Ids of different kinds are unrelated: user 7 and place 7 can both exist.
 SCHEMAS = {
     "users": "user_id bigint, username string, full_name string",
@@ -70,5 +72,6 @@ class Network:
     friendship_lines = _table("friendship_lines")
 
     def __init__(self, spark: SparkSession, input_dir: str):
+        split_skewed_joins(spark)
         self.spark = spark
         self.input_dir = input_dir

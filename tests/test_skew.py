@@ -21,7 +21,7 @@ from haunts.operators.skew import (
     materialize_gauged,
     measure_load,
 )
-from haunts.session import ROWS_PER_TASK_SETTING, overriding
+from haunts.session import ROWS_PER_TASK_SETTING, SKEW_SPLITTING_SETTING, overriding
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 from tests.support import assert_rows, count_jobs, physical_plan
@@ -34,7 +34,7 @@ def as_on_a_cluster(spark):
         ROWS_PER_TASK_SETTING: 200,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        SKEW_SPLITTING_SETTING: False,
     }
     with overriding(spark, overrides):
         yield
@@ -138,14 +138,36 @@ def test_the_equations_of_a_hot_place_are_summed_in_many_tasks(spark, lopsided):
     assert_rows(side.solve(users, 3), expected, tolerance=1e-5)
 
 
-def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, lopsided):
+@pytest.fixture
+def early_splits(spark):
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
     with overriding(spark, small_thresholds):
-        assert busiest_share(lookup(lopsided, group_sizes(lopsided, ["key"]), "key")) < 0.3
+        yield
+
+
+@pytest.mark.usefixtures("early_splits")
+def test_lookup_lets_adaptive_execution_split_a_hot_key(lopsided):
+    assert busiest_share(lookup(lopsided, group_sizes(lopsided, ["key"]), "key")) < 0.3
+
+
+@pytest.mark.usefixtures("early_splits")
+def test_a_network_splits_hot_keys_in_any_session_that_does_not_forbid_it(spark, lopsided):
+    def is_split() -> bool:
+        joined = lookup(lopsided, group_sizes(lopsided, ["key"]), "key")
+        regrouped = joined.groupBy("key").agg(F.expr("sum(id / rows)"))
+        regrouped.collect()
+        return "skew=true" in physical_plan(regrouped)
+
+    Network(spark, "unused")
+    assert not is_split()
+    spark.conf.unset(SKEW_SPLITTING_SETTING)
+    assert not is_split()
+    Network(spark, "unused")
+    assert is_split()
 
 
 def test_profiles_scan_two_columns_of_the_checkins_once(spark, five_users):
