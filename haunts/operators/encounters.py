@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from haunts.functions.times import time_slot
 from haunts.operators.profiles import VISIT, timed
-from haunts.operators.skew import fanout_join, group_sizes, lookup
+from haunts.operators.skew import fanout_join, group_sizes, hot_keys, lookup, pairs_within
 from haunts.sources.scratch import materialize
 
 _SPOT = ["location_id", "slot"]
+_ENDS = ["user_id", "other_id"]
+_BOTH_WAYS = "stack(2, user_id, other_id, other_id, user_id) AS (user_id, other_id)"
 
 
 def repeated_encounters(checkins: DataFrame, seconds: int) -> DataFrame:
@@ -19,30 +21,40 @@ def repeated_encounters(checkins: DataFrame, seconds: int) -> DataFrame:
     A meeting is two check-ins at one place at most ``seconds`` apart, dated by the earlier one.
 
     Whoever meets at two places meets at one that is the busiest place of neither. So no user's
-    busiest place is paired up; it is only looked at for the pairs found elsewhere.
+    busiest place is paired up; it is only looked at for the pairs found elsewhere. Nor is a
+    *throng*, a slot with too many visitors at any other place. Those are paired only if they also
+    share a slot at a busier place, which takes in all who meet nowhere quieter.
     """
     visits = timed(checkins).select(*VISIT, "ts", time_slot("ts", seconds)).distinct()
-    crowded = lookup(visits, group_sizes(visits, ["location_id"]), "location_id")
-    busiest = crowded.groupBy("user_id").agg(
-        F.expr("max_by(location_id, struct(rows, location_id)) AS busiest")
+    traffic = group_sizes(visits, ["location_id"]).toDF("location_id", "traffic")
+    visits = lookup(visits, traffic, "location_id")
+    busiest = visits.groupBy("user_id").agg(
+        F.expr("max_by(location_id, struct(traffic, location_id)) AS busiest")
     )
     visits = materialize(lookup(visits, busiest, "user_id"))
     follows = f"latest >= ts OR soonest_after <= ts + INTERVAL {seconds} SECONDS"
-    ends = ["user_id", "other_id"]
+    presence = materialize(_presence(visits))
+    throngs = _throngs(presence)
+    visits = visits.withColumn("spared", F.expr("location_id = busiest"))
+    if throngs is not None:
+        visits = visits.join(throngs, _SPOT, "left")
+        visits = visits.withColumn("spared", F.expr("spared OR rows IS NOT NULL")).drop("rows")
 
-    elsewhere = visits.where("location_id != busiest")
-    found = fanout_join(elsewhere, _presence(elsewhere), _SPOT).where("user_id != other_id")
-    found = materialize(
-        found.where(follows).select(*ends, "location_id", "ts", "busiest", "theirs")
-    )
-    questions = found.selectExpr(
-        "stack(2, user_id, other_id, other_id, user_id) AS (user_id, other_id)", "busiest", "theirs"
-    ).selectExpr(*ends, "explode(array(busiest, theirs)) AS location_id")
-    asked = fanout_join(materialize(questions.distinct()), visits, VISIT)
-    confirmed = asked.join(_presence(visits), ["other_id", *_SPOT]).where(follows)
+    elsewhere = presence.where("location_id != theirs").drop("traffic")
+    found = fanout_join(visits.where("NOT spared"), elsewhere, _SPOT).where("user_id != other_id")
+    found = materialize(found.where(follows).select(*_ENDS, "location_id", "ts"))
+    pairs = found.select(*_ENDS)
+    if throngs is not None:
+        pairs = pairs.union(_together_twice(presence, throngs))
+
+    pairs = materialize(pairs.selectExpr(_BOTH_WAYS).distinct())
+    spared = visits.where("spared").select(*VISIT).distinct()
+    questions = fanout_join(pairs, spared, ["user_id"]).selectExpr(_BOTH_WAYS, "location_id")
+    asked = fanout_join(materialize(questions.distinct()), visits.drop("traffic"), VISIT)
+    confirmed = asked.join(presence, ["other_id", *_SPOT]).where(follows)
     return (
-        found.unionByName(confirmed, allowMissingColumns=True)
-        .groupBy(F.least(*ends).alias("user_id"), F.greatest(*ends).alias("other_id"))
+        found.union(confirmed.select(*found.columns))
+        .groupBy(F.least(*_ENDS).alias("user_id"), F.greatest(*_ENDS).alias("other_id"))
         .agg(
             F.expr("count(DISTINCT location_id) AS places"),
             F.expr("count(DISTINCT to_date(ts)) AS days"),
@@ -59,8 +71,39 @@ def _presence(visits: DataFrame) -> DataFrame:
     These two tell whether the user follows any moment of the slot closely enough.
     """
     both = "stack(2, slot, ts, NULL, slot - 1, NULL, ts) AS (slot, during, after)"
+    place = ["location_id", "traffic"]
     return (
-        visits.selectExpr("user_id AS other_id", "busiest AS theirs", "location_id", both)
-        .groupBy("other_id", "theirs", *_SPOT)
+        visits.selectExpr("user_id AS other_id", "busiest AS theirs", *place, both)
+        .groupBy("other_id", "theirs", *place, "slot")
         .agg(F.expr("max(during) AS latest"), F.expr("min(after) AS soonest_after"))
     )
+
+
+def _throngs(presence: DataFrame) -> DataFrame | None:
+    """The ``hot_keys`` among the spots that have more pairs than their visitors have slots."""
+    elsewhere = presence.where("location_id != theirs")
+    pair_count = F.expr("count(*) / 2 * count(*) AS rows")
+    hot = hot_keys(elsewhere.groupBy(*_SPOT).agg(pair_count))
+    if hot is None:
+        return None
+    slots = group_sizes(presence, ["other_id"]).toDF("other_id", "slots")
+    visitors = lookup(elsewhere.join(hot, _SPOT, "left_semi"), slots, "other_id")
+    costs = visitors.groupBy(*_SPOT).agg(pair_count, F.expr("sum(slots) AS slots"))
+    return hot_keys(costs.where("rows > slots").drop("slots"))
+
+
+def _together_twice(presence: DataFrame, throngs: DataFrame) -> DataFrame:
+    """The users who are together in one of the ``throngs`` and in a slot at a busier place."""
+    spots = presence.selectExpr("other_id AS user_id", "traffic", *_SPOT)
+    inside = materialize(spots.join(throngs, _SPOT, "left_semi"))
+    level = "array(traffic, location_id)"
+    quietest = inside.groupBy("user_id").agg(F.expr(f"min({level}) AS quietest"))
+    busier = lookup(spots, quietest, "user_id").where(f"{level} > quietest").drop("quietest")
+    second = busier.toDF("user_id", "second_traffic", "second_place", "second_slot")
+    keys = [*_SPOT, "second_place", "second_slot"]
+    routes = materialize(
+        fanout_join(inside, second, ["user_id"])
+        .where(f"array(second_traffic, second_place) > {level}")
+        .select("user_id", *keys)
+    )
+    return pairs_within(routes, keys, {"user_id": "other_id"}).select(*_ENDS)
