@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     SKEW_SPLITTING_SETTING: "true",
+    # A megabyte of shuffled ids is many rows, which joins then multiply. Use the idle cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Iterative and streaming jobs run the same stages again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
