@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haunts.operators.likeness import one_by_one, peer_similarity_counts, similarity_percentiles
 from haunts.operators.nearest import nearest_users
 from haunts.operators.neighbors import (
     PAIR,
@@ -17,7 +18,7 @@ from haunts.operators.neighbors import (
     friend_pairs,
 )
 from haunts.operators.profiles import identified, preference_profiles, visited_places
-from haunts.operators.similarity import member_tastes, neighbor_similarity, overlapping_peers
+from haunts.operators.similarity import member_tastes, neighbor_similarity
 from haunts.operators.skew import fanout_join
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -25,8 +26,6 @@ from haunts.sources.tables import OutputFolder
 
 # HyperLogLog sketches have 2^13 registers: at most 4 KB each, and about 1.2% standard error.
 SKETCH_BITS = 13
-# Percentiles are off by at most one part in this many of the values.
-PERCENTILE_ACCURACY = 10_000
 
 
 def _sketch(column: str) -> Column:
@@ -125,39 +124,17 @@ def approx_similarity_quantiles(
 ) -> DataFrame:
     """Summarize by approximate percentiles how alike active friends are, and cluster peers.
 
-    Peers who share no place are only counted, as so many zeros below all other values.
+    Peers who share no place are only counted, as so many zeros below all other values. So are
+    the pairs of a giant cluster who share only crowded places, by the similarity that they have.
     """
     network = Network(spark, input_dir)
     profiles = preference_profiles(network.checkins)
     friends = neighbor_similarity(profiles, friend_pairs(network.friendships).toDF(*PAIR))
     tastes = materialize(member_tastes(profiles, network.memberships))
-    peers = overlapping_peers(tastes).where("user_id < neighbor_id")
-    return _percentiles("friends", friends, percentiles).union(
-        _percentiles("clusters", peers, percentiles, pairs=count_cluster_pairs(tastes))
+    of_friends = similarity_percentiles(one_by_one(friends), percentiles)
+    of_peers = similarity_percentiles(
+        peer_similarity_counts(tastes), percentiles, count_cluster_pairs(tastes)
     )
-
-
-def _percentiles(
-    flow: str, similarities: DataFrame, percentiles: Sequence[int], pairs: int | None = None
-) -> DataFrame:
-    """Percentiles of the listed ``similarities``, padded with zeros to ``pairs`` values."""
-    values = materialize(similarities.select("similarity"))
-    listed = values.count()
-    pairs = listed if pairs is None else pairs
-    past_zeros = [max(wanted / 100 * pairs - (pairs - listed), 0.0) for wanted in percentiles]
-    fractions = [min(position / max(listed, 1), 1.0) for position in past_zeros]
-    return (
-        values.select(
-            F.lit(list(percentiles)).alias("percentile"),
-            F.lit(fractions).alias("fraction"),
-            F.percentile_approx("similarity", fractions, PERCENTILE_ACCURACY).alias("found"),
-        )
-        .where(F.lit(pairs > 0))
-        .selectExpr("found", "posexplode(arrays_zip(percentile, fraction)) AS (at, asked)")
-        .selectExpr(
-            f"'{flow}' AS flow",
-            "asked.percentile",
-            f"{pairs}L AS pairs",
-            "if(asked.fraction > 0, found[at], 0) AS similarity",
-        )
+    return of_friends.selectExpr("'friends' AS flow", "*").union(
+        of_peers.selectExpr("'clusters' AS flow", "*")
     )
