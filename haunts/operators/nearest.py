@@ -1,17 +1,20 @@
 """Each user's closest matches in taste among all users, exactly or to within a stated slack.
 
-Meeting everyone with whom one shares a place would pair up the visitors of the popular ones. So a
-user first meets the keenest visitors of a few of their places, which puts a *floor* under their
-k-th best similarity. They then meet only the rivals who could reach that floor.
-
-Places are ordered from the most visited down, and a user's *length* at a place is the norm of their
-weights up to it. At the last place that two users share, their similarity is at most the product of
-their lengths. The same bound prunes every place, and most where it matters: at popular places,
-lengths are short.
+A *quiet* place hands each visitor one pack that lists them all, with their *heads*: their weights
+at the popular places. A user's task thus finds the whole similarity to everyone they meet there,
+and only the best few leave it. The k-th of those is a *bar* that others have to reach.
+
+The visitors of a popular place are too many to meet. Places are ordered from the most visited down,
+and a user's *length* at a place is the norm of their weights up to it. At the last place that two
+users share, their similarity is at most the product of their lengths. So a user meets the longest
+visitors first, and further ones only while this bound reaches their rising bar.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +22,17 @@ from haunts.functions.ordering import SCORE_DECIMALS, best_first
 from haunts.operators.neighbors import PAIR
 from haunts.operators.ordered import rank_within, sums_before, top_k
 from haunts.operators.profiles import VISIT, unit_profiles, visitor_counts
-from haunts.operators.similarity import neighbor_similarity
-from haunts.operators.skew import fanout_join, lookup
+from haunts.operators.skew import fanout_join, lookup, measure_load, unpack_at
+from haunts.session import releasing_shuffles, rows_per_task
 from haunts.sources.scratch import materialize
 
-# The floor comes from this many of a user's favourite places. It affects only the speed.
-FAVOURITES = 3
+# Bars are raised after this many bands of visitors. It affects only the speed.
+BANDS_PER_PASS = 5
+
+_HEAD_PRODUCT = """aggregate(
+    zip_with(places, weights,
+        (place, mine) -> mine * get(their_weights, int(array_position(their_places, place)) - 1)),
+    0D, (total, product) -> total + coalesce(product, 0D))"""
 
 
 def nearest_users(profiles: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
@@ -34,67 +42,122 @@ def nearest_users(profiles: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     ``slack`` the lists are exact, ties going to the smallest id. With it, nobody who is left out is
     more than ``slack`` above the last one listed.
     """
+    spark = profiles.sparkSession
+    is_popular = F.col("visitors") > math.isqrt(rows_per_task(spark))
+    with releasing_shuffles(spark):
+        units = unit_profiles(profiles).drop("places")
+        tastes = materialize(lookup(units, visitor_counts(profiles), "location_id"))
+        heads = _heads(tastes.where(is_popular))
+        found = materialize(_best(_quiet_meetings(tastes.where(~is_popular), heads), k))
+        found = _with_rivals(found, _entries(tastes.where(is_popular), heads), k, slack)
+    return found.select(*PAIR, "similarity", "rank")
 
-    def best(compared: DataFrame) -> DataFrame:
-        order = best_first("similarity", "neighbor_id")
-        return top_k(compared.select(*PAIR, "similarity"), ["user_id"], order, k)
 
-    entries = _entries(profiles)
-    met = materialize(neighbor_similarity(profiles, _champions(entries, k)))
-    bar = F.col("similarity") + (slack or -(10.0**-SCORE_DECIMALS))
-    bars = best(met).where(f"rank = {k}").select("user_id", bar.alias("bar"))
-    rivals = _rivals(entries, bars, k).join(met, PAIR, "left_anti")
-    return best(met.union(neighbor_similarity(profiles, rivals)))
+def _best(compared: DataFrame, k: int, *within: str) -> DataFrame:
+    return top_k(compared, ["user_id", *within], best_first("similarity", "neighbor_id"), k)
+
+
+def _heads(popular: DataFrame) -> DataFrame:
+    """A stored table of each user's popular ``places`` and their ``weights`` there."""
+    head = F.expr("sort_array(collect_list(struct(location_id, weight))) AS head")
+    heads = popular.groupBy("user_id").agg(head)
+    return materialize(
+        heads.selectExpr("user_id", "head.location_id AS places", "head.weight AS weights")
+    )
+
+
+def _quiet_meetings(quiet: DataFrame, heads: DataFrame) -> DataFrame:
+    """The ``similarity`` of the users who share a quiet place, in the task of the first."""
+    load = measure_load(quiet.groupBy("user_id").agg(F.expr("sum(visitors) AS rows")))
+    visitors = quiet.where("visitors > 1").join(heads, "user_id", "left")
+    visitors = visitors.selectExpr(
+        *VISIT,
+        "concat(array(location_id), coalesce(places, array())) AS places",
+        "concat(array(weight), coalesce(weights, array())) AS weights",
+    )
+    visitor = "struct(user_id, places, weights, array_repeat(user_id, size(places)) AS ids)"
+    packs = (
+        visitors.repartition(load.tasks, "location_id")
+        .groupBy("location_id")
+        .agg(F.expr(f"collect_list({visitor}) AS everyone"))
+        .selectExpr(
+            "inline(everyone)",
+            "flatten(everyone.ids) AS neighbor_id",
+            "flatten(everyone.places) AS place",
+            "flatten(everyone.weights) AS theirs",
+        )
+    )
+    met, group = unpack_at(packs.drop("ids"), "user_id", ["neighbor_id", "place", "theirs"], load)
+    product = "theirs * get(weights, int(array_position(places, place)) - 1) AS product"
+    # Two heads meet once at each quiet place that their users share.
+    in_heads = "zeroifnull(sum(product) FILTER (WHERE NOT quiet)) / count_if(quiet)"
+    return (
+        met.where("user_id != neighbor_id")
+        .selectExpr(*group, "neighbor_id", product, "place = places[0] AS quiet")
+        .groupBy(*group, "neighbor_id")
+        .agg(F.expr(f"least(sum(product) FILTER (WHERE quiet) + {in_heads}, 1) AS similarity"))
+        .select(*PAIR, "similarity")
+    )
 
 
-def _entries(profiles: DataFrame) -> DataFrame:
-    """Each user's ``weight`` and ``length`` at each place, and the ``rest`` of that length.
+def _entries(popular: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each user's ``weight`` and ``length`` at each popular place, and the ``rest`` of that length.
 
     Users with the same ``prefix`` have the same weights up to and including the place.
     """
-    tastes = materialize(lookup(unit_profiles(profiles), visitor_counts(profiles), "location_id"))
     mark = F.expr("CAST(xxhash64(location_id, floor(weight * 1e12 + 0.5)) AS decimal(20))")
     sums = {"squares": F.expr("weight * weight"), "marks": mark}
-    return materialize(
-        sums_before(tastes, ["user_id"], [F.desc("visitors"), "location_id"], sums).select(
-            *VISIT,
-            "weight",
-            F.sqrt("squares").alias("rest"),
-            F.expr("sqrt(squares + weight * weight) AS length"),
-            F.xxhash64("marks", mark).alias("prefix"),
-        )
+    entries = sums_before(popular, ["user_id"], [F.desc("visitors"), "location_id"], sums).select(
+        *VISIT,
+        "weight",
+        F.sqrt("squares").alias("rest"),
+        F.expr("sqrt(squares + weight * weight) AS length"),
+        F.xxhash64("marks", mark).alias("prefix"),
     )
+    return materialize(entries.join(heads, "user_id"))
 
 
-def _champions(entries: DataFrame, k: int) -> DataFrame:
-    """Pair each user with the keenest visitors of their favourite and their most popular places."""
-    keenest = top_k(entries, ["location_id"], best_first("weight", "user_id"), k + 1)
-    favourites = top_k(entries, ["user_id"], best_first("weight", "location_id"), FAVOURITES)
-    chosen = favourites.select(*VISIT).union(entries.where("rest = 0").select(*VISIT))
-    offered = keenest.selectExpr("location_id", "user_id AS neighbor_id")
-    return lookup(chosen, offered, "location_id").select(*PAIR)
+def _banded(entries: DataFrame, k: int) -> DataFrame:
+    """A stored table of the visitors, cut by length into bands that double in size.
 
-
-def _rivals(entries: DataFrame, bars: DataFrame, k: int) -> DataFrame:
-    """The pairs whose bound at some shared place reaches the user's ``bar``.
-
-    Of visitors with one prefix, only the smallest ids can be listed because of that place. Those
-    are cut by length into bands that double in size, and a user meets only the bands that begin
-    long enough, so at most twice the visitors who are.
+    Of visitors with one prefix, only the smallest ids can be listed because of that place.
     """
     distinct = materialize(
         top_k(entries, ["location_id", "prefix"], ["user_id"], k + 1).drop("rank")
     )
-    banded = materialize(
-        rank_within(distinct, ["location_id"], [F.desc("length"), "user_id"]).selectExpr(
+    longest_first = [F.desc("length"), F.desc("weight"), "user_id"]
+    details = ("weight", "rest", "length", "places", "weights")
+    return materialize(
+        rank_within(distinct, ["location_id"], longest_first).selectExpr(
             "location_id",
-            "int(log2(rank)) AS band",
+            f"int(ceil(log2(ceil(rank / {3 * (k + 1)})))) AS band",
             "user_id AS neighbor_id",
-            *(f"{name} AS their_{name}" for name in ("weight", "rest", "length")),
+            *(f"{name} AS their_{name}" for name in details),
         )
     )
+
+
+def _with_rivals(found: DataFrame, entries: DataFrame, k: int, slack: float) -> DataFrame:
+    """Improve the lists ``found`` so far by the users who share nothing but popular places.
+
+    For a pair who also share a quiet place, the product of the heads falls short. That does no
+    harm: their whole similarity is listed already, or was too low.
+    """
+    banded = _banded(entries, k)
     bands = banded.groupBy("location_id", "band").agg(F.expr("max(their_length) AS longest"))
-    seekers = lookup(entries.drop("prefix"), bars, "user_id", "left").fillna(0, ["bar"])
-    requests = materialize(lookup(seekers, bands, "location_id").where("length * longest >= bar"))
-    met = fanout_join(requests, banded, ["location_id", "band"])
-    return met.where("weight * their_weight + rest * their_rest >= bar").select(*PAIR)
+    bar = F.col("similarity") + (slack or -(10.0**-SCORE_DECIMALS))
+    for last in itertools.count(0, BANDS_PER_PASS):
+        bars = found.where(f"rank = {k}").select("user_id", bar.alias("bar"))
+        seekers = entries.drop("prefix").join(bars, "user_id", "left").fillna(0, ["bar"])
+        due = bands.where(f"band > {last - BANDS_PER_PASS} AND band <= {last}")
+        requests = materialize(lookup(seekers, due, "location_id").where("length * longest >= bar"))
+        if requests.isEmpty():
+            return found
+        met = (
+            fanout_join(requests, banded, ["location_id", "band"])
+            .where("weight * their_weight + rest * their_rest >= bar AND user_id != neighbor_id")
+            .selectExpr("location_id", *PAIR, f"least({_HEAD_PRODUCT}, 1) AS similarity")
+        )
+        listed = found.union(_best(met, k, "location_id").select(*found.columns))
+        merged = listed.repartition("user_id").groupBy(*PAIR)
+        found = materialize(_best(merged.agg(F.expr("max(similarity) AS similarity")), k))

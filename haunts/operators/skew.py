@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 100_000
 # The pieces of a hot key are hashed to tasks; having several per task evens out the collisions.
 PIECES_PER_TASK = 4
 GAUGE_BUCKETS = 16
+# The sums and sorts of more rows than this would spill, so a stage gets more tasks, up to a limit.
+ROWS_IN_MEMORY = 2_000_000
+MAX_TASKS = 10_000
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +95,9 @@ def measure_load(sizes: DataFrame, gauge: Gauge | None = None) -> Load:
         total = seen.get["total"]
     else:
         hot, total = hot_keys(sizes, gauge), gauge.rows
-    return Load(total, task_count(sizes.sparkSession, total), hot)
+    spark = sizes.sparkSession
+    fitting = math.ceil(total / max(ROWS_IN_MEMORY, rows_per_task(spark)))
+    return Load(total, max(task_count(spark, total), min(fitting, MAX_TASKS)), hot)
 
 
 def pairing_load(rows: DataFrame, keys: Sequence[str]) -> Load:
@@ -213,6 +218,34 @@ def pairs_within(
     return joined.where(in_order).drop("_tile_row", "_tile_column")
 
 
+def unpack_at(
+    packs: DataFrame, receiver: str, arrays: Sequence[str], load: Load
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle ``packs`` to their ``receiver``, and only there unroll their parallel ``arrays``.
+
+    Also returns the columns that the rows are partitioned by. Grouping by those and the first of
+    the arrays needs no further shuffle. ``load`` tells each receiver's entries; those of a hot one
+    are dealt over several tasks by their value in that first array. No pack may be empty.
+    """
+    group = [receiver]
+    if load.hot is not None:
+        limit = rows_per_task(packs.sparkSession)
+        ways = load.hot.selectExpr(receiver, f"ceil(rows / {limit}) AS _ways")
+        positions = f"explode(if(_ways IS NULL, array(0), sequence(1, size({arrays[0]}))))"
+        pieces = {name: F.expr(f"if(_at = 0, {name}, slice({name}, _at, 1))") for name in arrays}
+        packs = (
+            packs.join(ways, receiver, "left")
+            .withColumn("_at", F.expr(positions))
+            .withColumns(pieces)
+            .withColumn("_part", F.expr(f"pmod(xxhash64({arrays[0]}[0]), coalesce(_ways, 1))"))
+            .drop("_at", "_ways")
+        )
+        group.append("_part")
+    others, names = [name for name in packs.columns if name not in arrays], ", ".join(arrays)
+    dealt = packs.repartition(load.tasks, *group)
+    return dealt.selectExpr(*others, f"inline(arrays_zip({names})) AS ({names})"), group
+
+
 def _id_columns(rows: DataFrame) -> list[str]:
     """The columns to salt by. A sum of doubles may change its last bits when a task is repeated."""
     return [name for name, data_type in rows.dtypes if data_type == "bigint"]

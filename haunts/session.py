@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.haunts.rowsPerTask"
 SKEW_SPLITTING_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DEFAULT_ROWS_PER_TASK = 500_000
 # Stages that multiply rows are the heaviest, and may use this many times the usual tasks.
 MAX_TASKS_PER_PARTITION = 4
@@ -65,6 +66,17 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops an action's shuffle files as soon as the action ends.
+
+    Otherwise they pile up until the driver collects its garbage. The block should hand on only
+    stored tables.
+    """
+    with overriding(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 
