@@ -17,6 +17,8 @@ from haunts.session import rows_per_task
 from haunts.sources.scratch import materialize
 
 CELL = ["cluster_id", "location_id"]
+# A vector with up to this many features travels as one row.
+LONGEST_PACK = 2_048
 
 
 def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
@@ -26,12 +28,66 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
     ``first_size`` and ``second_size`` (features of each end), ``shared`` (features of both) and
     ``similarity`` (their cosine: 0 if nothing is shared, null if an end has no vector).
 
-    Only the shorter vector of a pair is unrolled and looked up in the longer one, so an owner with
-    a huge vector and many partners does not multiply the two.
+    Ordinary vectors are packed into arrays, so that a pair stays one row. If a vector is too long
+    for that, only the shorter one of the pair is unrolled and looked up in the other, so an owner
+    with a huge vector and many partners does not multiply the two.
 
     A fourth column of ``vectors`` may list the pools in which a weight is accounted for already. A
     feature that both ends have in the same pool is then shared, but adds nothing to the cosine.
     """
+    owner, limit = vectors.columns[0], min(LONGEST_PACK, rows_per_task(vectors.sparkSession))
+    too_long = group_sizes(vectors, [owner]).where(f"rows > {limit}")
+    if too_long.isEmpty():
+        return _compare_packed(pairs, ends, vectors)
+    too_long, marked = materialize(too_long), pairs
+    for at, end in enumerate(ends):
+        marked = marked.join(too_long.toDF(end, f"_long_{at}"), end, "left")
+    marked = materialize(marked)
+    short, long = (
+        marked.where(f"coalesce(_long_0, _long_1) {state}").select(*pairs.columns)
+        for state in ("IS NULL", "IS NOT NULL")
+    )
+    packed = _compare_packed(short, ends, vectors.join(too_long, owner, "left_anti"))
+    return packed.unionByName(_compare_unrolled(long, ends, vectors))
+
+
+def _compare_packed(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
+    names = ["_features", "_weights", "_pools"][: len(vectors.columns) - 1]
+    packs = (
+        vectors.toDF("_owner", *names)
+        .groupBy("_owner")
+        .agg(
+            F.expr("sqrt(sum(_weights * _weights)) AS _norm"),
+            F.collect_list(F.struct(*names)).alias("_pack"),
+        )
+        .select("_owner", "_norm", *(f"_pack.{name}" for name in names))
+    )
+    joined = pairs
+    for at, end in enumerate(ends, start=1):
+        side = packs.toDF(end, *(f"{name}_{at}" for name in ["_norm", *names]))
+        joined = lookup(joined, side, end, "left")
+
+    def both(name: str) -> list[str]:
+        return [f"{name}_{at}[int(array_position(_features_{at}, _common)) - 1]" for at in (1, 2)]
+
+    product = " * ".join(both("_weights"))
+    if "_pools" in names:
+        product = f"if(arrays_overlap({', '.join(both('_pools'))}), 0, {product})"
+    dot = f"aggregate(_shared, 0D, (_total, _common) -> _total + {product})"
+    return (
+        joined.withColumn("_shared", F.array_intersect("_features_1", "_features_2"))
+        .selectExpr(
+            *pairs.columns,
+            "bigint(zeroifnull(array_size(_features_1))) AS first_size",
+            "bigint(zeroifnull(array_size(_features_2))) AS second_size",
+            "bigint(zeroifnull(array_size(_shared))) AS shared",
+            f"{dot} / (_norm_1 * _norm_2) AS similarity",
+        )
+        .withColumn("similarity", F.expr("if(similarity > 1, 1, similarity)"))
+    )
+
+
+def _compare_unrolled(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
     first, second = ends
     width, product = len(vectors.columns), "_weight * _match"
     if width == 4:
