@@ -6,13 +6,17 @@ neighbours at k or more, users and places in turn. What no longer falls is the c
 While many values fall, steps pass all of them along all edges. In the long tail that follows, each
 vertex keeps its ``support``, the number of neighbours at its value or more. Only a vertex that fell
 then tells its neighbours, and only one whose support no longer suffices asks for their values.
+
+A broadcast passes through the driver, and there are many steps. So every join is told how to run,
+and only a bounded number of changed rows is ever broadcast.
 """
 
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haunts.operators.graph import LOCATION, USER, union_all
@@ -23,19 +27,37 @@ from haunts.sources.scratch import materialize
 
 # The tail begins when the values together fall by less than this share between two saves.
 FEW_FALLS = 0.02
+BROADCAST_ROWS = 100_000
 
 _OTHER = {USER: LOCATION, LOCATION: USER}
 
 
+@dataclass(frozen=True)
+class _Vertices:
+    """Stored ``rows`` of vertices, their ``count`` and how many ``links`` they have together."""
+
+    rows: DataFrame
+    count: int
+    links: int
+
+    def select(self, *columns: str) -> DataFrame:
+        """These ``columns``, ready to be joined."""
+        return _hinted(self.rows.selectExpr(*columns), self.count)
+
+    def send(self, edges: Edges, *columns: str) -> DataFrame:
+        """These ``columns`` carried along the vertices' ``edges``, ready to be joined."""
+        along = edges.unsalted() if self.count <= BROADCAST_ROWS else edges
+        return _hinted(along.send(self.select("id", *columns)), self.links)
+
+
 def core_numbers(visited: DataFrame) -> DataFrame:
     """``(kind, id, links, core)`` for both ends of a stored table of distinct users and places."""
     leaving = {USER: Edges(visited.toDF("src", "dst")), LOCATION: Edges(visited.toDF("dst", "src"))}
-    links = {kind: group_sizes(visited, [f"{kind}_id"]).toDF("id", "links") for kind in leaving}
 
     def step(kind: str, values: DataFrame) -> DataFrame:
-        return _backed(leaving[kind].send(values))
+        return _backed(leaving[kind].send(values.hint("merge")))
 
-    users, total, fall = links[USER].toDF("id", "core"), visited.count(), None
+    users, total, fall = group_sizes(visited, ["user_id"]).toDF("id", "core"), visited.count(), None
     # Edges that would all fit one task are cheaper to pass along than to pick from.
     few = FEW_FALLS if total > rows_per_task(visited.sparkSession) else 0
     while fall is None or fall > few * total:
@@ -48,43 +70,60 @@ def core_numbers(visited: DataFrame) -> DataFrame:
     if fall:
         places = materialize(values[LOCATION])
         values = {USER: materialize(step(LOCATION, places)), LOCATION: places}
-        _finish(leaving, values, _fallen(users, values[USER]))
+        before = users.selectExpr("id", "core AS was").hint("merge")
+        _finish(leaving, values, _fallen(before, values[USER]))
     described = [
-        links[kind].join(cores, "id").selectExpr(f"'{kind}'", "id", "links", "int(core)")
-        for kind, cores in values.items()
+        cores.selectExpr(f"'{kind}'", "id", "links", "int(core)") for kind, cores in values.items()
     ]
     return union_all([rows.toDF("kind", "id", "links", "core") for rows in described])
 
 
-def _finish(leaving: dict[str, Edges], values: dict[str, DataFrame], fallen: DataFrame) -> None:
+def _finish(leaving: dict[str, Edges], values: dict[str, DataFrame], fallen: _Vertices) -> None:
     """Follow up the ``fallen`` users until no vertex falls, updating ``values``."""
     for kind in itertools.cycle([LOCATION, USER]):
-        if fallen.isEmpty():
+        if not fallen.count:
             return
         own, others = values[kind], values[_OTHER[kind]]
-        told = leaving[_OTHER[kind]].send(fallen.selectExpr("id", "was", "core AS now"))
-        shaken = materialize(
+        told = fallen.send(leaving[_OTHER[kind]], "was", "core AS now")
+        shaken, weak = _store(
             lookup(told, own, "id")
             .where("now < core AND core <= was")
-            .groupBy("id", "core")
-            .agg(F.expr("max(support) - count(*) AS support"))
+            .groupBy("id", "links", "core")
+            .agg(F.expr("max(support) - count(*) AS support")),
+            "support < core",
         )
-        weak = shaken.where("support < core")
-        answers = lookup(leaving[kind].send(weak.select("id")), others, "id")
-        fallen = _fallen(weak, _backed(answers.selectExpr("src AS id", "core")))
-        unshaken = own.join(shaken, "id", "left_anti")
+        answers = lookup(weak.send(leaving[kind]), others, "id").selectExpr("src AS id", "core")
+        fallen = _fallen(weak.select("id", "core AS was"), _backed(answers))
+        unshaken = own.join(shaken.select("id"), "id", "left_anti")
         values[kind] = materialize(
-            union_all([unshaken, shaken.where("support >= core"), fallen.drop("was")])
+            union_all([unshaken, shaken.rows.where("support >= core"), fallen.rows.drop("was")])
         )
 
 
-def _fallen(before: DataFrame, after: DataFrame) -> DataFrame:
-    """A stored table of the rows of ``after`` with a lower value, and what it ``was``."""
-    return materialize(after.join(before.selectExpr("id", "core AS was"), "id").where("core < was"))
+def _hinted(rows: DataFrame, count: int) -> DataFrame:
+    return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
+
+
+def _store(rows: DataFrame, *conditions: str) -> list[_Vertices]:
+    """Store ``rows``, and return all of them and those that meet each of the ``conditions``."""
+    conditions, seen = ["true", *conditions], Observation()
+    figures = (
+        F.expr(f"array(count_if({met}), zeroifnull(sum(if({met}, links, 0)))) AS part_{at}")
+        for at, met in enumerate(conditions)
+    )
+    stored = materialize(rows.observe(seen, *figures))
+    return [
+        _Vertices(stored.where(met), *seen.get[f"part_{at}"]) for at, met in enumerate(conditions)
+    ]
+
+
+def _fallen(before: DataFrame, after: DataFrame) -> _Vertices:
+    """The rows of ``after`` with a lower value than it ``was`` in ``before``."""
+    return _store(after.join(before, "id").where("core < was"))[0]
 
 
 def _backed(heard: DataFrame) -> DataFrame:
-    """``(id, core, support)`` from one row with the ``core`` of each neighbour of an ``id``."""
+    """``(id, links, core, support)`` from a row with the ``core`` of each neighbour of an id."""
     # A vertex sees each distinct value once, so even a hot place has few rows in the window.
     support = "sum(count) OVER (PARTITION BY id ORDER BY core DESC) AS support"
     return (
@@ -92,6 +131,9 @@ def _backed(heard: DataFrame) -> DataFrame:
         .count()
         .selectExpr("id", "core", support)
         .groupBy("id")
-        .agg(F.expr("max(struct(least(core, support) AS core, support)) AS best"))
-        .select("id", "best.*")
+        .agg(
+            F.expr("max(support) AS links"),
+            F.expr("max(struct(least(core, support) AS core, support)) AS best"),
+        )
+        .select("id", "links", "best.*")
     )
