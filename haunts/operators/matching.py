@@ -4,6 +4,9 @@ The result is found by deferred acceptance: users apply to their best open place
 its best applicants. A claim is closed once enough better ones are held, and it does not matter who
 applies when. So rivals are gathered into *teams*, and a task lets its teams apply and be turned
 away until all are seated, before the places compare the applicants of all tasks.
+
+Most users get one of their first choices. So a turn reads the lists only down to a depth that grows
+from turn to turn, and only those of the teams in which somebody is still looking for a place.
 """
 
 from __future__ import annotations
@@ -16,12 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.ordering import score_level
+from haunts.functions.ordering import best_first, score_level
+from haunts.operators.graph import union_all
 from haunts.operators.ordered import sums_before, top_k
+from haunts.operators.profiles import of_users
 from haunts.operators.skew import lookup, materialize_gauged, restrict
 from haunts.session import rows_per_task, task_count
 from haunts.sources.scratch import materialize
 
+# The depth of the first turn, and its growth with each further one. They affect only the speed.
+FIRST_CHOICES, DEEPENING = 2, 4
+_DEEPEST = 2**31 - 1
+
 
 def allocate(ranked: DataFrame, room: int) -> DataFrame:
     """The rows of ``ranked`` recommendations that get a user's one invitation.
@@ -31,24 +40,40 @@ def allocate(ranked: DataFrame, room: int) -> DataFrame:
     """
     if room < 1:
         raise ValueError("a place must have room for at least one user")
-    claims = ranked.withColumn("claim", F.struct(-score_level("score"), "user_id"))
-    held, still_open = claims.limit(0), claims
+    claims = materialize(ranked)
+    held, looking = claims.limit(0), None
     for turn in itertools.count():
-        still_open = materialize(_open_claims(still_open.select(*claims.columns), held, room))
-        applying, gauge = materialize_gauged(_unsettled_teams(still_open, turn), ["team"], "claims")
+        depth = min(FIRST_CHOICES * DEEPENING**turn, _DEEPEST)
+        members = materialize(_unsettled_teams(claims, looking, turn))
+        in_reach = claims.where(f"rank <= {depth}").join(members.drop("listed"), "user_id")
+        still_open = materialize(_open_claims(in_reach, held, room))
+        applying, gauge = materialize_gauged(_applicants(still_open), ["team"], "claims")
+        hopeful = [members.where(f"listed > {depth}"), applying, held]
+        if gauge.rows:
+            applications = _apply(still_open.drop("team"), applying, room, gauge.rows)
+            contenders = held.union(applications.where("NOT is_held").select(*claims.columns))
+            contenders = contenders.withColumnRenamed("rank", "choice")
+            best = top_k(contenders, ["location_id"], best_first("score", "user_id"), room)
+            held = materialize(best.withColumn("rank", F.col("choice")).select(*claims.columns))
+        looking, gauge = materialize_gauged(_not_held(hopeful, held), ["user_id"])
         if not gauge.rows:
-            return held.drop("claim")
-        applications = _apply(still_open, applying, room, gauge.rows).select(*claims.columns)
-        contenders = held.union(applications).dropDuplicates(["user_id", "location_id"])
-        best = top_k(contenders.selectExpr("*", "rank AS choice"), ["location_id"], ["claim"], room)
-        held = materialize(best.withColumn("rank", F.col("choice")).select(*claims.columns))
+            return held
+
+
+def _not_held(tables: list[DataFrame], held: DataFrame) -> DataFrame:
+    """The users who occur in any of the ``tables`` but not in ``held``."""
+    marked = [rows.selectExpr("user_id", "false AS seated") for rows in tables]
+    users = union_all([*marked, held.selectExpr("user_id", "true AS seated")]).groupBy("user_id")
+    return users.agg(F.expr("bool_or(seated) AS seated")).where("NOT seated").drop("seated")
 
 
 def _open_claims(claims: DataFrame, held: DataFrame, room: int) -> DataFrame:
     """The claims that could still be granted, with the users held ``ahead`` of them."""
-    holders = held.groupBy("location_id").agg(F.expr("collect_list(claim) AS holders"))
+    claim = F.struct(-score_level("score"), "user_id")
+    holders = held.groupBy("location_id").agg(F.collect_list(claim).alias("holders"))
+    # Without the hint, all holders could pass through the driver in every turn.
     return (
-        lookup(claims, holders, "location_id", "left")
+        lookup(claims.withColumn("claim", claim), holders.hint("merge"), "location_id", "left")
         .selectExpr(
             *claims.columns,
             "coalesce(filter(holders, other -> other < claim).user_id, array()) AS ahead",
@@ -58,21 +83,28 @@ def _open_claims(claims: DataFrame, held: DataFrame, room: int) -> DataFrame:
     )
 
 
-def _unsettled_teams(still_open: DataFrame, turn: int) -> DataFrame:
-    """The users of each ``team`` in which someone is not held.
+def _unsettled_teams(claims: DataFrame, looking: DataFrame | None, turn: int) -> DataFrame:
+    """The users of each ``team`` in which someone is ``looking``, as at first everyone is.
 
-    A team is named by the least hash of a user's open places, so users with similar lists mostly
-    share one. The hash changes with the turn, and no two rivals are kept apart for long.
+    A team is named by the least hash of a user's ``listed`` places, so users with similar lists
+    mostly share one. The hash changes with the turn, and no two rivals are kept apart for long.
     """
-    limit = rows_per_task(still_open.sparkSession)
-    users = still_open.groupBy("user_id").agg(
-        F.expr(f"min(xxhash64({turn}, location_id)) AS team"),
+    users = claims.groupBy("user_id").agg(
+        F.expr(f"min(xxhash64({turn}, location_id)) AS team"), F.expr("max(rank) AS listed")
+    )
+    if looking is None:
+        return users
+    users = materialize(users)
+    return restrict(users, materialize(of_users(users, looking).select("team")))
+
+
+def _applicants(still_open: DataFrame) -> DataFrame:
+    """Each user's ``first_choice``, its score as ``best``, and how many ``claims`` they bring."""
+    return still_open.groupBy("user_id", "team").agg(
         F.expr("min(rank) AS first_choice"),
         F.max(score_level("score")).alias("best"),
-        F.expr(f"least(count(*), {limit}) AS claims"),
-        F.expr("bool_or(is_held) AS is_held"),
+        F.expr(f"least(count(*), {rows_per_task(still_open.sparkSession)}) AS claims"),
     )
-    return restrict(users, users.where("NOT is_held").select("team")).drop("is_held")
 
 
 def _apply(still_open: DataFrame, applying: DataFrame, room: int, claims: float) -> DataFrame:

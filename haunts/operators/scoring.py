@@ -113,15 +113,12 @@ class Candidates:
 
     def positive_scores(self) -> DataFrame:
         """The scores above 0, computed without forming the others."""
-        alike = [
-            Supply(supply.packs, replace(supply.takers, rows=supply.takers.rows.where("mass > 0")))
-            for supply in self._supplies(*self._whole_pools())
-        ]
-        return total_supplies(alike, *self._packs).combine().where("score > 0")
+        return self._positive_totals().combine()
 
-    def ranked(self) -> DataFrame:
-        """Every candidate with its ``rank``."""
-        return self._totals().combine(
+    def ranked(self, only_positive: bool = False) -> DataFrame:
+        """Every candidate with its ``rank``, or those with a score above 0 among themselves."""
+        totals = self._positive_totals() if only_positive else self._totals()
+        return totals.combine(
             lambda scores: rank_small_groups(scores, ["user_id"], _best_places_first()),
             finish_hot=rank_recommendations,
         )
@@ -172,6 +169,15 @@ class Candidates:
         further = [] if self._clusters is None else [lambda: self._clusters.places(k)]
         return total_supplies(self._supplies(*further, *self._whole_pools()), *self._packs)
 
+    def _positive_totals(self) -> Totals:
+        alike = [
+            Supply(supply.packs, replace(supply.takers, rows=supply.takers.rows.where("mass > 0")))
+            for supply in self._supplies(*self._whole_pools())
+        ]
+        totals = total_supplies(alike, *self._packs)
+        hot = None if totals.hot is None else totals.hot.where("score > 0")
+        return Totals(totals.ordinary.where("score > 0"), hot)
+
     def _whole_pools(self) -> list[Callable[[], Supply]]:
         return [] if self._crowds is None else [lambda: self._pools.supply]
 

@@ -224,7 +224,7 @@ def allocate_invitations(
     Friend recommendations with a score above 0 are granted best first, then by user and place.
     ``rank`` tells which of the user's recommendations it is.
     """
-    ranked = rank_recommendations(_from_friends(Network(spark, input_dir)).positive_scores())
+    ranked = _from_friends(Network(spark, input_dir)).ranked(only_positive=True)
     return OutputFolder(spark, output_dir).table("invitations").write(allocate(ranked, per_place))
 
 
