@@ -96,6 +96,14 @@ class Table:
         """
         return self._rows(self._current(), keys, span)
 
+    def read_for_join(self, keys: DataFrame) -> DataFrame:
+        """``read`` for a caller who joins on ``keys`` next, which spares joining on them twice.
+
+        Rows of other keys in the opened buckets may come along.
+        """
+        manifest = self._current()
+        return self._rows(manifest, keys, exact=bool(manifest.merged))
+
     def current_folder(self) -> str:
         """The folder whose files hold exactly the current rows, for any other reader."""
         manifest = self._current()
@@ -227,7 +235,11 @@ class Table:
         return rows.drop(BUCKET)
 
     def _rows(
-        self, manifest: _Manifest, keys: DataFrame | None = None, span: str = "true"
+        self,
+        manifest: _Manifest,
+        keys: DataFrame | None = None,
+        span: str = "true",
+        exact: bool = True,
     ) -> DataFrame:
         wanted = None
         if keys is not None and any(count > 1 for count, _ in manifest.buckets.values()):
@@ -235,7 +247,7 @@ class Table:
 
         def scan(versions: list[int]) -> DataFrame:
             rows = self._scan(manifest, versions, wanted)
-            return rows if keys is None else restrict(rows.where(span), keys)
+            return rows if keys is None or not exact else restrict(rows.where(span), keys)
 
         columns = StructType.fromJson(manifest.schema).names
         if not manifest.merged:

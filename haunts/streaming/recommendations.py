@@ -146,7 +146,7 @@ class NewPlaceAlerts:
             .groupBy(F.col("neighbor_id").alias("user_id"), "location_id", "friends")
             .agg(F.expr("min(first) AS first"))
         )
-        crowds = self.crowds.read(arrivals.select("location_id"))
+        crowds = self.crowds.read_for_join(arrivals.select("location_id"))
         sightings = materialize(lookup(sightings, crowds, "location_id", "left"))
         news = sightings.join(self._familiar(sightings), VISIT, "left_anti")
         if self.alerts.exists():
@@ -161,19 +161,19 @@ class NewPlaceAlerts:
     def _familiar(self, sightings: DataFrame) -> DataFrame:
         """The sightings whose place somebody in the user's circle has visited."""
         few_friends = sightings.where("friends < visitors").select(*VISIT)
-        members = self.circles.read(few_friends.select("user_id"))
-        asked = materialize(few_friends.join(members, "user_id"))
-        went = self.visited.read(asked.selectExpr("neighbor_id AS user_id", "location_id"))
+        members = self.circles.read_for_join(few_friends.select("user_id"))
+        asked = materialize(few_friends.join(members.select(*PAIR), "user_id"))
+        went = self.visited.read_for_join(asked.selectExpr("neighbor_id AS user_id"))
         by_circle = asked.join(
             went.toDF("neighbor_id", "location_id"), ["neighbor_id", "location_id"]
         )
 
         few_visitors = sightings.where("friends >= visitors").select(*VISIT)
-        visitors = self.visitors.read(few_visitors.select("location_id"))
+        visitors = self.visitors.read_for_join(few_visitors.select("location_id"))
         asked = materialize(
             few_visitors.toDF("neighbor_id", "location_id").join(visitors, "location_id")
         )
-        by_place = asked.join(self.circles.read(asked.select(*PAIR)), PAIR)
+        by_place = asked.join(self.circles.read_for_join(asked.select(*PAIR)), PAIR)
         return by_circle.select(*VISIT).union(by_place.select("neighbor_id", "location_id"))
 
 
