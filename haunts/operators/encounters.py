@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from haunts.functions.times import time_slot
 from haunts.operators.profiles import VISIT, timed
-from haunts.operators.skew import fanout_join, group_sizes, hot_keys, lookup, pairs_within
+from haunts.operators.skew import (
+    fanout_join,
+    group_sizes,
+    hot_keys,
+    lookup,
+    measure_load,
+    pairs_within,
+    restrict,
+)
 from haunts.sources.scratch import materialize
 
 _SPOT = ["location_id", "slot"]
@@ -25,7 +33,8 @@ def repeated_encounters(checkins: DataFrame, seconds: int) -> DataFrame:
     *throng*, a slot with too many visitors at any other place. Those are paired only if they also
     share a slot at a busier place, which takes in all who meet nowhere quieter.
     """
-    visits = timed(checkins).select(*VISIT, "ts", time_slot("ts", seconds)).distinct()
+    visits = timed(checkins).select(*VISIT, "ts", time_slot("ts", seconds))
+    visits = materialize(_in_company(visits).distinct())
     traffic = group_sizes(visits, ["location_id"]).toDF("location_id", "traffic")
     visits = lookup(visits, traffic, "location_id")
     busiest = visits.groupBy("user_id").agg(
@@ -33,25 +42,32 @@ def repeated_encounters(checkins: DataFrame, seconds: int) -> DataFrame:
     )
     visits = materialize(lookup(visits, busiest, "user_id"))
     follows = f"latest >= ts OR soonest_after <= ts + INTERVAL {seconds} SECONDS"
-    presence = materialize(_presence(visits))
-    throngs = _throngs(presence)
-    visits = visits.withColumn("spared", F.expr("location_id = busiest"))
+    presence = materialize(_presence(visits.where("location_id != busiest")))
+    meetings = F.expr("double(sum(checkins)) * count(*) AS rows")
+    load = measure_load(presence.groupBy(*_SPOT).agg(meetings))
+    throngs = None
+    if load.hot is not None:
+        everywhere = presence.union(materialize(_presence(visits.where("location_id = busiest"))))
+        throngs = _throngs(presence, everywhere)
+    marked = visits.withColumn("spared", F.expr("location_id = busiest"))
     if throngs is not None:
-        visits = visits.join(throngs, _SPOT, "left")
-        visits = visits.withColumn("spared", F.expr("spared OR rows IS NOT NULL")).drop("rows")
+        marked = marked.join(throngs, _SPOT, "left")
+        marked = marked.withColumn("spared", F.expr("spared OR rows IS NOT NULL")).drop("rows")
 
-    elsewhere = presence.where("location_id != theirs").drop("traffic")
-    found = fanout_join(visits.where("NOT spared"), elsewhere, _SPOT).where("user_id != other_id")
+    found = fanout_join(marked.where("NOT spared"), presence.drop("traffic"), _SPOT, "1", load)
+    found = found.where("user_id != other_id")
     found = materialize(found.where(follows).select(*_ENDS, "location_id", "ts"))
     pairs = found.select(*_ENDS)
     if throngs is not None:
-        pairs = pairs.union(_together_twice(presence, throngs))
+        pairs = pairs.union(_together_twice(everywhere, throngs))
 
     pairs = materialize(pairs.selectExpr(_BOTH_WAYS).distinct())
-    spared = visits.where("spared").select(*VISIT).distinct()
+    spared = marked.where("spared").select(*VISIT).distinct()
     questions = fanout_join(pairs, spared, ["user_id"]).selectExpr(_BOTH_WAYS, "location_id")
-    asked = fanout_join(materialize(questions.distinct()), visits.drop("traffic"), VISIT)
-    confirmed = asked.join(presence, ["other_id", *_SPOT]).where(follows)
+    questions = materialize(questions.distinct())
+    involved = materialize(restrict(visits.drop("busiest"), questions.select(*VISIT)))
+    asked = fanout_join(questions, involved.drop("traffic"), VISIT)
+    confirmed = asked.join(_presence(involved), ["other_id", *_SPOT]).where(follows)
     return (
         found.union(confirmed.select(*found.columns))
         .groupBy(F.least(*_ENDS).alias("user_id"), F.greatest(*_ENDS).alias("other_id"))
@@ -65,6 +81,19 @@ def repeated_encounters(checkins: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _in_company(visits: DataFrame) -> DataFrame:
+    """The ``visits`` without those that have no other at their place in or next to their slot.
+
+    That is most of them. A place that is too busy for one task keeps all of its visits.
+    """
+    hot = hot_keys(group_sizes(visits, ["location_id"]))
+    ordinary = visits if hot is None else visits.join(hot, "location_id", "left_anti")
+    in_time = "OVER (PARTITION BY location_id ORDER BY slot)"
+    gap = F.expr(f"least(slot - lag(slot) {in_time}, lead(slot) {in_time} - slot)")
+    kept = ordinary.withColumn("gap", gap).where("gap <= 1").select(*visits.columns)
+    return kept if hot is None else kept.unionByName(visits.join(hot, "location_id", "left_semi"))
+
+
 def _presence(visits: DataFrame) -> DataFrame:
     """Each user's ``latest`` time in a slot and ``soonest_after`` it, in the next one.
 
@@ -73,15 +102,18 @@ def _presence(visits: DataFrame) -> DataFrame:
     both = "stack(2, slot, ts, NULL, slot - 1, NULL, ts) AS (slot, during, after)"
     place = ["location_id", "traffic"]
     return (
-        visits.selectExpr("user_id AS other_id", "busiest AS theirs", *place, both)
-        .groupBy("other_id", "theirs", *place, "slot")
-        .agg(F.expr("max(during) AS latest"), F.expr("min(after) AS soonest_after"))
+        visits.selectExpr("user_id AS other_id", *place, both)
+        .groupBy("other_id", *place, "slot")
+        .agg(
+            F.expr("max(during) AS latest"),
+            F.expr("min(after) AS soonest_after"),
+            F.expr("count(during) AS checkins"),
+        )
     )
 
 
-def _throngs(presence: DataFrame) -> DataFrame | None:
+def _throngs(elsewhere: DataFrame, presence: DataFrame) -> DataFrame | None:
     """The ``hot_keys`` among the spots that have more pairs than their visitors have slots."""
-    elsewhere = presence.where("location_id != theirs")
     pair_count = F.expr("count(*) / 2 * count(*) AS rows")
     hot = hot_keys(elsewhere.groupBy(*_SPOT).agg(pair_count))
     if hot is None:
