@@ -15,6 +15,7 @@ from haunts.operators.neighbors import (
     friend_neighbors,
     friend_pairs,
 )
+from haunts.operators.offers import PLACES_PER_PACK
 from haunts.operators.profiles import (
     VISIT,
     of_users,
@@ -28,7 +29,6 @@ from haunts.operators.scoring import (
     cluster_candidates,
     contributors,
     friend_candidates,
-    top_recommendations,
 )
 from haunts.operators.sequences import HOLDOUT_START, preceding_friend_visits, split_at
 from haunts.operators.similarity import (
@@ -37,7 +37,7 @@ from haunts.operators.similarity import (
     shared_features,
     similarity_mass,
 )
-from haunts.operators.skew import lookup
+from haunts.operators.skew import lookup, measure_load, unpack_at
 from haunts.session import concurrently
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
@@ -95,28 +95,34 @@ def compare_recommenders(spark: SparkSession, input_dir: str, *, k: int = LIST_L
     """
     network = Network(spark, input_dir)
     profiles = preference_profiles(network.checkins)
-    flows = _both_flows(network, profiles, lambda candidates: materialize(candidates.scores()))
-    friends, clusters = flows.values()
-    counts = (
-        friends.selectExpr(*VISIT, "true AS by_friends")
-        .join(clusters.selectExpr(*VISIT, "true AS by_clusters"), VISIT, "full")
-        .groupBy("user_id")
+
+    def packed(candidates: Candidates) -> DataFrame:
+        tiers = F.expr("rank = 1 AS leads"), F.expr(f"rank <= {k} AS on_top")
+        part = F.expr(f"rank div {PLACES_PER_PACK} AS part")
+        groups = candidates.ranked().groupBy("user_id", *tiers, part)
+        return materialize(groups.agg(F.expr("collect_list(location_id) AS location_id")))
+
+    friends, clusters = _both_flows(network, profiles, packed).values()
+    packs = friends.selectExpr("*", "true AS by_friends").union(clusters.selectExpr("*", "false"))
+    load = measure_load(packs.groupBy("user_id").agg(F.expr("sum(size(location_id)) AS rows")))
+    listings, group = unpack_at(packs.drop("part"), "user_id", ["location_id"], load)
+    return (
+        listings.groupBy(*group, "location_id")
         .agg(
-            F.expr("count(by_friends) AS friend_candidates"),
-            F.expr("count(by_clusters) AS cluster_candidates"),
-            F.expr("count_if(by_friends AND by_clusters) AS shared_candidates"),
+            F.expr("bool_or(by_friends) AS of_friends"),
+            F.expr("bool_or(NOT by_friends) AS of_clusters"),
+            F.expr("count_if(on_top) = 2 AS both_top"),
+            F.expr("count_if(on_top AND leads) = 2 AS both_first"),
         )
-    )
-    agreement = (
-        top_recommendations(friends, k)
-        .join(top_recommendations(clusters, k).selectExpr(*VISIT, "rank AS other_rank"), VISIT)
         .groupBy("user_id")
         .agg(
-            F.expr("count(*) AS shared_top"),
-            F.expr("bool_or(rank = 1 AND other_rank = 1) AS same_first"),
+            F.expr("count_if(of_friends) AS friend_candidates"),
+            F.expr("count_if(of_clusters) AS cluster_candidates"),
+            F.expr("count_if(of_friends AND of_clusters) AS shared_candidates"),
+            F.expr("count_if(both_top) AS shared_top"),
+            F.expr("bool_or(both_first) AS same_first"),
         )
     )
-    return counts.join(agreement, "user_id", "left").fillna({"shared_top": 0, "same_first": False})
 
 
 def recommendation_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
