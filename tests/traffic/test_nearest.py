@@ -8,6 +8,7 @@ import pytest
 from haunts.operators import nearest
 from haunts.operators.skew import measure_load
 from haunts.session import ROWS_PER_TASK_SETTING, overriding
+from haunts.sources.scratch import materialize
 from tests.support import assert_rows
 from tests.test_crowds import best_of
 from tests.test_scoring import profiles_of
@@ -48,5 +49,6 @@ def test_slack_leaves_similarities_true_and_bounds_what_is_missed(spark, town):
 
 
 def test_the_rows_of_a_task_do_not_grow_with_the_input(spark):
-    load = measure_load(spark.range(10_000).selectExpr("id", "100000 + id AS rows"))
+    packs = spark.range(10_000).selectExpr("id % 5000 AS key", "100000 AS entries")
+    load = measure_load(materialize(packs).groupBy("key").sum("entries").toDF("key", "rows"))
     assert load.rows / load.tasks <= 2_000_000
