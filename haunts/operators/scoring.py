@@ -207,7 +207,7 @@ class Candidates:
 
         def listed() -> DataFrame:
             if crowds is None:
-                return neighbor_similarity(profiles, neighbors)
+                return neighbor_similarity(profiles, neighbors, gauge=self._gauge)
             return crowds.unpooled(neighbors, profiles)
 
         if self._clusters is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.neighbors import PAIR, cluster_members
 from haunts.operators.profiles import VISIT, profile_norms
-from haunts.operators.skew import Load, group_sizes, lookup, pairing_load, pairs_within
+from haunts.operators.skew import Gauge, Load, group_sizes, lookup, pairing_load, pairs_within
 from haunts.session import rows_per_task
 from haunts.sources.scratch import materialize
 
@@ -21,7 +21,9 @@ CELL = ["cluster_id", "location_id"]
 LONGEST_PACK = 2_048
 
 
-def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) -> DataFrame:
+def compare_pairs(
+    pairs: DataFrame, ends: Sequence[str], vectors: DataFrame, gauge: Gauge | None = None
+) -> DataFrame:
     """Compare the vectors of the two ``ends`` of each of the distinct ``pairs``.
 
     ``vectors`` has three columns: the owner, a feature and its weight. Every pair is kept and gains
@@ -30,14 +32,15 @@ def compare_pairs(pairs: DataFrame, ends: Sequence[str], vectors: DataFrame) ->
 
     Ordinary vectors are packed into arrays, so that a pair stays one row. If a vector is too long
     for that, only the shorter one of the pair is unrolled and looked up in the other, so an owner
-    with a huge vector and many partners does not multiply the two.
+    with a huge vector and many partners does not multiply the two. A ``gauge`` of the features per
+    owner may spare the search for such vectors.
 
     A fourth column of ``vectors`` may list the pools in which a weight is accounted for already. A
     feature that both ends have in the same pool is then shared, but adds nothing to the cosine.
     """
     owner, limit = vectors.columns[0], min(LONGEST_PACK, rows_per_task(vectors.sparkSession))
     too_long = group_sizes(vectors, [owner]).where(f"rows > {limit}")
-    if too_long.isEmpty():
+    if (gauge is not None and gauge.most <= limit) or too_long.isEmpty():
         return _compare_packed(pairs, ends, vectors)
     too_long, marked = materialize(too_long), pairs
     for at, end in enumerate(ends):
@@ -166,13 +169,16 @@ def shared_features(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def neighbor_similarity(
-    profiles: DataFrame, neighbors: DataFrame, pooled_in: str | None = None
+    profiles: DataFrame,
+    neighbors: DataFrame,
+    pooled_in: str | None = None,
+    gauge: Gauge | None = None,
 ) -> DataFrame:
     """The ``similarity`` of taste between each user and neighbour who both have a profile.
 
     The neighbour ``contributes`` if the user has not visited all of their ``neighbor_places``.
     Repeated rows count once, and a pair that is listed in both directions is compared once.
-    ``pooled_in`` names a column of pools, as ``compare_pairs`` describes.
+    ``pooled_in`` names a column of pools; ``compare_pairs`` describes those and the ``gauge``.
     """
     unordered = (
         neighbors.where("user_id != neighbor_id")
@@ -185,7 +191,7 @@ def neighbor_similarity(
         .agg(F.expr("max(ascending) AS forward"), F.expr("max(NOT ascending) AS backward"))
     )
     vectors = profiles.select(*VISIT, "pref", *filter(None, [pooled_in]))
-    compared = compare_pairs(unordered, PAIR, vectors)
+    compared = compare_pairs(unordered, PAIR, vectors, gauge)
     return directed(compared.where("first_size > 0 AND second_size > 0"), "forward", "backward")
 
 
