@@ -5,8 +5,8 @@ its best applicants. A claim is closed once enough better ones are held, and it
 applies when. So rivals are gathered into *teams*, and a task lets its teams apply and be turned
 away until all are seated, before the places compare the applicants of all tasks.
 
-Most users get one of their first choices. So a turn reads the lists only down to a depth that grows
-from turn to turn, and only those of the teams in which somebody is still looking for a place.
+Most users get one of their first choices. So the first turns read only the top of each list, and
+every turn only the lists of the teams in which somebody is still looking for a place.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from haunts.operators.skew import lookup, materialize_gauged, restrict
 from haunts.session import rows_per_task, task_count
 from haunts.sources.scratch import materialize
 
-# The depth of the first turn, and its growth with each further one. They affect only the speed.
-FIRST_CHOICES, DEEPENING = 2, 4
+# How far down the lists the first turns read; later ones read all. It affects only the speed.
+FIRST_DEPTHS = (2, 8)
 _DEEPEST = 2**31 - 1
 
 
@@ -43,7 +43,7 @@ def allocate(ranked: DataFrame, room: int) -> DataFrame:
     claims = materialize(ranked)
     held, looking = claims.limit(0), None
     for turn in itertools.count():
-        depth = min(FIRST_CHOICES * DEEPENING**turn, _DEEPEST)
+        depth = FIRST_DEPTHS[turn] if turn < len(FIRST_DEPTHS) else _DEEPEST
         members = materialize(_unsettled_teams(claims, looking, turn))
         in_reach = claims.where(f"rank <= {depth}").join(members.drop("listed"), "user_id")
         still_open = materialize(_open_claims(in_reach, held, room))
