@@ -88,14 +88,22 @@ def _unsettled_teams(claims: DataFrame, looking: DataFrame | None, turn: int) ->
 
     A team is named by the least hash of a user's ``listed`` places, so users with similar lists
     mostly share one. The hash changes with the turn, and no two rivals are kept apart for long.
+    Whoever lacks just that place joins the team through a ``second`` such hash.
     """
     users = claims.groupBy("user_id").agg(
-        F.expr(f"min(xxhash64({turn}, location_id)) AS team"), F.expr("max(rank) AS listed")
+        F.expr(f"min(xxhash64({turn}, location_id)) AS team"),
+        F.expr(f"min(xxhash64({-1 - turn}, location_id)) AS second"),
+        F.expr("max(rank) AS listed"),
     )
     if looking is None:
-        return users
+        return users.drop("second")
     users = materialize(users)
-    return restrict(users, materialize(of_users(users, looking).select("team")))
+    callers = materialize(of_users(users, looking).select("team", "second"))
+    hosts = callers.groupBy("second").agg(F.expr("min(team) AS host"))
+    joined = lookup(users, hosts, "second", "left").selectExpr(
+        "user_id", "coalesce(host, team) AS team", "listed"
+    )
+    return restrict(joined, callers.select("team"))
 
 
 def _applicants(still_open: DataFrame) -> DataFrame:
