@@ -69,6 +69,12 @@ def gather_packs(rows: DataFrame, keys: Sequence[str], gauge: Gauge | None = Non
     )
 
 
+def unpack_profiles(packs: DataFrame) -> DataFrame:
+    """The rows ``(user_id, location_id, pref)`` of packed profiles."""
+    entries = "inline(arrays_zip(location_ids, prefs)) AS (location_id, pref)"
+    return packs.selectExpr("user_id", entries)
+
+
 @dataclass(frozen=True)
 class Takers:
     """A stored table of who takes whose packs, with gauges of the places that this ships.
@@ -104,13 +110,17 @@ class Supply:
         """The same packs, taken only by these ``users``."""
         return Supply(self.packs, Takers.store(of_users(self.takers.rows, users)))
 
-    def offers(self) -> DataFrame:
-        """Each pack once for each of its takers, with its share of their ``mass``."""
+    def deliveries(self) -> DataFrame:
+        """Each pack next to each of its takers."""
         takers = self.takers.rows
         keys = _common_columns(self.packs, takers)
         sizes = takers.groupBy(*keys).agg(F.expr("sum(offered) AS rows"))
         load = measure_load(sizes, self.takers.per_giver)
-        return fanout_join(takers, self.packs, keys, "entries", load).selectExpr(
+        return fanout_join(takers, self.packs, keys, "entries", load)
+
+    def offers(self) -> DataFrame:
+        """Each pack once for each of its takers, with its share of their ``mass``."""
+        return self.deliveries().selectExpr(
             "user_id", *PACK, "weight", "mass * (entries / offered) AS mass"
         )
 
@@ -141,17 +151,22 @@ class Totals:
         return finish(self.ordinary).unionByName((finish_hot or finish)(self.hot))
 
 
-def total_supplies(supplies: Sequence[Supply], own: DataFrame, own_gauge: Gauge) -> Totals:
-    """``total_offers`` for all ``supplies``. ``own_gauge`` tells the users' places in ``own``."""
+def receiving_load(supplies: Sequence[Supply], own: DataFrame, own_gauge: Gauge) -> Load:
+    """The load of bringing each user their packs from the ``supplies`` and from ``own``."""
     received = functools.reduce(
         DataFrame.union,
         (supply.takers.rows.select("user_id", "offered") for supply in supplies),
         own.select("user_id", "entries"),
     )
-    load = measure_load(
+    return measure_load(
         received.groupBy("user_id").agg(F.expr("sum(entries) AS rows")),
         sum((supply.takers.per_user for supply in supplies), own_gauge),
     )
+
+
+def total_supplies(supplies: Sequence[Supply], own: DataFrame, own_gauge: Gauge) -> Totals:
+    """``total_offers`` for all ``supplies``. ``own_gauge`` tells the users' places in ``own``."""
+    load = receiving_load(supplies, own, own_gauge)
     return total_offers(functools.reduce(DataFrame.union, map(Supply.offers, supplies)), own, load)
 
 

@@ -22,11 +22,22 @@ from pyspark.sql import functions as F
 from haunts.functions.ordering import best_first, score_level
 from haunts.operators.crowds import Crowds, find_crowds
 from haunts.operators.neighbors import PAIR, both_directions
-from haunts.operators.offers import Supply, Takers, Totals, gather_packs, pack, total_supplies
+from haunts.operators.offers import (
+    PACK,
+    Supply,
+    Takers,
+    Totals,
+    gather_packs,
+    pack,
+    total_supplies,
+    unpack_profiles,
+)
 from haunts.operators.ordered import rank_small_groups, rank_within, top_k
 from haunts.operators.pools import Pools
+from haunts.operators.profiles import of_users
 from haunts.operators.similarity import CELL, member_tastes, neighbor_similarity, overlapping_peers
 from haunts.operators.skew import Gauge, lookup, materialize_gauged, pairing_load
+from haunts.operators.teams import Teams, neighbor_teams
 from haunts.session import concurrently, releasing_shuffles
 from haunts.sources.scratch import materialize
 
@@ -94,6 +105,8 @@ class Candidates:
     Places reach a user from up to three supplies: the profiles of single contributors, the pools of
     ``haunts.operators.crowds``, and the lists of a cluster's places, which stand for the fellow
     members with similarity 0. What several results need is computed once, on first use.
+
+    Where a neighbourhood fits one task, ``haunts.operators.teams`` ranks it there in one step.
     """
 
     def __init__(
@@ -103,7 +116,9 @@ class Candidates:
         clusters: _Clusters | None,
         gauge: Gauge | None,
     ):
-        self._profiles, self._gauge = profiles, gauge
+        self._packed = profiles if "location_ids" in profiles.columns else None
+        self._profiles = profiles if self._packed is None else unpack_profiles(profiles)
+        self._gauge = gauge
         self._neighbors, self._clusters = neighbors, clusters
         self._crowds = None if clusters is None else clusters.crowds
 
@@ -128,6 +143,12 @@ class Candidates:
 
         Of a giant cluster's places, a member is sent only those that can be among them.
         """
+        if self._teams is None:
+            return self._top_of_supplies(k)
+        best = self._teams.ranked(k)
+        return best if self._rest is None else best.unionByName(self._rest._top_of_supplies(k))
+
+    def _top_of_supplies(self, k: int) -> DataFrame:
         if self._crowds is None:
             return self._totals(k).combine(lambda scores: top_recommendations(scores, k))
         with releasing_shuffles(self._profiles.sparkSession):
@@ -188,8 +209,25 @@ class Candidates:
         )
         return [Supply(packs.withColumnRenamed("user_id", "giver_id"), singles), *others]
 
+    @cached_property
+    def _teams(self) -> Teams | None:
+        return neighbor_teams(*self._packs, self._neighbors) if self._clusters is None else None
+
+    @cached_property
+    def _rest(self) -> Candidates | None:
+        """The candidates of the users whom no team serves, if there are any."""
+        rest = self._teams.rest
+        if rest is None:
+            return None
+        involved = both_directions(rest)
+        return Candidates(materialize(of_users(self._packs[0], involved)), rest, None, None)
+
     @cached_property
     def _packs(self) -> tuple[DataFrame, Gauge]:
+        if self._packed is not None:
+            sizes = self._packed.groupBy("user_id").agg(F.expr("sum(entries) AS rows"))
+            gauge = sizes.selectExpr("zeroifnull(sum(rows))", "zeroifnull(max(rows))").first()
+            return self._packed.select("user_id", "part", *PACK), Gauge(*gauge)
         packs = gather_packs(self._profiles, ["user_id"], self._gauge)
         return materialize_gauged(packs, ["user_id"], "entries")
 
@@ -240,7 +278,8 @@ def score_candidates(
 
     Neighbours are listed in a ``neighbors`` table, implied by shared clusters in ``memberships``,
     or both; one who is named twice counts once. ``profiles`` is read several times, so it should
-    be a stored table. If it is one of ``gauged_profiles``, pass its ``gauge`` too.
+    be a stored table. If it is one of ``gauged_profiles``, pass its ``gauge`` too. It may also
+    hold the profiles as packs by user, which spares packing them again.
     """
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")

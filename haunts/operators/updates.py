@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.geo import valid_position
-from haunts.operators.profiles import VISIT, identified, normalize_preferences
+from haunts.operators.offers import PLACES_PER_PACK
+from haunts.operators.profiles import VISIT, identified, normalize_preferences, visit_counts
 from haunts.operators.scoring import score_candidates
+from haunts.operators.skew import materialize_gauged, measure_load, unpack_at
 from haunts.sources.scratch import materialize
 
 LINK = ["user_id", "friend_id"]
@@ -36,6 +38,47 @@ def updated_profiles(checkins: DataFrame, stored: Fetch | None = None) -> DataFr
     return normalize_preferences(materialize(counts)).select(*VISIT, "visits", "pref", "last_ts")
 
 
+def updated_packs(checkins: DataFrame, stored: Fetch | None = None) -> DataFrame:
+    """``updated_profiles`` as packs with a further array ``visits``, ready for scoring.
+
+    An ordinary profile is one row, however often it is stored, fetched or sent.
+    """
+    parts = visit_counts(checkins).selectExpr(
+        "user_id", "array(location_id) AS location_id", "array(visits) AS visits", "1 AS entries"
+    )
+    if stored is not None:
+        before = stored(identified(checkins).select("user_id"))
+        parts = parts.union(before.select("user_id", "location_ids", "visits", "entries"))
+    parts, gauge = materialize_gauged(parts, ["user_id"], "entries")
+    load = measure_load(parts.groupBy("user_id").agg(F.expr("sum(entries) AS rows")), gauge)
+    visits, group = unpack_at(parts.drop("entries"), "user_id", ["location_id", "visits"], load)
+    profiles = (
+        visits.groupBy(*group, "location_id")
+        .agg(F.expr("sum(visits) AS visits"))
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(visits) AS total"),
+            F.expr("sort_array(collect_list(struct(visits, location_id))) AS places"),
+        )
+    )
+    if load.hot is not None:
+        whole = F.expr("sum(aggregate(visits, 0L, (sum, more) -> sum + more)) AS whole")
+        totals = parts.join(load.hot, "user_id", "left_semi").groupBy("user_id").agg(whole)
+        # There is one total per hot user, and the list of those is bounded.
+        profiles = profiles.join(F.broadcast(totals), "user_id", "left")
+        profiles = profiles.withColumn("total", F.coalesce("whole", "total"))
+    starts = f"sequence(1, size(places), {PLACES_PER_PACK})"
+    cut = f"transform({starts}, at -> slice(places, at, {PLACES_PER_PACK}))"
+    return profiles.selectExpr("user_id", "total", f"explode({cut}) AS places").selectExpr(
+        "user_id",
+        "places[0].location_id AS part",
+        "places.location_id AS location_ids",
+        "transform(places.visits, visits -> visits / total) AS prefs",
+        "size(places) AS entries",
+        "places.visits AS visits",
+    )
+
+
 def initial_links(friend_pairs: DataFrame) -> DataFrame:
     """The state of each pair before any change: ``present``, with no ``changed_at``."""
     return friend_pairs.selectExpr(
@@ -97,7 +140,7 @@ def updated_lists(users: DataFrame, profiles: Fetch, neighbors: Fetch, k: int) -
     """The top ``k`` of just ``users``, from only their own and their neighbours' profiles."""
     links = materialize(neighbors(users))
     involved = links.selectExpr("stack(2, user_id, neighbor_id) AS user_id")
-    return score_candidates(materialize(profiles(involved)), links).top(k)
+    return score_candidates(materialize(profiles(involved).drop("visits")), links).top(k)
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -25,10 +25,15 @@ from haunts.sources.tables import OutputFolder, Table
 
 
 def merge_checkins(profiles: Table, checkins: DataFrame, batch: int) -> None:
-    """Add a numbered batch of new check-ins to a profile table keyed by ``user_id``, once."""
+    """Add a numbered batch of new check-ins to a profile table keyed by ``user_id``, once.
+
+    A table that was started with ``updates.updated_packs`` stays packed.
+    """
     if not profiles.has(batch):
         stored = profiles.read if profiles.exists() else None
-        profiles.merge(updates.updated_profiles(checkins, stored), batch)
+        packed = stored is not None and "location_ids" in profiles.columns()
+        update = updates.updated_packs if packed else updates.updated_profiles
+        profiles.merge(update(checkins, stored), batch)
 
 
 def merge_link_changes(links: Table, changes: DataFrame) -> None:

@@ -85,6 +85,13 @@ class Table:
         manifest = self._manifest()
         return manifest.batch if manifest else -1
 
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self._current().schema).names
+
+    def capacity(self) -> int:
+        """The rows that the largest version of a keyed table is laid out for. Opens no bucket."""
+        return max(count for count, _ in self._current().buckets.values()) * self._bucket_size()
+
     def has(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch()
 
@@ -164,6 +171,9 @@ class Table:
     def _blank(self, rows: DataFrame) -> _Manifest:
         return _Manifest(rows.schema.jsonValue(), self.file_format, self.key)
 
+    def _bucket_size(self) -> int:
+        return int(self.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
+
     def _folder(self, version: int) -> str:
         return f"{self.versions_path}/{VERSION}={version}"
 
@@ -210,7 +220,7 @@ class Table:
         self, rows: DataFrame, manifest: _Manifest, folder: str
     ) -> tuple[int, list[int]]:
         rows = materialize(rows)
-        size = int(self.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
+        size = self._bucket_size()
         count = min(MAX_BUCKETS, 2 ** math.ceil(math.log2(max(1, rows.count() / size))))
         dealt = rows.withColumn(BUCKET, manifest.bucket(count)).hint("rebalance", BUCKET)
         in_order = dealt.sortWithinPartitions(BUCKET, *manifest.key)

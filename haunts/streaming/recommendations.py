@@ -19,12 +19,17 @@ from haunts.operators.profiles import (
 from haunts.operators.scoring import LIST_LENGTH, friend_candidates, score_candidates
 from haunts.operators.skew import fanout_join, lookup
 from haunts.plans.maintenance import merge_checkins
+from haunts.session import concurrently
 from haunts.sources.feeds import DEFAULT_BATCHES, Journal, first_sightings
 from haunts.sources.network import Network
 from haunts.sources.scratch import materialize
 from haunts.sources.tables import OutputFolder, Table
 from haunts.streaming.replay import for_each_batch, replay
 
+# Through their friends, this share of all users affects so many lists that picking those out costs
+# more than scoring the others too.
+WIDE_BATCH_SHARE = 0.1
+
 
 def _combined(checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataFrame:
     """Both feeds as one, whose events are named by ``feed`` and ``event_id``."""
@@ -41,6 +46,7 @@ class LiveLists:
     """Every user's top ``k`` from friends, with the profiles and links that it follows from.
 
     Links are stored in both directions, so that a batch fetches just the friends of its users.
+    Profiles are stored in the packs that scoring sends.
     """
 
     def __init__(self, output: OutputFolder, k: int = LIST_LENGTH):
@@ -54,9 +60,12 @@ class LiveLists:
     def start_from(self, checkins: DataFrame, friendships: DataFrame) -> None:
         """Write the starting tables, unless an earlier run has."""
         if not self.lists.exists():
-            profiles = self.profiles.write(updates.updated_profiles(checkins))
             links = friend_neighbors(friendships).toDF(*updates.LINK)
-            self.links.write(updates.initial_links(links))
+            profiles, _ = concurrently(
+                self.output.spark,
+                lambda: self.profiles.write(updates.updated_packs(checkins)),
+                lambda: self.links.write(updates.initial_links(links)),
+            )
             self.lists.write(score_candidates(profiles, self._friends()).top(self.k))
 
     def follow(self, checkin_feed: DataFrame, friendship_changes: DataFrame) -> DataStreamWriter:
@@ -71,18 +80,29 @@ class LiveLists:
         return self.links.read(users).where("present").select(*updates.LINK).toDF(*PAIR)
 
     def _apply(self, events: DataFrame, entry: int) -> None:
-        """Rescore only the users whom the events affect. The lists are written last."""
+        """Rescore the affected users, or all after a wide batch. The lists are written last."""
         checkins, changes = events.where("feed = 'checkins'"), events.where("feed = 'friendships'")
-        merge_checkins(self.profiles, checkins, entry)
-        links = materialize(updates.updated_links(changes, self.links.read))
-        mirrored = links.withColumns({"user_id": links.friend_id, "friend_id": links.user_id})
-        self.links.merge(links.union(mirrored))
+        concurrently(
+            self.output.spark,
+            lambda: merge_checkins(self.profiles, checkins, entry),
+            lambda: self._relink(changes),
+        )
+        active = events.select("user_id").distinct().count()
+        if active >= WIDE_BATCH_SHARE * self.profiles.capacity():
+            profiles = materialize(self.profiles.read().drop("visits"))
+            self.lists.write(score_candidates(profiles, self._friends()).top(self.k), entry)
+            return
         relinked = friend_neighbors(changes).select("user_id")
         affected = updates.affected_users(checkins, self._friends)
         users = materialize(affected.union(relinked).distinct())
         lists = updates.updated_lists(users, self.profiles.read, self._friends, self.k)
         self.lists.merge(lists, entry, clear=users)
 
+    def _relink(self, changes: DataFrame) -> None:
+        links = materialize(updates.updated_links(changes, self.links.read))
+        mirrored = links.withColumns({"user_id": links.friend_id, "friend_id": links.user_id})
+        self.links.merge(links.union(mirrored))
+
 
 def stream_top_recommendations(
     spark: SparkSession,
