@@ -132,7 +132,7 @@ def refresh_recommendations(
     lists, changes = output.table("lists", key=VISIT), output.table("list_changes")
     if not lists.exists():
         candidates = score_candidates(
-            profiles.write(updates.updated_profiles(network.checkins)),
+            profiles.write(updates.updated_packs(network.checkins)),
             friends.write(friend_neighbors(network.friendships)),
         )
         lists.write(candidates.top(k).drop("score"))

@@ -8,7 +8,7 @@ import pytest
 
 from haunts.operators import scoring, updates
 from haunts.operators.offers import unpack_profiles
-from haunts.plans.maintenance import merge_checkins
+from haunts.plans.maintenance import merge_checkins, refresh_recommendations
 from haunts.session import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, overriding
 from haunts.sources.tables import OutputFolder
 from haunts.streaming.recommendations import stream_top_recommendations
@@ -52,3 +52,8 @@ def test_packed_profiles_take_in_new_checkins(spark, tmp_path, limit):
 def test_live_lists_store_an_ordinary_profile_as_one_row(spark, five_users, tmp_path):
     stream_top_recommendations(spark, five_users, str(tmp_path), batches=1)
     assert OutputFolder(spark, str(tmp_path)).table("profiles").read().count() == 5
+
+
+def test_a_refresh_stores_an_ordinary_profile_as_one_row(spark, five_users, tmp_path):
+    refresh_recommendations(spark, five_users, str(tmp_path))
+    assert OutputFolder(spark, str(tmp_path)).table("profiles").read().count() == 5
