@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.operators.profiles import identified
+from haunts.sources.scratch import materialize
 
 USER, LOCATION, CLUSTER = "user", "location", "cluster"
 VERTEX = ["kind", "id"]
@@ -218,25 +219,43 @@ class Graph:
         return self.vertices.select(*VERTEX).join(counts, VERTEX, "left").fillna(0)
 
 
+def _undeclared(rows: DataFrame, declared: DataFrame, column: str) -> DataFrame:
+    """The ids in ``column`` that ``declared`` lacks. Repeats are merged before the shuffle."""
+    ids = rows.selectExpr(column, "false AS known").union(declared.selectExpr(column, "true"))
+    return ids.groupBy(column).agg(F.expr("max(known) AS known")).where("NOT known").select(column)
+
+
 def build_graph(
     checkins: DataFrame,
     friendships: DataFrame,
     users: DataFrame | None = None,
     locations: DataFrame | None = None,
+    in_place: bool = False,
 ) -> Graph:
     """Bind check-ins and friendships to users and places, dropping edges with an unknown end.
 
     A vertex table that is not given is derived from the edges, and so drops nothing.
+
+    ``in_place`` suits a caller who will store all edges. The unknown ids are then listed right
+    away, and unless they are many, the check-ins are filtered without being shuffled.
     """
+    all_checkins = checkins
+
+    def bound(rows: DataFrame, declared: DataFrame, column: str) -> DataFrame:
+        if not in_place:
+            return rows.join(declared, column, "left_semi")
+        unknown = materialize(_undeclared(all_checkins, declared, column))
+        return rows.dropna(subset=[column]).join(unknown, column, "left_anti")
+
     if users is None:
         users = derive_users(friendships, checkins)
     else:
-        checkins = checkins.join(users, "user_id", "left_semi")
+        checkins = bound(checkins, users, "user_id")
         friendships = keep_declared(friendships, unify_vertices(users))
     if locations is None:
         locations = derive_locations(checkins)
     else:
-        checkins = checkins.join(locations, "location_id", "left_semi")
+        checkins = bound(checkins, locations, "location_id")
     return Graph(unify_vertices(users, locations), unify_edges(checkins, friendships))
 
 

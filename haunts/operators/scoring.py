@@ -132,6 +132,12 @@ class Candidates:
 
     def ranked(self, only_positive: bool = False) -> DataFrame:
         """Every candidate with its ``rank``, or those with a score above 0 among themselves."""
+        if only_positive or self._clusters is not None:
+            return self._ranked_supplies(only_positive)
+        ranked = self._teams.ranked(None)
+        return ranked if self._rest is None else ranked.unionByName(self._rest._ranked_supplies())
+
+    def _ranked_supplies(self, only_positive: bool = False) -> DataFrame:
         totals = self._positive_totals() if only_positive else self._totals()
         return totals.combine(
             lambda scores: rank_small_groups(scores, ["user_id"], _best_places_first()),

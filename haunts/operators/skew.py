@@ -194,10 +194,13 @@ def pairs_within(
     """
     keys, (one, other) = list(keys), next(iter(partner.items()))
     load = load or pairing_load(rows, keys)
-    partners = rows.withColumnsRenamed(dict(partner))
     if load.hot is None:
-        return _join_in_tasks(rows, partners, keys, load.tasks).where(f"{one} < {other}")
+        # Renaming after the shuffle lets both sides read the same one.
+        dealt = rows.repartition(load.tasks, *keys)
+        partners = dealt.withColumnsRenamed(dict(partner))
+        return dealt.hint("merge").join(partners, keys).where(f"{one} < {other}")
 
+    partners = rows.withColumnsRenamed(dict(partner))
     area = max(rows_per_task(rows.sparkSession), load.rows / (PIECES_PER_TASK * load.tasks))
     grids = load.hot.selectExpr(*keys, f"ceil(sqrt(2 * rows / {area}D)) AS _stripes")
 

@@ -25,16 +25,16 @@ def _vertices(network: Network) -> DataFrame:
     return graphs.unify_vertices(network.users, network.locations, network.clusters)
 
 
-def _visit_graph(network: Network) -> Graph:
+def _visit_graph(network: Network, in_place: bool = False) -> Graph:
     """Declared users and places with the friendships and check-ins between them."""
     return graphs.build_graph(
-        network.checkins, network.friendships, network.users, network.locations
+        network.checkins, network.friendships, network.users, network.locations, in_place
     )
 
 
-def declared_graph(network: Network) -> Graph:
+def declared_graph(network: Network, in_place: bool = False) -> Graph:
     """All declared vertices, and the edges of all three kinds whose two ends are declared."""
-    return _visit_graph(network).attach_clusters(network.memberships, network.clusters)
+    return _visit_graph(network, in_place).attach_clusters(network.memberships, network.clusters)
 
 
 def graph_tables(output: OutputFolder) -> tuple[Table, Table]:

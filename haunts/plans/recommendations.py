@@ -18,6 +18,7 @@ from haunts.operators.graph import CLUSTER, LOCATION, USER, preview
 from haunts.operators.matching import allocate
 from haunts.operators.nearest import nearest_users
 from haunts.operators.neighbors import friend_counts, friend_neighbors, neighbor_profiles
+from haunts.operators.offers import pack
 from haunts.operators.ordered import top_k
 from haunts.operators.places import score_similar_places
 from haunts.operators.profiles import (
@@ -126,7 +127,7 @@ def run_both_recommenders(
     the number of friendships stored from ``watched_user``. Until then a restart keeps the finished
     stages; after that, it begins a new run.
     """
-    graph = declared_graph(Network(spark, input_dir))
+    graph = declared_graph(Network(spark, input_dir), in_place=True)
     output = OutputFolder(spark, output_dir)
     runs = output.table("runs")
     run = runs.last_batch() + 1
@@ -148,9 +149,10 @@ def run_both_recommenders(
     profiles = stage(
         output.table("profiles"), lambda: normalize_preferences(visit_counts(checkins))
     )
+    packs = pack(profiles, ["user_id"])
 
     def flow(name: str, find: Callable[..., Candidates], relation: DataFrame) -> DataFrame:
-        return stage(output.table(name), lambda: find(profiles, relation).ranked())
+        return stage(output.table(name), lambda: find(packs, relation).ranked())
 
     from_friends, from_clusters = concurrently(
         spark,

@@ -31,6 +31,8 @@ BUCKET = "_bucket"
 ROWS_PER_BUCKET_SETTING = "spark.haunts.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 1 << 16
+# Whole results are written once and are mostly ids, which the default codec hardly shrinks.
+PARQUET_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -206,7 +208,9 @@ class Table:
         if before.key:
             buckets[str(version)] = self._save_in_buckets(rows, before, folder)
         else:
-            rows.write.save(folder, before.file_format, partitionBy=self.partition_by or None)
+            codec = {"compression": PARQUET_CODEC} if before.file_format == "parquet" else {}
+            writer = rows.write.options(**codec)
+            writer.save(folder, before.file_format, partitionBy=self.partition_by or None)
         after = replace(
             before,
             batch=before.batch if batch is None else batch,
