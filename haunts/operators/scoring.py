@@ -37,7 +37,7 @@ from haunts.operators.pools import Pools
 from haunts.operators.profiles import of_users
 from haunts.operators.similarity import CELL, member_tastes, neighbor_similarity, overlapping_peers
 from haunts.operators.skew import Gauge, lookup, materialize_gauged, pairing_load
-from haunts.operators.teams import Teams, neighbor_teams
+from haunts.operators.teams import Teams, cluster_teams, neighbor_teams
 from haunts.session import concurrently, releasing_shuffles
 from haunts.sources.scratch import materialize
 
@@ -113,14 +113,13 @@ class Candidates:
         self,
         profiles: DataFrame,
         neighbors: DataFrame | None,
-        clusters: _Clusters | None,
+        memberships: DataFrame | None,
         gauge: Gauge | None,
     ):
         self._packed = profiles if "location_ids" in profiles.columns else None
         self._profiles = profiles if self._packed is None else unpack_profiles(profiles)
         self._gauge = gauge
-        self._neighbors, self._clusters = neighbors, clusters
-        self._crowds = None if clusters is None else clusters.crowds
+        self._neighbors, self._memberships = neighbors, memberships
 
     def scores(self) -> DataFrame:
         """``(user_id, location_id, score)`` for every candidate."""
@@ -132,7 +131,7 @@ class Candidates:
 
     def ranked(self, only_positive: bool = False) -> DataFrame:
         """Every candidate with its ``rank``, or those with a score above 0 among themselves."""
-        if only_positive or self._clusters is not None:
+        if only_positive or self._memberships is not None:
             return self._ranked_supplies(only_positive)
         ranked = self._teams.ranked(None)
         return ranked if self._rest is None else ranked.unionByName(self._rest._ranked_supplies())
@@ -215,9 +214,19 @@ class Candidates:
         )
         return [Supply(packs.withColumnRenamed("user_id", "giver_id"), singles), *others]
 
+    @cached_property
+    def _clusters(self) -> _Clusters | None:
+        return None if self._memberships is None else _Clusters(self._profiles, self._memberships)
+
+    @property
+    def _crowds(self) -> Crowds | None:
+        return None if self._clusters is None else self._clusters.crowds
+
     @cached_property
     def _teams(self) -> Teams | None:
-        return neighbor_teams(*self._packs, self._neighbors) if self._clusters is None else None
+        if self._memberships is None:
+            return neighbor_teams(*self._packs, self._neighbors)
+        return cluster_teams(self._packs[0], self._memberships) if self._neighbors is None else None
 
     @cached_property
     def _rest(self) -> Candidates | None:
@@ -225,6 +234,8 @@ class Candidates:
         rest = self._teams.rest
         if rest is None:
             return None
+        if self._memberships is not None:
+            return Candidates(materialize(of_users(self._packs[0], rest)), None, rest, None)
         involved = both_directions(rest)
         return Candidates(materialize(of_users(self._packs[0], involved)), rest, None, None)
 
@@ -289,8 +300,7 @@ def score_candidates(
     """
     if neighbors is None and memberships is None:
         raise ValueError("scoring needs a neighbour table, memberships or both")
-    clusters = None if memberships is None else _Clusters(profiles, memberships)
-    return Candidates(profiles, neighbors, clusters, gauge)
+    return Candidates(profiles, neighbors, memberships, gauge)
 
 
 def friend_candidates(

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.ordering import SCORE_DECIMALS
+from haunts.operators.neighbors import cluster_members
 from haunts.operators.offers import Supply, receiving_load
-from haunts.operators.skew import Gauge
+from haunts.operators.skew import Gauge, lookup
+from haunts.session import rows_per_task, task_count
+from haunts.sources.scratch import materialize
 
 # Teams are scored in lots that offer about this many places.
 PLACES_PER_LOT = 100_000
@@ -67,6 +70,29 @@ def neighbor_teams(packs: DataFrame, gauge: Gauge, neighbors: DataFrame) -> Team
     )
 
 
+def cluster_teams(packs: DataFrame, memberships: DataFrame) -> Teams | None:
+    """One team for each cluster that fits a task and shares no member; None if there is none.
+
+    All its members take, so a profile is sent once instead of once for every peer.
+    """
+    spark = packs.sparkSession
+    sizes = packs.groupBy("user_id").agg(F.expr("sum(entries) AS places"))
+    members = materialize(lookup(cluster_members(memberships), sizes, "user_id"))
+    joined = members.groupBy("user_id").agg(F.expr("count(*) AS clusters"))
+    fits = f"max(clusters) = 1 AND double(count(*)) * sum(places) <= {rows_per_task(spark)} AS fits"
+    clusters = lookup(members, joined, "user_id").groupBy("cluster_id").agg(F.expr(fits))
+    members = materialize(lookup(members, clusters, "cluster_id"))
+    places, left_out = members.selectExpr("sum(if(fits, places, 0))", "count_if(NOT fits)").first()
+    if not places:
+        return None
+    seated = packs.join(members.where("fits"), "user_id")
+    return Teams(
+        seated.selectExpr("cluster_id AS team", "user_id", "true AS takes", *_PROFILE),
+        task_count(spark, places),
+        members.where("NOT fits").select("user_id", "cluster_id") if left_out else None,
+    )
+
+
 def _whole_teams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut batches that are sorted by team anew, so that no team is split."""
     held = []

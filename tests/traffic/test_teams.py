@@ -13,7 +13,7 @@ from haunts.session import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, overrid
 from haunts.sources.tables import OutputFolder
 from haunts.streaming.recommendations import stream_top_recommendations
 from tests.support import assert_rows, frame
-from tests.test_crowds import best_of
+from tests.test_crowds import MEMBERS, best_of
 from tests.test_scoring import brute_force_scores, profiles_of
 
 VISITS = "user_id bigint, location_id bigint"
@@ -57,3 +57,16 @@ def test_live_lists_store_an_ordinary_profile_as_one_row(spark, five_users, tmp_
 def test_a_refresh_stores_an_ordinary_profile_as_one_row(spark, five_users, tmp_path):
     refresh_recommendations(spark, five_users, str(tmp_path))
     assert OutputFolder(spark, str(tmp_path)).table("profiles").read().count() == 5
+
+
+def test_only_large_or_overlapping_clusters_are_paired_up(spark, given_to):
+    visits = [*TOWN, (5, 1), (5, 7), (6, 7), (6, 8), (7, 8), (7, 9)]
+    clusters = {10: [1, 2, 4, 4, 99], 11: [0, 3], 12: [5, 6], 13: [6, 7]}
+    members = [(user, cluster) for cluster, users in clusters.items() for user in users]
+    peers = [(u, v) for users in clusters.values() for u in users for v in users]
+    paired = given_to(scoring, "member_tastes", at=1)
+    memberships = frame(spark, MEMBERS, [*members, (1, None)])
+    with overriding(spark, {ROWS_PER_TASK_SETTING: 500}):
+        found = scoring.cluster_candidates(profiles_of(spark, visits), memberships).top(3)
+    assert_rows(found, best_of(brute_force_scores(visits, peers), 3))
+    assert {row.cluster_id for rows in paired for row in rows.collect()} == {11, 12, 13}
